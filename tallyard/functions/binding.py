@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,10 +11,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def fields_once(record: Column) -> Column:
-    """Expand a struct into columns, for use in `select`.
+def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, but later steps read the column instead of computing it again.
 
-    Spark copies a projected expression into every later filter that mentions it, which would
-    repeat a parse. It cannot do so through a generator, so this is a generator of one row.
+    Spark copies a projected expression into every later filter that mentions it, which would repeat a
+    parse. It cannot do so through a generator, so the value passes through a generator of one row.
     """
-    return F.inline(F.array(record))
+    return df.withColumn(name, value).withColumn(name, F.expr(f"explode(array(`{name}`))"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.binding import fields_once
+from tallyard.functions.binding import with_once
 
 _FINGERPRINT_BYTES = 8
 
@@ -82,7 +82,7 @@ def rotate_key(df: DataFrame, col: str, known_keys: Iterable[Key], new_key: Key)
     rotated = encrypt(spark, decrypt(spark, value, [*known_keys, new_key]), new_key)
     status = F.when(value.isNull(), "no_password").when(F.isnull("_rotated"), "unreadable").otherwise("rotated")
     return (
-        df.select("*", fields_once(F.struct(rotated.alias("_rotated"))))
+        with_once(df, "_rotated", rotated)
         .withColumns({"status": status, col: F.coalesce("_rotated", value)})
         .drop("_rotated")
     )

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.times import micros_between
 from tallyard.operators.skew import ordered_scan
 
 
-def peak_overlap(df: DataFrame, keys: Sequence[str], start: str, end: str, limit: int) -> DataFrame:
+def peak_overlap(df: DataFrame, keys: Sequence[str], start: str, end: str, limit: Column | int) -> DataFrame:
     """Per key: the `peak` number of intervals open at once, and the earliest instant `peak_at` of it.
 
     `busy_seconds` is the time with any open, and `seconds_over_limit` the time with more than `limit`.
@@ -25,11 +25,12 @@ def peak_overlap(df: DataFrame, keys: Sequence[str], start: str, end: str, limit
     swept = ordered_scan(changes, keys, ["moment"], running={"n_open": "change"}, following={"until": "moment"})
     return (
         swept.withColumn("micros", micros_between(F.col("moment"), F.col("until")))
+        .withColumn("is_over", F.col("n_open") > limit)
         .groupBy(*keys)
         .agg(
             F.expr("max(n_open) AS peak"),
             F.expr("min_by(moment, struct(-n_open, moment)) AS peak_at"),
             F.expr("sum(IF(n_open > 0, micros, 0)) / 1e6 AS busy_seconds"),
-            F.expr(f"sum(IF(n_open > {limit:d}, micros, 0)) / 1e6 AS seconds_over_limit"),
+            F.expr("sum(IF(is_over, micros, 0)) / 1e6 AS seconds_over_limit"),
         )
     )

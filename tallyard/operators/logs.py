@@ -1,10 +1,12 @@
 """Parsing log lines and the paths of log files."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions import json_text
-from tallyard.functions.binding import fields_once, let
+from tallyard.functions.binding import let, with_once
 
 # A record is `[TIME] {FILE:NUMBER} LEVEL - MESSAGE`, with the braces either single or doubled.
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}"
@@ -36,14 +38,17 @@ def _members_as_record(members: Column) -> Column:
         def checked(member: Column) -> Column:
             return F.when((member["kind"] == kind) & member["value"].rlike(rf"\A{rule}\z"), member["value"])
 
-        return F.try_element_at(F.transform(F.filter(members, lambda member: member["key"] == name), checked), F.lit(-1))
+        namesakes = F.filter(members, lambda member: member["key"] == name)
+        return F.try_element_at(F.transform(namesakes, checked), F.lit(-1))
 
     time, file, number, level, message = (field(*spec) for spec in _JSON_FIELDS)
     return F.concat(F.lit("["), time, F.lit("] {"), file, F.lit(":"), number, F.lit("} "), level, F.lit(" - "), message)
 
 
-def _as_text_record(line: Column) -> Column:
+@cache
+def _as_text_record(line_col: str) -> Column:
     """The line in the text layout, whichever layout it came in; null if it is in neither."""
+    line = F.col(line_col)
     return (
         F.when(line.rlike(_HEADER), line)
         .when(line.rlike(_PLAIN_JSON), F.regexp_replace(line, _PLAIN_JSON, "[$1] {$2:$3} $4 - $5"))
@@ -60,33 +65,33 @@ def parse_logs(df: DataFrame, line_col: str) -> DataFrame:
     The layout is 'text' or 'json' for a record. Any other line, including one dated on a day that does
     not exist, is 'raw' and has nulls for the five values.
     """
-
-    def cut_at_time(record: Column) -> Column:
-        time = F.replace(F.substring(record, 2, 23), F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
-        return F.struct(time.alias("logged_at"), F.substr(record, F.lit(27)).alias("_rest"))
-
-    line = F.col(line_col)
-    layout = F.when(F.isnull("logged_at"), "raw").when(line.startswith("["), "text").otherwise("json")
-    rest = F.when(F.isnotnull("logged_at"), F.col("_rest"))
-    return df.select("*", fields_once(let(_as_text_record(line), cut_at_time))).select(
-        *df.columns,
-        layout.alias("layout"),
-        "logged_at",
-        F.ltrim(F.substring_index(rest, ":", 1), F.lit("{")).alias("filename"),
-        F.regexp_extract(rest, r":([0-9]++)", 1).cast("int").alias("lineno"),
-        F.regexp_extract(rest, r"\} ([A-Z]++)", 1).alias("log_level"),
-        F.regexp_extract(rest, r"(?s)\} [A-Z]++ - (.*)", 1).alias("message"),
+    time = "try_cast(replace(substr(_record, 2, 23), ',', '.') AS TIMESTAMP_NTZ)"
+    layout = f"CASE WHEN logged_at IS NULL THEN 'raw' WHEN startswith(`{line_col}`, '[') THEN 'text' ELSE 'json' END"
+    # Once a record has matched the header, cutting at its separators is safe and much faster than patterns.
+    return (
+        with_once(df, "_record", _as_text_record(line_col))
+        .withColumn("logged_at", F.expr(time))
+        .withColumn("_head", F.expr("CASE WHEN logged_at IS NOT NULL THEN substring_index(_record, '} ', 1) END"))
+        .withColumn("_tail", F.expr("substr(_record, length(_head) + 3)"))
+        .selectExpr(
+            "*",
+            f"{layout} AS layout",
+            "substring_index(substring_index(_head, '{', -1), ':', 1) AS filename",
+            "INT(substring_index(substring_index(_head, ':', -1), '}', 1)) AS lineno",
+            "substring_index(_tail, ' ', 1) AS log_level",
+            "substr(_tail, instr(_tail, ' ') + 3) AS message",
+        )
+        .drop("_record", "_head", "_tail")
     )
 
 
 def parse_log_paths(df: DataFrame, path_col: str) -> DataFrame:
     """Add the `workflow_name`, `task_name`, `run_ts` and `attempt` in each path; all null if it is malformed."""
-
-    def fields(parts: Column) -> Column:
-        run_ts = F.left(parts[2], F.lit(19)).try_cast("timestamp_ntz")
-        attempt = F.substring_index(parts[3], ".", 1).cast("int")
-        named = {"workflow_name": parts[0], "task_name": parts[1], "run_ts": run_ts, "attempt": attempt}
-        return F.when(run_ts.isNotNull(), F.struct(*[value.alias(name) for name, value in named.items()]))
-
     path = F.col(path_col)
-    return df.select("*", fields_once(let(F.when(path.rlike(_PATH), F.split(path, "/")), fields)))
+    fields = {"workflow_name": "_parts[0]", "task_name": "_parts[1]", "attempt": "INT(replace(_parts[3], '.log'))"}
+    return (
+        with_once(df, "_parts", F.when(path.rlike(_PATH), F.split(path, "/")))
+        .withColumn("run_ts", F.expr("try_cast(left(_parts[2], 19) AS TIMESTAMP_NTZ)"))
+        .withColumns({name: F.expr(f"IF(run_ts IS NULL, NULL, {value})") for name, value in fields.items()})
+        .drop("_parts")
+    )

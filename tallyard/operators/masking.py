@@ -27,24 +27,22 @@ def mask_fields(df: DataFrame, map_col: str, keywords: Sequence[str] = ()) -> Da
 def _find_by_join(texts: DataFrame, secrets: DataFrame, col: str, keys: list[str], scope: str) -> DataFrame:
     """Add `_found`, the secrets in each text, for scopes with too many secrets to hand to every text.
 
-    The first bytes at each position are joined with the secrets' openings, which says how long a
+    A hash of the bytes at each position is joined with the secrets' openings, which says how long a
     secret starting there could be. Only those stretches are cut out and joined with the secrets. The
     work grows with the texts plus the secrets, not with their product.
     """
-    shapes = secrets.selectExpr(
-        scope, f"substr(CAST(secret AS BINARY), 1, {_OPENING_BYTES}) AS opening", "octet_length(secret) AS size"
-    )
-    shapes = stage(shapes.distinct())
-    if shapes.count() <= _MAX_BROADCAST_OPENINGS:
-        shapes = F.broadcast(shapes)
-    widths = shapes.agg(F.collect_set(F.octet_length("opening"))).first()[0]
+    opening = F.xxhash64(scope, F.expr(f"substr(BINARY(secret), 1, {_OPENING_BYTES})"))
+    openings = secrets.select(opening.alias("opening"), F.octet_length("secret").alias("size")).distinct()
+    n_openings, widths = openings.selectExpr("count(*)", f"collect_set(least(size, {_OPENING_BYTES}))").first()
+    if n_openings <= _MAX_BROADCAST_OPENINGS:
+        openings = F.broadcast(openings)
 
     as_bytes = texts.where(F.col(col) != "").select(*keys, scope, F.col(col).cast("binary").alias("bytes"))
     spans = (
-        as_bytes.selectExpr("*", "explode(sequence(1, octet_length(bytes))) AS start")
-        .withColumn("opening", F.explode(F.array(*[F.expr(f"substr(bytes, start, {width})") for width in widths])))
-        .drop("bytes")
-        .join(shapes, [scope, "opening"])
+        as_bytes.withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("start", F.expr("explode(sequence(1, octet_length(bytes)))"))
+        .select(*keys, "start", F.xxhash64(scope, F.expr("substr(bytes, start, width)")).alias("opening"))
+        .join(openings, "opening")
         .groupBy(*keys)
         .agg(F.collect_list(F.struct("start", "size")).alias("spans"))
     )
@@ -75,7 +73,7 @@ def redact_secrets(
     """Mask each `secret` of a text's `scope` wherever it appears in `col`; `n_hidden` counts the places.
 
     Matching is literal and runs from left to right, taking the longest secret at each place. `keys`
-    identify a text. Secrets are only ever data, so they cannot show up in a plan or a log.
+    identify a text. Secrets are only ever data, never part of a plan, a log or a staged file.
     """
     secrets = secrets.where("secret != ''").select(scope, "secret").distinct()
     weight = F.sum(F.octet_length("secret") + _BYTES_PER_ARRAY_ELEMENT)
@@ -91,7 +89,7 @@ def redact_secrets(
     else:
         crowded = stage(crowded.select(scope))
         few, many = ([side.join(crowded, scope, how) for side in (texts, secrets)] for how in ("anti", "semi"))
-        searched = carry(*few).unionByName(_find_by_join(*map(stage, many), col, list(keys), scope))
+        searched = carry(*few).unionByName(_find_by_join(*many, col, list(keys), scope))
 
     pattern = F.when(F.array_size("_found") > 0, _longest_first_pattern(F.col("_found")))
     return (

@@ -1,10 +1,12 @@
 """Order payloads: JSON objects from order id to amount."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions import json_text, money
-from tallyard.functions.binding import fields_once, let
+from tallyard.functions.binding import let, with_once
 from tallyard.functions.json_text import PLAIN_CHARACTER, SPACE
 
 # A plain payload has no escapes and only amounts that are visibly in range. Nearly all are plain, and
@@ -16,9 +18,13 @@ _PLAIN_KEYS = r'"([^"]*+)"'
 _PLAIN_VALUES = r'"[^"]*+"[^-0-9]++([-0-9.eE]++)'
 
 
-def _parsed(verdict: str, amounts: Column | None = None, n_overridden: Column | int | None = None) -> Column:
-    fields = ["verdict", verdict, "amounts", amounts, "n_overridden", n_overridden]
-    return F.named_struct(*map(F.lit, fields))
+def _valid(order_ids: Column, amounts: Column, n_overridden: Column) -> Column:
+    fields = {"verdict": F.lit("valid"), "order_ids": order_ids, "amounts": amounts, "n_overridden": n_overridden}
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def _invalid(verdict: str) -> Column:
+    return F.expr(f"struct('{verdict}' AS verdict, NULL AS order_ids, NULL AS amounts, NULL AS n_overridden)")
 
 
 def _parse_object(members: Column, for_money: bool) -> Column:
@@ -28,38 +34,39 @@ def _parse_object(members: Column, for_money: bool) -> Column:
         return F.when(number == 0, number.cast("string")).otherwise(member["value"])
 
     def check(kept: Column) -> Column:
-        outcome = F.when(F.exists(kept, lambda member: member["kind"] != "number"), _parsed("bad_amount"))
+        outcome = F.when(F.exists(kept, lambda member: member["kind"] != "number"), _invalid("bad_amount"))
         if for_money:
-            outcome = outcome.when(~F.forall(kept["value"], money.is_below_limit), _parsed("out_of_range"))
-        amounts = F.map_from_arrays(kept["key"], F.transform(kept, amount))
-        return outcome.otherwise(_parsed("valid", amounts, F.size(members) - F.size(kept)))
+            outcome = outcome.when(~F.forall(kept["value"], money.is_below_limit), _invalid("out_of_range"))
+        return outcome.otherwise(_valid(kept["key"], F.transform(kept, amount), F.size(members) - F.size(kept)))
 
     return let(json_text.last_value_wins(members), check)
 
 
-def _parse(text: Column, for_money: bool) -> Column:
+@cache
+def _parse(col: str, for_money: bool) -> Column:
+    text = F.col(col)
     in_full = (
-        F.when(text.isNull() | text.rlike(rf"\A{SPACE}\z"), _parsed("absent"))
-        .when(~json_text.is_strict_json(text, non_finite=not for_money), _parsed("malformed"))
-        .when(~json_text.opens_object(text), _parsed("not_object"))
+        F.when(text.isNull() | text.rlike(rf"\A{SPACE}\z"), _invalid("absent"))
+        .when(~json_text.is_strict_json(text, non_finite=not for_money), _invalid("malformed"))
+        .when(~json_text.opens_object(text), _invalid("not_object"))
         .otherwise(let(json_text.object_members(text), lambda members: _parse_object(members, for_money)))
     )
 
     def plainly_if_possible(keys: Column) -> Column:
-        amounts = F.map_from_arrays(keys, F.regexp_extract_all(text, F.lit(_PLAIN_VALUES)))
+        amounts = F.regexp_extract_all(text, F.lit(_PLAIN_VALUES))
         no_repeats = F.array_size(F.array_distinct(keys)) == F.array_size(keys)
-        return F.when(no_repeats, _parsed("valid", amounts, 0)).otherwise(in_full)
+        return F.when(no_repeats, _valid(keys, amounts, F.lit(0))).otherwise(in_full)
 
     plain_keys = F.when(text.rlike(_PLAIN_PAYLOAD), F.regexp_extract_all(text, F.lit(_PLAIN_KEYS)))
     return let(plain_keys, plainly_if_possible)
 
 
 def parse_amounts(df: DataFrame, col: str, on_error: str = "fail", for_money: bool = True) -> DataFrame:
-    """Parse the payload text in `col`, adding `amounts`, `is_valid`, `verdict` and `n_overridden`.
+    """Parse the payloads in `col`, adding `order_ids`, `amounts`, `n_overridden`, `verdict` and `is_valid`.
 
-    `amounts` maps each order id to its number, still as text so that no digit is lost. A repeated id
-    keeps its first place and its last value; `n_overridden` counts the values that lost. Both are
-    null unless `verdict` is 'valid'. The other verdicts, in the order they are tested, are 'absent',
+    `amounts` has the number of each of `order_ids`, still as text so that no digit is lost. A repeated
+    id keeps its first place and its last value; `n_overridden` counts the values that lost. These three
+    are null unless `verdict` is 'valid'. The other verdicts, in the order they are tested, are 'absent',
     'malformed', 'not_object', 'bad_amount' and 'out_of_range'.
 
     With `for_money` off, any number will do, including NaN and the infinities. `on_error` is 'fail'
@@ -72,18 +79,25 @@ def parse_amounts(df: DataFrame, col: str, on_error: str = "fail", for_money: bo
         problem = F.concat(F.lit("Invalid payload: "), parsed["verdict"])
         return F.when(parsed["verdict"] == "valid", parsed).otherwise(F.raise_error(problem))
 
-    parsed = _parse(F.col(col), for_money)
+    parsed = _parse(col, for_money)
     if on_error == "fail":
         parsed = let(parsed, or_fail)
-    return df.select("*", fields_once(parsed)).withColumn("is_valid", F.expr("verdict = 'valid'"))
-
-
-def explode_amounts(df: DataFrame, map_col: str) -> DataFrame:
-    """One row per order, with `pos`, `order_id` and `amount` in place of the map."""
-    return df.select("*", F.posexplode(map_col).alias("pos", "order_id", "amount")).drop(map_col)
+    fields = ["_parsed.*", "_parsed.verdict = 'valid' AS is_valid"]
+    return with_once(df, "_parsed", parsed).selectExpr("*", *fields).drop("_parsed")
+
+
+def explode_amounts(df: DataFrame, ids_col: str = "order_ids", amounts_col: str = "amounts") -> DataFrame:
+    """One row per order, with `pos`, `order_id` and `amount` in place of the two arrays."""
+    order = F.col("_order")
+    return (
+        df.select("*", F.posexplode(F.arrays_zip(ids_col, amounts_col)).alias("pos", "_order"))
+        .drop(ids_col, amounts_col)
+        .withColumns({"order_id": order[ids_col], "amount": order[amounts_col]})
+        .drop("_order")
+    )
 
 
-def payload_total(df: DataFrame, map_col: str) -> DataFrame:
+def payload_total(df: DataFrame, amounts_col: str = "amounts") -> DataFrame:
     """Add `total_order_value`: the row's amounts added as doubles, from 0 and in their written order."""
-    total = F.aggregate(F.map_values(map_col), F.lit(0.0), lambda so_far, amount: so_far + amount.cast("double"))
+    total = F.aggregate(amounts_col, F.lit(0.0), lambda so_far, amount: so_far + amount.cast("double"))
     return df.withColumn("total_order_value", total)

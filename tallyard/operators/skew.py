@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from tallyard.sources.folders import stage
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """How many tasks the session gives a shuffle before any are merged."""
+    conf = df.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join `facts` to a dimension that was aggregated by the join keys.
 
@@ -39,8 +46,9 @@ def ordered_scan(
     previous, following, running = previous or {}, following or {}, running or {}
     # The cuts come from a sample, so the blocks are stored before they are read more than once.
     blocks = stage(df.repartitionByRange(*keys, *order_by).withColumn("_block", F.spark_partition_id()))
-    row = F.struct(*dict.fromkeys([*order_by, *previous.values(), *following.values()]))
-    key = F.struct(*keys)
+    key, order = F.struct(*keys), F.struct(*order_by)
+    # Inside a struct, a neighbour's null differs from having no neighbour.
+    passed_on, passed_back = F.struct(*previous.values()), F.struct(*following.values())
 
     # Both broadcasts below hold at most two rows per shuffle partition, whatever the table's size.
     edges = blocks.groupBy("_block").agg(F.explode(F.array(F.min(key), F.max(key))).alias("_key"))
@@ -51,18 +59,18 @@ def ordered_scan(
         .join(F.broadcast(edges), ["_block", "_key"], "left_semi")
         .groupBy("_block", "_key")
         .agg(
-            F.lag(F.max(row)).over(across).alias("_before_block"),
-            F.lead(F.min(row)).over(across).alias("_after_block"),
+            F.lag(F.max_by(passed_on, order)).over(across).alias("_before_block"),
+            F.lead(F.min_by(passed_back, order)).over(across).alias("_after_block"),
             *[F.sum(F.sum(source)).over(earlier).alias(f"_{name}") for name, source in running.items()],
         )
     )
 
     within = Window.partitionBy("_block", *keys).orderBy(*order_by)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = blocks.select(
+    local = blocks.repartitionById(shuffle_partitions(df), "_block").select(
         "*",
-        F.lag(row).over(within).alias("_before"),
-        F.lead(row).over(within).alias("_after"),
+        F.lag(passed_on).over(within).alias("_before"),
+        F.lead(passed_back).over(within).alias("_after"),
         *[F.sum(source).over(so_far).alias(name) for name, source in running.items()],
     )
     before, after = F.coalesce("_before", "_before_block"), F.coalesce("_after", "_after_block")

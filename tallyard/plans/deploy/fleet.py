@@ -49,7 +49,7 @@ def environment_deploy(
     local = on_side(listing, "local")
     is_mirrored = F.col("file_path").startswith(WORKFLOW_FOLDER) & workflows
 
-    incoming = remote_requirements(listing) if requirements else local.limit(0)
+    incoming = remote_requirements(listing).where(F.lit(requirements))
     if plugins:
         archives = read_table(spark, tables_dir, "plugin_archives")
         incoming = incoming.unionByName(_current_plugins(archives, f"{out}/quarantine"))

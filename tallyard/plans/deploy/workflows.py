@@ -10,7 +10,7 @@ from tallyard.operators.reconcile import mirror_changes
 from tallyard.operators.text import check_markers
 from tallyard.plans.deploy.files import FILE_KEY, WORKFLOW_FOLDER, on_side
 from tallyard.sources.files import write_table
-from tallyard.sources.folders import cached, output_folder
+from tallyard.sources.folders import output_folder, stage
 from tallyard.sources.snapshots import Snapshots
 from tallyard.sources.tables import read_table
 
@@ -35,10 +35,12 @@ def workflow_folder_sync(spark: SparkSession, tables_dir: str, output_dir: str |
         raise ValueError("The listing has files without an environment, a side or a path.")
     folders = Snapshots(spark, f"{out}/folders")
     local = folders.read(default=on_side(files, "local", WORKFLOW_FOLDER))
-    with cached(sync_changes(on_side(files, "remote", WORKFLOW_FOLDER), local)) as synced:
-        folders.write(synced.where("action != 'delete'").drop("action"))
-        digest = sha256("file_bytes").alias("content_sha256")
-        return write_table(synced.select(*FILE_KEY, "action", "modified_at", "size_bytes", digest), f"{out}/changes")
+    synced = stage(sync_changes(on_side(files, "remote", WORKFLOW_FOLDER), local))
+    # The list is written first: after a stop, the changes could not be worked out again from a new snapshot.
+    digest = sha256("file_bytes").alias("content_sha256")
+    changes = write_table(synced.select(*FILE_KEY, "action", "modified_at", "size_bytes", digest), f"{out}/changes")
+    folders.write(synced.where("action != 'delete'").drop("action"))
+    return changes
 
 
 def workflow_file_discovery(

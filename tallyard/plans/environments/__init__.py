@@ -7,18 +7,22 @@ from tallyard.plans.environments.connections import (
     rotate_password_store,
 )
 from tallyard.plans.environments.packages import package_dependency_closure, package_version_history, version_audit
+from tallyard.plans.environments.readiness import environment_readiness, requirements_install_plan
 from tallyard.plans.environments.settings import database_endpoints, effective_settings, masked_settings, settings_drift
-from tallyard.plans.environments.startup import startup_script_check
+from tallyard.plans.environments.startup import masked_startup_variables, startup_script_check
 
 __all__ = [
     "connection_endpoints",
     "database_endpoints",
     "effective_settings",
+    "environment_readiness",
     "masked_connection_extras",
     "masked_settings",
+    "masked_startup_variables",
     "package_dependency_closure",
     "package_version_history",
     "password_encryption",
+    "requirements_install_plan",
     "rotate_password_store",
     "settings_drift",
     "startup_script_check",

@@ -66,7 +66,9 @@ def password_encryption(
     )
 
 
-def rotate_password_store(spark: SparkSession, output_dir: str, *, known_keys: Iterable[Key], new_key: Key) -> DataFrame:
+def rotate_password_store(
+    spark: SparkSession, output_dir: str, *, known_keys: Iterable[Key], new_key: Key
+) -> DataFrame:
     """Move the password store in `output_dir` from any of `known_keys` to `new_key`.
 
     Every image build has a key of its own, so a store gathers values under many. The rotated store is

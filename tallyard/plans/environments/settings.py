@@ -27,8 +27,9 @@ DEFAULT_DATABASE_PORT = "5432"
 
 
 def _resolve(settings: DataFrame, layers: Sequence[str], empty_is_unset: bool = True) -> DataFrame:
-    winners = resolve_layers(settings, ["env_id", "setting_name"], "setting_value", layers, ["setting_id"], empty_is_unset)
-    return winners.select("env_id", "setting_name", "setting_value", "layer")
+    key = ["env_id", "setting_name"]
+    winners = resolve_layers(settings, key, "setting_value", layers, ["setting_id"], empty_is_unset)
+    return winners.select(*key, "setting_value", "layer")
 
 
 def effective_settings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,7 +89,11 @@ def settings_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         values.groupBy(*peers, "setting_value")
         .agg(F.count("*").alias("n"))
         .groupBy(*peers)
-        .agg(F.max_by("setting_value", "n").alias("usual_value"), F.max("n").alias("n_usual"), F.sum("n").alias("n_envs"))
+        .agg(
+            F.max_by("setting_value", "n").alias("usual_value"),
+            F.max("n").alias("n_usual"),
+            F.sum("n").alias("n_envs"),
+        )
         .where("2 * n_usual > n_envs")
     )
     return (

@@ -1,5 +1,7 @@
 """The environment jobs' results stated in DuckDB's SQL, over views named after the tables."""
 
+from tallyard.plans.deploy.sql import REQUIREMENT_PIN_CONFLICTS_SQL, REQUIREMENTS_CHECK_SQL
+
 REPORTED_VERSIONS = """
 WITH versions AS (
     SELECT *, nullif(array_to_string([
@@ -150,3 +152,31 @@ WITH fields AS (
 )
 SELECT connection_id, field_name, if(is_masked, '***', text) AS field_value, is_masked FROM fields
 """
+
+REQUIREMENTS_INSTALL_PLAN_SQL = rf"""{REPORTED_VERSIONS}, present AS (
+    SELECT env_id, regexp_replace(lower(trim(package_name, e' \t\r')), '[-_.]+', '-', 'g') AS package_name,
+           first(regexp_extract(actual, '\S+') ORDER BY reported_at DESC, report_id DESC) AS installed
+    FROM versions GROUP BY ALL
+)
+SELECT env_id, line_no, package_name, requested, installed,
+       CASE WHEN requested != pinned THEN 'refuse'
+            WHEN installed IS NULL THEN 'install'
+            WHEN installed = requested THEN 'keep'
+            ELSE 'replace' END AS action
+FROM ({REQUIREMENT_PIN_CONFLICTS_SQL}) LEFT JOIN present USING (env_id, package_name)
+"""
+
+ENVIRONMENT_READINESS_SQL = f"""
+WITH checks AS (
+    SELECT env_id, outcome AS startup, python_ok, status AS constraints,
+           (SELECT count(*) FROM ({VERSION_AUDIT_SQL}) a WHERE a.env_id = s.env_id AND a.status != 'ok')
+               AS n_wrong_packages,
+           (SELECT count(*) FROM ({REQUIREMENT_PIN_CONFLICTS_SQL}) c WHERE c.env_id = s.env_id AND requested != pinned)
+               AS n_pin_conflicts
+    FROM ({STARTUP_SCRIPT_CHECK_SQL}) s JOIN ({REQUIREMENTS_CHECK_SQL}) USING (env_id)
+)
+SELECT *, CASE WHEN startup = 'timed_out' OR NOT python_ok OR n_wrong_packages > 0 OR n_pin_conflicts > 0 THEN 'broken'
+               WHEN constraints = 'warning' THEN 'warning'
+               ELSE 'ready' END AS verdict
+FROM checks
+"""

@@ -1,8 +1,14 @@
 """What each environment's startup script did and left behind."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.binding import let
+from tallyard.functions.json_text import last_value_wins
+from tallyard.functions.secrets import hide_uri_password
+from tallyard.operators.masking import mask_fields
 from tallyard.operators.text import drop_lines
 from tallyard.sources.files import write_report, write_table
 from tallyard.sources.folders import output_folder
@@ -14,19 +20,20 @@ TIMEOUT_EXIT = 124
 # A line of a shell's variable dump that declares a read-only variable, which could not be loaded again.
 READ_ONLY_DECLARATION = r"^declare -[aAilnrtux]*r "
 
-_WRITABLE_ASSIGNMENT = r'(?s)\Adeclare -(?:-|[A-Za-z]++(?<!r)) ([A-Za-z0-9_]++)="((?:[^"\\]++|\\.)*+)"\z'
+_WRITABLE_ASSIGNMENT = r'(?md)^declare -(?:-|[A-Za-z]++(?<!r)) ([A-Za-z0-9_]++)="((?:[^"\\\n]++|\\.)*+)"$'
+
+
+def _declared_variables() -> Column:
+    """The plain, writable variables in `startup_dump`, in order, as `(key, value)` structs."""
+    names, quoted = (F.regexp_extract_all("startup_dump", F.lit(_WRITABLE_ASSIGNMENT), group) for group in (1, 2))
+    values = F.transform(quoted, lambda text: F.regexp_replace(text, r"(?s)\\(.)", "$1"))
+    return F.zip_with(names, values, lambda name, value: F.struct(name.alias("key"), value.alias("value")))
 
 
 def startup_assignments(environments: DataFrame) -> DataFrame:
-    """The plain, writable variables in each dump as settings, with their line's position as `setting_id`."""
-    lines = environments.select("env_id", F.posexplode(F.split("startup_dump", "\n")).alias("setting_id", "line"))
-    quoted = F.regexp_extract("line", _WRITABLE_ASSIGNMENT, 2)
-    return lines.where(F.col("line").rlike(_WRITABLE_ASSIGNMENT)).select(
-        "setting_id",
-        "env_id",
-        F.lit("startup").alias("layer"),
-        F.regexp_extract("line", _WRITABLE_ASSIGNMENT, 1).alias("setting_name"),
-        F.regexp_replace(quoted, r"(?s)\\(.)", "$1").alias("setting_value"),
+    """The variables that each startup script left, as settings of the layer 'startup'."""
+    return environments.select("env_id", F.posexplode(_declared_variables())).selectExpr(
+        "pos AS setting_id", "env_id", "'startup' AS layer", "col.key AS setting_name", "col.value AS setting_value"
     )
 
 
@@ -67,3 +74,19 @@ def startup_script_check(
     line = F.format_string("Environment %d: %s.", "env_id", "problem")
     write_report(problems.withColumn("line", line), "line", f"{out}/problems")
     return stored
+
+
+def masked_startup_variables(spark: SparkSession, tables_dir: str, *, keywords: Sequence[str] = ()) -> DataFrame:
+    """Show the variables that each startup script left as one JSON object that is safe to share.
+
+    Scripts often export tokens and connection strings, so a raw dump cannot go into a support request.
+    `keywords` mark further names as sensitive.
+    """
+    variables = F.map_from_entries(let(_declared_variables(), last_value_wins))
+    return (
+        read_table(spark, tables_dir, "environments")
+        .where("startup_dump IS NOT NULL")
+        .withColumn("variables", F.transform_values(variables, lambda _, value: hide_uri_password(value)))
+        .transform(mask_fields, "variables", keywords)
+        .selectExpr("env_id", "size(variables) AS n_variables", "to_json(variables) AS variables_json")
+    )

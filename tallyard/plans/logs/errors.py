@@ -16,12 +16,13 @@ _SKETCH_GROUPS = 64
 def failure_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name the exception that ended each failed attempt: the last one in its log, if there is any."""
     text = F.col("line_text")
+    last_raised = F.expr("max_by(raised, line_no) FILTER (WHERE raised IS NOT NULL)")
     logs = (
         read_table(spark, tables_dir, "task_logs")
         .select(*LINE_KEY, F.when(text.rlike(_EXCEPTION_LINE), text).alias("raised"))
         .distinct()
         .groupBy("job_id")
-        .agg(F.count("*").alias("n_lines"), F.expr("max_by(raised, line_no) FILTER (WHERE raised IS NOT NULL) AS raised"))
+        .agg(F.count("*").alias("n_lines"), last_raised.alias("raised"))
     )
     failed = read_table(spark, tables_dir, "task_runs").where("run_state = 'failed'")
     return failed.join(logs, "job_id", "left").selectExpr(
@@ -70,6 +71,8 @@ def approx_frequent_messages(
         records.where("logged_at IS NOT NULL")
         .groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(message, {tracked}) AS sketch"))
+        # Combining no sketches at all is an error, which a constant key avoids by having no group then.
+        .groupBy(F.lit("all"))
         .agg(F.sum("n").alias("n_records"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / (min_share - tolerance))}))", "n_records")
         .where(F.col("count") >= F.col("n_records") * cutoff)

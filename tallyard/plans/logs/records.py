@@ -79,4 +79,5 @@ def multiline_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     in_blocks = _attach_to_records(parts, ["job_id", "block"])
     settled_in = F.expr("CASE WHEN logged_at IS NOT NULL AND NOT ends_block THEN block END")
-    return _attach_to_records(in_blocks.withColumn("block", settled_in), ["job_id", "block"]).drop("block", "ends_block")
+    entries = _attach_to_records(in_blocks.withColumn("block", settled_in), ["job_id", "block"])
+    return entries.drop("block", "ends_block")

@@ -42,12 +42,13 @@ def file_logs(logs: DataFrame, output_dir: str, run_day: date | None = None) ->
     sorted by attempt, so that Parquet's statistics lead to one attempt's log. Lines with malformed
     paths have no run day: a full filing puts them in `quarantine`.
     """
-    if run_day is not None:
-        logs = logs.where(F.col("log_path").contains(f"/{run_day.isoformat()}T"))
-    placed = parse_log_paths(logs, "log_path")
     if run_day is None:
-        write_table(placed.where("run_ts IS NULL").drop(*_ATTEMPT_KEY).distinct(), f"{output_dir}/quarantine")
-    filed = placed.where("run_ts IS NOT NULL").drop("log_path").distinct().withColumn("run_day", day_of("run_ts"))
+        malformed = parse_log_paths(logs, "log_path").where("run_ts IS NULL").select(*logs.columns)
+        write_table(malformed.distinct(), f"{output_dir}/quarantine")
+    else:
+        logs = logs.where(F.col("log_path").contains(f"/{run_day.isoformat()}T"))
+    placed = parse_log_paths(logs.distinct(), "log_path").where("run_ts IS NOT NULL")
+    filed = placed.drop("log_path").withColumn("run_day", day_of("run_ts"))
     write_days(filed, f"{output_dir}/lines", "run_day", run_day, sort_by=[*_ATTEMPT_KEY, *LINE_KEY])
 
 
@@ -127,7 +128,8 @@ def log_rotation(
         .withColumn("file_no", F.expr("(end - size) DIV limit_bytes"))
     )
     newest_files = keep_latest(placed.select(*file_key).distinct(), ["limit_bytes", "env_id"], ["file_no"], keep_files)
-    kept = placed.join(newest_files, file_key, "left_semi").join(logs.select(*LINE_KEY, "line_text"), LINE_KEY).distinct()
+    survivors = placed.join(newest_files, file_key, "left_semi")
+    kept = survivors.join(logs.select(*LINE_KEY, "line_text"), LINE_KEY).distinct()
     return (
         write_table(kept, f"{output_folder(spark, output_dir)}/kept")
         .groupBy(*file_key)
@@ -172,4 +174,5 @@ def log_archive_export(
         "*",
     )
     write_days(catalog, f"{out}/catalog", "archive_day", day)
-    return read_like(catalog, f"{out}/catalog").select(*log_key, "archive_day", "member_no", "n_bytes", "content_sha256")
+    stored = read_like(catalog, f"{out}/catalog")
+    return stored.select(*log_key, "archive_day", "member_no", "n_bytes", "content_sha256")

@@ -1,17 +1,19 @@
 """Learning the templates behind log messages, with no knowledge of what wrote them.
 
 Messages that differ only in words with digits share a shape, which shrinks any number of lines to
-far fewer shapes. A word of a shape then becomes a slot on one of three kinds of evidence:
+far fewer shapes. Those words start out as slots, and the data then corrects the guess:
 
-1. It differs between the lines of that shape.
-2. Several shapes agree in everything but that word.
-3. The shape is still rare, and the word is rare too or is known to fill slots elsewhere.
+1. A word becomes a slot where several shapes agree in everything but that word.
+2. A slot becomes a word again where many lines all fill it with the same value.
+3. In a pattern that stays rare, words become slots if they are rare too or mostly fill slots elsewhere,
+   provided that this unites the pattern with a common one or with several others.
 
 Neighbouring slots are joined, so lists of any length share one template. All learning is counting
-and joining over `cells`, one row per word of a shape, and does not depend on the order of the lines.
+and joining, so it does not depend on the order of the lines. A shape has the `sample` words of one of
+its lines and its current `words`, where null is a slot. Shapes with equal `words` share a `pattern`.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.operators.logs import parse_logs
@@ -22,100 +24,133 @@ from tallyard.sources.folders import output_folder, stage
 from tallyard.sources.tables import read_table
 
 SLOT = "<*>"
+MIN_VARIANTS = 4
+MIN_LINES = 10
 
 _WORD_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
-# In a cell, `word` is null for a slot, and `pattern` identifies the shape's current sequence of words.
-_CELL_HASH = "xxhash64(pos, word)"
+_UNTIDY_SPACE = r"\s{2,}+|[\t-\r]"
+_SLOTS_JOINED = "filter(words, (word, pos) -> pos = 0 OR coalesce(word, get(words, pos - 1)) IS NOT NULL)"
+_TEMPLATE = f"array_join({_SLOTS_JOINED}, ' ', '{SLOT}')"
 
 
-def _over_shape(aggregate: Column) -> Column:
-    return aggregate.over(Window.partitionBy("shape"))
+def _initial_shapes(texts: DataFrame) -> DataFrame:
+    shapes = texts.groupBy("shape").agg(F.sum("n_lines").alias("n_lines"), F.split(F.min("text"), " ").alias("sample"))
+    return shapes.withColumn("words", F.expr("transform(sample, word -> IF(word RLIKE '[0-9]', NULL, word))"))
 
 
-def _with_pattern(cells: DataFrame) -> DataFrame:
-    return cells.withColumns(
-        {"pattern": _over_shape(F.bit_xor(F.expr(_CELL_HASH))), "n_words": _over_shape(F.count("word"))}
-    )
-
-
-def _shape_cells(messages: DataFrame, min_lines: int) -> DataFrame:
-    """Each shape's words, with slots where its lines differ. A number is only trusted to be fixed if often seen."""
-    is_fixed = f"low = high AND (n_lines >= {min_lines:d} OR NOT low RLIKE '[0-9]')"
-    return (
-        messages.groupBy("shape", "text")
-        .agg(F.count("*").alias("n_lines"))
-        .select("shape", "n_lines", F.posexplode(F.split("text", " ")).alias("pos", "word"))
-        .groupBy("shape", "pos")
-        .agg(F.sum("n_lines").alias("n_lines"), F.min("word").alias("low"), F.max("word").alias("high"))
-        .selectExpr("shape", "pos", "n_lines", "low AS sample", f"CASE WHEN {is_fixed} THEN low END AS word")
-    )
+def _revise(shapes: DataFrame, evidence: DataFrame, on: str, new_word: str) -> DataFrame:
+    """Replace each `word` at `pos` by `new_word` in the shapes that have a row of `evidence`."""
+    revised = F.expr(f"IF(evidence IS NULL, words, transform(words, (word, pos) -> {new_word}))")
+    return lookup(shapes, evidence, on).withColumn("words", revised).drop("evidence")
 
 
-def _merge_variants(cells: DataFrame, min_variants: int) -> DataFrame:
-    """Open a slot wherever shapes agree in all other words, until no more can be merged."""
+def _open_varying_words(shapes: DataFrame, min_variants: int) -> DataFrame:
+    """Open a slot wherever shapes agree in all other words, until there is no such place left."""
+    # With one word's hash taken out of the sum, what remains identifies all that surrounds the word.
+    hash_sum = "aggregate(transform(words, (word, pos) -> xxhash64(pos, word)), 0L, (a, b) -> a ^ b) AS hash_sum"
     while True:
-        cells = stage(_with_pattern(cells).withColumn("context", F.expr(f"xxhash64(pattern ^ {_CELL_HASH}, pos)")))
-        varying = stage(
-            cells.where("n_words > IF(word IS NULL, 0, 1)")
-            .groupBy("context")
+        shapes = stage(shapes)
+        contexts = (
+            shapes.selectExpr("shape", "words", hash_sum, "size(array_compact(words)) AS n_fixed")
+            .selectExpr("shape", "hash_sum", "n_fixed", "posexplode(words) AS (pos, word)")
+            .where("n_fixed > IF(word IS NULL, 0, 1)")
+            .selectExpr("shape", "pos", "word", "xxhash64(hash_sum ^ xxhash64(pos, word), pos) AS context")
+        )
+        varying = (
+            contexts.groupBy("context")
             .agg(F.count_distinct("word").alias("n_variants"), F.bool_or(F.isnull("word")).alias("has_slot"))
             .where(f"n_variants >= IF(has_slot, 1, {min_variants:d})")
+            .transform(stage)
         )
         if varying.isEmpty():
-            return cells
-        opened = F.expr("CASE WHEN n_variants IS NULL THEN word END")
-        cells = cells.join(varying, "context", "left").withColumn("word", opened).drop("n_variants", "has_slot")
+            return shapes
+        opened = contexts.join(varying, "context").groupBy("shape").agg(F.collect_list("pos").alias("evidence"))
+        shapes = _revise(shapes, opened, "shape", "IF(array_contains(evidence, pos), NULL, word)")
 
 
-def _loosen_rare_patterns(cells: DataFrame, min_lines: int) -> DataFrame:
-    """In patterns with few lines, keep only the words that are common and mostly fixed."""
-    sizes = cells.where("pos = 0").groupBy("pattern").agg(F.sum("n_lines").alias("pattern_lines"))
+def _steady_slots(shapes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per common pattern, a map from the slots that only ever hold one value to that value."""
+    slots = shapes.where("NOT is_rare").selectExpr(
+        "shape", "pattern", "array_compact(transform(words, (word, pos) -> IF(word IS NULL, pos, NULL))) AS slots"
+    )
+    return (
+        texts.join(slots, "shape")
+        .selectExpr("pattern", "slots", "split(text, ' ') AS filled")
+        .selectExpr("pattern", "filled", "explode(slots) AS pos")
+        .groupBy("pattern", "pos")
+        .agg(F.expr("min(filled[pos]) AS low"), F.expr("max(filled[pos]) AS high"))
+        .where("low = high")
+        .groupBy("pattern")
+        .agg(F.expr("map_from_entries(collect_list(struct(pos, low))) AS evidence"))
+    )
+
+
+def _trusted_words(shapes: DataFrame, min_lines: int) -> DataFrame:
+    """Per rare shape, those of its words that are common and mostly fixed in all the logs."""
     vocabulary = (
-        cells.select("shape", "sample", "word", "n_lines")
-        .distinct()
-        .groupBy("sample")
-        .agg(F.sum("n_lines").alias("n_uses"), F.expr("sum(IF(word IS NULL, 0, n_lines)) AS n_fixed"))
+        shapes.selectExpr("n_lines", "inline(array_distinct(arrays_zip(sample, words))) AS (word, as_fixed)")
+        .groupBy("word")
+        .agg(F.sum("n_lines").alias("n_uses"), F.expr("sum(IF(as_fixed IS NULL, 0, n_lines)) AS n_fixed"))
+        .where(f"n_fixed >= {min_lines:d} AND 2 * n_fixed > n_uses")
     )
-    stays = f"pattern_lines >= {min_lines:d} OR (n_fixed > 1 AND 2 * n_fixed > n_uses)"
-    return lookup(lookup(cells, sizes, "pattern"), vocabulary, "sample").withColumn(
-        "word", F.expr(f"CASE WHEN {stays} THEN word END")
+    used = shapes.where("is_rare").selectExpr("shape", "explode(array_distinct(words)) AS word")
+    return lookup(used, vocabulary, "word", "left_semi").groupBy("shape").agg(F.collect_list("word").alias("evidence"))
+
+
+def _loosen_rare_patterns(shapes: DataFrame, min_variants: int, min_lines: int) -> DataFrame:
+    """Cut rare patterns down to their trusted words, but leave those alone that would still be unlike all others."""
+    trusted = _trusted_words(shapes, min_lines)
+    loosened = (
+        shapes.withColumn("strict_words", F.col("words"))
+        .transform(_revise, trusted, "shape", "IF(array_contains(evidence, word), word, NULL)")
+        .withColumn("outline", F.xxhash64(F.expr(_TEMPLATE)))
+        .transform(stage)
     )
+    has_company = ~F.bool_and("is_rare") | (F.count_distinct("pattern") >= min_variants)
+    outlines = loosened.groupBy("outline").agg(has_company.alias("has_company"))
+    return lookup(loosened, outlines, "outline").withColumn("words", F.expr("IF(has_company, words, strict_words)"))
 
 
-def _templates(cells: DataFrame) -> DataFrame:
-    """Per shape: its `template`, the template's id, and which of its words are slots."""
-    words = F.sort_array(F.collect_list(F.struct("pos", "word")))["word"]
-    text = F.expr(f"array_join(filter(words, (word, i) -> word IS NOT NULL OR i = 0 OR words[i - 1] IS NOT NULL), ' ', '{SLOT}')")
+def _learn(texts: DataFrame, min_variants: int, min_lines: int) -> DataFrame:
+    """Each shape's final `words`, its `template` and the template's id."""
+    merged = _open_varying_words(_initial_shapes(texts), min_variants)
+    merged = merged.withColumn("pattern", F.xxhash64(F.array_join("words", " ", "\t")))
+    sizes = merged.groupBy("pattern").agg((F.sum("n_lines") < min_lines).alias("is_rare"))
+    shapes = stage(lookup(merged, sizes, "pattern"))
     return (
-        cells.groupBy("shape")
-        .agg(words.alias("words"))
-        .withColumn("template", text)
-        .selectExpr("shape", "xxhash64(template) AS template_id", "template", "transform(words, w -> w IS NULL) AS is_slot")
+        _loosen_rare_patterns(shapes, min_variants, min_lines)
+        .transform(_revise, _steady_slots(shapes, texts), "pattern", "coalesce(word, evidence[pos])")
+        .selectExpr("shape", "words", f"{_TEMPLATE} AS template")
+        .withColumn("template_id", F.xxhash64("template"))
     )
 
 
-def assign_templates(logs: DataFrame, min_variants: int = 4, min_lines: int = 3) -> DataFrame:
+def assign_templates(logs: DataFrame, min_variants: int = MIN_VARIANTS, min_lines: int = MIN_LINES) -> DataFrame:
     """Learn templates from `logs` and give every line its `template_id`, `template` and `slot_values`.
 
     A word becomes a slot once it has `min_variants` spellings in one context, so that success and
     failure stay apart while table names do not. A pattern of fewer than `min_lines` lines is rare.
     """
     parsed = parse_logs(distinct_lines(logs), "line_text")
-    text = F.trim(F.regexp_replace(F.coalesce("message", "line_text", F.lit("")), r"\s++", " "))
+    text = F.trim(F.regexp_replace(F.coalesce("message", "line_text", F.lit("")), _UNTIDY_SPACE, " "))
     shape = F.xxhash64(F.regexp_replace("text", _WORD_WITH_DIGIT, "0"))
-    messages = stage(parsed.select(*LINE_KEY, text.alias("text")).withColumn("shape", shape))
-
-    cells = _merge_variants(_shape_cells(messages, min_lines), min_variants)
-    templates = stage(_templates(_loosen_rare_patterns(cells, min_lines)))
+    lines = stage(parsed.select(*LINE_KEY, text.alias("text")).withColumn("shape", shape))
+    texts = stage(lines.groupBy("shape", "text").agg(F.count("*").alias("n_lines")))
+    templates = stage(_learn(texts, min_variants, min_lines))
 
     # With a tab in place of every fixed word, each stretch between tabs is the value of one slot.
-    only_values = F.expr(r"array_join(zip_with(split(text, ' '), is_slot, (word, slot) -> IF(slot, word, '\t')), ' ')")
-    values = F.regexp_extract_all(only_values, F.lit(r"\S++(?: \S++)*+"), 0)
-    return messages.join(templates, "shape").select(*LINE_KEY, "template_id", "template", values.alias("slot_values"))
+    only_values = r"array_join(zip_with(split(text, ' '), words, (value, word) -> IF(word IS NULL, value, '\t')), ' ')"
+    values = F.regexp_extract_all(F.expr(only_values), F.lit(r"\S++(?: \S++)*+"), 0)
+    return lines.join(templates, "shape").select(*LINE_KEY, "template_id", "template", values.alias("slot_values"))
 
 
 def log_template_mining(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, min_variants: int = 4, min_lines: int = 3
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    *,
+    min_variants: int = MIN_VARIANTS,
+    min_lines: int = MIN_LINES,
 ) -> DataFrame:
     """Learn message templates from the raw logs and assign every line to one.
 

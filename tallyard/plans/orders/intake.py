@@ -36,15 +36,15 @@ def payload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
         "payload_id",
         "is_valid",
         "verdict",
-        "CASE WHEN is_valid THEN BIGINT(size(amounts)) END AS n_orders",
-        "CAST(n_overridden AS BIGINT) AS n_overridden",
+        "BIGINT(array_size(amounts)) AS n_orders",
+        "BIGINT(n_overridden) AS n_overridden",
     ).distinct()
 
 
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten valid payloads into one row per order, with the amount as an unrounded double."""
     payloads = read_table(spark, tables_dir, "order_payloads").drop("received_at").distinct()
-    orders = explode_amounts(parse_amounts(payloads, "payload", on_error="flag"), "amounts")
+    orders = explode_amounts(parse_amounts(payloads, "payload", on_error="flag"))
     return orders.selectExpr(
         "payload_id", "pos", "workflow_id", "event_ts", "order_id", "CAST(amount AS DOUBLE) AS amount"
     )

@@ -9,10 +9,10 @@ from tallyard import period
 from tallyard.functions.money import TOTAL_TYPE
 from tallyard.functions.times import instant
 from tallyard.operators.recency import newest
-from tallyard.operators.skew import ordered_scan
+from tallyard.operators.skew import lookup, ordered_scan
 from tallyard.plans.orders.payloads import ORDER_KEY, order_amounts, rejected, screen
 from tallyard.sources.files import write_table
-from tallyard.sources.folders import cached, output_folder
+from tallyard.sources.folders import cached, output_folder, stage
 from tallyard.sources.snapshots import Snapshots
 from tallyard.sources.tables import read_table
 
@@ -54,10 +54,15 @@ def order_ledger_upsert(
 
 
 def order_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List each time that a payload changed an order's amount, in the order the payloads were made."""
+    """List each time that a payload changed an order's amount, in the order the payloads were made.
+
+    Most orders only ever have one amount. An aggregate finds the others, and only those are put in order.
+    """
     made = ["event_ts", "payload_id"]
     payloads = read_table(spark, tables_dir, "order_payloads").where("event_ts IS NOT NULL")
-    appearances = order_amounts(screen(payloads), made).distinct()
+    orders = stage(order_amounts(screen(payloads), made))
+    restated = orders.groupBy(*ORDER_KEY).agg(F.expr("min(amount) < max(amount) AS varies")).where("varies")
+    appearances = lookup(orders, restated, ORDER_KEY, "left_semi").distinct()
     return (
         ordered_scan(appearances, ORDER_KEY, made, previous={"previous_amount": "amount"})
         .where("amount != previous_amount")

@@ -28,7 +28,7 @@ def screen(payloads: DataFrame, *, dated: bool = False, for_money: bool = True,
         .withColumns(
             {
                 "payload": F.expr("CASE WHEN reason IS NOT NULL THEN payload END"),
-                "n_orders": F.expr("CASE WHEN is_valid THEN BIGINT(size(amounts)) END"),
+                "n_orders": F.expr("BIGINT(array_size(amounts))"),
             }
         )
         .drop("verdict", "is_valid", "n_overridden")
@@ -46,8 +46,8 @@ def rejected(screened: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_exact_total(screened: DataFrame) -> DataFrame:
-    """Replace each payload's `amounts` by `amount`, their exact sum in cents."""
-    return screened.withColumn("amount", money.sum_of_cents(F.map_values("amounts"))).drop("amounts")
+    """Replace each payload's orders by `amount`, their exact sum in cents."""
+    return screened.withColumn("amount", money.sum_of_cents(F.col("amounts"))).drop("order_ids", "amounts")
 
 
 def dated_totals(payloads: DataFrame, *columns: str) -> DataFrame:
@@ -58,7 +58,7 @@ def dated_totals(payloads: DataFrame, *columns: str) -> DataFrame:
 
 def order_amounts(screened: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per order of each usable payload: its key, its `amount` in cents and the payload's `columns`."""
-    orders = explode_amounts(usable(screened), "amounts")
+    orders = explode_amounts(usable(screened))
     return orders.select(*ORDER_KEY, money.cents(F.col("amount")).alias("amount"), *columns)
 
 

@@ -13,7 +13,7 @@ from tallyard.operators.skew import lookup
 from tallyard.operators.totals import daily_totals
 from tallyard.plans.orders.payloads import dated_totals
 from tallyard.sources.files import write_days, write_runs, write_table
-from tallyard.sources.folders import Folder, cached, output_folder, stage
+from tallyard.sources.folders import Folder, output_folder, stage
 from tallyard.sources.tables import read_table
 
 _WORKFLOW_DAY = ["workflow_id", "run_date"]
@@ -54,8 +54,9 @@ def order_backfill(
         done = done.unionByName(spark.read.schema(_FILLED_SCHEMA).parquet(path).select(*_WORKFLOW_DAY))
 
     missing = stage(missing_days(order_workflows, done, "start_date", last_day, ["workflow_id"]).drop("start_date"))
+    # Literal bounds let the scan skip whatever lies outside the gaps.
     first, last = missing.agg(F.min("run_date"), F.max("run_date")).first()
-    in_reach = within_days(payloads, "event_ts", first, last) if first else payloads.limit(0)
+    in_reach = within_days(payloads, "event_ts", first or last_day, last or last_day)
     _totals_of_days(in_reach, missing).write.mode("append" if first else "ignore").parquet(path)
     return spark.read.schema(_FILLED_SCHEMA).parquet(path)
 
@@ -80,13 +81,12 @@ def late_payload_repair(spark: SparkSession, tables_dir: str, output_dir: str |
         n_on_time=F.expr(f"count_if(NOT {_IS_LATE})"),
         n_late=F.expr(f"count_if({_IS_LATE})"),
         published_total=money.exact_sum(F.expr(f"CASE WHEN NOT {_IS_LATE} THEN amount END")),
-    )
-    with cached(days):
-        if not is_published:
-            published = days.where("n_on_time > 0").selectExpr(*_WORKFLOW_DAY, "published_total AS total_order_value")
-            write_days(published, f"{out}/totals", "run_date")
-        repairs = days.where("n_late > 0")
-        whole_days = lookup(days, repairs.select("run_date").distinct(), "run_date", "left_semi")
-        write_runs(whole_days.select(*_WORKFLOW_DAY, "total_order_value"), f"{out}/totals", ["run_date"])
-        audit = repairs.selectExpr(*_WORKFLOW_DAY, "n_late", "published_total", "total_order_value AS repaired_total")
-        return write_table(audit, f"{out}/repairs")
+    ).transform(stage)
+    if not is_published:
+        published = days.where("n_on_time > 0").selectExpr(*_WORKFLOW_DAY, "published_total AS total_order_value")
+        write_days(published, f"{out}/totals", "run_date")
+    repairs = days.where("n_late > 0")
+    whole_days = lookup(days, repairs.select("run_date").distinct(), "run_date", "left_semi")
+    write_runs(whole_days.select(*_WORKFLOW_DAY, "total_order_value"), f"{out}/totals", ["run_date"])
+    audit = repairs.selectExpr(*_WORKFLOW_DAY, "n_late", "published_total", "total_order_value AS repaired_total")
+    return write_table(audit, f"{out}/repairs")

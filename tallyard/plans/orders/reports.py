@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard import period
@@ -13,7 +13,7 @@ from tallyard.operators.payloads import payload_total
 from tallyard.operators.totals import daily_totals, format_total, grand_total, latest_run
 from tallyard.plans.orders.payloads import payload_counts, rejected, screen, usable, with_exact_total
 from tallyard.sources.files import read_like, write_days, write_report, write_table
-from tallyard.sources.folders import cached, output_folder, stage
+from tallyard.sources.folders import output_folder, stage
 from tallyard.sources.tables import read_table
 
 # Why a row of the `orders` table cannot be totalled. NaN counts as greater than any limit.
@@ -27,7 +27,7 @@ END"""
 def payload_reports(payloads: DataFrame, on_error: str = "flag") -> DataFrame:
     """Screen payloads and give each usable one its floating-point total and report line, without a shuffle."""
     screened = screen(payloads, for_money=False, on_error=on_error)
-    return format_total(payload_total(screened, "amounts")).drop("amounts")
+    return format_total(payload_total(screened)).drop("order_ids", "amounts")
 
 
 def order_total_report(
@@ -41,12 +41,10 @@ def order_total_report(
     """
     out = output_folder(spark, output_dir)
     payloads = read_table(spark, tables_dir, "order_payloads").select("payload_id", "payload")
-    with cached(payload_reports(payloads, on_error).distinct()) as reports:
-        if on_error == "fail":
-            reports.count()
-        write_table(rejected(reports), f"{out}/quarantine")
-        write_report(usable(reports), "report", f"{out}/report")
-        return write_table(usable(reports), f"{out}/totals")
+    reports = stage(payload_reports(payloads, on_error).distinct())
+    write_table(rejected(reports), f"{out}/quarantine")
+    write_report(usable(reports), "report", f"{out}/report")
+    return write_table(usable(reports), f"{out}/totals")
 
 
 def daily_order_report(
@@ -61,11 +59,11 @@ def daily_order_report(
     payloads = read_table(spark, tables_dir, "order_payloads").select("payload_id", "event_ts", "payload")
     if day is not None:
         payloads = within_days(payloads, "event_ts", day, day)
-    with cached(with_exact_total(screen(payloads, dated=True)).distinct()) as screened:
-        rejects = rejected(screened.withColumn("run_date", day_of("event_ts")), "run_date")
-        write_days(rejects, f"{out}/quarantine", "run_date", day)
-        totals = format_total(daily_totals(usable(screened), "event_ts", "amount", **payload_counts()))
-        write_days(totals, f"{out}/totals", "run_date", day)
+    screened = stage(with_exact_total(screen(payloads, dated=True)).distinct())
+    rejects = rejected(screened.withColumn("run_date", day_of("event_ts")), "run_date")
+    write_days(rejects, f"{out}/quarantine", "run_date", day)
+    totals = format_total(daily_totals(usable(screened), "event_ts", "amount", **payload_counts()))
+    write_days(totals, f"{out}/totals", "run_date", day)
     stored = read_like(totals, f"{out}/totals")
     write_report(stored.orderBy("run_date"), "report", f"{out}/report")
     return stored
@@ -85,7 +83,7 @@ def order_table_daily_report(spark: SparkSession, tables_dir: str, output_dir: s
     return stored
 
 
-def _counts_by_validity() -> dict:
+def _counts_by_validity() -> dict[str, Column]:
     return {
         "n_payloads": F.expr("count_if(reason IS NULL)"),
         "n_invalid": F.expr("count(reason)"),

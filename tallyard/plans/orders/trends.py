@@ -70,7 +70,7 @@ def approx_distinct_orders(spark: SparkSession, tables_dir: str, output_dir: str
     Stores one HyperLogLog sketch per day in `sketches`. Longer periods merge those and never go back
     to the payloads.
     """
-    hashes = F.transform(F.map_keys("amounts"), lambda order_id: F.xxhash64("workflow_id", order_id))
+    hashes = F.transform("order_ids", lambda order_id: F.xxhash64("workflow_id", order_id))
     sketches = (
         _dated_payloads(spark, tables_dir)
         .select("payload_id", "run_date", hashes.alias("orders"))
@@ -87,7 +87,7 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     quantiles = F.percentile_approx("amount", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
         _dated_payloads(spark, tables_dir)
-        .selectExpr("payload_id", "run_date", "CAST(map_values(amounts) AS ARRAY<DOUBLE>) AS amounts")
+        .selectExpr("payload_id", "run_date", "CAST(amounts AS ARRAY<DOUBLE>) AS amounts")
         .distinct()
         .select("run_date", F.explode("amounts").alias("amount"))
         .groupBy("run_date")

@@ -5,12 +5,19 @@ from tallyard.plans.runs.history import (
     approx_task_durations,
     concurrency_peaks,
     owner_reliability,
+    workflow_concurrency_limits,
     workflow_run_summary,
 )
-from tallyard.plans.runs.liveness import scheduler_health, scheduler_uptime, stale_task_jobs, zombie_task_update
+from tallyard.plans.runs.liveness import (
+    orphaned_attempts,
+    scheduler_health,
+    scheduler_uptime,
+    stale_task_jobs,
+    zombie_task_update,
+)
 from tallyard.plans.runs.models import task_duration_model, task_failure_model
 from tallyard.plans.runs.results import encoded_outputs, named_outputs, rendered_fields_retention, sql_table_transfer
-from tallyard.plans.runs.schedule import missing_runs
+from tallyard.plans.runs.schedule import missing_runs, run_deadline_misses
 
 __all__ = [
     "approx_task_durations",
@@ -19,9 +26,11 @@ __all__ = [
     "encoded_outputs",
     "missing_runs",
     "named_outputs",
+    "orphaned_attempts",
     "owner_reliability",
     "rendered_fields_retention",
     "run_critical_path",
+    "run_deadline_misses",
     "scheduler_health",
     "scheduler_uptime",
     "sql_table_transfer",
@@ -29,6 +38,7 @@ __all__ = [
     "task_duration_model",
     "task_failure_model",
     "task_graph_check",
+    "workflow_concurrency_limits",
     "workflow_run_summary",
     "zombie_task_update",
 ]

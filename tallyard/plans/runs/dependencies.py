@@ -46,15 +46,18 @@ def blocked_task_root_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.flatten(F.collect_list("upstream")).alias("upstream"))
     )
     is_failed = F.expr("CASE run_state WHEN 'failed' THEN true WHEN 'upstream_failed' THEN false END")
-    stopped = final_attempts(read_table(spark, tables_dir, "task_runs"), is_failed=is_failed).where("is_failed IS NOT NULL")
+    finals = final_attempts(read_table(spark, tables_dir, "task_runs"), is_failed=is_failed)
     runs = (
-        lookup(stopped, defined, TASK_KEY)
+        lookup(finals.where("is_failed IS NOT NULL"), defined, TASK_KEY)
         .groupBy(*RUN_KEY, F.expr("CASE WHEN upstream IS NULL THEN task_name END"))
         .agg(F.collect_list(F.struct("task_name", "upstream", "is_failed")).alias("tasks"))
         .where("array_contains(tasks.is_failed, false)")
         .select(*RUN_KEY, "tasks")
     )
-    schema = "workflow_id BIGINT, run_ts TIMESTAMP_NTZ, task_name STRING, n_causes BIGINT, nearest_cause STRING, distance INT"
+    schema = (
+        "workflow_id BIGINT, run_ts TIMESTAMP_NTZ, task_name STRING, "
+        "n_causes BIGINT, nearest_cause STRING, distance INT"
+    )
     return apply_rows(runs, trace_blocked, schema)
 
 

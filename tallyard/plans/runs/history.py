@@ -9,7 +9,10 @@ from tallyard.operators.recency import newest
 from tallyard.plans.runs.attempts import RUN_KEY, TASK_KEY, WORK_KIND, busy_micros, duration_micros, final_attempts
 from tallyard.sources.tables import read_table
 
+# How much may be active at once.
 MAX_TASKS_PER_ENVIRONMENT = 32
+MAX_TASKS_PER_WORKFLOW = 16
+MAX_RUNS_PER_WORKFLOW = 16
 
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
@@ -76,15 +79,35 @@ def concurrency_peaks(spark: SparkSession, tables_dir: str, *, limit: int = MAX_
     return peaks.withColumnRenamed("peak", "peak_tasks")
 
 
+def workflow_concurrency_limits(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    max_tasks: int = MAX_TASKS_PER_WORKFLOW,
+    max_runs: int = MAX_RUNS_PER_WORKFLOW,
+) -> DataFrame:
+    """Find how many 'tasks' and how many 'runs' each workflow ever had active at once, against their limits.
+
+    A run is active from its first start to its last end. A workflow over its limits, typically while it
+    catches up, takes the slots of its whole environment.
+    """
+    attempts = read_table(spark, tables_dir, "task_runs")
+    tasks = attempts.selectExpr("workflow_id", "'tasks' AS counted", "started_at", "ended_at")
+    runs = summarize_runs(attempts).selectExpr("workflow_id", "'runs'", "first_start", "last_end")
+    limit = F.when(F.col("counted") == "tasks", max_tasks).otherwise(max_runs)
+    return peak_overlap(tasks.union(runs), ["workflow_id", "counted"], "started_at", "ended_at", limit)
+
+
 def approx_task_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate typical and slow durations of successful attempts per kind of work and queue, for timeouts."""
+    group = ["work_kind", "queue_name"]
     quantiles = F.percentile_approx("ms", [0.5, 0.95, 0.99], _QUANTILE_ACCURACY)
     return (
         read_table(spark, tables_dir, "task_runs")
         .where("run_state = 'success' AND ended_at >= started_at")
         .withColumn("micros", duration_micros())
         .selectExpr(WORK_KIND, "coalesce(queue_name, 'default') AS queue_name", "micros DIV 1000 AS ms")
-        .groupBy("work_kind", "queue_name")
+        .groupBy(*group)
         .agg(F.count("*").alias("n_attempts"), quantiles.alias("q"), F.max("ms").alias("max_ms"))
-        .selectExpr("work_kind", "queue_name", "n_attempts", "q[0] AS p50_ms", "q[1] AS p95_ms", "q[2] AS p99_ms", "max_ms")
+        .selectExpr(*group, "n_attempts", "q[0] AS p50_ms", "q[1] AS p95_ms", "q[2] AS p99_ms", "max_ms")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyard import period
 from tallyard.functions.times import epoch_micros, instant, seconds_between
 from tallyard.operators.recency import last_seen, stale_keys
+from tallyard.operators.skew import lookup
 from tallyard.sources.files import write_table
 from tallyard.sources.folders import output_folder
 from tallyard.sources.snapshots import Snapshots
@@ -42,6 +43,20 @@ def scheduler_health(
     return environments.join(seen, "env_id", "left").withColumn("status", status)
 
 
+def orphaned_attempts(
+    spark: SparkSession, tables_dir: str, *, as_of: datetime = period.AS_OF, threshold_s: int = SCHEDULER_SILENCE_S
+) -> DataFrame:
+    """List the queued and running attempts whose environment's schedulers have all gone silent.
+
+    Nothing will start these attempts or record their end until a new scheduler adopts them.
+    """
+    silent = stale_keys(_beats(spark, tables_dir, "scheduler"), "env_id", "beat_at", as_of, threshold_s)
+    active = read_table(spark, tables_dir, "task_runs").where("run_state IN ('queued', 'running')")
+    return lookup(active, silent, "env_id", "inner").selectExpr(
+        "job_id", "env_id", "workflow_id", "task_name", "run_state", "last_seen AS scheduler_last_seen"
+    )
+
+
 def scheduler_uptime(spark: SparkSession, tables_dir: str, *, threshold_s: int = SCHEDULER_SILENCE_S) -> DataFrame:
     """Cut each environment's scheduler beats into healthy stretches, each with the outage that followed it.
 
@@ -71,9 +86,14 @@ def fail_zombies(history: DataFrame, beats: DataFrame, as_of: datetime, threshol
     is_running = F.col("run_state").eqNullSafe("running")
     running = history.where(is_running).join(last_seen(beats, "job_id", "beat_at", as_of), "job_id", "left")
     is_zombie = seconds_between(F.greatest("started_at", "last_seen"), instant(as_of)) > threshold_s
-    changes = {"run_state": "failed", "ended_at": instant(as_of), "was_zombie": True, "retry_attempt": F.expr("attempt + 1")}
-    updated = running.withColumns({name: F.when(is_zombie, new).otherwise(F.col(name)) for name, new in changes.items()})
-    return history.where(~is_running).unionByName(updated.drop("last_seen"))
+    verdict = {
+        "run_state": "failed",
+        "ended_at": instant(as_of),
+        "was_zombie": True,
+        "retry_attempt": F.col("attempt") + 1,
+    }
+    changes = {name: F.when(is_zombie, value).otherwise(F.col(name)) for name, value in verdict.items()}
+    return history.where(~is_running).unionByName(running.withColumns(changes).drop("last_seen"))
 
 
 def zombie_task_update(

@@ -21,7 +21,7 @@ from tallyard import period
 from tallyard.functions.times import instant
 from tallyard.plans.runs.attempts import TASK_KEY, WORK_KIND, duration_micros
 from tallyard.sources.files import write_table
-from tallyard.sources.folders import cached, output_folder
+from tallyard.sources.folders import output_folder, stage
 from tallyard.sources.tables import read_table
 
 _FEATURES = {
@@ -94,12 +94,12 @@ def _train(
     regression.write().overwrite().save(f"{path}/regression")
 
     errors = _fleet_scores(regression, examples).groupBy(*TASK_KEY)
-    with cached(errors.agg(F.sum(F.col("label") - mean).alias("error"), F.sum(variance).alias("weight"))) as tasks:
-        step = F.sum("error") / (F.sum("weight") + shrinkage)
-        workflows = write_table(tasks.groupBy("workflow_id").agg(step.alias("workflow_offset")), f"{path}/workflow_offsets")
-        rest = F.expr("error - weight * workflow_offset") / (F.col("weight") + shrinkage)
-        own = tasks.join(workflows, "workflow_id").select(*TASK_KEY, rest.alias("task_offset"))
-        return AttemptModel(regression, workflows, write_table(own, f"{path}/task_offsets"))
+    tasks = stage(errors.agg(F.sum(F.col("label") - mean).alias("error"), F.sum(variance).alias("weight")))
+    step = (F.sum("error") / (F.sum("weight") + shrinkage)).alias("workflow_offset")
+    workflows = write_table(tasks.groupBy("workflow_id").agg(step), f"{path}/workflow_offsets")
+    rest = F.expr("error - weight * workflow_offset") / (F.col("weight") + shrinkage)
+    own = tasks.join(workflows, "workflow_id").select(*TASK_KEY, rest.alias("task_offset"))
+    return AttemptModel(regression, workflows, write_table(own, f"{path}/task_offsets"))
 
 
 def _split(attempts: DataFrame, score_from: date) -> tuple[DataFrame, DataFrame]:

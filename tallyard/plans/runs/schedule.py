@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard import period
-from tallyard.functions.times import day_of, is_midnight, last_closed_day
+from tallyard.functions.times import day_of, instant, is_midnight, last_closed_day, seconds_between
 from tallyard.operators.days import missing_days
+from tallyard.plans.runs.history import summarize_runs
 from tallyard.sources.tables import read_table
 
 
@@ -23,3 +24,21 @@ def missing_runs(spark: SparkSession, tables_dir: str, *, as_of: datetime = peri
     missing = missing_days(read_table(spark, tables_dir, "workflows"), done, "start_date", last_day, ["workflow_id"])
     is_due = F.expr("is_paused IS FALSE") & (F.expr("catchup IS TRUE") | (F.col("run_date") == last_day))
     return missing.select("workflow_id", "run_date", is_due.alias("is_due"))
+
+
+def run_deadline_misses(
+    spark: SparkSession, tables_dir: str, *, as_of: datetime = period.AS_OF, allowed_minutes: int = 60
+) -> DataFrame:
+    """List the scheduled runs that were not over within `allowed_minutes` of the end of their day.
+
+    `seconds_late` runs from the deadline to a run's last end, or to `as_of` while it is unfinished.
+    """
+    scheduled = read_table(spark, tables_dir, "task_runs").where(is_midnight("run_ts"))
+    over_at = F.when(F.col("run_status") == "unfinished", instant(as_of)).otherwise(F.col("last_end"))
+    return (
+        summarize_runs(scheduled)
+        .withColumn("deadline", F.expr(f"run_ts + INTERVAL 1 DAY + INTERVAL {allowed_minutes:d} MINUTES"))
+        .withColumn("seconds_late", seconds_between(F.col("deadline"), over_at))
+        .where((F.col("seconds_late") > 0) & (F.col("deadline") < instant(as_of)))
+        .select("workflow_id", "run_ts", "run_status", "deadline", "seconds_late")
+    )

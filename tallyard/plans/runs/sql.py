@@ -175,3 +175,40 @@ FROM chains JOIN (SELECT workflow_id, run_ts, sum(micros) / 1e6 AS work_seconds
     USING (workflow_id, run_ts)
 GROUP BY ALL
 """
+
+ORPHANED_ATTEMPTS_SQL = f"""
+SELECT job_id, env_id, workflow_id, task_name, run_state, scheduler_last_seen
+FROM task_runs JOIN (
+    SELECT env_id, max(beat_at) AS scheduler_last_seen FROM heartbeats
+    WHERE job_kind = 'scheduler' AND beat_at <= {_AS_OF} GROUP BY env_id
+) USING (env_id)
+WHERE run_state IN ('queued', 'running') AND scheduler_last_seen < {_AS_OF} - INTERVAL 30 SECOND
+"""
+
+RUN_DEADLINE_MISSES_SQL = f"""
+SELECT workflow_id, run_ts, run_status, run_ts + INTERVAL 25 HOUR AS deadline,
+       date_diff('microsecond', deadline, if(run_status = 'unfinished', {_AS_OF}, last_end)) / 1e6 AS seconds_late
+FROM ({WORKFLOW_RUN_SUMMARY_SQL})
+WHERE run_ts = run_ts::DATE AND seconds_late > 0 AND deadline < {_AS_OF}
+"""
+
+WORKFLOW_CONCURRENCY_LIMITS_SQL = """
+WITH spans AS (
+    FROM (
+        SELECT workflow_id, 'tasks' AS counted, started_at, ended_at FROM task_runs
+        UNION ALL
+        SELECT workflow_id, 'runs', min(started_at), max(ended_at) FROM task_runs GROUP BY workflow_id, run_ts
+    ) WHERE ended_at > started_at
+), moments AS (
+    SELECT *, date_diff('microsecond', moment, lead(moment) OVER (PARTITION BY workflow_id, counted ORDER BY moment))
+                  AS micros
+    FROM (SELECT DISTINCT workflow_id, counted, unnest([started_at, ended_at]) AS moment FROM spans)
+), loads AS (
+    SELECT workflow_id, counted, moment, micros, count(*) AS n
+    FROM moments JOIN spans USING (workflow_id, counted) WHERE started_at <= moment AND moment < ended_at
+    GROUP BY ALL
+)
+SELECT workflow_id, counted, max(n) AS peak, first(moment ORDER BY n DESC, moment) AS peak_at,
+       sum(micros) / 1e6 AS busy_seconds, coalesce(sum(micros) FILTER (n > 16), 0) / 1e6 AS seconds_over_limit
+FROM loads GROUP BY workflow_id, counted
+"""

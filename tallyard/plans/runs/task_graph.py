@@ -99,4 +99,5 @@ def trace_blocked(run: Record) -> Iterator[Record]:
                 pending.append(later)
     for name in upstream.keys() - failed:
         cause, distance = nearest.get(name, (None, None))
-        yield run | {"task_name": name, "n_causes": causes[name].bit_count(), "nearest_cause": cause, "distance": distance}
+        n_causes = causes[name].bit_count()
+        yield run | {"task_name": name, "n_causes": n_causes, "nearest_cause": cause, "distance": distance}

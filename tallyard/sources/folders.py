@@ -1,9 +1,11 @@
 """Folders on any file system that Spark can reach, and the shared place for intermediate results."""
 
+import string
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +23,7 @@ class Folder:
 
     def uri(self) -> str:
         """The absolute, percent-encoded address, with its scheme."""
-        return self._path.toUri().toString()
+        return quote(self._path.toUri().toString(), safe=string.punctuation)
 
     def find(self, pattern: str) -> list[str]:
         """The paths inside that match a glob pattern, relative to this folder."""

@@ -5,6 +5,8 @@ A table is the Parquet file or folder `NAME.parquet` inside a tables folder. Tim
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.sources.folders import Folder
+
 SCHEMAS = {
     "order_payloads": (
         "payload_id BIGINT, workflow_id BIGINT, event_ts TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, payload STRING"
@@ -61,6 +63,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of its files, oldest first, including those that arrive later."""
+    if not Folder(spark, tables_dir).find(f"{name}.parquet"):
+        raise FileNotFoundError(f"There is no table at {table_path(tables_dir, name)}.")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

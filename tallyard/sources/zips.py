@@ -8,6 +8,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 
 from tallyard.operators.rows import Record, extend_schema, map_rows
+from tallyard.operators.skew import shuffle_partitions
 from tallyard.sources.folders import Folder, stage
 from tallyard.sources.objects import ObjectFolder
 from tallyard.sources.zip_format import Member, Piece, ZipAssembler, compress, expand
@@ -72,6 +73,6 @@ def digest_members(catalog: DataFrame, folder: str) -> DataFrame:
                     yield row | {"n_bytes": n_bytes, "content_sha256": sha256.hexdigest()}
 
     # A catalog row stands for far more work than its size suggests, so its tasks must not be merged.
-    n_tasks = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(catalog)
     in_file_order = catalog.repartitionByRange(n_tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
     return map_rows(in_file_order, digest, extend_schema(catalog, "content_sha256 STRING"))

@@ -12,7 +12,7 @@ from tallyard.plans.deploy.plugins import UPLOAD_ORDER, content_summary, member_
 from tallyard.plans.environments.packages import PACKAGE_KEY, REPORT_ORDER, with_version
 from tallyard.sources.folders import output_folder
 from tallyard.sources.tables import read_table, stream_table
-from tallyard.streaming.runner import run_stream
+from tallyard.streaming.runner import computed_once, run_stream
 from tallyard.streaming.tables import MergedTable
 
 
@@ -35,7 +35,8 @@ def version_verdicts(spark: SparkSession, output_dir: str) -> MergedTable:
         "env_id BIGINT, package_name STRING, reported_at TIMESTAMP_NTZ, report_id BIGINT, "
         "expected STRING, actual STRING, status STRING"
     )
-    return MergedTable(spark, f"{output_dir}/verdicts", schema, partial(newest, keys=PACKAGE_KEY, order_by=REPORT_ORDER))
+    newest_report = partial(newest, keys=PACKAGE_KEY, order_by=REPORT_ORDER)
+    return MergedTable(spark, f"{output_dir}/verdicts", schema, newest_report)
 
 
 def stream_plugin_install(
@@ -55,7 +56,7 @@ def stream_plugin_install(
         installed.apply(member_files(unpacked), batch_id)
 
     archives = stream_table(spark, tables_dir, "plugin_archives", files_per_batch)
-    run_stream(unpack_archives(archives, "archive_bytes"), out, store, interval)
+    run_stream(unpack_archives(archives, "archive_bytes"), out, computed_once(store), interval)
     return installed.read().select("env_id", "member_name", "archive_id", *content_summary("content"))
 
 
@@ -74,7 +75,7 @@ def stream_version_drift(
     """
     out = output_folder(spark, output_dir)
     images = read_table(spark, tables_dir, "environments").select("env_id", "image_tag")
-    pins = read_table(spark, tables_dir, "version_pins").selectExpr("image_tag", "package_name", "pinned_version AS expected")
+    pins = read_table(spark, tables_dir, "version_pins").withColumnRenamed("pinned_version", "expected")
     judged = (
         with_version(stream_table(spark, tables_dir, "package_reports", files_per_batch))
         .join(images, "env_id")

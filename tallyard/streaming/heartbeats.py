@@ -11,7 +11,7 @@ from tallyard.plans.runs.liveness import HAS_CLOSING_BEAT, TASK_SILENCE_S
 from tallyard.sources.files import write_table
 from tallyard.sources.folders import Folder, output_folder, stage
 from tallyard.sources.tables import stream_table
-from tallyard.streaming.runner import checkpoint_folder, run_stream
+from tallyard.streaming.runner import checkpoint_folder, computed_once, run_stream
 from tallyard.streaming.tables import MergedTable
 from tallyard.streaming.windows import open_stretches, stream_stale_keys
 
@@ -69,10 +69,11 @@ def stream_silent_jobs(
         beats = beats.where(F.col("beat_at") <= instant(end))
     closing = F.expr(HAS_CLOSING_BEAT)
     ended = stream_stale_keys(beats, "job_id", "beat_at", "received_at", threshold_s, lateness_s, is_finished=closing)
-    run_stream(ended, out, store, interval)
+    run_stream(ended, out, computed_once(store), interval)
     if end is None or not Folder(spark, checkpoint_folder(out)).find("state/*"):
         return alerts.read()
 
     waiting = stage(open_stretches(spark, checkpoint_folder(out), "job_id", threshold_s, "is_finished"))
     pending = _alerts(waiting, finished.read().unionByName(_finishes(waiting)), threshold_s)
-    return alerts.read().unionByName(write_table(pending.where(F.col("alert_at") < instant(end)), f"{out}/final_alerts"))
+    final = write_table(pending.where(F.col("alert_at") < instant(end)), f"{out}/final_alerts")
+    return alerts.read().unionByName(final)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyard.functions.times import day_of, hour_of
 from tallyard.operators.logs import parse_logs
 from tallyard.plans.logs.records import LINE_KEY, records_of_levels
-from tallyard.sources.folders import cached, output_folder
+from tallyard.sources.folders import output_folder
 from tallyard.sources.tables import SCHEMAS, stream_table
-from tallyard.streaming.runner import run_stream
+from tallyard.streaming.runner import computed_once, run_stream
 from tallyard.streaming.tables import AppendedTable, MergedTable
 from tallyard.streaming.windows import with_event_time
 
@@ -73,9 +73,8 @@ def stream_log_ingest(
     }
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_logs(lines.unseen(batch, batch_id), "line_text")) as fresh:
-            counts.apply(fresh.withColumns(as_counted), batch_id)
-            lines.append(fresh, batch_id)
+        stored = lines.append(batch, batch_id, prepare=lambda fresh: parse_logs(fresh, "line_text"))
+        counts.apply(stored.withColumns(as_counted), batch_id)
 
     shipped = stream_table(spark, tables_dir, "task_logs", files_per_batch)
     run_stream(shipped.withColumn("day", day_of("shipped_at")), out, store, interval)
@@ -112,12 +111,13 @@ def stream_failure_alerts(
         .dropDuplicates(["log_of", "line_no", "shipped"])
     )
     near = f"INTERVAL {window_s:d} SECONDS"
-    is_evidence = f"job_id = log_of AND salt = pmod(line_no, {_SALTS}) AND shipped >= ended - {near} AND shipped <= ended + {near}"
-    evidence = waiting.join(errors, F.expr(is_evidence)).selectExpr(
+    same_job = F.expr(f"job_id = log_of AND salt = pmod(line_no, {_SALTS})")
+    in_window = F.expr(f"shipped >= ended - {near} AND shipped <= ended + {near}")
+    evidence = waiting.join(errors, same_job & in_window).selectExpr(
         *_ATTEMPT, "1 AS n_errors", "message AS first_error", "line_no AS first_line_no"
     )
 
     alerts = failure_alerts(spark, out)
     updates = evidence.unionByName(failures.withColumn("n_errors", F.lit(0)), allowMissingColumns=True)
-    run_stream(updates, out, alerts.apply, interval)
+    run_stream(updates, out, computed_once(alerts.apply), interval)
     return alerts.read().drop("first_line_no")

@@ -21,9 +21,9 @@ from tallyard.plans.orders.payloads import (
 )
 from tallyard.plans.orders.reports import ORDER_ROW_PROBLEM, payload_reports
 from tallyard.sources.files import write_report, write_table
-from tallyard.sources.folders import cached, output_folder
+from tallyard.sources.folders import output_folder
 from tallyard.sources.tables import stream_table
-from tallyard.streaming.runner import run_stream
+from tallyard.streaming.runner import computed_once, run_stream
 from tallyard.streaming.tables import AppendedTable, MergedTable
 from tallyard.streaming.windows import windowed_daily_totals, with_event_time
 
@@ -74,13 +74,12 @@ def stream_order_reports(
     Invalid payloads go to `quarantine`, and `payloads` records all that have been dealt with.
     """
     out = output_folder(spark, output_dir)
-    handled = AppendedTable(spark, f"{out}/payloads", "payload_id BIGINT, report STRING", ["payload_id"])
+    handled = AppendedTable(spark, f"{out}/payloads", f"{QUARANTINE_SCHEMA}, report STRING", ["payload_id"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(handled.unseen(batch, batch_id)) as fresh:
-            write_report(usable(fresh), "report", f"{out}/report/batch={batch_id}")
-            write_table(rejected(fresh), f"{out}/quarantine/batch={batch_id}")
-            handled.append(fresh, batch_id)
+        fresh = handled.append(batch, batch_id)
+        write_report(usable(fresh), "report", f"{out}/report/batch={batch_id}")
+        write_table(rejected(fresh), f"{out}/quarantine/batch={batch_id}")
 
     payloads = stream_table(spark, tables_dir, "order_payloads", files_per_batch)
     reports = payload_reports(payloads.select("payload_id", "payload", day_of("received_at").alias("day")))
@@ -115,7 +114,8 @@ def stream_daily_totals(
 
     payloads = stream_table(spark, tables_dir, "order_payloads", files_per_batch)
     screened = with_event_time(with_exact_total(screen(payloads, dated=True)), "received_at", disorder)
-    run_stream(screened.dropDuplicates(["payload_id", "event_time"]).drop("event_time"), out, store, interval)
+    unrepeated = screened.dropDuplicates(["payload_id", "event_time"]).drop("event_time")
+    run_stream(unrepeated, out, computed_once(store), interval)
     return totals.read()
 
 
@@ -136,7 +136,7 @@ def stream_order_ledger(
         ledger.apply(order_amounts(batch, _MADE), batch_id)
 
     payloads = stream_table(spark, tables_dir, "order_payloads", files_per_batch).drop("received_at")
-    run_stream(screen(payloads, dated=True), out, store, interval)
+    run_stream(screen(payloads, dated=True), out, computed_once(store), interval)
     return ledger.read()
 
 
@@ -158,5 +158,6 @@ def stream_order_table_totals(
     schema = f"run_date DATE, n_orders BIGINT, total_order_value {TOTAL_TYPE}"
     totals = MergedTable(spark, f"{out}/totals", schema, partial(newest, keys=["run_date"], order_by=["n_orders"]))
     orders = stream_table(spark, tables_dir, "orders", files_per_batch).where(f"{ORDER_ROW_PROBLEM} IS NULL")
-    run_stream(windowed_daily_totals(orders, "o_orderdate", "o_totalprice", lateness), out, totals.apply, interval, "update")
+    days = windowed_daily_totals(orders, "o_orderdate", "o_totalprice", lateness)
+    run_stream(days, out, computed_once(totals.apply), interval, "update")
     return totals.read()

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.sources.folders import cached
 
+Store = Callable[[DataFrame, int], None]
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -28,26 +30,35 @@ def _partitions_to_fit(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_SHUFFLE_PARTITIONS)
 
 
+def computed_once(store: Store) -> Store:
+    """Compute each batch in full and keep it while `store` runs; skip the empty ones.
+
+    This is for stores that read a batch several times, and for stateful streams, whose state is only
+    committed by reading the whole batch.
+    """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            if batch.count():
+                store(batch, batch_id)
+
+    return on_batch
+
+
 def run_stream(
     rows: DataFrame,
     output_dir: str,
-    store: Callable[[DataFrame, int], None],
+    store: Store,
     interval: str | None = None,
     output_mode: str = "append",
 ) -> None:
-    """Call `store` with each micro-batch that has rows, and its number.
+    """Call `store` with each micro-batch and its number.
 
     After a stop, Spark hands over the unfinished batch again under the same number, so `store` must
     replace what it wrote for that number. With an `interval` such as '1 minute' the stream runs until
     it is stopped; without one it takes what has arrived and returns.
     """
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if batch.count():
-                store(batch, batch_id)
-
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(store)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _partitions_to_fit(rows.sparkSession):
         query = writer.start(checkpointLocation=checkpoint_folder(output_dir))

@@ -10,6 +10,8 @@ from tallyard.sources.files import write_runs
 from tallyard.sources.folders import Folder
 from tallyard.sources.snapshots import Snapshots
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def _read(spark: SparkSession, schema: StructType, folders: Sequence[str], **options: str) -> DataFrame:
     if not folders:
@@ -30,7 +32,7 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame],
+        merge: Transform,
         small_bytes: int = 8 << 20,
     ):
         self._spark = spark
@@ -84,25 +86,26 @@ class AppendedTable:
         self._schema = StructType.fromDDL(f"{schema}, day DATE, batch BIGINT")
         self._keys = list(keys)
 
-    def _read_days(self, spark: SparkSession, days: Sequence[str]) -> DataFrame:
-        return _read(spark, self._schema, [f"{self._path}/{day}" for day in days], basePath=self._path)
+    def _find(self, pattern: str) -> list[str]:
+        return Folder(self._spark, self._path).find(pattern)
 
-    def _days(self) -> list[str]:
-        return Folder(self._spark, self._path).find("day=*")
+    def _read_parts(self, parts: Sequence[str]) -> DataFrame:
+        return _read(self._spark, self._schema, [f"{self._path}/{part}" for part in parts], basePath=self._path)
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._read_days(self._spark, self._days())
-
-    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """One copy of each of `rows` whose key no earlier batch stored."""
-        stored_days = set(self._days())
-        if not stored_days:
-            return rows.distinct()
-        batch_days = rows.agg(F.collect_set(F.concat(F.lit("day="), "day"))).first()[0]
-        earlier = self._read_days(rows.sparkSession, sorted(stored_days.intersection(batch_days)))
-        return rows.distinct().join(earlier.where(F.col("batch") < batch_id), self._keys, "left_anti")
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's unseen rows, in place of any earlier try at that batch."""
-        write_runs(rows.withColumn("batch", F.lit(batch_id)).to(self._schema), self._path, ["day", "batch"])
+        return self._read_parts(self._find("day=*"))
+
+    def append(self, rows: DataFrame, batch_id: int, prepare: Transform = lambda rows: rows) -> DataFrame:
+        """Store one copy of each row that no earlier batch had, in place of any earlier try at this batch.
+
+        `prepare` adds columns once the repeats are gone. Returns the rows that were stored.
+        """
+        fresh = rows.distinct()
+        if stored_days := set(self._find("day=*")):
+            batch_days = rows.agg(F.collect_set(F.concat(F.lit("day="), "day"))).first()[0]
+            earlier = self._read_parts(sorted(stored_days.intersection(batch_days)))
+            fresh = fresh.join(earlier.where(F.col("batch") < batch_id), self._keys, "left_anti")
+        numbered = prepare(fresh).withColumn("batch", F.lit(batch_id))
+        write_runs(numbered.to(self._schema), self._path, ["day", "batch"])
+        return self._read_parts(self._find(f"day=*/batch={batch_id}"))

@@ -27,7 +27,8 @@ def windowed_daily_totals(sdf: DataFrame, ts: str, amount: str, lateness: str) -
 
 
 def _last_seen(threshold_s: int) -> Column:
-    return (from_event_time(F.col("session_window.end")) - F.expr(f"INTERVAL {threshold_s:d} SECONDS")).alias("last_seen")
+    session_end = from_event_time(F.col("session_window.end"))
+    return (session_end - F.expr(f"INTERVAL {threshold_s:d} SECONDS")).alias("last_seen")
 
 
 def stream_stale_keys(
