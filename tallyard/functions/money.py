@@ -39,11 +39,19 @@ def is_below_limit(number_text: Column) -> Column:
 def two_decimals(number: Column) -> Column:
     """A double as C's `%.2f` prints it: from its exact binary value, ties to even, no grouping.
 
-    `format_string` would start from the shortest decimal form instead and print 2.675 as 2.68.
+    `format_string` would start from the shortest decimal form instead and print 2.675 as 2.68. From
+    2**63 on, digits beyond those that identify the double are zeros.
     """
+
+    def rounded(value: Column) -> Column:
+        return F.call_function("format_number", value, F.lit("0.00"))
+
+    # The shortest form of a large double stops before the cents, so its two parts are printed separately.
+    in_parts = number.cast("bigint") + rounded(number % 1).cast(AMOUNT_TYPE)
     return (
         F.when(F.isnan(number), "nan")
         .when(number == float("inf"), "inf")
         .when(number == float("-inf"), "-inf")
-        .otherwise(F.call_function("format_number", number, F.lit("0.00")))
+        .when((F.abs(number) >= 1e12) & (F.abs(number) < 2.0**63), in_parts.cast("string"))
+        .otherwise(rounded(number))
     )

@@ -88,8 +88,10 @@ def redact_secrets(
         searched = carry(texts, secrets)
     else:
         crowded = stage(crowded.select(scope))
-        few, many = ([side.join(crowded, scope, how) for side in (texts, secrets)] for how in ("anti", "semi"))
-        searched = carry(*few).unionByName(_find_by_join(*many, col, list(keys), scope))
+        few_texts, few_secrets = (side.join(crowded, scope, "left_anti") for side in (texts, secrets))
+        many_texts, many_secrets = (side.join(crowded, scope, "left_semi") for side in (texts, secrets))
+        joined = _find_by_join(many_texts, many_secrets, col, list(keys), scope)
+        searched = carry(few_texts, few_secrets).unionByName(joined)
 
     pattern = F.when(F.array_size("_found") > 0, _longest_first_pattern(F.col("_found")))
     return (

@@ -12,6 +12,7 @@ Record = dict[str, Any]
 
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 << 20
+_PLAIN_TYPES = (pa.int32(), pa.int64(), pa.float64(), pa.string(), pa.binary())
 
 
 def as_struct(schema: StructType | str) -> StructType:
@@ -24,6 +25,20 @@ def extend_schema(df: DataFrame, added: StructType | str) -> StructType:
     return StructType([*df.schema, *as_struct(added)])
 
 
+def _values(column: pa.Array) -> list:
+    # NumPy makes Python values many times faster than Arrow, but only plain ones come through unchanged.
+    if column.type in _PLAIN_TYPES and not column.null_count:
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+    for batch in batches:
+        names = batch.schema.names
+        for values in zip(*map(_values, batch.columns)):
+            yield dict(zip(names, values))
+
+
 def map_rows(df: DataFrame, fn: Callable[[Iterator[Record]], Iterable[Record]], schema: StructType | str) -> DataFrame:
     """Feed `fn` each partition's rows as dicts, in order, and make a table of the dicts that it yields.
 
@@ -35,7 +50,7 @@ def map_rows(df: DataFrame, fn: Callable[[Iterator[Record]], Iterable[Record]],
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, n_bytes = [], 0
-        for record in fn(row for batch in batches for row in batch.to_pylist()):
+        for record in fn(_records(batches)):
             pending.append(record)
             n_bytes += sum(len(value) for value in record.values() if isinstance(value, (bytes, str)))
             if len(pending) >= _BATCH_ROWS or n_bytes >= _BATCH_BYTES:

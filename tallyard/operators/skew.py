@@ -1,6 +1,7 @@
 """Joins and ordered computations that stay parallel when one key holds much of a table."""
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
+def bounds(df: DataFrame, col: str) -> tuple[Any, Any]:
+    """The least and greatest value of a column. As literals in a filter, they let another table's scan skip files."""
+    return tuple(df.agg(F.min(col), F.max(col)).first())
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join `facts` to a dimension that was aggregated by the join keys.
 

@@ -11,6 +11,7 @@ from tallyard.functions.packages import canonical_name
 from tallyard.functions.text import utf8_text
 from tallyard.operators.reconcile import overlay, resolve_layers
 from tallyard.operators.rows import Record, map_rows
+from tallyard.operators.skew import lookup
 from tallyard.operators.text import check_markers
 from tallyard.plans.deploy.files import FILE_KEY, PLUGIN_FOLDER, REQUIREMENTS_PATH, on_side, remote_requirements
 from tallyard.sources.files import write_report, write_table
@@ -80,11 +81,10 @@ def requirements_bundle(
 ) -> DataFrame:
     """Package every environment that has requirements for an install without network.
 
-    `bundles/ENV_ID/` gets `plugins.zip`, with the visible files at the top of the plugin folder if
-    there are any, and `requirements.txt`, which makes the installer look only in `plugins_home`.
-    `catalog` lists the current bundles, with what each zip held when it was read back.
+    Each run makes a new `bundles` snapshot with a folder per environment. That holds `plugins.zip`, with
+    the visible files at the top of the plugin folder if there are any, and `requirements.txt`, which makes
+    the installer look only in `plugins_home`. The snapshot's `catalog` says what each zip held when read back.
     """
-    out = output_folder(spark, output_dir)
     files = read_table(spark, tables_dir, "stored_files")
     offline = F.concat(F.lit(f"--find-links {plugins_home}\n--no-index\n"), utf8_text(F.col("file_bytes")))
     bundles = requirements_in_force(files).select(
@@ -98,16 +98,16 @@ def requirements_bundle(
         .selectExpr("env_id", f"substr(file_path, {len(PLUGIN_FOLDER) + 1}) AS name", "file_bytes")
         .where(F.isnotnull("file_bytes") & F.col("name").rlike(r"\A[^./][^/]*\z"))
         .distinct()
-        .join(bundles.select("env_id", "archive").hint("rebalance"), "env_id")
-    )
-    packed = pack_archives(members, f"{out}/bundles", "archive", "name", "file_bytes")
-    write_files(bundles, f"{out}/bundles", "text_file", "packaged_text")
-
-    contents = _inspect_bundles(packed.where("member_no = 1").select("archive"), f"{out}/bundles")
-    catalog = bundles.join(contents, "archive", "left").selectExpr(
-        "env_id", "coalesce(n_members, 0) AS n_members", "member_names", "content_sha256", "packaged_text"
+        .transform(lookup, bundles.select("env_id", "archive"), "env_id", "inner")
     )
-    return write_table(catalog, f"{out}/catalog")
+    with Snapshots(spark, f"{output_folder(spark, output_dir)}/bundles").draft() as folder:
+        packed = pack_archives(members, folder, "archive", "name", "file_bytes")
+        write_files(bundles, folder, "text_file", "packaged_text")
+        contents = _inspect_bundles(packed.where("member_no = 1").select("archive"), folder)
+        catalog = bundles.join(contents, "archive", "left").selectExpr(
+            "env_id", "coalesce(n_members, 0) AS n_members", "member_names", "content_sha256", "packaged_text"
+        )
+        return write_table(catalog, f"{folder}/catalog")
 
 
 def requirement_pin_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def package_version_history(spark: SparkSession, tables_dir: str, output_dir: st
         following={"version_after": "version", "next_report_at": "reported_at"},
         running={"position": "one"},
     )
-    bounds = numbered.selectExpr(
+    turning_points = numbered.selectExpr(
         *PACKAGE_KEY,
         "position",
         "next_report_at",
@@ -70,7 +70,7 @@ def package_version_history(spark: SparkSession, tables_dir: str, output_dir: st
         "NOT version <=> version_after AS closes",
     ).where("opening IS NOT NULL OR closes")
     history = (
-        ordered_scan(bounds, PACKAGE_KEY, ["position"], previous={"opened": "opening"})
+        ordered_scan(turning_points, PACKAGE_KEY, ["position"], previous={"opened": "opening"})
         .where("closes")
         .selectExpr(
             *PACKAGE_KEY,

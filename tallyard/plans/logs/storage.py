@@ -13,7 +13,7 @@ from tallyard.operators.days import within_days
 from tallyard.operators.logs import parse_log_paths
 from tallyard.operators.masking import redact_secrets
 from tallyard.operators.recency import keep_latest
-from tallyard.operators.skew import lookup, ordered_scan
+from tallyard.operators.skew import bounds, lookup, ordered_scan
 from tallyard.plans.logs.records import LINE_KEY, distinct_lines, line_blocks
 from tallyard.sources.files import copy_dataset, read_like, write_days, write_table
 from tallyard.sources.folders import Folder, output_folder, stage
@@ -129,7 +129,7 @@ def log_rotation(
     )
     newest_files = keep_latest(placed.select(*file_key).distinct(), ["limit_bytes", "env_id"], ["file_no"], keep_files)
     survivors = placed.join(newest_files, file_key, "left_semi")
-    kept = survivors.join(logs.select(*LINE_KEY, "line_text"), LINE_KEY).distinct()
+    kept = survivors.join(logs.select(*LINE_KEY, "line_text").dropDuplicates(LINE_KEY), LINE_KEY)
     return (
         write_table(kept, f"{output_folder(spark, output_dir)}/kept")
         .groupBy(*file_key)
@@ -157,7 +157,8 @@ def log_archive_export(
     closings = recent.groupBy(*log_key).agg(F.max("shipped_at").alias("closed_at"))
     if day is not None:
         closings = stage(within_days(closings, "closed_at", day, day))
-        logs = logs.join(closings, log_key, "left_semi")
+        # A log's first lines may be days old, but the ids of one day's jobs lie close together.
+        logs = logs.where(F.col("job_id").between(*bounds(closings, "job_id")))
 
     pieces = lookup(line_blocks(logs, log_key), closings, log_key, "inner").select(
         F.expr("concat(CAST(closed_at AS DATE), '/', env_id, '.zip') AS archive"),

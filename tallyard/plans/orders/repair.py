@@ -9,12 +9,12 @@ from tallyard import period
 from tallyard.functions import money
 from tallyard.functions.times import day_of, is_midnight
 from tallyard.operators.days import missing_days, within_days
-from tallyard.operators.skew import lookup
+from tallyard.operators.skew import bounds, lookup
 from tallyard.operators.totals import daily_totals
 from tallyard.plans.orders.payloads import dated_totals
 from tallyard.sources.files import write_days, write_runs, write_table
 from tallyard.sources.folders import Folder, output_folder, stage
-from tallyard.sources.tables import read_table
+from tallyard.sources.tables import read_on_all_cores, read_table
 
 _WORKFLOW_DAY = ["workflow_id", "run_date"]
 _FILLED_SCHEMA = f"workflow_id BIGINT, run_date DATE, n_orders BIGINT, total_order_value {money.TOTAL_TYPE}"
@@ -54,8 +54,7 @@ def order_backfill(
         done = done.unionByName(spark.read.schema(_FILLED_SCHEMA).parquet(path).select(*_WORKFLOW_DAY))
 
     missing = stage(missing_days(order_workflows, done, "start_date", last_day, ["workflow_id"]).drop("start_date"))
-    # Literal bounds let the scan skip whatever lies outside the gaps.
-    first, last = missing.agg(F.min("run_date"), F.max("run_date")).first()
+    first, last = bounds(missing, "run_date")
     in_reach = within_days(payloads, "event_ts", first or last_day, last or last_day)
     _totals_of_days(in_reach, missing).write.mode("append" if first else "ignore").parquet(path)
     return spark.read.schema(_FILLED_SCHEMA).parquet(path)
@@ -69,7 +68,7 @@ def late_payload_repair(spark: SparkSession, tables_dir: str, output_dir: str |
     `repairs`, which shows each affected workflow's day before and after.
     """
     out = output_folder(spark, output_dir)
-    payloads = read_table(spark, tables_dir, "order_payloads").withColumn("run_date", day_of("event_ts"))
+    payloads = read_on_all_cores(spark, tables_dir, "order_payloads").withColumn("run_date", day_of("event_ts"))
     is_published = Folder(spark, f"{out}/totals").is_complete()
     if is_published:
         payloads = lookup(payloads, payloads.where(_IS_LATE).select("run_date").distinct(), "run_date", "left_semi")

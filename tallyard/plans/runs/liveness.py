@@ -118,8 +118,8 @@ def zombie_task_update(
     if snapshots.versions():
         running = history.where("run_state = 'running'")
         verdicts = snapshots.read().where("was_zombie").join(running, "job_id", "left_semi")
-        unjudged = running.join(verdicts, "job_id", "left_anti")
-        history = history.where("run_state IS DISTINCT FROM 'running'").unionByName(verdicts).unionByName(unjudged)
+        undecided = running.join(verdicts, "job_id", "left_anti")
+        history = history.where("run_state IS DISTINCT FROM 'running'").unionByName(verdicts).unionByName(undecided)
 
     stored = snapshots.write(fail_zombies(history, _beats(spark, tables_dir, "task"), as_of, threshold_s))
     retries = stored.where("was_zombie").selectExpr(

@@ -61,14 +61,14 @@ FROM stretches
 ZOMBIE_TASK_UPDATE_SQL = f"""
 WITH beats AS (
     SELECT job_id, max(beat_at) AS last_beat FROM heartbeats WHERE job_kind = 'task' AND beat_at <= {_AS_OF} GROUP BY 1
-), judged AS (
+), checked AS (
     SELECT *, coalesce(run_state = 'running' AND greatest(started_at, last_beat) < {_AS_OF} - INTERVAL 300 SECOND,
                        false) AS was_zombie
     FROM task_runs LEFT JOIN beats USING (job_id)
 )
 SELECT job_id, if(was_zombie, 'failed', run_state) AS run_state, if(was_zombie, {_AS_OF}, ended_at) AS ended_at,
        was_zombie, if(was_zombie, attempt + 1, NULL) AS retry_attempt
-FROM judged
+FROM checked
 """
 
 WORKFLOW_RUN_SUMMARY_SQL = """

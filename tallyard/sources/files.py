@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.session import default_settings
 from tallyard.sources.folders import Folder
 
 
@@ -32,21 +33,23 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _partitioned(df: DataFrame, by: Sequence[str], sort_by: Sequence[str], overwrite: str) -> DataFrameWriter:
+def _write_partitions(df: DataFrame, path: str, by: Sequence[str], sort_by: Sequence[str], overwrite: str) -> None:
     # Rebalancing gives a small partition one file and spreads a large one over many tasks.
     arranged = df.hint("rebalance", *by).sortWithinPartitions(*by, *sort_by)
-    return arranged.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy(*by)
+    # Opening a file costs the same however few its rows, so even a tiny table is written by all cores.
+    with default_settings(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        arranged.write.option("partitionOverwriteMode", overwrite).parquet(path, "overwrite", list(by))
 
 
 def write_runs(df: DataFrame, path: str, by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
     """Write a table divided by the columns `by`, replacing only the partitions that `df` has rows for."""
-    _partitioned(df, by, sort_by, "dynamic").parquet(path)
+    _write_partitions(df, path, by, sort_by, "dynamic")
 
 
 def write_days(df: DataFrame, path: str, day_col: str, day: date | None = None, sort_by: Sequence[str] = ()) -> None:
     """Replace a table divided by day: all of it, or only `day`, which may thereby become empty."""
     if day is None:
-        _partitioned(df, [day_col], sort_by, "static").parquet(path)
+        _write_partitions(df, path, [day_col], sort_by, "static")
         Folder(df.sparkSession, path).mark_complete()
         return
     rows = df.where(df[day_col] == day).drop(day_col)

@@ -9,6 +9,8 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.session import is_local
+
 COMPLETE_MARKER = "_COMPLETE"
 
 
@@ -51,11 +53,6 @@ class Folder:
         return scratch.toString()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all of Spark runs in this one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`."""
     context = spark.sparkContext

@@ -1,5 +1,8 @@
 """Tables that change as a whole without ever being seen half written."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.sources.files import write_table
@@ -7,7 +10,7 @@ from tallyard.sources.folders import COMPLETE_MARKER, Folder
 
 
 class Snapshots:
-    """Numbered Parquet folders under one path, of which the newest complete one is the table.
+    """Numbered folders under one path, of which the newest complete one is the table.
 
     A new version is written beside the current one and marked complete last. A job can therefore
     read the version it replaces, and a job that stops midway leaves that version in use. Older
@@ -36,10 +39,16 @@ class Snapshots:
             raise FileNotFoundError(f"{self.path} holds no complete snapshot.")
         return default
 
-    def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
-        """Store `df` as the next version, or under the number given, and return the stored rows."""
+    @contextmanager
+    def draft(self, version: int | None = None) -> Iterator[str]:
+        """The folder of the next version, or of the one given. It becomes current when the block ends."""
         if version is None:
-            version = max(self.versions(), default=0) + 1
-        stored = write_table(df, self.folder(version))
+            begun = Folder(self.spark, self.path).find("v[0-9]*")
+            version = max((int(name[1:]) for name in begun), default=0) + 1
+        yield self.folder(version)
         Folder(self.spark, self.folder(version)).mark_complete()
-        return stored
+
+    def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Store `df` as the next version, or under the number given, and return the stored rows."""
+        with self.draft(version) as folder:
+            return write_table(df, folder)

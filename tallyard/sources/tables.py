@@ -50,6 +50,8 @@ SCHEMAS = {
     "version_pins": "image_tag STRING, package_name STRING, pinned_version STRING, is_required BOOLEAN",
 }
 
+_SMALL_BYTES_PER_CORE = 16 << 20
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -61,6 +63,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def read_on_all_cores(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table for work that costs far more per row than reading does.
+
+    A small table in a few files would leave most cores idle, so only such a table is dealt out first.
+    """
+    table, cores = read_table(spark, tables_dir, name), spark.sparkContext.defaultParallelism
+    n_bytes = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    is_narrow = n_bytes < cores * _SMALL_BYTES_PER_CORE and len(table.inputFiles()) < cores
+    return table.repartition(cores) if is_narrow else table
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of its files, oldest first, including those that arrive later."""
     if not Folder(spark, tables_dir).find(f"{name}.parquet"):

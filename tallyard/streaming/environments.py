@@ -76,12 +76,12 @@ def stream_version_drift(
     out = output_folder(spark, output_dir)
     images = read_table(spark, tables_dir, "environments").select("env_id", "image_tag")
     pins = read_table(spark, tables_dir, "version_pins").withColumnRenamed("pinned_version", "expected")
-    judged = (
+    checked = (
         with_version(stream_table(spark, tables_dir, "package_reports", files_per_batch))
         .join(images, "env_id")
         .join(pins, ["image_tag", "package_name"])
         .withColumn("status", version_status(F.col("expected"), F.col("actual")))
     )
     verdicts = version_verdicts(spark, out)
-    run_stream(judged, out, verdicts.apply, interval)
+    run_stream(checked, out, verdicts.apply, interval)
     return verdicts.read().where("status != 'ok'").drop("reported_at")

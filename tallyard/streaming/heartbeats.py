@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard import period
 from tallyard.functions.times import instant
+from tallyard.operators.skew import bounds
 from tallyard.plans.runs.liveness import HAS_CLOSING_BEAT, TASK_SILENCE_S
 from tallyard.sources.files import write_table
 from tallyard.sources.folders import Folder, output_folder, stage
@@ -23,7 +24,7 @@ def silence_alerts(spark: SparkSession, output_dir: str) -> MergedTable:
 
 
 def _first_finishes(finishes: DataFrame) -> DataFrame:
-    return finishes.groupBy("job_id").agg(F.min("finished_at").alias("finished_at"))
+    return finishes.groupBy("job_id").agg(F.min("finished_at").alias("finished_at")).sortWithinPartitions("job_id")
 
 
 def _finishes(stretches: DataFrame) -> DataFrame:
@@ -33,7 +34,9 @@ def _finishes(stretches: DataFrame) -> DataFrame:
 def _alerts(stretches: DataFrame, finishes: DataFrame, threshold_s: int) -> DataFrame:
     """An alert for each stretch of beats by whose end its job had not finished."""
     silences = stretches.where("NOT is_finished").select("job_id", "last_seen")
-    excused = finishes.join(silences, "job_id").where("finished_at <= last_seen")
+    # Finishes are stored in id order, so the scan skips the jobs of long ago.
+    candidates = finishes.where(F.col("job_id").between(*bounds(silences, "job_id")))
+    excused = candidates.join(silences, "job_id").where("finished_at <= last_seen")
     alert_at = F.expr(f"last_seen + INTERVAL {threshold_s:d} SECONDS")
     return silences.join(excused, ["job_id", "last_seen"], "left_anti").withColumn("alert_at", alert_at)
 
@@ -54,7 +57,7 @@ def stream_silent_jobs(
     Beats must arrive in the order received and may be up to `lateness_s` late. An alert goes to `alerts`
     once no late beat could still refute it. `finished` remembers which jobs have closed, so a stray beat
     long afterwards raises none. If the feed has an `end`, the silences that are still waiting in the
-    stream's state are judged as of then and written to `final_alerts`. Returns both kinds.
+    stream's state are settled as of then and written to `final_alerts`. Returns both kinds.
     """
     out = output_folder(spark, output_dir)
     alerts = silence_alerts(spark, out)

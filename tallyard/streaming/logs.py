@@ -21,7 +21,7 @@ _SALTS = 8
 def ingested_lines(spark: SparkSession, output_dir: str) -> AppendedTable:
     """The parsed lines that `stream_log_ingest` stores, by the day they were shipped."""
     parsed = "layout STRING, logged_at TIMESTAMP_NTZ, filename STRING, lineno INT, log_level STRING, message STRING"
-    return AppendedTable(spark, f"{output_dir}/lines", f"{SCHEMAS['task_logs']}, {parsed}", LINE_KEY)
+    return AppendedTable(spark, f"{output_dir}/lines", f"{SCHEMAS['task_logs']}, {parsed}", LINE_KEY, "shipped_at")
 
 
 def hourly_counts(spark: SparkSession, output_dir: str) -> MergedTable:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.money import AMOUNT_TYPE, TOTAL_TYPE
-from tallyard.functions.times import day_of, seconds_between
+from tallyard.functions.times import seconds_between
 from tallyard.operators.recency import newest
 from tallyard.operators.totals import daily_totals, grand_total
 from tallyard.plans.orders.payloads import (
@@ -36,10 +36,10 @@ def payload_quarantine(spark: SparkSession, output_dir: str) -> MergedTable:
 
 
 def late_payloads(spark: SparkSession, output_dir: str) -> MergedTable:
-    """The payloads that `stream_daily_totals` set aside, with what each would add to its day."""
+    """The payloads that `stream_daily_totals` set aside, with their text and what each would add to its day."""
     schema = (
         "payload_id BIGINT, workflow_id BIGINT, event_ts TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, "
-        f"n_orders BIGINT, amount {TOTAL_TYPE}"
+        f"late_payload STRING, n_orders BIGINT, amount {TOTAL_TYPE}"
     )
     return MergedTable(spark, f"{output_dir}/late", schema, lambda rows: rows.distinct())
 
@@ -74,16 +74,15 @@ def stream_order_reports(
     Invalid payloads go to `quarantine`, and `payloads` records all that have been dealt with.
     """
     out = output_folder(spark, output_dir)
-    handled = AppendedTable(spark, f"{out}/payloads", f"{QUARANTINE_SCHEMA}, report STRING", ["payload_id"])
+    schema = f"{QUARANTINE_SCHEMA}, report STRING, received_at TIMESTAMP_NTZ"
+    handled = AppendedTable(spark, f"{out}/payloads", schema, ["payload_id"], "received_at")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        fresh = handled.append(batch, batch_id)
+        fresh = handled.append(batch, batch_id, prepare=payload_reports)
         write_report(usable(fresh), "report", f"{out}/report/batch={batch_id}")
         write_table(rejected(fresh), f"{out}/quarantine/batch={batch_id}")
 
-    payloads = stream_table(spark, tables_dir, "order_payloads", files_per_batch)
-    reports = payload_reports(payloads.select("payload_id", "payload", day_of("received_at").alias("day")))
-    run_stream(reports.drop("n_orders", "total_order_value"), out, store, interval)
+    run_stream(stream_table(spark, tables_dir, "order_payloads", files_per_batch), out, store, interval)
     return handled.read().where("report IS NOT NULL").select("payload_id", "report")
 
 
@@ -113,6 +112,7 @@ def stream_daily_totals(
         totals.apply(daily_totals(usable(batch).where(~is_late), "event_ts", "amount", **payload_counts()), batch_id)
 
     payloads = stream_table(spark, tables_dir, "order_payloads", files_per_batch)
+    payloads = payloads.withColumn("late_payload", F.when(is_late, F.col("payload")))
     screened = with_event_time(with_exact_total(screen(payloads, dated=True)), "received_at", disorder)
     unrepeated = screened.dropDuplicates(["payload_id", "event_time"]).drop("event_time")
     run_stream(unrepeated, out, computed_once(store), interval)

@@ -1,15 +1,17 @@
 """Running a streaming job with a checkpoint."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from tallyard.session import default_settings, is_local
 from tallyard.sources.folders import cached
 
 Store = Callable[[DataFrame, int], None]
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_log = logging.getLogger(__name__)
 
 
 def checkpoint_folder(output_dir: str) -> str:
@@ -17,17 +19,19 @@ def checkpoint_folder(output_dir: str) -> str:
     return f"{output_dir}/checkpoint"
 
 
-@contextmanager
-def _partitions_to_fit(spark: SparkSession) -> Iterator[None]:
-    """Adaptive execution cannot resize streaming state, so unless told otherwise use a partition per core."""
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_PARTITIONS)
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """What a stream needs because adaptive execution does not reach its state."""
+    # Merging sessions before the shuffle keeps a hot key's rows from all meeting in one task.
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
+def _warn_of_dropped_rows(query: StreamingQuery) -> None:
+    dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    if dropped:
+        _log.warning("%d rows arrived behind the watermark and were not counted.", dropped)
 
 
 def computed_once(store: Store) -> Store:
@@ -46,11 +50,7 @@ def computed_once(store: Store) -> Store:
 
 
 def run_stream(
-    rows: DataFrame,
-    output_dir: str,
-    store: Store,
-    interval: str | None = None,
-    output_mode: str = "append",
+    rows: DataFrame, output_dir: str, store: Store, interval: str | None = None, output_mode: str = "append"
 ) -> None:
     """Call `store` with each micro-batch and its number.
 
@@ -60,9 +60,10 @@ def run_stream(
     """
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(store)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _partitions_to_fit(rows.sparkSession):
+    with default_settings(rows.sparkSession, _stream_settings(rows.sparkSession)):
         query = writer.start(checkpointLocation=checkpoint_folder(output_dir))
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    _warn_of_dropped_rows(query)

@@ -1,11 +1,14 @@
 """Parquet tables that streams write to. Writing a micro-batch again leaves them as they were."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyard.functions.times import day_of, instant
 from tallyard.sources.files import write_runs
 from tallyard.sources.folders import Folder
 from tallyard.sources.snapshots import Snapshots
@@ -73,18 +76,19 @@ class MergedTable:
 
 
 class AppendedTable:
-    """An insert-only table, divided by `day` and `batch`, that holds each key once.
+    """An insert-only table that holds each key once, divided by the `day` of a time column and by `batch`.
 
     The table is its own memory of the keys seen, so a repeat is caught however late it comes and the
-    stream needs no ever-growing state. Copies of a row share their `day`, so only the batch's own days
-    are searched.
+    stream needs no ever-growing state. Copies of a row share their time, so a batch searches only its
+    own days, and within those only the files whose times overlap with its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time: str):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(f"{schema}, day DATE, batch BIGINT")
         self._keys = list(keys)
+        self._time = time
 
     def _find(self, pattern: str) -> list[str]:
         return Folder(self._spark, self._path).find(pattern)
@@ -92,20 +96,29 @@ class AppendedTable:
     def _read_parts(self, parts: Sequence[str]) -> DataFrame:
         return _read(self._spark, self._schema, [f"{self._path}/{part}" for part in parts], basePath=self._path)
 
+    def _unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        stored_days = set(self._find("day=*"))
+        spans = rows.groupBy(day_of(self._time)).agg(F.min(self._time), F.max(self._time))
+        overlaps = {
+            f"day={day}": F.col(self._time).between(instant(first), instant(last))
+            for day, first, last in (spans.collect() if stored_days else ())
+            if f"day={day}" in stored_days
+        }
+        if not overlaps:
+            return rows.distinct()
+        earlier = self._read_parts(list(overlaps)).where((F.col("batch") < batch_id) & reduce(or_, overlaps.values()))
+        return rows.distinct().join(earlier, self._keys, "left_anti")
+
     def read(self) -> DataFrame:
         """All stored rows."""
         return self._read_parts(self._find("day=*"))
 
-    def append(self, rows: DataFrame, batch_id: int, prepare: Transform = lambda rows: rows) -> DataFrame:
+    def append(self, rows: DataFrame, batch_id: int, prepare: Transform) -> DataFrame:
         """Store one copy of each row that no earlier batch had, in place of any earlier try at this batch.
 
-        `prepare` adds columns once the repeats are gone. Returns the rows that were stored.
+        `prepare` makes the table's columns once the repeats are gone. Returns the rows that were stored.
         """
-        fresh = rows.distinct()
-        if stored_days := set(self._find("day=*")):
-            batch_days = rows.agg(F.collect_set(F.concat(F.lit("day="), "day"))).first()[0]
-            earlier = self._read_parts(sorted(stored_days.intersection(batch_days)))
-            fresh = fresh.join(earlier.where(F.col("batch") < batch_id), self._keys, "left_anti")
-        numbered = prepare(fresh).withColumn("batch", F.lit(batch_id))
-        write_runs(numbered.to(self._schema), self._path, ["day", "batch"])
+        place = {"day": day_of(self._time), "batch": F.lit(batch_id)}
+        fresh = prepare(self._unseen(rows, batch_id)).withColumns(place)
+        write_runs(fresh.to(self._schema), self._path, list(place))
         return self._read_parts(self._find(f"day=*/batch={batch_id}"))

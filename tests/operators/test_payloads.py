@@ -84,7 +84,7 @@ def exactly(number):
         return Decimal(float(number))
 
 
-def judge(text):
+def read_in_python(text):
     if text is None or not text.strip(" \t\r\n"):
         return "absent", None, None
     try:
@@ -124,7 +124,7 @@ def test_verdicts_keys_and_cents_match_python(spark, configure, ansi):
     payloads = {*ODD_PAYLOADS, *damaged_payloads(4000)}
     parsed = parse_amounts(texts(spark, payloads), "payload", on_error="flag")
     result = parsed.select("payload", "verdict", "order_ids", sum_of_cents(F.col("amounts")))
-    assert_same_rows(result, [(text, *judge(text)) for text in payloads])
+    assert_same_rows(result, [(text, *read_in_python(text)) for text in payloads])
 
 
 def test_float_totals_match_python(spark):
@@ -157,7 +157,7 @@ def test_report_lines(spark):
 
 def test_doubles_are_formatted_as_python_formats_them(spark):
     rng = random.Random(3)
-    values = [(rng.randrange(-(10**size), 10**size) + 0.5) / 100 for size in range(14) for _ in range(300)]
+    values = [(rng.randrange(-(10**size), 10**size) + 0.5) / 100 for size in range(21) for _ in range(300)]
     reports = format_total(frame(spark, "total DOUBLE", [(value,) for value in [*values, None]]), "total", "")
     assert_same_rows(reports, [(value, f"{value:.2f}") for value in values] + [(None, None)])
 

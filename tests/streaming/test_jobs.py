@@ -168,8 +168,9 @@ def test_findings_are_raised_and_cleared_by_the_newest_report(interrupted, sampl
     assert_matches_sql(result, sql.VERSION_DRIFT_SQL, tables)
 
 
-def test_a_day_takes_orders_until_its_lateness_is_over(spark, tables):
+def test_a_day_takes_orders_until_its_lateness_is_over(spark, tables, caplog):
     for orders in ([(1, 1.0, feb(1)), (2, 2.0, feb(3))], [(3, 4.0, feb(1)), (4, 8.0, feb(9))], [], [(5, 16.0, feb(1))]):
         deliver(tables, orders=orders)
     totals = streaming.stream_order_table_totals(spark, tables, files_per_batch=1)
     assert rows(totals) == [(feb(1).date(), 2, 5), (feb(3).date(), 1, 2), (feb(9).date(), 1, 8)]
+    assert "1 rows arrived behind the watermark" in caplog.text
