@@ -36,7 +36,8 @@ def object_members(text: Column) -> Column:
     """The entries of a strict JSON object in written order, as `(key, kind, value)` structs.
 
     `kind` is string, number, boolean, null or nested. `value` is a string's unescaped text, a number
-    or boolean as written, and null for the other two kinds. Repeated keys stay repeated.
+    or boolean as written, and null for the other two kinds. Repeated keys stay repeated. The result is
+    null beyond the limits of Spark's parser: 50,000 characters for a key and 20 million for a value.
     """
     # Each scalar becomes a string that shows what it was: "a" turns into "|a", and 1.50 into "1.50|".
     marked = F.regexp_replace(text, f"{_STRING}|({_BARE_OR_NON_FINITE})", '"$2|$1"')

@@ -15,7 +15,8 @@ MAX_CARRIED_BYTES = 4096
 
 _BYTES_PER_ARRAY_ELEMENT = 16
 _OPENING_BYTES = 4
-_MAX_BROADCAST_OPENINGS = 1_000_000
+# The tables that may be broadcast here have rows of one or two numbers.
+_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def mask_fields(df: DataFrame, map_col: str, keywords: Sequence[str] = ()) -> DataFrame:
@@ -34,7 +35,7 @@ def _find_by_join(texts: DataFrame, secrets: DataFrame, col: str, keys: list[str
     opening = F.xxhash64(scope, F.expr(f"substr(BINARY(secret), 1, {_OPENING_BYTES})"))
     openings = secrets.select(opening.alias("opening"), F.octet_length("secret").alias("size")).distinct()
     n_openings, widths = openings.selectExpr("count(*)", f"collect_set(least(size, {_OPENING_BYTES}))").first()
-    if n_openings <= _MAX_BROADCAST_OPENINGS:
+    if n_openings <= _MAX_BROADCAST_ROWS:
         openings = F.broadcast(openings)
 
     as_bytes = texts.where(F.col(col) != "").select(*keys, scope, F.col(col).cast("binary").alias("bytes"))
@@ -84,10 +85,11 @@ def redact_secrets(
         found = F.filter("_secrets", lambda secret: F.col(col).contains(secret))
         return lookup(few_texts, lists, scope).select(*texts.columns, found.alias("_found"))
 
-    if crowded.isEmpty():
+    n_crowded = crowded.count()
+    if not n_crowded:
         searched = carry(texts, secrets)
     else:
-        crowded = stage(crowded.select(scope))
+        crowded = F.broadcast(crowded) if n_crowded <= _MAX_BROADCAST_ROWS else stage(crowded)
         few_texts, few_secrets = (side.join(crowded, scope, "left_anti") for side in (texts, secrets))
         many_texts, many_secrets = (side.join(crowded, scope, "left_semi") for side in (texts, secrets))
         joined = _find_by_join(many_texts, many_secrets, col, list(keys), scope)

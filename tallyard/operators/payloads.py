@@ -34,7 +34,8 @@ def _parse_object(members: Column, for_money: bool) -> Column:
         return F.when(number == 0, number.cast("string")).otherwise(member["value"])
 
     def check(kept: Column) -> Column:
-        outcome = F.when(F.exists(kept, lambda member: member["kind"] != "number"), _invalid("bad_amount"))
+        has_other_kinds = F.exists(kept, lambda member: member["kind"] != "number")
+        outcome = F.when(kept.isNull(), _invalid("malformed")).when(has_other_kinds, _invalid("bad_amount"))
         if for_money:
             outcome = outcome.when(~F.forall(kept["value"], money.is_below_limit), _invalid("out_of_range"))
         return outcome.otherwise(_valid(kept["key"], F.transform(kept, amount), F.size(members) - F.size(kept)))

@@ -14,6 +14,7 @@ from tallyard.functions import money
 from tallyard.functions.times import day_of, last_closed_day
 from tallyard.operators.days import lookback
 
+# The words that open every report line.
 REPORT_LABEL = "Total order value is: "
 
 

@@ -14,6 +14,7 @@ from tallyard.sources.folders import output_folder, stage
 from tallyard.sources.snapshots import Snapshots
 from tallyard.sources.tables import read_table
 
+# The words that any file defining a workflow has to contain.
 WORKFLOW_MARKERS = ("DAG", "flowkit")
 
 

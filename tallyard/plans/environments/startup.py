@@ -14,6 +14,7 @@ from tallyard.sources.files import write_report, write_table
 from tallyard.sources.folders import output_folder
 from tallyard.sources.tables import read_table
 
+# The interpreter that the images are built for.
 PYTHON_VERSION = "3.10"
 # The exit code of a command that `timeout` had to stop.
 TIMEOUT_EXIT = 124

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyard.operators.logs import parse_logs
-from tallyard.sources.tables import read_table
+from tallyard.sources.tables import read_on_all_cores, read_table
 
 LINE_KEY = ["job_id", "line_no"]
 # A block spans 2**10 line numbers, which bounds it however long its log is.
-_BLOCK_BITS = 10
+BLOCK_OF_LINE = "shiftright(line_no, 10)"
 
 
 def distinct_lines(logs: DataFrame, *columns: str) -> DataFrame:
@@ -18,13 +18,13 @@ def distinct_lines(logs: DataFrame, *columns: str) -> DataFrame:
     return logs.select(*LINE_KEY, "line_text", *columns).distinct()
 
 
-def line_blocks(logs: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+def line_blocks(logs: DataFrame, keys: Sequence[str], fields: Sequence[str] = ("line_text",)) -> DataFrame:
     """Each log in `block`s of neighbouring `lines`, in order and without repeats.
 
     Work that needs a log's lines in order goes block by block, so one huge log is shared among tasks.
     """
-    lines = F.sort_array(F.collect_set(F.struct("line_no", "line_text")))
-    return logs.groupBy(*keys, F.shiftright("line_no", _BLOCK_BITS).alias("block")).agg(lines.alias("lines"), *measures)
+    lines = F.sort_array(F.collect_set(F.struct("line_no", *fields)))
+    return logs.groupBy(*keys, F.expr(BLOCK_OF_LINE).alias("block")).agg(lines.alias("lines"))
 
 
 def records_of_levels(logs: DataFrame, levels: Sequence[str]) -> DataFrame:
@@ -39,20 +39,39 @@ def parsed_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select(*LINE_KEY, "layout", "logged_at", "filename", "lineno", "log_level", "message", "line_text")
 
 
-def _attach_to_records(parts: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Join each part that has no `logged_at` to the nearest earlier one that has, inside its group."""
-    in_order = Window.partitionBy(*within).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _entries_in_blocks(logs: DataFrame) -> DataFrame:
+    """The entries within each block. One `at_edge` may be only a piece of an entry that spans blocks."""
+    parsed = parse_logs(logs, "line_text").withColumn("text", F.expr("coalesce(message, line_text, '')"))
+    starts = "array_compact(transform(lines, (line, i) -> IF(i = 0 OR line.logged_at IS NOT NULL, i, NULL)))"
+    entries = r"""zip_with(starts, array_append(slice(starts, 2, size(starts)), size(lines)), (start, stop) -> struct(
+        lines[start].line_no AS line_no,
+        lines[start].logged_at AS logged_at,
+        lines[start].log_level AS log_level,
+        BIGINT(stop - start) AS n_lines,
+        array_join(transform(sequence(start, stop - 1), i -> lines[i].text), '\n') AS full_message
+    ))"""
+    blocks = line_blocks(parsed, ["job_id"], ["logged_at", "log_level", "text"])
+    return (
+        blocks.withColumn("starts", F.expr(starts))
+        .withColumn("last_pos", F.expr("size(starts) - 1"))
+        .selectExpr("job_id", "last_pos", f"posexplode({entries}) AS (pos, entry)")
+        .selectExpr("job_id", "entry.*", "pos = last_pos OR entry.logged_at IS NULL AS at_edge")
+    )
+
+
+def _join_across_blocks(pieces: DataFrame) -> DataFrame:
+    """Join each piece that has no record to the nearest earlier one of its log that has."""
+    so_far = Window.partitionBy("job_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     texts = F.sort_array(F.collect_list(F.struct("line_no", "full_message")))["full_message"]
     return (
-        parts.withColumn("entry", F.count("logged_at").over(in_order))
-        .groupBy(*within, "entry")
+        pieces.withColumn("entry", F.count("logged_at").over(so_far))
+        .groupBy("job_id", "entry")
         .agg(
             F.min("line_no").alias("line_no"),
             F.max("logged_at").alias("logged_at"),
             F.max("log_level").alias("log_level"),
             F.sum("n_lines").alias("n_lines"),
             F.array_join(texts, "\n").alias("full_message"),
-            F.bool_or("ends_block").alias("ends_block"),
         )
         .drop("entry")
     )
@@ -61,23 +80,8 @@ def _attach_to_records(parts: DataFrame, within: Sequence[str]) -> DataFrame:
 def multiline_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Put each record back together with the plain lines after it, such as an error's call trail.
 
-    Lines before a log's first record form an entry of their own. Entries are first built inside each
-    block. Only those that may run across a block's edge then meet the others of their log.
+    Lines before a log's first record form an entry of their own. Entries are built inside each block,
+    and only the one or two at a block's edges are shuffled again to meet the others of their log.
     """
-    blocks = line_blocks(read_table(spark, tables_dir, "task_logs"), ["job_id"])
-    lines = blocks.withColumn("last_line_no", F.expr("element_at(lines, -1).line_no")).selectExpr(
-        "job_id", "block", "last_line_no", "inline(lines)"
-    )
-    parts = parse_logs(lines, "line_text").selectExpr(
-        *LINE_KEY,
-        "block",
-        "logged_at",
-        "log_level",
-        "1 AS n_lines",
-        "coalesce(message, line_text, '') AS full_message",
-        "line_no = last_line_no AS ends_block",
-    )
-    in_blocks = _attach_to_records(parts, ["job_id", "block"])
-    settled_in = F.expr("CASE WHEN logged_at IS NOT NULL AND NOT ends_block THEN block END")
-    entries = _attach_to_records(in_blocks.withColumn("block", settled_in), ["job_id", "block"])
-    return entries.drop("block", "ends_block")
+    entries = _entries_in_blocks(read_on_all_cores(spark, tables_dir, "task_logs"))
+    return entries.where("NOT at_edge").drop("at_edge").unionByName(_join_across_blocks(entries.where("at_edge")))

@@ -13,13 +13,14 @@ from tallyard.operators.days import within_days
 from tallyard.operators.logs import parse_log_paths
 from tallyard.operators.masking import redact_secrets
 from tallyard.operators.recency import keep_latest
-from tallyard.operators.skew import bounds, lookup, ordered_scan
-from tallyard.plans.logs.records import LINE_KEY, distinct_lines, line_blocks
+from tallyard.operators.skew import bounds, ordered_scan
+from tallyard.plans.logs.records import BLOCK_OF_LINE, LINE_KEY, distinct_lines, line_blocks
 from tallyard.sources.files import copy_dataset, read_like, write_days, write_table
 from tallyard.sources.folders import Folder, output_folder, stage
 from tallyard.sources.tables import read_table, table_path
 from tallyard.sources.zips import digest_members, pack_archives
 
+_LOG_KEY = ["env_id", "job_id"]
 _ATTEMPT_KEY = ["workflow_name", "task_name", "run_ts", "attempt"]
 _FILED_SCHEMA = (
     "workflow_name STRING, task_name STRING, run_ts TIMESTAMP_NTZ, attempt INT, env_id BIGINT, "
@@ -142,6 +143,19 @@ def log_rotation(
     )
 
 
+def _closed_blocks(logs: DataFrame, day: date | None) -> DataFrame:
+    """The blocks of the logs that were closed on `day`, or of all, with their log's last shipping as `closed_at`."""
+    if day is not None:
+        # A log's first lines may be days old, but the ids of one day's jobs lie close together.
+        logs = logs.where(F.col("job_id").between(*bounds(within_days(logs, "shipped_at", day, day), "job_id")))
+    # Most logs are a single block, which knows when it closed. Only the few long ones need a join.
+    is_long = F.expr(f"min({BLOCK_OF_LINE}) < max({BLOCK_OF_LINE}) AS is_long")
+    long_logs = stage(logs.groupBy(*_LOG_KEY).agg(F.max("shipped_at").alias("closed_at"), is_long).where("is_long"))
+    blocks = line_blocks(logs, _LOG_KEY, ["line_text", "shipped_at"]).join(long_logs, _LOG_KEY, "left")
+    closed = blocks.withColumn("closed_at", F.coalesce("closed_at", F.array_max("lines.shipped_at")))
+    return closed if day is None else within_days(closed, "closed_at", day, day)
+
+
 def log_archive_export(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, day: date | None = None
 ) -> DataFrame:
@@ -152,15 +166,7 @@ def log_archive_export(
     """
     out = output_folder(spark, output_dir)
     logs = read_table(spark, tables_dir, "task_logs")
-    log_key = ["env_id", "job_id"]
-    recent = logs if day is None else logs.where(F.col("shipped_at") >= instant(day))
-    closings = recent.groupBy(*log_key).agg(F.max("shipped_at").alias("closed_at"))
-    if day is not None:
-        closings = stage(within_days(closings, "closed_at", day, day))
-        # A log's first lines may be days old, but the ids of one day's jobs lie close together.
-        logs = logs.where(F.col("job_id").between(*bounds(closings, "job_id")))
-
-    pieces = lookup(line_blocks(logs, log_key), closings, log_key, "inner").select(
+    pieces = _closed_blocks(logs, day).select(
         F.expr("concat(CAST(closed_at AS DATE), '/', env_id, '.zip') AS archive"),
         F.expr("concat(job_id, '.log') AS name"),
         "job_id",
@@ -176,4 +182,4 @@ def log_archive_export(
     )
     write_days(catalog, f"{out}/catalog", "archive_day", day)
     stored = read_like(catalog, f"{out}/catalog")
-    return stored.select(*log_key, "archive_day", "member_no", "n_bytes", "content_sha256")
+    return stored.select(*_LOG_KEY, "archive_day", "member_no", "n_bytes", "content_sha256")

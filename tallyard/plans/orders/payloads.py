@@ -1,7 +1,7 @@
 """The views of `order_payloads` that the order jobs share.
 
 Payloads are parsed where they are read and cut down to the few values that a job needs. Repeated
-deliveries are dropped only then, so the text of a valid payload never crosses the network.
+deliveries are dropped only then, so that shuffle carries a few numbers per payload instead of its text.
 """
 
 from collections.abc import Sequence

@@ -14,6 +14,7 @@ from tallyard.sources.folders import output_folder
 from tallyard.sources.snapshots import Snapshots
 from tallyard.sources.tables import read_table
 
+# How long a task and a scheduler may go without a beat.
 TASK_SILENCE_S = 300
 SCHEDULER_SILENCE_S = 30
 HAS_CLOSING_BEAT = "bool_or((job_state IN ('success', 'failed')) IS TRUE)"

@@ -112,6 +112,10 @@ NAMED_OUTPUTS_SQL = """
 SELECT job_id, outputs.n_rows, outputs.score, outputs.target_path FROM task_runs WHERE run_state = 'success'
 """
 
+SQL_TABLE_TRANSFER_SQL = """
+SELECT job_id, workflow_id, task_name, run_ts, attempt, run_state, input_bytes, started_at, ended_at FROM task_runs
+"""
+
 RENDERED_FIELDS_RETENTION_SQL = """
 SELECT job_id, workflow_id, task_name, run_ts,
        (row_number() OVER (PARTITION BY workflow_id, task_name ORDER BY run_ts DESC, job_id DESC))::INT AS recency,

@@ -69,7 +69,7 @@ def read_on_all_cores(spark: SparkSession, tables_dir: str, name: str) -> DataFr
     A small table in a few files would leave most cores idle, so only such a table is dealt out first.
     """
     table, cores = read_table(spark, tables_dir, name), spark.sparkContext.defaultParallelism
-    n_bytes = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    n_bytes = Folder(spark, table_path(tables_dir, name)).size()
     is_narrow = n_bytes < cores * _SMALL_BYTES_PER_CORE and len(table.inputFiles()) < cores
     return table.repartition(cores) if is_narrow else table
 

@@ -1,8 +1,9 @@
 """Streaming jobs, which follow a table's folder as files arrive in it.
 
 Each keeps its checkpoint in its `output_dir`, so calling it again with the same folder resumes where
-it stopped. By default a call takes all new files as one micro-batch and returns the stored result.
-`files_per_batch` makes the batches smaller, and `interval` keeps the stream running.
+it stopped. A call works through the new files, `files_per_batch` at a time, and returns the stored
+result; with an `interval` it keeps running instead. Jobs that rely on the order of arrival take all
+new files as one batch unless told otherwise, because the files of a backlog may be in any order.
 """
 
 from tallyard.streaming.environments import stream_plugin_install, stream_version_drift

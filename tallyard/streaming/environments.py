@@ -12,7 +12,7 @@ from tallyard.plans.deploy.plugins import UPLOAD_ORDER, content_summary, member_
 from tallyard.plans.environments.packages import PACKAGE_KEY, REPORT_ORDER, with_version
 from tallyard.sources.folders import output_folder
 from tallyard.sources.tables import read_table, stream_table
-from tallyard.streaming.runner import computed_once, run_stream
+from tallyard.streaming.runner import FILES_PER_BATCH, computed_once, run_stream
 from tallyard.streaming.tables import MergedTable
 
 
@@ -44,7 +44,7 @@ def stream_plugin_install(
     tables_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Unpack archives into `plugins` as they are uploaded. An older upload that arrives late overwrites nothing."""
@@ -65,7 +65,7 @@ def stream_version_drift(
     tables_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep a live list of the packages whose newest report departs from the version that their image pins.

@@ -8,7 +8,7 @@ from tallyard.operators.logs import parse_logs
 from tallyard.plans.logs.records import LINE_KEY, records_of_levels
 from tallyard.sources.folders import output_folder
 from tallyard.sources.tables import SCHEMAS, stream_table
-from tallyard.streaming.runner import computed_once, run_stream
+from tallyard.streaming.runner import FILES_PER_BATCH, computed_once, run_stream
 from tallyard.streaming.tables import AppendedTable, MergedTable
 from tallyard.streaming.windows import with_event_time
 
@@ -56,7 +56,7 @@ def stream_log_ingest(
     tables_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Append each shipped line once to `lines`, parsed, and keep `hourly_counts` per environment and level.

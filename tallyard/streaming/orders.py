@@ -23,7 +23,7 @@ from tallyard.plans.orders.reports import ORDER_ROW_PROBLEM, payload_reports
 from tallyard.sources.files import write_report, write_table
 from tallyard.sources.folders import output_folder
 from tallyard.sources.tables import stream_table
-from tallyard.streaming.runner import computed_once, run_stream
+from tallyard.streaming.runner import FILES_PER_BATCH, computed_once, run_stream
 from tallyard.streaming.tables import AppendedTable, MergedTable
 from tallyard.streaming.windows import windowed_daily_totals, with_event_time
 
@@ -66,7 +66,7 @@ def stream_order_reports(
     tables_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Append a line to `report` for each payload that arrives, once however often it is delivered.
@@ -124,7 +124,7 @@ def stream_order_ledger(
     tables_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Upsert arriving orders into `ledger`. The payload made last wins, whenever it arrives."""

@@ -11,6 +11,9 @@ from tallyard.sources.folders import cached
 
 Store = Callable[[DataFrame, int], None]
 
+# How many files a stream that accepts any arrival order takes at a time, so that a backlog commits in steps.
+FILES_PER_BATCH = 1000
+
 _log = logging.getLogger(__name__)
 
 

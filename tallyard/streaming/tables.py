@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,14 @@ def _read(spark: SparkSession, schema: StructType, folders: Sequence[str], **opt
     return spark.read.schema(schema).options(**options).parquet(*folders)
 
 
+class _Parts(NamedTuple):
+    """The folders of a merged table with their sizes: its newest snapshot, if any, and the changes since."""
+
+    merged: dict[str, int]
+    changes: dict[str, int]
+    last_batch: int
+
+
 class MergedTable:
     """A table that each micro-batch upserts into or adds to.
 
@@ -44,13 +53,19 @@ class MergedTable:
         self._small_bytes = small_bytes
         self._merged = Snapshots(spark, f"{path}/merged")
         self._changes = Snapshots(spark, f"{path}/changes")
+        self._written: _Parts | None = None
 
-    def _current(self) -> tuple[list[str], list[str], int]:
-        """The newest snapshot's folder if any, those of the later changes, and the last batch stored."""
+    def _current(self) -> _Parts:
+        """The parts that make up the table. Its one writer knows them without listing every past batch."""
+        if self._written:
+            return self._written
         merged = self._merged.versions()[-1:]
         changes = [batch for batch in self._changes.versions() if batch > max(merged, default=-1)]
         last_batch = max(merged + changes, default=-1)
-        return list(map(self._merged.folder, merged)), list(map(self._changes.folder, changes)), last_batch
+        return _Parts(self._sizes(self._merged, merged), self._sizes(self._changes, changes), last_batch)
+
+    def _sizes(self, snapshots: Snapshots, batches: Sequence[int]) -> dict[str, int]:
+        return {folder: Folder(self._spark, folder).size() for folder in map(snapshots.folder, batches)}
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows).to(self._schema)
@@ -58,7 +73,7 @@ class MergedTable:
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
         merged, changes, _ = self._current()
-        rows = _read(self._spark, self._schema, merged + changes)
+        rows = _read(self._spark, self._schema, [*merged, *changes])
         return self._reduce(rows) if changes else rows
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
@@ -67,12 +82,13 @@ class MergedTable:
         if batch_id <= last_batch:
             return
         rows = rows.to(self._schema)
-        merged_bytes, changed_bytes = (sum(Folder(self._spark, at).size() for at in part) for part in (merged, changes))
-        if merged_bytes > max(self._small_bytes, 2 * changed_bytes):
+        if sum(merged.values()) > max(self._small_bytes, 2 * sum(changes.values())):
             self._changes.write(self._reduce(rows), batch_id)
+            self._written = _Parts(merged, changes | self._sizes(self._changes, [batch_id]), batch_id)
         else:
-            stored = _read(rows.sparkSession, self._schema, merged + changes)
+            stored = _read(rows.sparkSession, self._schema, [*merged, *changes])
             self._merged.write(self._reduce(rows.unionByName(stored)), batch_id)
+            self._written = _Parts(self._sizes(self._merged, [batch_id]), {}, batch_id)
 
 
 class AppendedTable:

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -60,3 +61,26 @@ def configure(spark):
 def many_tasks(configure):
     """Keep even a few rows spread over many tasks, as a large table would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"})
+
+
+@pytest.fixture(scope="session")
+def _results_ahead():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, _results_ahead):
+    """Compute a parametrized test's value for all of its selected cases at once; give this case's.
+
+    A job on small input leaves most cores idle, so running several together saves most of the wait.
+    """
+
+    def result_of(compute):
+        if request.function not in _results_ahead:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(4) as pool:
+                futures = {case.nodeid: pool.submit(compute, **case.callspec.params) for case in cases}
+            _results_ahead[request.function] = futures
+        return _results_ahead[request.function][request.node.nodeid].result()
+
+    return result_of

@@ -174,6 +174,11 @@ def test_huge_payloads_are_read_whole(spark):
     assert rows(totals) == [(100_000, 0, Decimal(125_000)), (100_000, 1, Decimal(125_001))]
 
 
+def test_a_payload_beyond_the_parsers_limits_is_rejected_rather_than_taken_as_empty(spark):
+    parsed = parse_amounts(texts(spark, [json.dumps({"\n" * 60_000: 1})]), "payload", on_error="flag")
+    assert rows(parsed, "verdict") == [("malformed",)]
+
+
 def test_an_invalid_payload_fails_the_job_unless_flagged(spark):
     with pytest.raises(PySparkException, match="Invalid payload: bad_amount"):
         parse_amounts(texts(spark, ['{"a": null}']), "payload").count()

@@ -27,6 +27,12 @@ def test_text_is_parsed_once_and_inside_the_jvm(spark, sample_tables, job):
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
 
 
+def test_both_kinds_of_log_entry_come_from_one_shuffle(spark, sample_tables):
+    entries = logs.multiline_log_records(spark, sample_tables)
+    entries.collect()
+    assert plan_of(entries).partition("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_day_filters_reach_the_scan(spark, sample_tables):
     plan = plan_of(orders.payload_lookback(spark, sample_tables))
     assert "GreaterThanOrEqual(event_ts,2025-02-27T00:00), LessThan(event_ts,2025-03-01T00:00)" in plan

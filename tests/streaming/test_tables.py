@@ -9,11 +9,12 @@ def test_a_large_table_stores_changes_until_they_are_worth_merging(spark, out):
     def add_up(counts):
         return counts.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = MergedTable(spark, out, "id BIGINT, n BIGINT", add_up, small_bytes=0)
+    table, reader = (MergedTable(spark, out, "id BIGINT, n BIGINT", add_up, small_bytes=0) for _ in range(2))
     sizes = [5000, 2, 5000, 1]
     for batch_id, size in enumerate(sizes):
         for _ in range(2):
             table.apply(spark.range(size).withColumn("n", F.lit(1)), batch_id)
-        assert rows(table.read()) == [(key, sum(key < size for size in sizes[: batch_id + 1])) for key in range(5000)]
+        expected = [(key, sum(key < size for size in sizes[: batch_id + 1])) for key in range(5000)]
+        assert rows(table.read()) == rows(reader.read()) == expected
     assert Snapshots(spark, f"{out}/merged").versions() == [0, 3]
     assert Snapshots(spark, f"{out}/changes").versions() == [1, 2]

@@ -18,8 +18,9 @@ def empty_tables(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", [name for name in TABLE_JOBS if name not in NEED_HISTORY])
-def test_nothing_in_gives_nothing_out(spark, empty_tables, name):
-    assert len(TABLE_JOBS[name](spark, empty_tables).collect()) == (name in ALWAYS_ONE_ROW)
+def test_nothing_in_gives_nothing_out(spark, side_by_side, empty_tables, name):
+    result = side_by_side(lambda name: TABLE_JOBS[name](spark, empty_tables).collect())
+    assert len(result) == (1 if name in ALWAYS_ONE_ROW else 0)
 
 
 @pytest.mark.parametrize("name", sorted(NEED_HISTORY))
