@@ -40,13 +40,9 @@ def file_logs(logs: DataFrame, output_dir: str, run_day: date | None = None) ->
     """File the lines of all runs, or of one `run_day`, in `lines`, replacing what was filed for them.
 
     A folder per attempt would mean billions of tiny files. Instead `lines` is divided by run day and
-    sorted by attempt, so that Parquet's statistics lead to one attempt's log. Lines with malformed
-    paths have no run day: a full filing puts them in `quarantine`.
+    sorted by attempt, so that Parquet's statistics lead to one attempt's log.
     """
-    if run_day is None:
-        malformed = parse_log_paths(logs, "log_path").where("run_ts IS NULL").select(*logs.columns)
-        write_table(malformed.distinct(), f"{output_dir}/quarantine")
-    else:
+    if run_day is not None:
         logs = logs.where(F.col("log_path").contains(f"/{run_day.isoformat()}T"))
     placed = parse_log_paths(logs.distinct(), "log_path").where("run_ts IS NOT NULL")
     filed = placed.drop("log_path").withColumn("run_day", day_of("run_ts"))
@@ -74,11 +70,14 @@ def task_log_filing(
 ) -> DataFrame:
     """File task logs by workflow, task, run time and attempt, and refile `run_day` to take in its late lines.
 
-    The whole history is filed first unless an earlier run completed that. Returns what the store then
-    holds for each attempt; reruns share a path, so one attempt may have several jobs.
+    The whole history is filed first unless an earlier run completed that. Lines with malformed paths go
+    to `quarantine`. Returns what the store then holds for each attempt; reruns share a path, so one
+    attempt may have several jobs.
     """
     out = output_folder(spark, output_dir)
     logs = read_table(spark, tables_dir, "task_logs")
+    malformed = parse_log_paths(logs, "log_path").where("run_ts IS NULL").select(*logs.columns)
+    write_table(malformed.distinct(), f"{out}/quarantine")
     if not Folder(spark, f"{out}/lines").is_complete():
         file_logs(logs, out)
     file_logs(logs, out, run_day)

@@ -1,6 +1,6 @@
 """Mending stored daily totals: days that never ran, and days whose payloads came late."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +12,24 @@ from tallyard.operators.days import missing_days, within_days
 from tallyard.operators.skew import bounds, lookup
 from tallyard.operators.totals import daily_totals
 from tallyard.plans.orders.payloads import dated_totals
-from tallyard.sources.files import write_days, write_runs, write_table
+from tallyard.sources.files import no_rows, write_days, write_runs, write_table
 from tallyard.sources.folders import Folder, output_folder, stage
 from tallyard.sources.tables import read_on_all_cores, read_table
 
 _WORKFLOW_DAY = ["workflow_id", "run_date"]
+_PUBLISHED_SCHEMA = f"workflow_id BIGINT, total_order_value {money.TOTAL_TYPE}, run_date DATE"
 _FILLED_SCHEMA = f"workflow_id BIGINT, run_date DATE, n_orders BIGINT, total_order_value {money.TOTAL_TYPE}"
 _IS_LATE = "CAST(received_at AS DATE) > CAST(event_ts AS DATE)"
 
 
+def _stretches(first: date | None, last: date | None, length: int) -> list[tuple[date, date]]:
+    """The days from `first` through `last`, if any, as consecutive ranges of at most `length` days."""
+    if length < 1:
+        raise ValueError("A commit must cover at least one day.")
+    starts = [first + timedelta(days=skipped) for skipped in range(0, (last - first).days + 1, length)] if first else []
+    return [(start, min(start + timedelta(days=length - 1), last)) for start in starts]
+
+
 def _totals_of_days(payloads: DataFrame, days: DataFrame) -> DataFrame:
     """A total for each workflow's day in `days`, 0 if it is empty. Other payloads are never parsed."""
     wanted = payloads.withColumn("run_date", day_of("event_ts")).join(days, _WORKFLOW_DAY, "left_semi")
@@ -32,47 +41,56 @@ def _totals_of_days(payloads: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
+def _days_never_loaded(spark: SparkSession, tables_dir: str, filled: DataFrame, last_day: date) -> DataFrame:
+    """The days of workflows with payloads that neither a scheduled load nor an earlier backfill covered."""
+    with_payloads = read_table(spark, tables_dir, "order_payloads").select("workflow_id").distinct()
+    workflows = read_table(spark, tables_dir, "workflows").join(with_payloads, "workflow_id", "left_semi")
+    done = (
+        read_table(spark, tables_dir, "task_runs")
+        .where("task_name = 'load' AND run_state = 'success'")
+        .where(is_midnight("run_ts"))
+        .select("workflow_id", day_of("run_ts").alias("run_date"))
+        .unionByName(filled.select(*_WORKFLOW_DAY))
+    )
+    return missing_days(workflows, done, "start_date", last_day, ["workflow_id"]).select(*_WORKFLOW_DAY)
+
+
 def order_backfill(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, last_day: date = period.LAST_CLOSED_DAY
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    *,
+    last_day: date = period.LAST_CLOSED_DAY,
+    days_per_commit: int = 366,
 ) -> DataFrame:
     """Total the days, through `last_day`, on which an order workflow's scheduled load never succeeded.
 
-    Appends to `totals` and returns all that it holds. A stored total is also the record that its day
-    is done, so the two cannot disagree after a stop, and the next run fills only what is still missing.
+    Appends to `totals`, `days_per_commit` at a time, and returns all that it holds. A stored total is also
+    the record that its day is done, so the two cannot disagree after a stop, and the next run fills only
+    what is still missing.
     """
     path = f"{output_folder(spark, output_dir)}/totals"
+    no_rows(spark, _FILLED_SCHEMA).write.mode("ignore").parquet(path)
+    filled = spark.read.schema(_FILLED_SCHEMA)
+    missing = stage(_days_never_loaded(spark, tables_dir, filled.parquet(path), last_day))
     payloads = read_table(spark, tables_dir, "order_payloads")
-    workflows = read_table(spark, tables_dir, "workflows").select("workflow_id", "start_date")
-    order_workflows = workflows.join(payloads.select("workflow_id").distinct(), "workflow_id", "left_semi")
-    done = (
-        read_table(spark, tables_dir, "task_runs")
-        .where("task_name = 'load' AND run_state = 'success'")
-        .where(is_midnight("run_ts"))
-        .select("workflow_id", day_of("run_ts").alias("run_date"))
-    )
-    if Folder(spark, path).find("*.parquet"):
-        done = done.unionByName(spark.read.schema(_FILLED_SCHEMA).parquet(path).select(*_WORKFLOW_DAY))
+    for first, last in _stretches(*bounds(missing, "run_date"), days_per_commit):
+        days = missing.where(F.col("run_date").between(first, last))
+        _totals_of_days(within_days(payloads, "event_ts", first, last), days).write.mode("append").parquet(path)
+    return filled.parquet(path)
 
-    missing = stage(missing_days(order_workflows, done, "start_date", last_day, ["workflow_id"]).drop("start_date"))
-    first, last = bounds(missing, "run_date")
-    in_reach = within_days(payloads, "event_ts", first or last_day, last or last_day)
-    _totals_of_days(in_reach, missing).write.mode("append" if first else "ignore").parquet(path)
-    return spark.read.schema(_FILLED_SCHEMA).parquet(path)
 
+def _unsettled(payloads: DataFrame, published: DataFrame) -> DataFrame:
+    """The payloads of the days that had late arrivals, or may have been open when `published` was last written."""
+    _, newest_day = bounds(published, "run_date")
+    is_unsettled = F.expr(_IS_LATE) | (F.col("run_date") >= (newest_day or date.min))
+    by_day = payloads.withColumn("run_date", day_of("event_ts"))
+    return lookup(by_day, by_day.where(is_unsettled).select("run_date").distinct(), "run_date", "left_semi")
 
-def late_payload_repair(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Correct the daily totals that were published before all of their payloads had arrived.
 
-    A payload is late if it arrived after its day ended. If `totals` does not exist yet, it is first
-    written as it stood at each day's end. Only days with late payloads are then replaced. Returns
-    `repairs`, which shows each affected workflow's day before and after.
-    """
-    out = output_folder(spark, output_dir)
-    payloads = read_on_all_cores(spark, tables_dir, "order_payloads").withColumn("run_date", day_of("event_ts"))
-    is_published = Folder(spark, f"{out}/totals").is_complete()
-    if is_published:
-        payloads = lookup(payloads, payloads.where(_IS_LATE).select("run_date").distinct(), "run_date", "left_semi")
-    days = daily_totals(
+def _totals_by_arrival(payloads: DataFrame) -> DataFrame:
+    """Each workflow's daily total in full, and as it stood when the day ended."""
+    return daily_totals(
         dated_totals(payloads, "received_at"),
         "event_ts",
         "amount",
@@ -80,12 +98,28 @@ def late_payload_repair(spark: SparkSession, tables_dir: str, output_dir: str |
         n_on_time=F.expr(f"count_if(NOT {_IS_LATE})"),
         n_late=F.expr(f"count_if({_IS_LATE})"),
         published_total=money.exact_sum(F.expr(f"CASE WHEN NOT {_IS_LATE} THEN amount END")),
-    ).transform(stage)
-    if not is_published:
-        published = days.where("n_on_time > 0").selectExpr(*_WORKFLOW_DAY, "published_total AS total_order_value")
-        write_days(published, f"{out}/totals", "run_date")
-    repairs = days.where("n_late > 0")
-    whole_days = lookup(days, repairs.select("run_date").distinct(), "run_date", "left_semi")
-    write_runs(whole_days.select(*_WORKFLOW_DAY, "total_order_value"), f"{out}/totals", ["run_date"])
-    audit = repairs.selectExpr(*_WORKFLOW_DAY, "n_late", "published_total", "total_order_value AS repaired_total")
-    return write_table(audit, f"{out}/repairs")
+    )
+
+
+def late_payload_repair(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Correct the daily totals that were published before all of their payloads had arrived.
+
+    A payload is late if it arrived after its day ended. If `totals` does not exist yet, it is first
+    written as it stood at each day's end. Only the days that are now out of date are then replaced.
+    Returns `repairs`, which shows each workflow's day with late payloads before and after.
+    """
+    out = output_folder(spark, output_dir)
+    path, totals = f"{out}/totals", spark.read.schema(_PUBLISHED_SCHEMA)
+    payloads = read_on_all_cores(spark, tables_dir, "order_payloads")
+    if Folder(spark, path).is_complete():
+        days = stage(_totals_by_arrival(_unsettled(payloads, totals.parquet(path))))
+    else:
+        days = stage(_totals_by_arrival(payloads))
+        on_time = days.where("n_on_time > 0").selectExpr(*_WORKFLOW_DAY, "published_total AS total_order_value")
+        write_days(on_time, path, "run_date")
+
+    current = days.select(*_WORKFLOW_DAY, "total_order_value")
+    outdated = stage(current.join(totals.parquet(path), current.columns, "left_anti").select("run_date").distinct())
+    write_runs(current.join(outdated, "run_date", "left_semi"), path, ["run_date"])
+    repairs = days.where("n_late > 0").drop("n_on_time").withColumnRenamed("total_order_value", "repaired_total")
+    return write_table(repairs, f"{out}/repairs")

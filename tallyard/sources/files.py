@@ -6,7 +6,10 @@ from datetime import date
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyard.operators.rows import as_struct
 from tallyard.session import default_settings
 from tallyard.sources.folders import Folder
 
@@ -22,6 +25,11 @@ def write_report(df: DataFrame, col: str, path: str) -> None:
     df.select(col).write.mode("overwrite").text(path)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, made without starting Python workers as an empty list would."""
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in as_struct(schema)])
+
+
 def read_like(df: DataFrame, path: str) -> DataFrame:
     """The Parquet folder at `path`, with the columns and types of `df`."""
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
@@ -47,7 +55,10 @@ def write_runs(df: DataFrame, path: str, by: Sequence[str], sort_by: Sequence[st
 
 
 def write_days(df: DataFrame, path: str, day_col: str, day: date | None = None, sort_by: Sequence[str] = ()) -> None:
-    """Replace a table divided by day: all of it, or only `day`, which may thereby become empty."""
+    """Replace a table divided by day: all of it, or only `day`, which may thereby become empty.
+
+    A table written whole is marked complete, which tells a later run that it need not start over.
+    """
     if day is None:
         _write_partitions(df, path, [day_col], sort_by, "static")
         Folder(df.sparkSession, path).mark_complete()

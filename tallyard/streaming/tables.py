@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyard.functions.times import day_of, instant
-from tallyard.sources.files import write_runs
+from tallyard.sources.files import no_rows, write_runs
 from tallyard.sources.folders import Folder
 from tallyard.sources.snapshots import Snapshots
 
@@ -18,9 +18,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 def _read(spark: SparkSession, schema: StructType, folders: Sequence[str], **options: str) -> DataFrame:
-    if not folders:
-        return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-    return spark.read.schema(schema).options(**options).parquet(*folders)
+    return spark.read.schema(schema).options(**options).parquet(*folders) if folders else no_rows(spark, schema)
 
 
 class _Parts(NamedTuple):

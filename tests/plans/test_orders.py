@@ -90,7 +90,7 @@ def test_a_backfill_resumes_and_then_changes_nothing(spark, tables, out):
     )
     assert rows(orders.order_backfill(spark, tables, out, last_day=day(1))) == []
     assert rows(orders.order_backfill(spark, tables, out, last_day=day(2))) == [(1, day(2), 1, 2)]
-    filled = rows(orders.order_backfill(spark, tables, out, last_day=day(4)))
+    filled = rows(orders.order_backfill(spark, tables, out, last_day=day(4), days_per_commit=1))
     assert filled == [(1, day(2), 1, 2), (1, day(3), 0, 0), (1, day(4), 1, 4)]
     files = data_files(out)
     assert rows(orders.order_backfill(spark, tables, out, last_day=day(4))) == filled
@@ -110,6 +110,17 @@ def test_a_repair_rewrites_only_days_with_late_payloads(spark, tables, out):
     assert data_files(f"{out}/totals/run_date=2025-02-02") == untouched
 
 
+def test_after_a_repair_the_totals_equal_a_full_recomputation(spark, tables, out):
+    deliver(tables, order_payloads=[payload(1, '{"a": 1}', feb(1), feb(2)), payload(2, '{"a": 2}', feb(2))])
+    orders.late_payload_repair(spark, tables, out)
+    deliver(tables, order_payloads=[payload(3, '{"a": 4}', feb(2, 23)), payload(4, '{"a": 8}', feb(3))])
+    orders.late_payload_repair(spark, tables, out)
+    assert stored(spark, f"{out}/totals") == [(1, 1, day(1)), (1, 6, day(2)), (1, 8, day(3))]
+    files = data_files(f"{out}/totals")
+    orders.late_payload_repair(spark, tables, out)
+    assert data_files(f"{out}/totals") == files
+
+
 def test_the_ledger_follows_arrival_and_keeps_its_earlier_snapshot(spark, tables, out):
     incoming = [payload(1, '{"b": 3, "c": 4}', None, feb(5)), payload(2, '{"c": 5}', feb(1), feb(5))]
     deliver(tables, order_payloads=[payload(9, '{"a": 1, "b": 2}', feb(4)), payload(8, "x"), *incoming])
