@@ -14,6 +14,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from tallyard.operators.rows import Record, extend_schema, map_rows
@@ -23,9 +24,10 @@ Reducer = Callable[[Iterator[Record]], Record]
 
 def apply_scalar(df: DataFrame, fn: Callable[[Any], Any], schema: DataType | str, column: str, into: str) -> DataFrame:
     """Add the column `into`, holding `fn` of each value in `column`."""
+    result_type = to_arrow_type(DataType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def each(values: pa.Array) -> pa.Array:
-        return pa.array([fn(value) for value in values.to_pylist()])
+        return pa.array([fn(value) for value in values.to_pylist()], result_type)
 
     return df.withColumn(into, F.arrow_udf(each, schema)(column))
 

@@ -14,6 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from tallyard.operators.rows import Record, map_rows
+from tallyard.operators.skew import shuffle_partitions
 from tallyard.sources.folders import Folder
 
 
@@ -60,4 +61,6 @@ def write_files(df: DataFrame, folder: str, name_col: str, content_col: str) ->
         return []
 
     files = df.select(df[name_col].alias("name"), df[content_col].cast("binary").alias("content"))
+    # Even a tiny file takes time to create, so few bytes are no reason for few tasks.
+    files = files.repartition(shuffle_partitions(df), "name")
     map_rows(files, write, "name STRING").write.format("noop").mode("append").save()

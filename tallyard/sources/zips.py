@@ -50,7 +50,8 @@ def pack_archives(
     order = [by, *(order_by or [name_col])]
     pieces = df.select(*dict.fromkeys([*order, name_col]), df[content_col].cast("binary").alias(content_col))
     schema = extend_schema(pieces.drop(content_col), "packed BINARY, n_bytes BIGINT, crc BIGINT")
-    in_order = map_rows(pieces, compress_pieces, schema).repartition(by).sortWithinPartitions(*order)
+    compressed = map_rows(pieces, compress_pieces, schema)
+    in_order = compressed.repartition(shuffle_partitions(df), by).sortWithinPartitions(*order)
     return stage(map_rows(in_order, assemble, CATALOG_SCHEMA))
 
 

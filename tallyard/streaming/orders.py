@@ -22,28 +22,19 @@ from tallyard.plans.orders.payloads import (
 from tallyard.plans.orders.reports import ORDER_ROW_PROBLEM, payload_reports
 from tallyard.sources.files import write_report, write_table
 from tallyard.sources.folders import output_folder
-from tallyard.sources.tables import stream_table
+from tallyard.sources.tables import SCHEMAS, stream_table
 from tallyard.streaming.runner import FILES_PER_BATCH, computed_once, run_stream
 from tallyard.streaming.tables import AppendedTable, MergedTable
-from tallyard.streaming.windows import windowed_daily_totals, with_event_time
+from tallyard.streaming.windows import windowed_daily_totals
 
 _MADE = ["event_ts", "payload_id"]
 
 
 def payload_quarantine(spark: SparkSession, output_dir: str) -> MergedTable:
-    """The payloads that the totals or ledger stream rejected, each once."""
+    """The payloads that `stream_order_ledger` rejected, each once."""
     return MergedTable(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA, lambda rows: rows.distinct())
 
 
-def late_payloads(spark: SparkSession, output_dir: str) -> MergedTable:
-    """The payloads that `stream_daily_totals` set aside, with their text and what each would add to its day."""
-    schema = (
-        "payload_id BIGINT, workflow_id BIGINT, event_ts TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, "
-        f"late_payload STRING, n_orders BIGINT, amount {TOTAL_TYPE}"
-    )
-    return MergedTable(spark, f"{output_dir}/late", schema, lambda rows: rows.distinct())
-
-
 def running_totals(spark: SparkSession, output_dir: str) -> MergedTable:
     """The totals that `stream_daily_totals` keeps."""
 
@@ -92,30 +83,32 @@ def stream_daily_totals(
     output_dir: str | None = None,
     *,
     late_after_hours: int = 24,
-    disorder: str = "1 hour",
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each day's exact order total current in `totals`.
 
     A payload received over `late_after_hours` after it was made goes to `late` instead, for a repair.
-    That depends on the payload alone, so batching cannot change the totals. Payloads must arrive in the
-    order received, give or take `disorder`, which is how long their ids are remembered.
+    Unlike a watermark, that test looks at the payload alone, so batching cannot change the totals.
+    Invalid and undated payloads go to `quarantine`, and `payloads` records all that have been dealt with.
     """
     out = output_folder(spark, output_dir)
-    totals, late, quarantine = (table(spark, out) for table in (running_totals, late_payloads, payload_quarantine))
+    schema = f"{SCHEMAS['order_payloads']}, reason STRING, late_text STRING, n_orders BIGINT, amount {TOTAL_TYPE}"
+    handled = AppendedTable(spark, f"{out}/payloads", schema, ["payload_id"], "received_at")
+    totals = running_totals(spark, out)
     is_late = seconds_between(F.col("event_ts"), F.col("received_at")) > late_after_hours * 3600
 
+    def summarize(payloads: DataFrame) -> DataFrame:
+        return with_exact_total(screen(payloads.withColumn("late_text", F.when(is_late, F.col("payload"))), dated=True))
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        quarantine.apply(rejected(batch), batch_id)
-        late.apply(usable(batch).where(is_late), batch_id)
-        totals.apply(daily_totals(usable(batch).where(~is_late), "event_ts", "amount", **payload_counts()), batch_id)
-
-    payloads = stream_table(spark, tables_dir, "order_payloads", files_per_batch)
-    payloads = payloads.withColumn("late_payload", F.when(is_late, F.col("payload")))
-    screened = with_event_time(with_exact_total(screen(payloads, dated=True)), "received_at", disorder)
-    unrepeated = screened.dropDuplicates(["payload_id", "event_time"]).drop("event_time")
-    run_stream(unrepeated, out, computed_once(store), interval)
+        fresh = handled.append(batch, batch_id, prepare=summarize)
+        write_table(rejected(fresh), f"{out}/quarantine/batch={batch_id}")
+        late = usable(fresh).where(is_late).withColumnRenamed("late_text", "payload")
+        write_table(late.select(*batch.columns), f"{out}/late/batch={batch_id}")
+        totals.apply(daily_totals(usable(fresh).where(~is_late), "event_ts", "amount", **payload_counts()), batch_id)
+
+    run_stream(stream_table(spark, tables_dir, "order_payloads", files_per_batch), out, store, interval)
     return totals.read()
 
 

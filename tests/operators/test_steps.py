@@ -30,6 +30,11 @@ def test_a_scalar_step_gets_exact_values_and_nulls(spark):
     assert rows(table.transform(steps)) == [(None, None), (2**62 + 1, 2**62 + 2)]
 
 
+def test_a_scalar_step_gives_its_declared_type(spark):
+    tally = step(lambda n: {str(n): n}, "scalar", "map<string,int>", column="id", into="tally")
+    assert [row["tally"] for row in spark.range(2, numPartitions=1).transform(tally).collect()] == [{"0": 0}, {"1": 1}]
+
+
 def test_a_rows_step_may_give_any_number_of_rows(spark):
     count_up = step(lambda row: ({"n": n} for n in range(row["id"] * 15_000)), "rows", "n INT")
     assert spark.range(3).transform(count_up).count() == 45_000

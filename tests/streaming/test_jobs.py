@@ -8,10 +8,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyard import streaming
+from tallyard.plans.orders.sql import PAYLOAD_VIEWS
 from tallyard.streaming import sql
 from tallyard.streaming.environments import archive_quarantine
 from tallyard.streaming.logs import ingested_lines
-from tallyard.streaming.orders import late_payloads, payload_quarantine
+from tallyard.streaming.orders import payload_quarantine
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -81,18 +82,20 @@ def test_each_report_line_is_written_once(spark, interrupted, payloads, tables,
 
 
 def test_each_payload_is_totalled_set_aside_or_quarantined(spark, interrupted, payloads, tables, out):
-    first, second, third = in_order(payloads, "received_at")
-    result = interrupted(streaming.stream_daily_totals, order_payloads=(first, first[-1:] + second, third))
+    result = interrupted(streaming.stream_daily_totals, order_payloads=jumbled(payloads))
     assert_matches_sql(result, sql.TIMELY_DAILY_TOTALS_SQL, tables)
-    n_late, n_rejected = (table(spark, out).read().count() for table in (late_payloads, payload_quarantine))
+    n_late, n_rejected = (len(stored(spark, f"{out}/{folder}")) for folder in ("late", "quarantine"))
     assert n_late and n_rejected
+    assert set(stored(spark, f"{out}/late", *payloads[0])) <= {tuple(row.values()) for row in payloads}
     n_totalled = sum(n for (n,) in rows(result, "n_payloads"))
     assert n_totalled + n_late + n_rejected == len({row["payload_id"] for row in payloads})
 
 
-def test_the_ledger_ignores_arrival_order(interrupted, payloads, tables):
+def test_the_ledger_ignores_arrival_order(spark, interrupted, payloads, tables, out):
     result = interrupted(streaming.stream_order_ledger, order_payloads=jumbled(payloads))
     assert_matches_sql(result, sql.CURRENT_LEDGER_SQL, tables)
+    unusable = f"{PAYLOAD_VIEWS} SELECT payload_id FROM payloads ANTI JOIN dated USING (payload_id)"
+    assert_matches_sql(payload_quarantine(spark, out).read().select("payload_id"), unusable, tables)
 
 
 def test_each_log_line_is_stored_and_counted_once(spark, interrupted, sample_tables, tables, out):
