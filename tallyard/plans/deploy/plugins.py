@@ -34,11 +34,14 @@ def content_summary(col: str) -> list[Column]:
     return [F.octet_length(col).cast("bigint").alias("n_bytes"), sha256(col).alias("content_sha256")]
 
 
+def _unpacked_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unpack_archives(read_table(spark, tables_dir, "plugin_archives", all_cores=True), "archive_bytes")
+
+
 def archive_members(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack every uploaded zip into `members`, one row per file, and list the rest in `quarantine`."""
     out = output_folder(spark, output_dir)
-    archives = read_table(spark, tables_dir, "plugin_archives").drop("uploaded_at")
-    with cached(unpack_archives(archives, "archive_bytes")) as unpacked:
+    with cached(_unpacked_uploads(spark, tables_dir)) as unpacked:
         write_table(unpacking_problems(unpacked), f"{out}/quarantine")
         members = write_table(member_files(unpacked), f"{out}/members")
     return members.select("archive_id", "member_name", "env_id", *content_summary("content"))
@@ -54,7 +57,7 @@ def plugin_install(spark: SparkSession, tables_dir: str, output_dir: str | None
     plugins = Snapshots(spark, f"{out}/plugins")
     local = on_side(read_table(spark, tables_dir, "stored_files"), "local", PLUGIN_FOLDER)
     before = plugins.read(default=local.selectExpr(*FILE_KEY, "CAST(NULL AS BIGINT) AS archive_id", "file_bytes"))
-    with cached(unpack_archives(read_table(spark, tables_dir, "plugin_archives"), "archive_bytes")) as unpacked:
+    with cached(_unpacked_uploads(spark, tables_dir)) as unpacked:
         write_table(unpacking_problems(unpacked), f"{out}/quarantine")
         members = member_files(unpacked).selectExpr("env_id", INSTALLED_PATH, *UPLOAD_ORDER, "content AS file_bytes")
         after = plugins.write(overlay(before, newest(members, FILE_KEY, UPLOAD_ORDER), FILE_KEY).drop("action"))
@@ -63,7 +66,7 @@ def plugin_install(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def plugin_upload_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the files that each readable upload added, changed or dropped since its environment's last one."""
-    unpacked = unpack_archives(read_table(spark, tables_dir, "plugin_archives"), "archive_bytes")
+    unpacked = _unpacked_uploads(spark, tables_dir)
     digests = stage(unpacked.where("status != 'unreadable'").withColumn("content", sha256("content")))
     uploads = ordered_scan(
         digests.select("env_id", *UPLOAD_ORDER).distinct(),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyard.operators.logs import parse_logs
-from tallyard.sources.tables import read_on_all_cores, read_table
+from tallyard.sources.tables import read_table
 
 LINE_KEY = ["job_id", "line_no"]
 # A block spans 2**10 line numbers, which bounds it however long its log is.
@@ -83,5 +83,5 @@ def multiline_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     Lines before a log's first record form an entry of their own. Entries are built inside each block,
     and only the one or two at a block's edges are shuffled again to meet the others of their log.
     """
-    entries = _entries_in_blocks(read_on_all_cores(spark, tables_dir, "task_logs"))
+    entries = _entries_in_blocks(read_table(spark, tables_dir, "task_logs", all_cores=True))
     return entries.where("NOT at_edge").drop("at_edge").unionByName(_join_across_blocks(entries.where("at_edge")))

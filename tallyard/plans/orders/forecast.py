@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from tallyard import period
 from tallyard.functions import money
 from tallyard.operators.totals import daily_totals
-from tallyard.plans.orders.payloads import dated_totals
+from tallyard.plans.orders.payloads import dated_totals, payloads_to_parse
 from tallyard.sources.files import write_table
 from tallyard.sources.folders import output_folder, stage
-from tallyard.sources.tables import read_on_all_cores
 
 WEEK = 7
 
@@ -61,7 +60,7 @@ def daily_total_forecast(
     `quality` compares its error with those of repeating last week and of forecasting nothing.
     """
     out = output_folder(spark, output_dir)
-    payloads = dated_totals(read_on_all_cores(spark, tables_dir, "order_payloads"))
+    payloads = dated_totals(payloads_to_parse(spark, tables_dir))
     days = stage(daily_totals(payloads, "event_ts", "amount", ["workflow_id"], n_payloads=F.count("*")))
     key = ["workflow_id", "run_date"]
     actual = days.selectExpr(*key, "total_order_value AS actual")

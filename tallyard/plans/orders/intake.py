@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyard import period
 from tallyard.operators.days import lookback
 from tallyard.operators.payloads import explode_amounts, parse_amounts
+from tallyard.plans.orders.payloads import payloads_to_parse
 from tallyard.sources.files import read_payloads
-from tallyard.sources.tables import read_on_all_cores, read_table
+from tallyard.sources.tables import read_table
 
 
 def scan_landing_folders(spark: SparkSession, lines_dir: str, files_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def payload_lookback(
 
 def payload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Say of every payload whether money totals can use it, and if not, why."""
-    parsed = parse_amounts(read_on_all_cores(spark, tables_dir, "order_payloads"), "payload", on_error="flag")
+    parsed = parse_amounts(payloads_to_parse(spark, tables_dir), "payload", on_error="flag")
     return parsed.selectExpr(
         "payload_id",
         "is_valid",

@@ -10,11 +10,10 @@ from tallyard.functions.money import TOTAL_TYPE
 from tallyard.functions.times import instant
 from tallyard.operators.recency import newest
 from tallyard.operators.skew import lookup, ordered_scan
-from tallyard.plans.orders.payloads import ORDER_KEY, order_amounts, rejected, screen
+from tallyard.plans.orders.payloads import ORDER_KEY, order_amounts, payloads_to_parse, rejected, screen
 from tallyard.sources.files import write_table
 from tallyard.sources.folders import cached, output_folder, stage
 from tallyard.sources.snapshots import Snapshots
-from tallyard.sources.tables import read_on_all_cores
 
 _ARRIVAL = ["received_at", "payload_id"]
 
@@ -41,7 +40,7 @@ def order_ledger_upsert(
     """
     out = output_folder(spark, output_dir)
     ledger = Snapshots(spark, f"{out}/ledger")
-    payloads = read_on_all_cores(spark, tables_dir, "order_payloads").drop("event_ts")
+    payloads = payloads_to_parse(spark, tables_dir).drop("event_ts")
     is_incoming = F.col("received_at") >= instant(since)
     if not ledger.versions():
         with cached(screen(payloads.where(~is_incoming))) as earlier:
@@ -59,7 +58,7 @@ def order_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     Most orders only ever have one amount. An aggregate finds the others, and only those are put in order.
     """
     made = ["event_ts", "payload_id"]
-    payloads = read_on_all_cores(spark, tables_dir, "order_payloads").where("event_ts IS NOT NULL")
+    payloads = payloads_to_parse(spark, tables_dir).where("event_ts IS NOT NULL")
     orders = stage(order_amounts(screen(payloads), made))
     restated = orders.groupBy(*ORDER_KEY).agg(F.expr("min(amount) < max(amount) AS varies")).where("varies")
     # Without the rebalance, dropping repeats would reuse the join's layout and hold a hot order in one task.

@@ -6,16 +6,22 @@ deliveries are dropped only then, so that shuffle carries a few numbers per payl
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions import money
 from tallyard.operators.payloads import explode_amounts, parse_amounts
+from tallyard.sources.tables import read_table
 
 ORDER_KEY = ["workflow_id", "order_id"]
 QUARANTINE_SCHEMA = "payload_id BIGINT, reason STRING, payload STRING"
 
 
+def payloads_to_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table, for a job that parses it before any shuffle."""
+    return read_table(spark, tables_dir, "order_payloads", all_cores=True)
+
+
 def screen(payloads: DataFrame, *, dated: bool = False, for_money: bool = True, on_error: str = "flag") -> DataFrame:
     """Parse payloads and add `n_orders` and the `reason` to reject each, which is null for a usable one.
 

@@ -11,10 +11,10 @@ from tallyard.functions.times import day_of, is_midnight
 from tallyard.operators.days import missing_days, within_days
 from tallyard.operators.skew import bounds, lookup
 from tallyard.operators.totals import daily_totals
-from tallyard.plans.orders.payloads import dated_totals
+from tallyard.plans.orders.payloads import dated_totals, payloads_to_parse
 from tallyard.sources.files import no_rows, write_days, write_runs, write_table
 from tallyard.sources.folders import Folder, output_folder, stage
-from tallyard.sources.tables import read_on_all_cores, read_table
+from tallyard.sources.tables import read_table
 
 _WORKFLOW_DAY = ["workflow_id", "run_date"]
 _PUBLISHED_SCHEMA = f"workflow_id BIGINT, total_order_value {money.TOTAL_TYPE}, run_date DATE"
@@ -110,7 +110,7 @@ def late_payload_repair(spark: SparkSession, tables_dir: str, output_dir: str |
     """
     out = output_folder(spark, output_dir)
     path, totals = f"{out}/totals", spark.read.schema(_PUBLISHED_SCHEMA)
-    payloads = read_on_all_cores(spark, tables_dir, "order_payloads")
+    payloads = payloads_to_parse(spark, tables_dir)
     if Folder(spark, path).is_complete():
         days = stage(_totals_by_arrival(_unsettled(payloads, totals.parquet(path))))
     else:

@@ -11,10 +11,10 @@ from tallyard.functions.times import day_of, last_closed_day
 from tallyard.operators.days import within_days
 from tallyard.operators.payloads import payload_total
 from tallyard.operators.totals import daily_totals, format_total, grand_total, latest_run
-from tallyard.plans.orders.payloads import payload_counts, rejected, screen, usable, with_exact_total
+from tallyard.plans.orders.payloads import payload_counts, payloads_to_parse, rejected, screen, usable, with_exact_total
 from tallyard.sources.files import read_like, write_days, write_report, write_table
 from tallyard.sources.folders import output_folder, stage
-from tallyard.sources.tables import read_on_all_cores, read_table
+from tallyard.sources.tables import read_table
 
 # Why a row of the `orders` table cannot be totalled. NaN counts as greater than any limit.
 ORDER_ROW_PROBLEM = f"""CASE
@@ -40,7 +40,7 @@ def order_total_report(
     job before any earlier output is touched.
     """
     out = output_folder(spark, output_dir)
-    payloads = read_on_all_cores(spark, tables_dir, "order_payloads").select("payload_id", "payload")
+    payloads = payloads_to_parse(spark, tables_dir).select("payload_id", "payload")
     reports = stage(payload_reports(payloads, on_error).distinct())
     write_table(rejected(reports), f"{out}/quarantine")
     write_report(usable(reports), "report", f"{out}/report")
@@ -56,7 +56,7 @@ def daily_order_report(
     Given a `day`, the job reads and replaces that day alone. Returns all stored days.
     """
     out = output_folder(spark, output_dir)
-    payloads = read_on_all_cores(spark, tables_dir, "order_payloads").select("payload_id", "event_ts", "payload")
+    payloads = payloads_to_parse(spark, tables_dir).select("payload_id", "event_ts", "payload")
     if day is not None:
         payloads = within_days(payloads, "event_ts", day, day)
     screened = stage(with_exact_total(screen(payloads, dated=True)).distinct())
@@ -100,7 +100,7 @@ def latest_day_order_run(
     """
     out = output_folder(spark, output_dir)
     day = last_closed_day(as_of)
-    payloads = read_on_all_cores(spark, tables_dir, "order_payloads").select("payload_id", "event_ts", "payload")
+    payloads = payloads_to_parse(spark, tables_dir).select("payload_id", "event_ts", "payload")
     screened = with_exact_total(screen(payloads)).drop("payload").distinct()
     total = format_total(latest_run(screened, "event_ts", "amount", as_of, **_counts_by_validity()))
     stored = write_table(total.drop("run_date"), f"{out}/totals/run_date={day}")
@@ -110,7 +110,7 @@ def latest_day_order_run(
 
 def grand_order_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total all payloads exactly, dated or not: one row per workflow and one for the whole fleet."""
-    payloads = read_on_all_cores(spark, tables_dir, "order_payloads").select("payload_id", "workflow_id", "payload")
+    payloads = payloads_to_parse(spark, tables_dir).select("payload_id", "workflow_id", "payload")
     screened = with_exact_total(screen(payloads)).drop("payload").distinct()
     counts = _counts_by_validity()
     workflows = stage(grand_total(screened, "amount", ["workflow_id"], **counts))

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from tallyard.functions import money
 from tallyard.functions.times import day_of
 from tallyard.operators.totals import daily_totals
-from tallyard.plans.orders.payloads import dated_totals, screen, usable
+from tallyard.plans.orders.payloads import dated_totals, payloads_to_parse, screen, usable
 from tallyard.sources.files import write_table
 from tallyard.sources.folders import output_folder
-from tallyard.sources.tables import read_on_all_cores
 
 # 2**14 registers make a sketch of about 8 kB with a standard error below 1%.
 _SKETCH_BITS = 14
@@ -23,7 +22,7 @@ def order_total_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     Days without payloads, between a workflow's first and last, appear with 0. The windows see one
     row per day, however many payloads a workflow has.
     """
-    payloads = dated_totals(read_on_all_cores(spark, tables_dir, "order_payloads"))
+    payloads = dated_totals(payloads_to_parse(spark, tables_dir))
     by_day = Window.partitionBy("workflow_id").orderBy("run_date")
     calendar = (
         daily_totals(payloads, "event_ts", "amount", ["workflow_id"])
@@ -45,7 +44,7 @@ def order_total_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    payloads = read_on_all_cores(spark, tables_dir, "order_payloads").where("event_ts IS NOT NULL")
+    payloads = payloads_to_parse(spark, tables_dir).where("event_ts IS NOT NULL")
     return usable(screen(payloads)).withColumn("run_date", day_of("event_ts"))
 
 

@@ -41,12 +41,20 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _arranged(df: DataFrame, by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
+    """Lay rows out so that a small partition gets one file and a large one is shared among many tasks.
+
+    With `sort_by`, each file covers a range of its own, and a reader can skip all the others.
+    """
+    spread = df.repartitionByRange(*by, *sort_by) if sort_by else df.hint("rebalance", *by)
+    return spread.sortWithinPartitions(*by, *sort_by)
+
+
 def _write_partitions(df: DataFrame, path: str, by: Sequence[str], sort_by: Sequence[str], overwrite: str) -> None:
-    # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    arranged = df.hint("rebalance", *by).sortWithinPartitions(*by, *sort_by)
+    writer = _arranged(df, by, sort_by).write.option("partitionOverwriteMode", overwrite)
     # Opening a file costs the same however few its rows, so even a tiny table is written by all cores.
     with default_settings(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
-        arranged.write.option("partitionOverwriteMode", overwrite).parquet(path, "overwrite", list(by))
+        writer.parquet(path, "overwrite", list(by))
 
 
 def write_runs(df: DataFrame, path: str, by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
@@ -65,7 +73,7 @@ def write_days(df: DataFrame, path: str, day_col: str, day: date | None = None,
         return
     rows = df.where(df[day_col] == day).drop(day_col)
     if sort_by:
-        rows = rows.sortWithinPartitions(*sort_by)
+        rows = _arranged(rows, [], sort_by)
     rows.write.mode("overwrite").parquet(f"{path}/{day_col}={day.isoformat()}")
 
 

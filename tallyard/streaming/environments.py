@@ -55,7 +55,7 @@ def stream_plugin_install(
         quarantine.apply(unpacking_problems(unpacked), batch_id)
         installed.apply(member_files(unpacked), batch_id)
 
-    archives = stream_table(spark, tables_dir, "plugin_archives", files_per_batch)
+    archives = stream_table(spark, tables_dir, "plugin_archives", files_per_batch, all_cores=True)
     run_stream(unpack_archives(archives, "archive_bytes"), out, computed_once(store), interval)
     return installed.read().select("env_id", "member_name", "archive_id", *content_summary("content"))
 

@@ -128,7 +128,7 @@ def stream_order_ledger(
         quarantine.apply(rejected(batch), batch_id)
         ledger.apply(order_amounts(batch, _MADE), batch_id)
 
-    payloads = stream_table(spark, tables_dir, "order_payloads", files_per_batch).drop("received_at")
+    payloads = stream_table(spark, tables_dir, "order_payloads", files_per_batch, all_cores=True).drop("received_at")
     run_stream(screen(payloads, dated=True), out, computed_once(store), interval)
     return ledger.read()
 

@@ -42,6 +42,13 @@ def test_a_day_that_became_empty_is_emptied(spark, out):
     assert stored(spark, out) == [(1, MONDAY)]
 
 
+def test_the_files_of_a_sorted_day_do_not_overlap(spark, out, many_tasks):
+    write_days(spark.range(900).repartition(3).withColumn("day", F.lit(MONDAY)), out, "day", sort_by=["id"])
+    files = spark.read.parquet(out).groupBy("_metadata.file_path").agg(F.min("id"), F.max("id")).drop("file_path")
+    edges = [edge for span in rows(files) for edge in span]
+    assert len(edges) == 18 and edges == sorted(edges)
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "orc", "json"])
 def test_a_copy_replaces_the_destination(spark, tmp_path, out, fmt):
     schema, data = "n INT, text STRING", [(1, None), (1, ""), (2, " é\0\r"), (2, " é\0\r")]
