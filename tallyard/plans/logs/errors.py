@@ -37,7 +37,8 @@ def failure_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group warnings and errors by their message with numbers blanked: how often, how widely, since when."""
-    records = records_of_levels(read_table(spark, tables_dir, "task_logs"), ["WARNING", "ERROR", "CRITICAL"])
+    logs = read_table(spark, tables_dir, "task_logs", all_cores=True)
+    records = records_of_levels(logs, ["WARNING", "ERROR", "CRITICAL"])
     signature = F.regexp_replace("message", "[0-9]+", "#").alias("signature")
     return (
         records.select(*LINE_KEY, "env_id", "logged_at", "log_level", signature)

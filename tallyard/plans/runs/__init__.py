@@ -15,7 +15,7 @@ from tallyard.plans.runs.liveness import (
     stale_task_jobs,
     zombie_task_update,
 )
-from tallyard.plans.runs.models import task_duration_model, task_failure_model
+from tallyard.plans.runs.models import predict_attempts, task_duration_model, task_failure_model
 from tallyard.plans.runs.results import encoded_outputs, named_outputs, rendered_fields_retention, sql_table_transfer
 from tallyard.plans.runs.schedule import missing_runs, run_deadline_misses
 
@@ -28,6 +28,7 @@ __all__ = [
     "named_outputs",
     "orphaned_attempts",
     "owner_reliability",
+    "predict_attempts",
     "rendered_fields_retention",
     "run_critical_path",
     "run_deadline_misses",

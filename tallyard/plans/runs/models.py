@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -44,10 +44,14 @@ def _bounded(score: Column) -> Column:
     return F.greatest(F.least(score, F.lit(_SCORE_LIMIT)), F.lit(-_SCORE_LIMIT))
 
 
+def _predicts_failure(regression: PipelineModel) -> bool:
+    return isinstance(regression.stages[-1], LogisticRegressionModel)
+
+
 def _fleet_scores(regression: PipelineModel, attempts: DataFrame) -> DataFrame:
+    """Add `score`: the log-odds of failure, or the logarithm of the seconds."""
     predicted = regression.transform(_with_features(attempts))
-    is_logistic = "rawPrediction" in predicted.columns
-    score = vector_to_array(F.col("rawPrediction"))[1] if is_logistic else F.col("prediction")
+    score = vector_to_array(F.col("rawPrediction"))[1] if _predicts_failure(regression) else F.col("prediction")
     return predicted.select(*attempts.columns, _bounded(score).alias("score"))
 
 
@@ -69,14 +73,18 @@ class AttemptModel:
         offsets = (spark.read.parquet(f"{path}/{name}") for name in ("workflow_offsets", "task_offsets"))
         return cls(PipelineModel.load(f"{path}/regression"), *offsets)
 
-    def score(self, attempts: DataFrame) -> DataFrame:
-        """Add `score`: the log-odds of failure, or the logarithm of the seconds. Unseen ids have no offset."""
+    def predict(self, attempts: DataFrame) -> DataFrame:
+        """Add `p_fail` or `predicted_seconds`, whichever the model was trained for. Unseen ids have no offset."""
+        score = _bounded(F.expr("score + zeroifnull(workflow_offset) + zeroifnull(task_offset)"))
+        if _predicts_failure(self.regression):
+            prediction = _probability(score).alias("p_fail")
+        else:
+            prediction = F.exp(score).alias("predicted_seconds")
         return (
             _fleet_scores(self.regression, attempts)
             .join(self.workflow_offsets, "workflow_id", "left")
             .join(self.task_offsets, TASK_KEY, "left")
-            .withColumn("score", _bounded(F.expr("score + zeroifnull(workflow_offset) + zeroifnull(task_offset)")))
-            .drop("workflow_offset", "task_offset")
+            .select(*attempts.columns, prediction)
         )
 
 
@@ -121,7 +129,7 @@ def task_failure_model(
     estimator = LogisticRegression(regParam=_PENALTY, tol=1e-4)
     model = _train(earlier, estimator, chance, chance * (1 - chance), shrinkage=8.0, path=f"{out}/model")
 
-    scored = model.score(later).select("job_id", F.expr("label = 1 AS failed"), chance.alias("p_fail"))
+    scored = model.predict(later).selectExpr("job_id", "label = 1 AS failed", "p_fail")
     scores = write_table(scored, f"{out}/scores")
     outcomes = scores.withColumn("label", F.expr("DOUBLE(failed)"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_fail").evaluate(outcomes)
@@ -145,7 +153,7 @@ def task_duration_model(
     estimator = LinearRegression(regParam=_PENALTY, solver="l-bfgs", tol=1e-4)
     model = _train(earlier, estimator, F.col("score"), F.lit(1.0), shrinkage=4.0, path=f"{out}/model")
 
-    scored = model.score(later).select("job_id", "actual_seconds", F.exp("score").alias("predicted_seconds"))
+    scored = model.predict(later).select("job_id", "actual_seconds", "predicted_seconds")
     scores = write_table(scored, f"{out}/scores")
     median = earlier.agg(F.percentile_approx("actual_seconds", 0.5)).scalar()
     quality = scores.withColumn("median", median).selectExpr(
@@ -155,3 +163,8 @@ def task_duration_model(
     )
     write_table(quality, f"{out}/quality")
     return scores
+
+
+def predict_attempts(spark: SparkSession, model_dir: str, attempts_dir: str) -> DataFrame:
+    """Apply a saved failure or duration `model` to a Parquet folder of attempts that have yet to start."""
+    return AttemptModel.load(spark, model_dir).predict(spark.read.parquet(attempts_dir))

@@ -7,11 +7,9 @@ from collections import defaultdict
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyard.plans import runs
 from tallyard.plans.runs import sql
-from tallyard.plans.runs.models import AttemptModel
 from tallyard.sources.tables import SCHEMAS, read_table
 from tests.support import (
     assert_matches_sql,
@@ -144,11 +142,11 @@ def test_the_duration_model_beats_the_median_and_scores_again_once_loaded(spark,
     assert model_error == pytest.approx(statistics.mean(abs(math.log(guess / actual)) for _, actual, guess in scores))
     assert model_error <= 0.7 * median_error
 
-    model = AttemptModel.load(spark, f"{out}/model")
     known_beforehand = ["job_id", "workflow_id", "task_name", "attempt", "queue_name", "input_bytes"]
     strangers = [attempt(-n, "", workflow_id=-1, input_bytes=size) for n, size in enumerate([None, -5, 0, 2**63 - 1])]
     waiting = read_table(spark, sample_tables, "task_runs").union(frame(spark, SCHEMAS["task_runs"], strangers))
-    again = dict(rows(model.score(waiting.select(known_beforehand)).select("job_id", F.exp("score"))))
+    waiting.select(known_beforehand).write.parquet(f"{out}/waiting")
+    again = dict(rows(runs.predict_attempts(spark, f"{out}/model", f"{out}/waiting"), "job_id", "predicted_seconds"))
     assert [again[job] for job, _, _ in scores] == pytest.approx([guess for _, _, guess in scores])
     assert all(0 < seconds < math.inf for seconds in again.values())
 
