@@ -23,13 +23,14 @@ WEEK = 7
 _MEDIAN_SHORTFALL = 1 / 3
 
 
-def _weekday_factors(history: DataFrame) -> DataFrame:
+def _weekday_factors(history: DataFrame, first_day: date) -> DataFrame:
     """One row: a map from weekday to its payloads per day, relative to an average day."""
+    calendar = F.sequence(F.min("run_date"), F.lit(first_day - timedelta(days=1)))
     weekdays = (
-        history.groupBy("run_date")
-        .agg(F.sum("n_payloads").alias("n"))
+        history.agg(F.explode(calendar).alias("run_date"))
+        .join(history.groupBy("run_date").agg(F.sum("n_payloads").alias("n")), "run_date", "left")
         .groupBy(F.weekday("run_date").alias("weekday"))
-        .agg(F.avg("n").alias("n"))
+        .agg(F.avg(F.zeroifnull("n")).alias("n"))
     )
     levels = weekdays.selectExpr("map_from_entries(collect_list(struct(weekday, n))) AS levels", "avg(n) AS mean")
     return levels.selectExpr("transform_values(levels, (weekday, n) -> n / mean)")
@@ -44,7 +45,8 @@ def forecast_week(days: DataFrame, first_day: date) -> DataFrame:
         F.median(worth).alias("worth"),
     )
     week = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=WEEK - 1)))
-    rhythm = F.coalesce(F.try_element_at(_weekday_factors(history).scalar(), F.weekday("run_date")), F.lit(1.0))
+    factors = _weekday_factors(history, first_day).scalar()
+    rhythm = F.coalesce(F.try_element_at(factors, F.weekday("run_date")), F.lit(1.0))
     likely_payloads = F.greatest(F.col("rate") * rhythm - _MEDIAN_SHORTFALL, F.lit(0.0))
     return habits.withColumn("run_date", F.explode(week)).select(
         "workflow_id", "run_date", (likely_payloads * F.col("worth")).alias("forecast_total")

@@ -68,7 +68,7 @@ def scheduler_uptime(spark: SparkSession, tables_dir: str, *, threshold_s: int =
         _beats(spark, tables_dir, "scheduler")
         .where("beat_at IS NOT NULL")
         .withColumn("micros", epoch_micros(F.col("beat_at")))
-        .groupBy("env_id", F.expr(f"micros DIV {threshold_s * 1_000_000:d}"))
+        .groupBy("env_id", F.expr(f"micros - pmod(micros, {threshold_s * 1_000_000:d})"))
         .agg(F.min("beat_at").alias("up_from"), F.max("beat_at").alias("up_to"), F.count_distinct("beat_at").alias("n"))
     )
     in_time = Window.partitionBy("env_id").orderBy("up_from")

@@ -5,6 +5,7 @@ queue, retries and input size. What is left over is explained by an offset per w
 There are as many of those as the fleet has tasks, so they are tables that get joined, not coefficients.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -35,6 +36,8 @@ _PENALTY = 0.001
 # Scores are kept within this many natural-log units of zero, so that predictions stay finite.
 _SCORE_LIMIT = 30.0
 
+_log = logging.getLogger(__name__)
+
 
 def _with_features(attempts: DataFrame) -> DataFrame:
     return attempts.selectExpr("*", WORK_KIND, *[f"{formula} AS {name}" for name, formula in _FEATURES.items()])
@@ -96,7 +99,9 @@ def _train(
     An offset is one Newton step on its rows' errors. `shrinkage` pulls it to 0 where those are few.
     """
     if examples.isEmpty():
-        raise ValueError("There are no attempts to learn from before the first scored day.")
+        _log.warning("There are no earlier attempts to learn from, so all attempts get the same prediction.")
+        even_prior = examples.sparkSession.range(2).selectExpr("DOUBLE(id) AS label")
+        examples = examples.unionByName(even_prior, allowMissingColumns=True)
     hasher = FeatureHasher(inputCols=["work_kind", *_FEATURES], outputCol="features", numFeatures=_HASH_BUCKETS)
     regression = Pipeline(stages=[hasher, estimator]).fit(_with_features(examples))
     regression.write().overwrite().save(f"{path}/regression")

@@ -179,3 +179,9 @@ def test_the_forecast_does_not_look_ahead(spark, tables):
     before = rows(orders.daily_total_forecast(spark, tables), "run_date", "forecast_total")
     deliver(tables, order_payloads=[payload(n, '{"a": 9999}', feb(22), workflow_id=n - 97) for n in (98, 99)])
     assert rows(orders.daily_total_forecast(spark, tables), "run_date", "forecast_total") == before
+
+
+def test_the_forecast_learns_that_weekends_are_empty(spark, tables):
+    deliver(tables, order_payloads=[payload(n, '{"a": 30}', feb(n)) for n in range(1, 22) if feb(n).weekday() < 5])
+    for made, forecast in rows(orders.daily_total_forecast(spark, tables), "run_date", "forecast_total"):
+        assert forecast == pytest.approx(30 if made.weekday() < 5 else 0, rel=0.3)

@@ -155,3 +155,11 @@ def test_a_history_without_failures_still_gives_probabilities(spark, tables):
     deliver(tables, task_runs=[attempt(job) for job in range(5)] + [attempt(9, run_ts=feb(25))])
     [(_, _, chance)] = rows(runs.task_failure_model(spark, tables))
     assert 0 <= chance < 0.01
+
+
+def test_without_any_history_the_models_warn_and_still_predict(spark, tables, caplog):
+    deliver(tables, task_runs=[attempt(1, run_ts=feb(25), started_at=feb(26), ended_at=feb(26, 1))])
+    assert rows(runs.task_failure_model(spark, tables)) == [(1, False, pytest.approx(0.5))]
+    [(_, _, seconds)] = rows(runs.task_duration_model(spark, tables))
+    assert 0 < seconds < math.inf
+    assert caplog.text.count("no earlier attempts to learn from") == 2

@@ -7,7 +7,6 @@ from tallyard.sources.tables import SCHEMAS
 from tests.support import deliver
 
 ALWAYS_ONE_ROW = {"grand_order_total", "latest_day_order_run"}
-NEED_HISTORY = {"task_duration_model", "task_failure_model"}
 
 
 @pytest.fixture(scope="module")
@@ -17,13 +16,7 @@ def empty_tables(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", [name for name in TABLE_JOBS if name not in NEED_HISTORY])
+@pytest.mark.parametrize("name", TABLE_JOBS)
 def test_nothing_in_gives_nothing_out(spark, side_by_side, empty_tables, name):
     result = side_by_side(lambda name: TABLE_JOBS[name](spark, empty_tables).collect())
     assert len(result) == (1 if name in ALWAYS_ONE_ROW else 0)
-
-
-@pytest.mark.parametrize("name", sorted(NEED_HISTORY))
-def test_models_say_that_they_cannot_learn(spark, empty_tables, name):
-    with pytest.raises(ValueError, match="no attempts to learn from"):
-        TABLE_JOBS[name](spark, empty_tables)
