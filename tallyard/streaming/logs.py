@@ -10,7 +10,7 @@ from tallyard.sources.folders import output_folder
 from tallyard.sources.tables import SCHEMAS, stream_table
 from tallyard.streaming.runner import FILES_PER_BATCH, computed_once, run_stream
 from tallyard.streaming.tables import AppendedTable, MergedTable
-from tallyard.streaming.windows import with_event_time
+from tallyard.streaming.windows import drop_repeats, with_event_time
 
 _HOUR_KEY = ["env_id", "hour_start", "log_level"]
 _ATTEMPT = ["job_id", "workflow_id", "task_name", "ended_at"]
@@ -105,11 +105,8 @@ def stream_failure_alerts(
     waiting = with_event_time(failures, "ended_at", disorder, "ended").selectExpr(
         "*", f"explode(sequence(0, {_SALTS - 1})) AS salt"
     )
-    errors = (
-        with_event_time(records, "shipped_at", disorder, "shipped")
-        .selectExpr("job_id AS log_of", "line_no", "message", "shipped")
-        .dropDuplicates(["log_of", "line_no", "shipped"])
-    )
+    errors = records.selectExpr("job_id AS log_of", "line_no", "message", "shipped_at")
+    errors = drop_repeats(errors, ["log_of", "line_no"], "shipped_at", disorder, "shipped")
     near = f"INTERVAL {window_s:d} SECONDS"
     same_job = F.expr(f"job_id = log_of AND salt = pmod(line_no, {_SALTS})")
     in_window = F.expr(f"shipped >= ended - {near} AND shipped <= ended + {near}")
