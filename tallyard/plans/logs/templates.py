@@ -44,27 +44,32 @@ def _revise(shapes: DataFrame, evidence: DataFrame, on: str, new_word: str) -> D
     return lookup(shapes, evidence, on).withColumn("words", revised).drop("evidence")
 
 
-def _open_varying_words(shapes: DataFrame, min_variants: int) -> DataFrame:
-    """Open a slot wherever shapes agree in all other words, until there is no such place left."""
+def _contexts(shapes: DataFrame) -> DataFrame:
+    """Each `word` at its `pos`, with a hash of its `context`, if that has any fixed word in it."""
     # With one word's hash taken out of the sum, what remains identifies all that surrounds the word.
     hash_sum = "aggregate(transform(words, (word, pos) -> xxhash64(pos, word)), 0L, (a, b) -> a ^ b) AS hash_sum"
+    return (
+        shapes.selectExpr("*", hash_sum, "size(array_compact(words)) AS n_fixed")
+        .selectExpr("*", "posexplode(words) AS (pos, word)")
+        .where("n_fixed > IF(word IS NULL, 0, 1)")
+        .withColumn("context", F.expr("xxhash64(hash_sum ^ xxhash64(pos, word), pos)"))
+    )
+
+
+def _open_varying_words(shapes: DataFrame, min_variants: int) -> DataFrame:
+    """Open a slot wherever shapes agree in all other words, until there is no such place left."""
     while True:
         shapes = stage(shapes)
-        contexts = (
-            shapes.selectExpr("shape", "words", hash_sum, "size(array_compact(words)) AS n_fixed")
-            .selectExpr("shape", "hash_sum", "n_fixed", "posexplode(words) AS (pos, word)")
-            .where("n_fixed > IF(word IS NULL, 0, 1)")
-            .selectExpr("shape", "pos", "word", "xxhash64(hash_sum ^ xxhash64(pos, word), pos) AS context")
-        )
-        varying = (
-            contexts.groupBy("context")
-            .agg(F.count_distinct("word").alias("n_variants"), F.bool_or(F.isnull("word")).alias("has_slot"))
+        varying = stage(
+            _contexts(shapes.select("words").distinct())
+            .groupBy("context")
+            .agg(F.count("word").alias("n_variants"), F.bool_or(F.isnull("word")).alias("has_slot"))
             .where(f"n_variants >= IF(has_slot, 1, {min_variants:d})")
-            .transform(stage)
         )
         if varying.isEmpty():
             return shapes
-        opened = contexts.join(varying, "context").groupBy("shape").agg(F.collect_list("pos").alias("evidence"))
+        places = _contexts(shapes).join(varying, "context")
+        opened = places.groupBy("shape").agg(F.collect_list("pos").alias("evidence"))
         shapes = _revise(shapes, opened, "shape", "IF(array_contains(evidence, pos), NULL, word)")
 
 
