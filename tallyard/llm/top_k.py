@@ -1,11 +1,11 @@
 """Exact search for the highest inner products, by branch and bound over blocks of dimensions.
 
-Candidates are held dimension by dimension. After each block of dimensions, a candidate can gain at most
-the length of its remaining part times that of the query's; those that cannot reach the best k are dropped.
+Candidates are held dimension by dimension, and each query goes through its heaviest dimensions first. After
+each block, a candidate can gain at most the root of its remaining mass (sum of squares) times the query's;
+those that cannot reach the best k are dropped.
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,30 +26,36 @@ def quantize(vector: Column, scale: int) -> Column:
     return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _vertical(vectors: pa.ListArray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """The components by block, dimension and vector, and each vector's length from each block on."""
+def _vertical(vectors: pa.ListArray, n_dimensions: int) -> np.ndarray:
+    """The components by dimension and vector."""
     values, offsets = arrays.from_lists(vectors)
     owners = arrays.owners_of(offsets)
-    components = np.zeros((n_blocks * _DIMENSIONS_PER_BLOCK, len(vectors)), np.int64)
+    components = np.zeros((n_dimensions, len(vectors)), np.int64)
     components[np.arange(len(values)) - offsets[owners], owners] = values.to_numpy()
-    blocks = components.reshape(n_blocks, _DIMENSIONS_PER_BLOCK, -1)
-    return blocks, np.sqrt(np.square(blocks, dtype=float).sum(axis=1)[::-1].cumsum(axis=0)[::-1])
+    return components
+
+
+def _mass(components: np.ndarray) -> np.ndarray:
+    return np.square(components, dtype=float).sum(axis=0)
 
 
 def _survivors(
-    query: np.ndarray, query_rest: np.ndarray, blocks: np.ndarray, rests: np.ndarray, alive: np.ndarray, k: int
+    query: np.ndarray, components: np.ndarray, masses: np.ndarray, alive: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Those of the `alive` candidates that could not be ruled out of the best `k`, and their scores."""
-    scores, to_beat = (query[0] @ blocks[0])[alive], -math.inf
-    slack = _ROUNDING * query_rest[0] * rests[0].max()
-    for block in range(1, len(blocks)):
-        if len(alive) > k:
+    left = np.argsort(-np.abs(query))
+    scores, masses_left, to_beat = np.zeros(len(alive), np.int64), masses[alive] * (1 + _ROUNDING), -math.inf
+    slack = _ROUNDING * math.sqrt(_mass(query) * masses.max())
+    while len(left):
+        dimensions, left = np.split(left, [_DIMENSIONS_PER_BLOCK])
+        block = components[dimensions].take(alive, axis=1)
+        scores, masses_left = scores + query[dimensions] @ block, masses_left - _mass(block)
+        if len(left) and len(alive) > k:
             leaders = np.argpartition(scores, -k)[-k:]
-            finished = scores[leaders] + np.tensordot(query[block:], blocks[block:, :, alive[leaders]])
+            finished = scores[leaders] + query[left] @ components[np.ix_(left, alive[leaders])]
             to_beat = max(to_beat, finished.min() - slack)
-            hopeful = scores + query_rest[block] * rests[block, alive] >= to_beat
-            alive, scores = alive[hopeful], scores[hopeful]
-        scores = scores + query[block] @ blocks[block].take(alive, axis=1)
+            hopeful = scores + np.sqrt(_mass(query[left]) * masses_left) >= to_beat
+            alive, scores, masses_left = alive[hopeful], scores[hopeful], masses_left[hopeful]
     return alive, scores
 
 
@@ -57,16 +63,15 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, exclude_same_i
     found = [np.zeros((3, 0), np.int64)]
     if queries.num_rows and candidates.num_rows:
         candidates = candidates.sort_by("id")
-        ids = candidates["id"].to_numpy()
         sides = [side["vector"].combine_chunks() for side in (queries, candidates)]
-        n_dimensions = max(side.value_lengths().to_numpy().max(initial=1) for side in sides)
-        n_blocks = math.ceil(n_dimensions / _DIMENSIONS_PER_BLOCK)
-        (asked, asked_rests), (blocks, rests) = (_vertical(side, n_blocks) for side in sides)
-        if asked_rests[0].max() * rests[0].max() * (1 + _ROUNDING) >= 2**63:
+        n_dimensions = max(side.value_lengths().to_numpy().max() for side in sides)
+        asked, components = (_vertical(side, n_dimensions) for side in sides)
+        ids, masses = candidates["id"].to_numpy(), _mass(components)
+        if math.sqrt(_mass(asked).max() * masses.max()) * (1 + _ROUNDING) >= 2**63:
             raise OverflowError("These vectors are so long that a score might not fit in 64 bits.")
-        for at, query_id in enumerate(queries["id"].to_pylist()):
+        for query_id, query in zip(queries["id"].to_pylist(), asked.T):
             alive = np.flatnonzero(ids != query_id) if exclude_same_id else np.arange(len(ids))
-            alive, scores = _survivors(asked[..., at], asked_rests[:, at], blocks, rests, alive, k)
+            alive, scores = _survivors(query, components, masses, alive, k)
             best = np.argsort(-scores, kind="stable")[:k]
             found.append(np.stack((np.full(len(best), query_id), ids[alive[best]], scores[best])))
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
@@ -107,9 +112,8 @@ def top_k_inner_products(
     n_rows, n_columns = (max(math.ceil(side.count() / block_rows), 1) for side in (queries, candidates))
     asked = _tiled(queries, "row", n_rows, "column", n_columns).groupBy("row", "column")
     offered = _tiled(candidates, "column", n_columns, "row", n_rows).groupBy("row", "column")
-    search = partial(_search_tile, k=k, exclude_same_id=exclude_same_id)
     finalists = asked.cogroup(offered).applyInArrow(
-        lambda left, right: search(left, right), "query_id long, vec_id long, score long"
+        lambda left, right: _search_tile(left, right, k, exclude_same_id), "query_id long, vec_id long, score long"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return finalists.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
