@@ -91,7 +91,8 @@ class PieceCodec:
         for byte, number in self._byte_ids.items():
             surfaces[number] = bytes([byte])
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._added_prefix = " " if library.normalize("a").startswith(_SPACE_MARK) else ""
+        adds_space = library.normalize("a").startswith(_SPACE_MARK)
+        self._holds_added_space = np.array([adds_space and piece.startswith(_SPACE_MARK) for piece in pieces])
 
     def _encode_word(self, word: str) -> bytes:
         if word in self._symbols:
@@ -121,8 +122,10 @@ class PieceCodec:
         ids = ids.fill_null(-1).to_numpy()
         known = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._library.unk_id())
         data, piece_offsets = arrays.from_binary(self._surfaces.take(known))
-        texts = (str(data[start:end], "utf-8", "replace") for start, end in pairwise(piece_offsets[offsets].tolist()))
-        return [text.removeprefix(self._added_prefix) for text in texts]
+        starts, ends = piece_offsets[offsets[:-1]], piece_offsets[offsets[1:]]
+        first_visible = np.searchsorted(piece_offsets, starts[starts < ends], side="right") - 1
+        starts[starts < ends] += self._holds_added_space[known[first_visible]]
+        return [str(data[start:end], "utf-8", "replace") for start, end in zip(starts.tolist(), ends.tolist())]
 
 
 def _codec(docs: DataFrame, model_path: str) -> Callable[[], PieceCodec]:
