@@ -80,7 +80,7 @@ def _repetitions(items: DataFrame, hashes: Hashes, target_recall: float) -> dict
     quantiles = tried.select("width", F.explode("needed").alias("n")).groupBy("width")
     needed = dict(quantiles.agg(F.ceil(F.percentile("n", target_recall))).collect())
     if max(needed.values(), default=0) > _MAX_REPETITIONS:
-        warnings.warn(f"{_MAX_REPETITIONS} repetitions do not reach the target recall; use narrower tiles.", stacklevel=3)
+        warnings.warn(f"{_MAX_REPETITIONS} repetitions miss the target recall; use narrower tiles.", stacklevel=3)
     return {width: min(n, _MAX_REPETITIONS) for width, n in needed.items()}
 
 
@@ -110,9 +110,11 @@ def _index(items: DataFrame, hashes: Hashes, repetitions: Mapping[int, int]) ->
     """Every `hash` of every `item`, with the first and last place in the item that has it."""
 
     def hash_items(patterns: pa.Array, widths: pa.Array) -> list:
-        own = [{width: repetitions[width]} for width in widths.to_pylist()]
-        each = [_hash_tiles(patterns[at : at + 1], hashes, own[at], True, lambda _: slice(None)) for at in range(len(own))]
-        return [pa.concat_arrays([tiles for (tiles,) in each])]
+        lists = []
+        for at, width in enumerate(widths.to_pylist()):
+            own = {width: repetitions[width]}
+            lists += _hash_tiles(patterns[at : at + 1], hashes, own, every_shift=True, passes=lambda _: slice(None))
+        return [pa.concat_arrays(lists)]
 
     hashed = add_columns(items, hash_items, _TILES, F.col("pattern"), F.col("width")).select("item", F.inline("tiles"))
     return hashed.groupBy("hash", "item").agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
@@ -161,8 +163,8 @@ def _distance(text: str, suspect: dict) -> int:
 def _verify(texts: pa.Array, suspects: pa.ListArray) -> list:
     leaks = []
     for text, own in zip(_normal_forms(texts), suspects.to_pylist()):
-        measured = [(suspect, _distance(text, suspect)) for suspect in own or []]
-        leaks.append([(suspect["item_id"], distance) for suspect, distance in measured if distance <= suspect["max_edits"]])
+        measured = [(item, _distance(text, item)) for item in own or []]
+        leaks.append([(item["item_id"], distance) for item, distance in measured if distance <= item["max_edits"]])
     return [list(map(bool, leaks)), leaks]
 
 
@@ -198,12 +200,12 @@ def find_benchmark_leaks(
 
     probe = partial(_hash_tiles, hashes=hashes, repetitions=repetitions, every_shift=False, passes=_prefilter(index))
     tiles = add_columns(keyed_texts(docs, id_col, text_col), probe, _TILES, F.col("text"))
-    place = F.struct((F.col("at") - F.col("last_at")).alias("earliest"), (F.col("at") - F.col("first_at")).alias("latest"))
+    place = F.expr("struct(at - last_at AS earliest, at - first_at AS latest)")
     collisions = tiles.select(*DOC_KEY, F.inline("tiles")).join(index, "hash").groupBy(*DOC_KEY, "item")
     collisions = collisions.agg(F.sort_array(F.collect_set(place)).alias("places"))
-    suspect = F.struct("item_id", "pattern", "max_edits", "width", "places")
-    suspects = lookup(collisions, items, "item").groupBy(*DOC_KEY).agg(F.sort_array(F.collect_list(suspect)).alias("all"))
+    listed = F.sort_array(F.collect_list(F.struct("item_id", "pattern", "max_edits", "width", "places")))
+    suspects = lookup(collisions, items, "item").groupBy(*DOC_KEY).agg(listed.alias("items"))
 
     judged, facts = attach(docs, settle(suspects), id_col, text_col)
     suspected_text = F.when(F.col(facts).isNotNull(), text_of(text_col))
-    return add_columns(judged, _verify, _RESULTS, suspected_text, F.col(facts)["all"]).drop(facts)
+    return add_columns(judged, _verify, _RESULTS, suspected_text, F.col(facts)["items"]).drop(facts)

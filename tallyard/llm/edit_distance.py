@@ -20,7 +20,7 @@ def symbols_of(points: np.ndarray) -> np.ndarray:
 
 
 class WalkHash:
-    """One random embedding of windows of `width` symbols, at most 512, with one sample of `n_samples` of its positions."""
+    """One random embedding of windows of `width` symbols, at most 512, and `n_samples` of its positions."""
 
     def __init__(self, width: int, repetition: int, n_samples: int):
         random = np.random.default_rng([width, repetition])

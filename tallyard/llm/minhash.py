@@ -62,12 +62,13 @@ class MinHasher:
         """Take the longest bands and the strictest signature test that `miss_chance` allows."""
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1.")
-        safe = [rows for rows in range(1, n_hashes + 1) if (1 - threshold**rows) ** (n_hashes // rows) <= miss_chance / 2]
+        half = miss_chance / 2
+        safe = [rows for rows in range(1, n_hashes + 1) if (1 - threshold**rows) ** (n_hashes // rows) <= half]
         if not safe:
             raise ValueError(f"{n_hashes} hashes are too few for this threshold and miss_chance.")
         chances = (math.comb(n_hashes, n) * threshold**n * (1 - threshold) ** (n_hashes - n) for n in range(n_hashes))
-        min_agreement = sum(at_most <= miss_chance / 2 for at_most in accumulate(chances))
-        multipliers, increments = arrays.mix(np.arange(1, 2 * n_hashes + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1)
+        min_agreement = sum(at_most <= half for at_most in accumulate(chances))
+        multipliers, increments = np.random.default_rng(0).integers(1 << 32, size=(2, n_hashes), dtype=np.uint32)
         exact = Fraction(threshold).limit_denominator(1_000_000)
         return cls(shingle_words, exact, n_hashes // safe[-1], safe[-1], min_agreement, multipliers | 1, increments)
 
@@ -107,6 +108,7 @@ class MinHasher:
         if len(paired := np.flatnonzero(plausible.sum(axis=1) > 1)):
             sets = self.shingle_sets(texts.take(paired))
             sizes, shared = np.array([len(own) for own in sets]), _intersection_sizes(sets)
-            similar = self.threshold.denominator * shared >= self.threshold.numerator * (sizes + sizes[:, None] - shared)
+            united = sizes + sizes[:, None] - shared
+            similar = self.threshold.denominator * shared >= self.threshold.numerator * united
             roots[paired] = paired[_least_reachable(similar)]
         return roots

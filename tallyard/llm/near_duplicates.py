@@ -114,7 +114,7 @@ def _verdicts(
     miss_chance: float = 1e-5,
     block_docs: int = 512,
 ) -> DataFrame:
-    """Each document once, with `n_rows`, `n_shingles` and, unless it is the least of its component, that one as `root`."""
+    """Each document once, with `n_rows`, `n_shingles` and the least id of its component as `root`, if another's."""
     hasher = MinHasher.plan(shingle_words, threshold, n_hashes, miss_chance)
     sketches = settle(add_columns(texts, partial(_sketch, hasher=hasher), _SKETCH, F.col("text")).drop("text"))
     documents = settle(_representatives(sketches))
@@ -147,7 +147,9 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     return judged.select(*other_columns(docs, results), *[value.alias(name) for name, value in results.items()])
 
 
-def without_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+def without_near_duplicates(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **settings
+) -> DataFrame:
     """The documents that `group_near_duplicates` keeps. Of several rows of one document, the least remains."""
     verdicts = _verdicts(keyed_texts(docs, id_col, text_col), **settings)
     repeated = verdicts.where(F.col("root").isNull() & (F.col("n_rows") > 1))

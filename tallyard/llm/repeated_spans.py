@@ -46,7 +46,8 @@ def _segments(data: np.ndarray, offsets: np.ndarray, width: int) -> _Segments:
     for half in (8, 16):
         hashes = ((hashes ^ (hashes >> 29))[:-half] + hashes[half:]) * arrays.STRIDE
     # With the position in the low bits, a minimum says where it lies, and ties go to the leftmost.
-    least, covered, choices = (hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64), 1, width - _ANCHOR_BYTES + 1
+    least = (hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64)
+    covered, choices = 1, width - _ANCHOR_BYTES + 1
     while step := min(covered, choices - covered):
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     opens = np.concatenate(([True], least[1:] != least[:-1], [True]))
@@ -76,7 +77,8 @@ def _suspects(texts: DataFrame, width: int) -> DataFrame:
     listed = add_columns(texts, partial(_anchors, width=width), "anchors array<long>", F.col("text"))
     anchors = listed.select(*DOC_KEY, F.posexplode("anchors").alias("number", "anchor"))
     shared = anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    return lookup(anchors, shared, "anchor", "left_semi").groupBy(*DOC_KEY).agg(F.collect_set("number").alias("suspects"))
+    suspects = lookup(anchors, shared, "anchor", "left_semi")
+    return suspects.groupBy(*DOC_KEY).agg(F.collect_set("number").alias("suspects"))
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -88,10 +90,8 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
             for some in arrays.slices_by_size(arrays.offsets_of(lengths), 8 * CHUNK_BYTES):
                 row, start, _, anchor_at, anchor = (part[some] for part in found)
                 content = arrays.to_binary(data[arrays.ranges(start, lengths[some])], arrays.offsets_of(lengths[some]))
-                key = {name: batch[name][rows].take(row) for name in DOC_KEY}
-                yield pa.record_batch(
-                    {**key, "start": start - offsets[row], "bucket": anchor, "lead": anchor_at - start, "bytes": content}
-                )
+                place = {name: batch[name][rows].take(row) for name in DOC_KEY} | {"start": start - offsets[row]}
+                yield pa.record_batch({**place, "bucket": anchor, "lead": anchor_at - start, "bytes": content})
 
 
 def _earliest_copies(segments: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from tallyard.llm.workers import Memo, once_per_worker
 _SPACE_MARK = "▁"
 _MODEL_PIECE, _MODEL_TRAINER = 1, 2
 _PIECE_TYPE, _TRAINER_MODEL_TYPE = 3, 3
-_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
+_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = 1, 2, 3, 4, 6
 _UNIGRAM, _BPE = 1, 2
 
 

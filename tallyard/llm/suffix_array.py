@@ -12,7 +12,11 @@ from tallyard.llm.arrays import owners_of, ranges, run_offsets
 
 
 class _Round(NamedTuple):
-    """One finished group of each text. Every member is its Lyndon prefix, some times over, then a smaller suffix."""
+    """One finished group of each text.
+
+    Every member is its Lyndon prefix, one or more times, followed by a suffix of a lower group. So within
+    a group, members sort by how often the prefix repeats and then by the slot of that smaller suffix.
+    """
 
     members: np.ndarray
     slots: np.ndarray
@@ -80,8 +84,8 @@ def _lyndon_groups(symbols: np.ndarray, offsets: np.ndarray) -> list[_Round]:
         before, after = previous[members[runs[:-1]]], following[members[runs[1:] - 1]]
         following[before], previous[after] = after, before
         groups.promote(before, repeats)
-        repeats_left = runs[1:].repeat(repeats) - np.arange(len(members))
-        rounds.append(_Round(members, ranges(current, sizes), current.repeat(sizes) + repeats_left, after.repeat(repeats)))
+        by_repeats = current.repeat(sizes) + runs[1:].repeat(repeats) - np.arange(len(members))
+        rounds.append(_Round(members, ranges(current, sizes), by_repeats, after.repeat(repeats)))
         tops = current
     return rounds
 

@@ -78,7 +78,7 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, exclude_same_i
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = vectors.select(column(id_col).cast("long").alias("id"), column(vector_col).cast("array<long>").alias("vector"))
+    rows = vectors.select(column(id_col).cast("long"), column(vector_col).cast("array<long>")).toDF("id", "vector")
     whole = rows.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     return settle(whole.groupBy("id").agg(F.max("vector").alias("vector")))
 

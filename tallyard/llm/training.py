@@ -1,7 +1,7 @@
 """Bringing a bounded amount of data together to fit a model."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.frames import settle
@@ -9,7 +9,9 @@ from tallyard.llm.frames import settle
 _LOTS = 1 << 52
 
 
-def bounded_sample(examples: DataFrame, max_rows: int, max_bytes: int | None = None, by: str | None = None) -> DataFrame:
+def bounded_sample(
+    examples: DataFrame, max_rows: int, max_bytes: int | None = None, by: str | None = None
+) -> DataFrame:
     """A repeatable random sample of distinct rows: at most `max_rows`, with at most `max_bytes` of `text` in all.
 
     Each value of `by` gets an equal share of both bounds. Rows are thinned where they lie, so only

@@ -1,6 +1,6 @@
 """Cutting text into the pieces of a vocabulary with a Viterbi search that never holds more than a short window."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 from tallyard.llm.workers import Memo
@@ -52,8 +52,8 @@ class Segmenter:
         return *[text[start:] for start in range(len(text) - 1) if text[start:] in self._scores], text[-1]
 
     def _merges_into(self, pair: tuple[str, str]) -> bool:
-        parts = list("".join(pair))
-        while merges := [(self._scores[a + b], -at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in self._scores]:
+        parts, scores = list("".join(pair)), self._scores
+        while merges := [(scores[a + b], -at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
             at = -max(merges)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts == [piece for piece in pair if piece]
@@ -68,7 +68,7 @@ class Segmenter:
         totals = [steps[-len(piece)][1] + self._scores.get(piece, self._unknown_score) for piece in candidates]
         return candidates[totals.index(best := max(totals))], best
 
-    def pieces(self, text: str) -> Iterator[str]:
+    def pieces(self, text: Iterable[str]) -> Iterator[str]:
         """The pieces of `text`, each given out once no later character can change it. Unknown characters stand alone.
 
         Only paths to the last boundaries, as many as the longest piece has characters, can still be extended.

@@ -7,7 +7,8 @@ from tests.llm.support import documents, prose
 from tests.support import frame, rows
 
 # Eleven languages made up for the test, more than one byte of a mask holds. Neighbours share most letters.
-ALPHABETS = {f"l{number:02}": string.ascii_lowercase[2 * number : 2 * number + 6] for number in range(10)} | {"ru": "дежзик"}
+ALPHABETS = {f"l{number:02}": string.ascii_lowercase[2 * number : 2 * number + 6] for number in range(10)}
+ALPHABETS["ru"] = "дежзик"
 
 
 def train(spark, examples, **bounds):

@@ -28,7 +28,7 @@ def brute_force(texts, threshold, n):
 
 
 def grouped(spark, texts, **settings):
-    return rows(group_near_duplicates(documents(spark, texts), **settings), "doc_id", "n_shingles", "component_id", "kept")
+    return rows(group_near_duplicates(documents(spark, texts), **settings).drop("text"))
 
 
 def families():
@@ -54,8 +54,8 @@ def test_groups_equal_brute_force_however_small_the_blocks(spark, side_by_side,
 
 
 def test_words_short_texts_and_a_similarity_right_at_the_threshold(spark):
-    texts = ["", " \n", "One", "oNE\t", "one two", "É", "é", "a\xa0b", "a b", "a\0", "a", "x" * 9, "x" * 17, "b b b b b"]
-    texts += [prose(1, 22), prose(1, 19), prose(2, 22), prose(2, 18)]
+    texts = ["", " \n", "One", "oNE\t", "one two", "É", "é", "a\xa0b", "a b", "a\0", "a", "x" * 9, "x" * 17]
+    texts += ["b b b b b", prose(1, 22), prose(1, 19), prose(2, 22), prose(2, 18)]
     found = grouped(spark, texts, threshold=0.85, shingle_words=3)
     assert found == brute_force(texts, 0.85, 3)
     assert [doc_id for doc_id, *_, kept in found if not kept] == [3, 15]

@@ -11,6 +11,7 @@ from tallyard.llm.repeated_lines import remove_repeated_lines
 from tallyard.llm.repeated_spans import remove_repeated_spans
 from tallyard.llm.sentence_pieces import decode_pieces, encode_pieces
 from tallyard.llm.sharding import assign_shards
+from tallyard.llm.tables import SCHEMAS
 from tallyard.llm.token_counts import count_tokens
 from tallyard.sources.folders import output_folder
 from tests.llm.support import AWKWARD_TEXTS, byte_tokenizer, documents, piece_model, prose
@@ -36,7 +37,7 @@ OPERATORS = {
     "spans": remove_repeated_spans,
     "lines": remove_repeated_lines,
     "pieces": lambda docs: decode_pieces(encode_pieces(docs, piece_model()), piece_model()),
-    "leaks": lambda docs: find_benchmark_leaks(docs, frame(docs.sparkSession, "item_id long, text string", [(1, PASSAGE)])),
+    "leaks": lambda docs: find_benchmark_leaks(docs, frame(docs.sparkSession, SCHEMAS["benchmark"], [(1, PASSAGE)])),
     "languages": lambda docs: identify_languages(docs, train_language_filters(docs, label_col="key")),
     "near copies": group_near_duplicates,
     "token counts": lambda docs: count_tokens(docs, byte_tokenizer(), output_folder(docs.sparkSession, None)),
@@ -69,7 +70,7 @@ def crowded(spark, data):
 def test_every_row_comes_back_with_a_defined_result(spark, side_by_side, name):
     result = side_by_side(lambda name: OPERATORS[name](crowded(spark, ROWS)).toArrow())
     found = result.to_pylist()
-    assert sorted(map(str.lower, result.column_names)) == sorted(map(str.lower, ["doc_id", "text", *PASSED_ON, *REPLACED]))
+    assert sorted(map(str.lower, result.column_names)) == sorted(map(str.lower, crowded(spark, []).columns))
     assert sorted([(row["doc_id"], row["text"]) for row in found], key=repr) == sorted(ROWS, key=repr)
     assert {row[column] for row in found for column in PASSED_ON} == {"mine"}
     for row in found:

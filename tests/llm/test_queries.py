@@ -64,7 +64,8 @@ def test_language_predictions(spark, sample_tables, docs):
 
 
 def test_near_duplicate_groups(spark, sample_tables):
-    assert_matches_sql(queries.near_duplicate_groups(spark, sample_tables), sql.NEAR_DUPLICATE_GROUPS_SQL, sample_tables)
+    groups = queries.near_duplicate_groups(spark, sample_tables)
+    assert_matches_sql(groups, sql.NEAR_DUPLICATE_GROUPS_SQL, sample_tables)
 
 
 def test_token_counts(spark, sample_tables, docs):

@@ -10,7 +10,8 @@ LINE = "The same long line stands at the top of every page"
 
 
 def kept(spark, texts, *unit, **options):
-    return [text for _, text in rows(remove_repeated_lines(documents(spark, texts), *unit, **options), "doc_id", "kept_text")]
+    cleaned = remove_repeated_lines(documents(spark, texts), *unit, **options)
+    return [text for _, text in rows(cleaned, "doc_id", "kept_text")]
 
 
 def test_removal_equals_brute_force(spark, many_tasks):
@@ -32,7 +33,8 @@ def test_case_spacing_and_unicode_form_do_not_matter_and_offsets_are_the_origina
 
 
 def test_short_lines_go_only_together_with_a_long_one(spark):
-    assert kept(spark, [f"Yes.\n{LINE}", "Yes.\nSomething new", f"New\nYes.\n{LINE}"])[1:] == ["Yes.\nSomething new", "New\n"]
+    texts = [f"Yes.\n{LINE}", "Yes.\nSomething new", f"New\nYes.\n{LINE}"]
+    assert kept(spark, texts)[1:] == ["Yes.\nSomething new", "New\n"]
 
 
 def test_a_passage_in_the_middle_of_a_line_is_found_by_its_sentences(spark):

@@ -28,7 +28,7 @@ def unigram_model(scores, symbols):
     """A model file with hand-picked pieces and no byte fallback, made up for the test."""
 
     def piece(text, score, kind):
-        body = bytes([0x0A, len(text.encode())]) + text.encode() + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind])
+        body = bytes([0x0A, len(text.encode())]) + text.encode() + struct.pack("<BfBB", 0x15, score, 0x18, kind)
         return bytes([0x0A, len(body)]) + body
 
     pieces = [("<unk>", 0, 2), *[(symbol, 0, 4) for symbol in symbols], *[(*scored, 1) for scored in scores.items()]]

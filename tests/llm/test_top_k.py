@@ -36,7 +36,8 @@ def test_bounds_rule_out_most_candidates():
 def test_odd_vectors_and_fewer_candidates_than_wanted(spark):
     data = [(0, [1, 2]), (0, [1, 2]), (1, [3]), (2, []), (3, None), (4, [1, None]), (None, [9, 9]), (5, [-1, -1, 7])]
     table = vectors(spark, data).withColumns({name: F.lit("mine") for name in ("id", "score", "rank", "row")})
-    assert rows(top_k_inner_products(table.where("vec_id IN (0, 3)"), table, 10)) == [(0, 1, 1, 3), (0, 2, 2, 0), (0, 3, 5, -3)]
+    found = rows(top_k_inner_products(table.where("vec_id IN (0, 3)"), table, 10))
+    assert found == [(0, 1, 1, 3), (0, 2, 2, 0), (0, 3, 5, -3)]
 
 
 def test_an_empty_side_gives_no_rows(spark):
