@@ -1,7 +1,8 @@
 """Strict JSON for objects whose keys are data.
 
-`from_json` alone accepts trailing text, keeps repeated keys twice, loses how a number was written
-and cannot tell `1.5` from `"1.5"`. These expressions close those gaps around it.
+`from_json` accepts trailing text, keeps repeated keys twice, loses how a number was written, and gives
+up on long keys, long values and deep nesting. These expressions work on the tokens instead, so that
+one rule holds at every size.
 """
 
 from pyspark.sql import Column
@@ -12,19 +13,31 @@ from tallyard.functions.binding import let
 # The tokens of JSON (RFC 8259), and the three words that many writers use for non-finite numbers.
 SPACE = r"[ \t\r\n]*+"
 PLAIN_CHARACTER = r'[^"\\\x00-\x1f]'
-_STRING = rf'"((?:{PLAIN_CHARACTER}++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+)"'
+_STRING = rf'"(?:{PLAIN_CHARACTER}++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+"'
 _BARE = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|true|false|null"
 _BARE_OR_NON_FINITE = rf"{_BARE}|NaN|Infinity|-Infinity"
+_PART_OF_STRING = r'(?i)[^"\\]++|\\ud[89ab]..\\ud[c-f]..|\\u....|\\.'
+
+# What must follow a token, given what was expected: a Value, the inside of an Array or Object, the rest of
+# an array or object, or one certain token. The tokens are s for a string, 0 for any other scalar, and signs.
+_GRAMMAR = "Vs= V0= V[=A V{=O As=a A0=a A[=Aa A{=Oa A]= a,=Va a]= Os=:Vo O}= o,=s:Vo o}= ss= ::="
+_KINDS = '"=string {=nested [=nested n=null t=boolean f=boolean'
+
+
+def _looked_up(table: str, key: Column) -> Column:
+    return F.try_element_at(F.str_to_map(F.lit(table), F.lit(" "), F.lit("=")), key)
 
 
 def is_strict_json(text: Column, non_finite: bool = False) -> Column:
     """Whether `text` is exactly one JSON value; `non_finite` also admits NaN and the infinities."""
     bare = _BARE_OR_NON_FINITE if non_finite else _BARE
     only_tokens = text.rlike(rf"\A(?:[ \t\r\n{{}}\[\],:]++|{_STRING}|{bare})++\z")
-    outline = F.regexp_replace(F.regexp_replace(text, _STRING, '""'), bare, " 0 ")
-    # Every string of the outline is empty, so "end" comes second only after one complete value.
-    second = F.get_json_object(F.concat(F.lit("["), outline, F.lit(',"end"]')), "$[1]")
-    return only_tokens & second.eqNullSafe("end")
+    outline = F.translate(F.regexp_replace(F.regexp_replace(text, _STRING, "s"), bare, "0"), " \t\r\n", "")
+
+    def take(expected: Column, token: Column) -> Column:
+        return F.concat(_looked_up(_GRAMMAR, F.concat(expected.substr(1, 1), token)), F.substr(expected, F.lit(2)))
+
+    return only_tokens & F.aggregate(F.split(outline, ""), F.lit("V"), take).eqNullSafe("")
 
 
 def opens_object(text: Column) -> Column:
@@ -32,36 +45,74 @@ def opens_object(text: Column) -> Column:
     return text.rlike(rf"\A{SPACE}\{{")
 
 
+def _top_level(tokens: Column) -> Column:
+    """An object's own keys and values in turn, with a nested value cut down to its opening bracket.
+
+    The object's own tokens are those that come after n closing brackets but no later than opening bracket n + 2.
+    """
+
+    def places(*brackets: str) -> Column:
+        return F.array_remove(F.transform(tokens, lambda token, at: F.when(token.isin(*brackets), at).otherwise(0)), 0)
+
+    def between(closed: Column, opened: Column) -> Column:
+        return F.when(closed < opened, F.sequence(closed + 1, opened))
+
+    closings, openings = F.array_prepend(places("}", "]"), 0), F.array_append(places("{", "["), F.size(tokens) - 2)
+    own = F.flatten(F.array_compact(F.zip_with(closings, openings, between)))
+    return F.transform(own, lambda at: F.get(tokens, at))
+
+
+def _one_spelling(string: Column) -> Column:
+    """A string token's text, in which only backslashes and unpaired surrogates, which UTF-8 lacks, stay escaped."""
+
+    def unescaped(part: Column) -> Column:
+        return (
+            F.when(~part.startswith("\\"), part)
+            .when(part.rlike(r"(?i)\A\\(\\|u005c)\z"), "\\\\")
+            .when(part.rlike(r"(?i)\A\\ud[89a-f]..\z"), F.lower(part))
+            .when(part.startswith("\\u"), F.decode(F.unhex(F.replace(part, F.lit("\\u"))), "UTF-16BE"))
+            .otherwise(F.translate(part, "bfnrt\\", "\b\f\n\r\t"))
+        )
+
+    return F.array_join(F.transform(F.regexp_extract_all(string, F.lit(_PART_OF_STRING), 0), unescaped), "")
+
+
 def object_members(text: Column) -> Column:
-    """The entries of a strict JSON object in written order, as `(key, kind, value)` structs.
+    """The entries of a strict JSON object in written order, as `(identity, key, kind, value)` structs.
 
     `kind` is string, number, boolean, null or nested. `value` is a string's unescaped text, a number
-    or boolean as written, and null for the other two kinds. Repeated keys stay repeated. The result is
-    null beyond the limits of Spark's parser: 50,000 characters for a key and 20 million for a value.
+    or boolean as written, and null for the other two kinds. An unpaired surrogate is shown as its escape.
+    Repeated keys stay repeated, and have the same `identity`.
     """
-    # Each scalar becomes a string that shows what it was: "a" turns into "|a", and 1.50 into "1.50|".
-    marked = F.regexp_replace(text, f"{_STRING}|({_BARE_OR_NON_FINITE})", '"$2|$1"')
-    kinds = F.expr("map('|', 'string', '{', 'nested', '[', 'nested', 'n', 'null', 't', 'boolean', 'f', 'boolean')")
-
-    def member(entry: Column) -> Column:
-        value = entry["value"]
-        kind = F.coalesce(F.try_element_at(kinds, F.left(value, F.lit(1))), F.lit("number"))
-        unmarked = F.regexp_replace(value, r"\A([^|]*+)\|", "$1")
+
+    def read(token: Column) -> Column:
+        kind = F.coalesce(_looked_up(_KINDS, token.substr(1, 1)), F.lit("number"))
+        spelling = F.when(token.contains("\\"), _one_spelling(token)).otherwise(F.btrim(token, F.lit('"')))
+        return F.struct(kind.alias("kind"), spelling.alias("spelling"))
+
+    def member(key: Column, value: Column) -> Column:
+        shown_key, shown_value = (F.replace(part["spelling"], F.lit("\\\\"), F.lit("\\")) for part in (key, value))
         return F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("key"),
-            kind.alias("kind"),
-            F.when(~kind.isin("nested", "null"), unmarked).alias("value"),
+            key["spelling"].alias("identity"),
+            shown_key.alias("key"),
+            value["kind"].alias("kind"),
+            F.when(~value["kind"].isin("nested", "null"), shown_value).alias("value"),
         )
 
-    return F.transform(F.map_entries(F.from_json(marked, "map<string,string>")), member)
+    def paired(parts: Column) -> Column:
+        keys, values = F.filter(parts, lambda _, at: at % 2 == 0), F.filter(parts, lambda _, at: at % 2 == 1)
+        return F.zip_with(keys, values, member)
+
+    tokens = F.regexp_extract_all(text, F.lit(rf"{_STRING}|{_BARE_OR_NON_FINITE}|[{{}}\[\]]"), 0)
+    return let(F.transform(let(tokens, _top_level), read), paired)
 
 
 def last_value_wins(members: Column) -> Column:
-    """One member per key: its last value, at the place where the key first appeared.
+    """One member per `identity`: its last value, at the place where the key first appeared.
 
     Sorting brings the copies of a key together, so an object with n members costs n log n.
     """
-    numbered = F.transform(members, lambda member, at: F.struct(member["key"].alias("key"), at.alias("at")))
+    numbered = F.transform(members, lambda member, at: F.struct(member["identity"].alias("key"), at.alias("at")))
 
     def winners(by_key: Column) -> Column:
         def where_key_changes(step: int) -> Column:

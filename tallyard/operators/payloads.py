@@ -10,7 +10,7 @@ from tallyard.functions.binding import let, with_once
 from tallyard.functions.json_text import PLAIN_CHARACTER, SPACE
 
 # A plain payload has no escapes and only amounts that are visibly in range. Nearly all are plain, and
-# patterns read them several times faster than a JSON parser, which interns every key that it meets.
+# two patterns read them several times faster than going through their tokens does.
 _PLAIN_AMOUNT = r"-?+(?:0|[1-9][0-9]{0,14}+)(?:\.[0-9]++)?+(?:[eE]-[0-9]{1,2}+)?+"
 _PLAIN_ENTRY = rf'{SPACE}"{PLAIN_CHARACTER}*+"{SPACE}:{SPACE}{_PLAIN_AMOUNT}{SPACE}'
 _PLAIN_PAYLOAD = rf"\A{SPACE}\{{{_PLAIN_ENTRY}(?:,{_PLAIN_ENTRY})*+\}}{SPACE}\z"
@@ -35,7 +35,7 @@ def _parse_object(members: Column, for_money: bool) -> Column:
 
     def check(kept: Column) -> Column:
         has_other_kinds = F.exists(kept, lambda member: member["kind"] != "number")
-        outcome = F.when(kept.isNull(), _invalid("malformed")).when(has_other_kinds, _invalid("bad_amount"))
+        outcome = F.when(has_other_kinds, _invalid("bad_amount"))
         if for_money:
             outcome = outcome.when(~F.forall(kept["value"], money.is_below_limit), _invalid("out_of_range"))
         return outcome.otherwise(_valid(kept["key"], F.transform(kept, amount), F.size(members) - F.size(kept)))

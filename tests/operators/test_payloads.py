@@ -174,9 +174,24 @@ def test_huge_payloads_are_read_whole(spark):
     assert rows(totals) == [(100_000, 0, Decimal(125_000)), (100_000, 1, Decimal(125_001))]
 
 
-def test_a_payload_beyond_the_parsers_limits_is_rejected_rather_than_taken_as_empty(spark):
-    parsed = parse_amounts(texts(spark, [json.dumps({"\n" * 60_000: 1})]), "payload", on_error="flag")
-    assert rows(parsed, "verdict") == [("malformed",)]
+def test_long_keys_long_values_and_deep_nesting_follow_the_same_rules(spark):
+    long_key, deep = "k" * 50_001, "[" * 3000 + "]" * 3000
+    cases = {
+        f'{{"{long_key}": 1E2}}': ("valid", [long_key]),
+        json.dumps({"\n" * 60_000: 1}): ("valid", ["\n" * 60_000]),
+        f'{{"a": {deep}}}': ("bad_amount", None),
+        f'{{"a": {deep}, "b": 1, "a": 2}}': ("valid", ["a", "b"]),
+        f'{{"a": {deep[:-1]}}}}}': ("malformed", None),
+        deep: ("not_object", None),
+        f'{{"a": "{"v" * 20_000_001}", "a": 1}}': ("valid", ["a"]),
+    }
+    parsed = parse_amounts(texts(spark, list(cases)), "payload", on_error="flag")
+    assert_same_rows(parsed.select("verdict", "order_ids"), cases.values())
+
+
+def test_keys_differ_in_unpaired_surrogates_but_not_in_how_they_are_escaped(spark):
+    payload = r'{"\ud800": 1, "\ud801": 2, "?": 4, "\\ud800": 8, "\uD800": 16, "\/\b": 32, "/\u0008": 64}'
+    assert rows(parse_amounts(texts(spark, [payload]), "payload"), "amounts") == [(["16", "2", "4", "8", "64"],)]
 
 
 def test_an_invalid_payload_fails_the_job_unless_flagged(spark):
