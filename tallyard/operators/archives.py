@@ -2,6 +2,7 @@
 
 import io
 import lzma
+import math
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -10,14 +11,14 @@ from pyspark.sql import DataFrame
 
 from tallyard.operators.rows import Record, extend_schema, map_rows
 
-MAX_EXPANDED_BYTES = 1 << 30
-
+# The longest value that Spark and Arrow hold in one row, less room for the other columns.
+_MAX_MEMBER_BYTES = (1 << 31) - (1 << 26)
 _READ_BYTES = 1 << 20
 # What the standard library raises for an archive that is cut off, damaged, encrypted or no zip at all.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
 
 
-def _open_if_sound(content: bytes | None, max_bytes: int) -> zipfile.ZipFile | None:
+def _open_if_sound(content: bytes | None, max_bytes: float) -> zipfile.ZipFile | None:
     """The archive, once every entry has passed its checksum, or None."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""), metadata_encoding="utf-8")
@@ -35,7 +36,7 @@ def _open_if_sound(content: bytes | None, max_bytes: int) -> zipfile.ZipFile | N
     return archive
 
 
-def _entries(content: bytes | None, max_bytes: int) -> Iterator[Record]:
+def _entries(content: bytes | None, max_bytes: float) -> Iterator[Record]:
     archive = _open_if_sound(content, max_bytes)
     if archive is None:
         yield {"status": "unreadable"}
@@ -46,17 +47,20 @@ def _entries(content: bytes | None, max_bytes: int) -> Iterator[Record]:
     for name, entry in files.items():
         if name.startswith("/") or ".." in name.split("/"):
             yield {"status": "unsafe_name", "member_name": name}
+        elif entry.file_size > _MAX_MEMBER_BYTES:
+            raise ValueError(f"The archive member {name} has {entry.file_size} bytes, too many for one row.")
         else:
             yield {"status": "file", "member_name": name, "content": archive.read(entry)}
 
 
-def unpack_archives(df: DataFrame, content_col: str, max_bytes: int = MAX_EXPANDED_BYTES) -> DataFrame:
+def unpack_archives(df: DataFrame, content_col: str, max_bytes: float = math.inf) -> DataFrame:
     """Replace the zip in `content_col` by rows of `status`, `member_name` and `content`.
 
     Each member gives a 'file' row, or an 'unsafe_name' row without content if it would land outside
     its folder. A repeated name keeps its last entry, and folders are left out. An archive without
     members gives one 'empty' row. One that is damaged anywhere, or would expand beyond `max_bytes`,
-    gives one 'unreadable' row and nothing else. A task holds one member at a time.
+    gives one 'unreadable' row and nothing else. A task holds one member at a time, and a sound member
+    that no row can hold, of about 2 GB, fails the job.
     """
 
     def unpack(rows: Iterator[Record]) -> Iterator[Record]:

@@ -1,17 +1,30 @@
 """Closed days: selecting the recent ones and finding those that were never run."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.times import instant, last_closed_day
 
 
+def _is_within(ts: str, first: date, last: date) -> Column:
+    return (F.col(ts) >= instant(first)) & (F.col(ts) < instant(last + timedelta(days=1)))
+
+
 def within_days(df: DataFrame, ts: str, first: date, last: date) -> DataFrame:
     """The rows of the UTC days `first` through `last`, as a filter that reaches the file scan."""
-    return df.where((F.col(ts) >= instant(first)) & (F.col(ts) < instant(last + timedelta(days=1))))
+    return df.where(_is_within(ts, first, last))
+
+
+def on_days(df: DataFrame, ts: str, days: Collection[date]) -> DataFrame:
+    """The rows of the given UTC days, as ranges of time that reach the file scan."""
+    days, one_day = set(days), timedelta(days=1)
+    firsts, lasts = (sorted(day for day in days if day + step not in days) for step in (-one_day, one_day))
+    return df.where(reduce(or_, [_is_within(ts, *stretch) for stretch in zip(firsts, lasts)], F.lit(False)))
 
 
 def lookback(df: DataFrame, ts: str, as_of: date, days: int = 2) -> DataFrame:

@@ -1,5 +1,7 @@
 """Uploaded plugin archives: what they hold, what they change and installing them."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,14 +36,19 @@ def content_summary(col: str) -> list[Column]:
     return [F.octet_length(col).cast("bigint").alias("n_bytes"), sha256(col).alias("content_sha256")]
 
 
-def _unpacked_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return unpack_archives(read_table(spark, tables_dir, "plugin_archives", all_cores=True), "archive_bytes")
+def _unpacked_uploads(spark: SparkSession, tables_dir: str, max_bytes: float = math.inf) -> DataFrame:
+    return unpack_archives(read_table(spark, tables_dir, "plugin_archives"), "archive_bytes", max_bytes)
+
 
+def archive_members(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, max_bytes: int = 1 << 30
+) -> DataFrame:
+    """Unpack every uploaded zip into `members`, one row per file, and list the rest in `quarantine`.
 
-def archive_members(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack every uploaded zip into `members`, one row per file, and list the rest in `quarantine`."""
+    A zip that would expand beyond `max_bytes` is taken for a bomb and quarantined as unreadable.
+    """
     out = output_folder(spark, output_dir)
-    with cached(_unpacked_uploads(spark, tables_dir)) as unpacked:
+    with cached(_unpacked_uploads(spark, tables_dir, max_bytes)) as unpacked:
         write_table(unpacking_problems(unpacked), f"{out}/quarantine")
         members = write_table(member_files(unpacked), f"{out}/members")
     return members.select("archive_id", "member_name", "env_id", *content_summary("content"))

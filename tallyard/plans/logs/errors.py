@@ -17,14 +17,15 @@ def failure_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name the exception that ended each failed attempt: the last one in its log, if there is any."""
     text = F.col("line_text")
     last_raised = F.expr("max_by(raised, line_no) FILTER (WHERE raised IS NOT NULL)")
+    failed = read_table(spark, tables_dir, "task_runs").where("run_state = 'failed'")
     logs = (
         read_table(spark, tables_dir, "task_logs")
         .select(*LINE_KEY, F.when(text.rlike(_EXCEPTION_LINE), text).alias("raised"))
+        .join(failed.select("job_id"), "job_id")
         .distinct()
         .groupBy("job_id")
         .agg(F.count("*").alias("n_lines"), last_raised.alias("raised"))
     )
-    failed = read_table(spark, tables_dir, "task_runs").where("run_state = 'failed'")
     return failed.join(logs, "job_id", "left").selectExpr(
         "job_id",
         "workflow_id",
@@ -37,7 +38,7 @@ def failure_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group warnings and errors by their message with numbers blanked: how often, how widely, since when."""
-    logs = read_table(spark, tables_dir, "task_logs", all_cores=True)
+    logs = read_table(spark, tables_dir, "task_logs")
     records = records_of_levels(logs, ["WARNING", "ERROR", "CRITICAL"])
     signature = F.regexp_replace("message", "[0-9]+", "#").alias("signature")
     return (

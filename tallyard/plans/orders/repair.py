@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyard import period
 from tallyard.functions import money
 from tallyard.functions.times import day_of, is_midnight
-from tallyard.operators.days import missing_days, within_days
-from tallyard.operators.skew import bounds, lookup
+from tallyard.operators.days import missing_days, on_days, within_days
+from tallyard.operators.skew import bounds
 from tallyard.operators.totals import daily_totals
-from tallyard.plans.orders.payloads import dated_totals, payloads_to_parse
+from tallyard.plans.orders.payloads import dated_totals
 from tallyard.sources.files import no_rows, write_days, write_runs, write_table
 from tallyard.sources.folders import Folder, output_folder, stage
 from tallyard.sources.tables import read_table
@@ -84,8 +84,9 @@ def _unsettled(payloads: DataFrame, published: DataFrame) -> DataFrame:
     """The payloads of the days that had late arrivals, or may have been open when `published` was last written."""
     _, newest_day = bounds(published, "run_date")
     is_unsettled = F.expr(_IS_LATE) | (F.col("run_date") >= (newest_day or date.min))
-    by_day = payloads.withColumn("run_date", day_of("event_ts"))
-    return lookup(by_day, by_day.where(is_unsettled).select("run_date").distinct(), "run_date", "left_semi")
+    dated = payloads.withColumn("run_date", day_of("event_ts")).where("run_date IS NOT NULL")
+    days = [day for (day,) in dated.where(is_unsettled).select("run_date").distinct().collect()]
+    return on_days(payloads, "event_ts", days)
 
 
 def _totals_by_arrival(payloads: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def late_payload_repair(spark: SparkSession, tables_dir: str, output_dir: str |
     """
     out = output_folder(spark, output_dir)
     path, totals = f"{out}/totals", spark.read.schema(_PUBLISHED_SCHEMA)
-    payloads = payloads_to_parse(spark, tables_dir)
+    payloads = read_table(spark, tables_dir, "order_payloads")
     if Folder(spark, path).is_complete():
         days = stage(_totals_by_arrival(_unsettled(payloads, totals.parquet(path))))
     else:

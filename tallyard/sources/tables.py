@@ -48,33 +48,24 @@ SCHEMAS = {
         "report_id BIGINT, env_id BIGINT, package_name STRING, reported_at TIMESTAMP_NTZ, report_text STRING"
     ),
     "version_pins": "image_tag STRING, package_name STRING, pinned_version STRING, is_required BOOLEAN",
+    "workflow_limits": (
+        "workflow_id BIGINT, deadline_seconds INT, max_active_tasks INT, max_active_runs INT, "
+        "task_deadlines ARRAY<STRUCT<task_name: STRING, allowance_seconds: INT>>"
+    ),
 }
 
-_SMALL_BYTES_PER_CORE = 16 << 20
-
 
 def table_path(tables_dir: str, name: str) -> str:
     """Where a table lies."""
     return f"{tables_dir}/{name}.parquet"
 
 
-def _deal_out_if_narrow(table: DataFrame, path: str) -> DataFrame:
-    """A small table in a few files would leave most cores idle, so such a table, and no other, is dealt out."""
-    folder, cores = Folder(table.sparkSession, path), table.sparkSession.sparkContext.defaultParallelism
-    is_narrow = folder.size() < cores * _SMALL_BYTES_PER_CORE and len(folder.find("*.parquet")) < cores
-    return table.repartition(cores) if is_narrow else table
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, *, all_cores: bool = False) -> DataFrame:
-    """A table under its declared schema. Ask for `all_cores` where each row costs far more than reading it."""
-    path = table_path(tables_dir, name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _deal_out_if_narrow(table, path) if all_cores else table
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table under its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None, *, all_cores: bool = False
-) -> DataFrame:
+def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of its files, oldest first, including those that arrive later."""
     if not Folder(spark, tables_dir).find(f"{name}.parquet"):
         raise FileNotFoundError(f"There is no table at {table_path(tables_dir, name)}.")
@@ -82,5 +73,4 @@ def stream_table(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern. As a pattern, the table may also be a single file.
-    stream = reader.parquet(table_path(tables_dir, f"{{{name}}}"))
-    return _deal_out_if_narrow(stream, table_path(tables_dir, name)) if all_cores else stream
+    return reader.parquet(table_path(tables_dir, f"{{{name}}}"))
