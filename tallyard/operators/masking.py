@@ -2,21 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.secrets import MASK, is_sensitive
-from tallyard.functions.text import literal_pattern
-from tallyard.operators.skew import lookup
-from tallyard.sources.folders import stage
+from tallyard.operators.rows import extend_schema
+from tallyard.operators.skew import lookup, shuffle_partitions
 
-# A scope's secrets ride along with each of its texts while they weigh no more than this.
-MAX_CARRIED_BYTES = 4096
-
-_BYTES_PER_ARRAY_ELEMENT = 16
-_OPENING_BYTES = 4
-# The tables that may be broadcast here have rows of one or two numbers.
-_MAX_BROADCAST_ROWS = 1_000_000
+# What a row weighs in memory besides its text.
+_ROW_BYTES = 100
 
 
 def mask_fields(df: DataFrame, map_col: str, keywords: Sequence[str] = ()) -> DataFrame:
@@ -25,84 +21,45 @@ def mask_fields(df: DataFrame, map_col: str, keywords: Sequence[str] = ()) -> Da
     return df.withColumn(map_col, masked)
 
 
-def _find_by_join(texts: DataFrame, secrets: DataFrame, col: str, keys: list[str], scope: str) -> DataFrame:
-    """Add `_found`, the secrets in each text, for scopes with too many secrets to hand to every text.
-
-    A hash of the bytes at each position is joined with the secrets' openings, which says how long a
-    secret starting there could be. Only those stretches are cut out and joined with the secrets. The
-    work grows with the texts plus the secrets, not with their product.
-    """
-    opening = F.xxhash64(scope, F.expr(f"substr(BINARY(secret), 1, {_OPENING_BYTES})"))
-    openings = secrets.select(opening.alias("opening"), F.octet_length("secret").alias("size")).distinct()
-    n_openings, widths = openings.selectExpr("count(*)", f"collect_set(least(size, {_OPENING_BYTES}))").first()
-    if n_openings <= _MAX_BROADCAST_ROWS:
-        openings = F.broadcast(openings)
-
-    as_bytes = texts.where(F.col(col) != "").select(*keys, scope, F.col(col).cast("binary").alias("bytes"))
-    spans = (
-        as_bytes.withColumn("width", F.explode(F.lit(widths)))
-        .withColumn("start", F.expr("explode(sequence(1, octet_length(bytes)))"))
-        .select(*keys, "start", F.xxhash64(scope, F.expr("substr(bytes, start, width)")).alias("opening"))
-        .join(openings, "opening")
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    )
-    stretches = "array_distinct(transform(spans, span -> CAST(substr(bytes, span.start, span.size) AS STRING)))"
-    found = (
-        as_bytes.join(spans, keys)
-        .selectExpr(*keys, scope, f"explode({stretches}) AS secret")
-        .transform(lookup, secrets, [scope, "secret"], "left_semi")
-        .groupBy(*keys)
-        .agg(F.collect_list("secret").alias("_found"))
-    )
-    return texts.join(found, keys, "left")
-
-
-def _longest_first_pattern(secrets: Column) -> Column:
-    ranked = F.array_sort(secrets, lambda left, right: F.length(right) - F.length(left))
-    return F.array_join(F.transform(ranked, literal_pattern), "|")
+def _redacted(text: str | None, matcher: ahocorasick.Automaton) -> tuple[str | None, int]:
+    # Matches come in the order of their ends, so the last one for each start is the longest.
+    ends = {last + 1 - length: last + 1 for last, length in matcher.iter(text)} if text and len(matcher) else {}
+    shown, done = [], 0
+    for start in sorted(ends):
+        if start >= done:
+            shown.append(text[done:start])
+            done = ends[start]
+    return (MASK.join([*shown, text[done:]]) if shown else text), len(shown)
 
 
 def redact_secrets(
-    texts: DataFrame,
-    secrets: DataFrame,
-    col: str,
-    keys: Sequence[str],
-    scope: str,
-    max_carried_bytes: int = MAX_CARRIED_BYTES,
+    texts: DataFrame, secrets: DataFrame, col: str, keys: Sequence[str], scope: str, slice_bytes: int = 32 << 20
 ) -> DataFrame:
     """Mask each `secret` of a text's `scope` wherever it appears in `col`; `n_hidden` counts the places.
 
-    Matching is literal and runs from left to right, taking the longest secret at each place. `keys`
-    identify a text. Secrets are only ever data, never part of a plan, a log or a staged file.
-    """
-    secrets = secrets.where("secret != ''").select(scope, "secret").distinct()
-    weight = F.sum(F.octet_length("secret") + _BYTES_PER_ARRAY_ELEMENT)
-    crowded = secrets.groupBy(scope).agg(weight.alias("weight")).where(F.col("weight") > max_carried_bytes)
-
-    def carry(few_texts: DataFrame, few_secrets: DataFrame) -> DataFrame:
-        lists = few_secrets.groupBy(scope).agg(F.collect_list("secret").alias("_secrets"))
-        found = F.filter("_secrets", lambda secret: F.col(col).contains(secret))
-        return lookup(few_texts, lists, scope).select(*texts.columns, found.alias("_found"))
+    Matching is literal and runs from left to right, taking the longest secret at each place. Secrets are
+    only ever data, never part of a plan, a log or a staged file.
 
-    n_crowded = crowded.count()
-    if not n_crowded:
-        searched = carry(texts, secrets)
-    else:
-        crowded = F.broadcast(crowded) if n_crowded <= _MAX_BROADCAST_ROWS else stage(crowded)
-        few_texts, few_secrets = (side.join(crowded, scope, "left_anti") for side in (texts, secrets))
-        many_texts, many_secrets = (side.join(crowded, scope, "left_semi") for side in (texts, secrets))
-        joined = _find_by_join(many_texts, many_secrets, col, list(keys), scope)
-        searched = carry(few_texts, few_secrets).unionByName(joined)
+    A scope's texts are dealt by their `keys` into slices of about `slice_bytes`. Each slice builds one
+    automaton of the scope's secrets, which reads a text once however many secrets there are.
+    """
 
-    pattern = F.when(F.array_size("_found") > 0, _longest_first_pattern(F.col("_found")))
-    return (
-        searched.withColumn("_pattern", pattern)
-        .withColumns(
-            {
-                "n_hidden": F.zeroifnull(F.regexp_count(col, "_pattern")),
-                col: F.coalesce(F.regexp_replace(col, F.col("_pattern"), F.lit(MASK)), col),
-            }
-        )
-        .drop("_found", "_pattern")
-    )
+    def redact(rows: pa.Table, known: pa.Table) -> pa.Table:
+        matcher = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for secret in known["secret"].to_pylist():
+            matcher.add_word(secret)
+        matcher.make_automaton()
+        results = [_redacted(text, matcher) for text in rows[col].to_numpy(zero_copy_only=False)]
+        shown = pa.array([text for text, _ in results], rows[col].type)
+        rows = rows.set_column(rows.column_names.index(col), col, shown).drop_columns("_slice")
+        return rows.append_column("n_hidden", pa.array([count for _, count in results], pa.int32()))
+
+    weight = F.sum(F.zeroifnull(F.octet_length(col)) + _ROW_BYTES)
+    counts = texts.groupBy(scope).agg(F.ceil(weight / slice_bytes).alias("_n_slices"))
+    own_slice, all_slices = F.pmod(F.xxhash64(*keys), "_n_slices"), F.expr("explode(sequence(0L, _n_slices - 1))")
+    sliced = lookup(texts, counts, scope).select(*texts.columns, own_slice.alias("_slice"))
+    secrets = secrets.where("secret != ''").select(scope, "secret").distinct()
+    copied = lookup(secrets, counts, scope, "inner").select(scope, "secret", all_slices.alias("_slice"))
+    n_tasks = shuffle_partitions(texts)
+    rows, known = (side.repartition(n_tasks, scope, "_slice").groupBy(scope, "_slice") for side in (sliced, copied))
+    return rows.cogroup(known).applyInArrow(redact, extend_schema(texts, "n_hidden INT").toNullable())

@@ -42,8 +42,8 @@ def redact(text, secrets):
     return shown, count
 
 
-@pytest.mark.parametrize("max_carried_bytes", [0, 200, 10**6])
-def test_redaction_matches_a_plain_scan_however_secrets_are_found(spark, max_carried_bytes):
+@pytest.mark.parametrize("slice_bytes", [200, 5000, 10**6])
+def test_redaction_matches_a_plain_scan_however_texts_are_sliced(spark, slice_bytes):
     rng = random.Random(5)
 
     def word(longest):
@@ -61,12 +61,19 @@ def test_redaction_matches_a_plain_scan_however_secrets_are_found(spark, max_car
         "text",
         ["n"],
         "scope",
-        max_carried_bytes,
+        slice_bytes,
     )
     expected = [(number, *redact(text, secrets[scope])) for number, scope, text in texts]
     assert_same_rows(result.select("n", "text", "n_hidden"), expected)
 
 
+def test_a_scope_may_have_thousands_of_secrets(spark):
+    secrets = spark.range(20_000).selectExpr("1 AS scope", "sha1(string(id)) AS secret")
+    texts = spark.range(40_000).selectExpr("id", "IF(id % 9 = 0, 2, 1) AS scope", "'<' || sha1(string(id)) AS text")
+    redacted = redact_secrets(texts, secrets, "text", ["id"], "scope", slice_bytes=1 << 20)
+    assert rows(redacted.where("text = '<***'"), "id", "n_hidden") == [(n, 1) for n in range(20_000) if n % 9]
+
+
 def test_only_the_right_key_restores_an_unaltered_value(spark):
     key = Key.generate()
     values = rows(sealed(spark, PASSWORDS, key))
