@@ -35,6 +35,11 @@ def hour_of(ts: Column) -> Column:
     return ts.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(ts))
 
 
+def minute_of(ts: Column) -> Column:
+    """The start of the minute that holds `ts`."""
+    return ts.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(ts), F.minute(ts))
+
+
 def is_midnight(column: str) -> Column:
     """Whether a timestamp column is exactly the start of a day."""
     return F.col(column) == day_of(column).cast("timestamp_ntz")

@@ -14,11 +14,6 @@ _RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state lives on disk instead of the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

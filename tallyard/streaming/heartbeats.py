@@ -12,7 +12,8 @@ from tallyard.plans.runs.liveness import HAS_CLOSING_BEAT, TASK_SILENCE_S
 from tallyard.sources.files import write_table
 from tallyard.sources.folders import Folder, output_folder, stage
 from tallyard.sources.tables import stream_table
-from tallyard.streaming.runner import checkpoint_folder, computed_once, run_stream
+from tallyard.streaming.ordering import ROWS_PER_STEP, run_in_time_order
+from tallyard.streaming.runner import checkpoint_folder, computed_once
 from tallyard.streaming.tables import MergedTable
 from tallyard.streaming.windows import open_stretches, stream_stale_keys
 
@@ -49,15 +50,17 @@ def stream_silent_jobs(
     end: datetime | None = period.FEED_END,
     threshold_s: int = TASK_SILENCE_S,
     lateness_s: int = 600,
-    files_per_batch: int | None = None,
+    rows_per_step: int = ROWS_PER_STEP,
     interval: str | None = None,
 ) -> DataFrame:
     """Raise an alert each time an unfinished task job stays silent for longer than the threshold.
 
-    Beats must arrive in the order received and may be up to `lateness_s` late. An alert goes to `alerts`
-    once no late beat could still refute it. `finished` remembers which jobs have closed, so a stray beat
-    long afterwards raises none. If the feed has an `end`, the silences that are still waiting in the
-    stream's state are settled as of then and written to `final_alerts`. Returns both kinds.
+    Beats are taken in the order received, `rows_per_step` at a time, and may be up to `lateness_s` late.
+    An alert goes to `alerts` once no late beat could still refute it. `finished` remembers which jobs have
+    closed, so a stray beat long afterwards raises none.
+
+    If the feed has an `end`, the silences that are still waiting in the stream's state are settled as of
+    then and written to `final_alerts`. Returns both kinds.
     """
     out = output_folder(spark, output_dir)
     alerts = silence_alerts(spark, out)
@@ -67,12 +70,14 @@ def stream_silent_jobs(
         finished.apply(_finishes(stretches), batch_id)
         alerts.apply(_alerts(stretches, finished.read(), threshold_s), batch_id)
 
-    beats = stream_table(spark, tables_dir, "heartbeats", files_per_batch).where("job_kind = 'task'")
+    def ended_stretches(ordered: DataFrame) -> DataFrame:
+        closing = {"is_finished": F.expr(HAS_CLOSING_BEAT)}
+        return stream_stale_keys(ordered, "job_id", "beat_at", "received_at", threshold_s, lateness_s, **closing)
+
+    beats = stream_table(spark, tables_dir, "heartbeats").where("job_kind = 'task'").drop("env_id", "job_kind")
     if end is not None:
         beats = beats.where(F.col("beat_at") <= instant(end))
-    closing = F.expr(HAS_CLOSING_BEAT)
-    ended = stream_stale_keys(beats, "job_id", "beat_at", "received_at", threshold_s, lateness_s, is_finished=closing)
-    run_stream(ended, out, computed_once(store), interval)
+    run_in_time_order(beats, "received_at", ended_stretches, out, computed_once(store), rows_per_step, interval)
     if end is None or not Folder(spark, checkpoint_folder(out)).find("state/*"):
         return alerts.read()
 

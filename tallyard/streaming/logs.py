@@ -1,5 +1,7 @@
 """Logs as they are shipped: a parsed table, hourly counts and alerts for failed attempts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from tallyard.operators.logs import parse_logs
 from tallyard.plans.logs.records import LINE_KEY, records_of_levels
 from tallyard.sources.folders import output_folder
 from tallyard.sources.tables import SCHEMAS, stream_table
+from tallyard.streaming.ordering import ROWS_PER_STEP, run_in_time_order
 from tallyard.streaming.runner import FILES_PER_BATCH, computed_once, run_stream
 from tallyard.streaming.tables import AppendedTable, MergedTable
-from tallyard.streaming.windows import drop_repeats, with_event_time
+from tallyard.streaming.windows import with_event_time
 
 _HOUR_KEY = ["env_id", "hour_start", "log_level"]
 _ATTEMPT = ["job_id", "workflow_id", "task_name", "ended_at"]
@@ -81,6 +84,23 @@ def stream_log_ingest(
     return counts.read()
 
 
+def _alert_updates(events: DataFrame, window_s: int, disorder: str) -> DataFrame:
+    """A row for each failure, and one for each error that was shipped near its end."""
+    failures = events.where("ended_at IS NOT NULL").select(*_ATTEMPT)
+    waiting = with_event_time(failures, "ended_at", disorder, "ended").selectExpr(
+        "*", f"explode(sequence(0, {_SALTS - 1})) AS salt"
+    )
+    errors = events.where("shipped_at IS NOT NULL").selectExpr("job_id AS log_of", "line_no", "message", "shipped_at")
+    errors = with_event_time(errors, "shipped_at", disorder, "shipped").dropDuplicates(["log_of", "line_no", "shipped"])
+    near = f"INTERVAL {window_s:d} SECONDS"
+    same_job = F.expr(f"job_id = log_of AND salt = pmod(line_no, {_SALTS})")
+    in_window = F.expr(f"shipped >= ended - {near} AND shipped <= ended + {near}")
+    evidence = waiting.join(errors, same_job & in_window).selectExpr(
+        *_ATTEMPT, "1 AS n_errors", "message AS first_error", "line_no AS first_line_no"
+    )
+    return evidence.unionByName(failures.withColumn("n_errors", F.lit(0)), allowMissingColumns=True)
+
+
 def stream_failure_alerts(
     spark: SparkSession,
     tables_dir: str,
@@ -88,33 +108,20 @@ def stream_failure_alerts(
     *,
     window_s: int = 600,
     disorder: str = "1 hour",
-    files_per_batch: int | None = None,
+    rows_per_step: int = ROWS_PER_STEP,
     interval: str | None = None,
 ) -> DataFrame:
     """Raise one alert in `alerts` per failed attempt, with the errors shipped within `window_s` of its end.
 
     An alert appears as soon as its failure does, and gains evidence as the log stream delivers it, so
-    either stream may run ahead. Attempts must arrive in the order they ended and lines in the order
-    shipped, give or take `disorder`; the join forgets whatever can no longer find a match.
+    either stream may run ahead. What has arrived is taken in time order, `rows_per_step` at a time, and
+    the join forgets whatever can no longer find a match. A later delivery may reach back by `disorder`.
     """
     out = output_folder(spark, output_dir)
-    attempts = stream_table(spark, tables_dir, "task_runs", files_per_batch)
-    failures = attempts.where("run_state = 'failed' AND ended_at IS NOT NULL").select(*_ATTEMPT)
-    records = records_of_levels(stream_table(spark, tables_dir, "task_logs", files_per_batch), ["ERROR", "CRITICAL"])
-
-    waiting = with_event_time(failures, "ended_at", disorder, "ended").selectExpr(
-        "*", f"explode(sequence(0, {_SALTS - 1})) AS salt"
-    )
-    errors = records.selectExpr("job_id AS log_of", "line_no", "message", "shipped_at")
-    errors = drop_repeats(errors, ["log_of", "line_no"], "shipped_at", disorder, "shipped")
-    near = f"INTERVAL {window_s:d} SECONDS"
-    same_job = F.expr(f"job_id = log_of AND salt = pmod(line_no, {_SALTS})")
-    in_window = F.expr(f"shipped >= ended - {near} AND shipped <= ended + {near}")
-    evidence = waiting.join(errors, same_job & in_window).selectExpr(
-        *_ATTEMPT, "1 AS n_errors", "message AS first_error", "line_no AS first_line_no"
-    )
-
-    alerts = failure_alerts(spark, out)
-    updates = evidence.unionByName(failures.withColumn("n_errors", F.lit(0)), allowMissingColumns=True)
-    run_stream(updates, out, computed_once(alerts.apply), interval)
+    failures = stream_table(spark, tables_dir, "task_runs").where("run_state = 'failed'").select(*_ATTEMPT)
+    records = records_of_levels(stream_table(spark, tables_dir, "task_logs"), ["ERROR", "CRITICAL"])
+    events = failures.unionByName(records.select(*LINE_KEY, "message", "shipped_at"), allowMissingColumns=True)
+    events = events.withColumn("happened_at", F.coalesce("ended_at", "shipped_at"))
+    alerts, updates = failure_alerts(spark, out), partial(_alert_updates, window_s=window_s, disorder=disorder)
+    run_in_time_order(events, "happened_at", updates, out, computed_once(alerts.apply), rows_per_step, interval)
     return alerts.read().drop("first_line_no")

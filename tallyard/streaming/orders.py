@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.money import AMOUNT_TYPE, TOTAL_TYPE
-from tallyard.functions.times import seconds_between
+from tallyard.functions.money import AMOUNT_TYPE, TOTAL_TYPE, cents
+from tallyard.functions.times import day_of, seconds_between
 from tallyard.operators.recency import newest
 from tallyard.operators.totals import daily_totals, grand_total
 from tallyard.plans.orders.payloads import (
@@ -25,7 +25,6 @@ from tallyard.sources.folders import output_folder
 from tallyard.sources.tables import SCHEMAS, stream_table
 from tallyard.streaming.runner import FILES_PER_BATCH, computed_once, run_stream
 from tallyard.streaming.tables import AppendedTable, MergedTable
-from tallyard.streaming.windows import windowed_daily_totals
 
 _MADE = ["event_ts", "payload_id"]
 
@@ -128,7 +127,7 @@ def stream_order_ledger(
         quarantine.apply(rejected(batch), batch_id)
         ledger.apply(order_amounts(batch, _MADE), batch_id)
 
-    payloads = stream_table(spark, tables_dir, "order_payloads", files_per_batch, all_cores=True).drop("received_at")
+    payloads = stream_table(spark, tables_dir, "order_payloads", files_per_batch).drop("received_at")
     run_stream(screen(payloads, dated=True), out, computed_once(store), interval)
     return ledger.read()
 
@@ -138,19 +137,22 @@ def stream_order_table_totals(
     tables_dir: str,
     output_dir: str | None = None,
     *,
-    lateness: str = "2 days",
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each day's total of the `orders` table current in `totals`, as files of orders are added to it.
 
-    A day takes orders until the stream is `lateness` past its end. Rows without a usable date or price
-    are left to the batch report's quarantine.
+    Each batch's totals are added to the stored ones, so no order is too late. Rows without a usable date
+    or price are left to the batch report's quarantine.
     """
+
+    def add_up(days: DataFrame) -> DataFrame:
+        return grand_total(days, "total_order_value", ["run_date"], n_orders=F.sum("n_orders"))
+
     out = output_folder(spark, output_dir)
     schema = f"run_date DATE, n_orders BIGINT, total_order_value {TOTAL_TYPE}"
-    totals = MergedTable(spark, f"{out}/totals", schema, partial(newest, keys=["run_date"], order_by=["n_orders"]))
+    totals = MergedTable(spark, f"{out}/totals", schema, add_up)
     orders = stream_table(spark, tables_dir, "orders", files_per_batch).where(f"{ORDER_ROW_PROBLEM} IS NULL")
-    days = windowed_daily_totals(orders, "o_orderdate", "o_totalprice", lateness)
-    run_stream(days, out, computed_once(totals.apply), interval, "update")
+    each = {"run_date": day_of("o_orderdate"), "n_orders": F.lit(1), "total_order_value": cents(F.col("o_totalprice"))}
+    run_stream(orders.withColumns(each), out, totals.apply, interval)
     return totals.read()

@@ -3,10 +3,10 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.session import default_settings, is_local
+from tallyard.session import default_settings
 from tallyard.sources.folders import cached
 
 Store = Callable[[DataFrame, int], None]
@@ -14,6 +14,16 @@ Store = Callable[[DataFrame, int], None]
 # How many files a stream that accepts any arrival order takes at a time, so that a backlog commits in steps.
 FILES_PER_BATCH = 1000
 
+_STREAM_SETTINGS = {
+    # Merging sessions before the shuffle keeps a hot key's rows from all meeting in one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # State lives on disk instead of the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -22,15 +32,6 @@ def checkpoint_folder(output_dir: str) -> str:
     return f"{output_dir}/checkpoint"
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """What a stream needs because adaptive execution does not reach its state."""
-    # Merging sessions before the shuffle keeps a hot key's rows from all meeting in one task.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
-
-
 def _warn_of_dropped_rows(query: StreamingQuery) -> None:
     dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
     if dropped:
@@ -63,7 +64,7 @@ def run_stream(
     """
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(store)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with default_settings(rows.sparkSession, _stream_settings(rows.sparkSession)):
+    with default_settings(rows.sparkSession, _STREAM_SETTINGS):
         query = writer.start(checkpointLocation=checkpoint_folder(output_dir))
     try:
         query.awaitTermination()

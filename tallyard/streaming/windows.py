@@ -1,16 +1,10 @@
 """Event-time operators for streams. Watermarks bound the state of each."""
 
-from collections.abc import Iterator, Sequence
-from operator import itemgetter
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions import money
 from tallyard.functions.times import from_event_time, seconds_between, to_event_time
-from tallyard.operators.rows import Record, map_rows
-
-_KEYS_KEPT_PER_TASK = 100_000
 
 
 def with_event_time(sdf: DataFrame, ts: str, delay: str, name: str = "event_time") -> DataFrame:
@@ -18,31 +12,11 @@ def with_event_time(sdf: DataFrame, ts: str, delay: str, name: str = "event_time
     return sdf.withColumn(name, to_event_time(F.col(ts))).withWatermark(name, delay)
 
 
-def drop_repeats(sdf: DataFrame, keys: Sequence[str], ts: str, delay: str, name: str = "event_time") -> DataFrame:
-    """One copy of each row, where copies agree in `keys` and `ts`; also adds `ts` as the event time `name`.
-
-    Streaming deduplication has no step before its shuffle, so a flood of copies would meet in one task.
-    Each task therefore first drops the copies of rows that it has just passed on.
-    """
-
-    def first_copies(rows: Iterator[Record]) -> Iterator[Record]:
-        passed, key_of = set(), itemgetter(*keys)
-        for row in rows:
-            if key_of(row) not in passed:
-                if len(passed) == _KEYS_KEPT_PER_TASK:
-                    passed.clear()
-                passed.add(key_of(row))
-                yield row
-
-    thinned = map_rows(sdf, first_copies, sdf.schema)
-    return with_event_time(thinned, ts, delay, name).dropDuplicates([*keys, name])
-
-
 def windowed_daily_totals(sdf: DataFrame, ts: str, amount: str, lateness: str) -> DataFrame:
     """A running `n_orders` and exact `total_order_value` for each UTC day of `ts`, as `run_date`.
 
     A day is closed and forgotten once the stream is `lateness` past its end. Rows that come later still
-    are dropped, and need a batch rerun of that day.
+    are dropped, so this suits a stream in time order, such as `run_in_time_order` makes.
     """
     return (
         with_event_time(sdf, ts, lateness)

@@ -5,14 +5,17 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyard import streaming
-from tallyard.plans.orders.sql import PAYLOAD_VIEWS
+from tallyard.plans.orders.sql import ORDER_TABLE_DAILY_REPORT_SQL, PAYLOAD_VIEWS
+from tallyard.sources.tables import stream_table
 from tallyard.streaming import sql
 from tallyard.streaming.environments import archive_quarantine
 from tallyard.streaming.logs import ingested_lines
 from tallyard.streaming.orders import payload_quarantine
+from tallyard.streaming.runner import run_stream
+from tallyard.streaming.windows import windowed_daily_totals
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -131,6 +134,35 @@ def test_silences_are_found_across_restarts(interrupted, sample_tables, tables):
     assert_matches_sql(interrupted(streaming.stream_silent_jobs, heartbeats=beats), sql.SILENCE_ALERTS_SQL, tables)
 
 
+@pytest.mark.parametrize(
+    ("job", "statement", "names", "rows_per_step"),
+    [
+        (streaming.stream_silent_jobs, sql.SILENCE_ALERTS_SQL, ["heartbeats"], 5000),
+        (streaming.stream_failure_alerts, sql.FAILURE_ALERTS_SQL, ["task_runs", "task_logs"], 400),
+    ],
+    ids=["silences", "failures"],
+)
+def test_an_unordered_backlog_is_taken_in_steps_that_leave_little_state(
+    spark, sample_tables, tables, monkeypatch, job, statement, names, rows_per_step
+):
+    steps, stop = [], StreamingQuery.stop
+
+    def note_state_and_stop(query):
+        steps.append([batch.stateOperators for batch in query.recentProgress if batch.stateOperators])
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_state_and_stop)
+    for name in names:
+        for part in range(3):
+            deliver(tables, **{name: source_rows(sample_tables, name)[part::3]})
+    assert_matches_sql(job(spark, tables, rows_per_step=rows_per_step), statement, tables)
+
+    held = [[sum(state.numRowsTotal for state in batch) for batch in step] for step in steps if step]
+    assert len(held) >= 3
+    assert all(step[-1] < step[0] / 2 for step in held[:-1])
+    assert any("rocksdb" in metric for metric in steps[0][0][0].customMetrics)
+
+
 def test_late_early_and_stray_beats_raise_no_false_alert(spark, tables, out):
     def beat(job, at, received=None, state="running"):
         return (job, 1, "task", state, feb(1, second=at), feb(1, second=received or at))
@@ -142,7 +174,7 @@ def test_late_early_and_stray_beats_raise_no_false_alert(spark, tables, out):
     deliver(tables, heartbeats=[])
     deliver(tables, heartbeats=[beat(1, 300, received=900), beat(5, 300, received=900.000001)])
     deliver(tables, heartbeats=[beat(3, 4000), beat(6, 7000)])
-    live = streaming.stream_silent_jobs(spark, tables, out, end=None, files_per_batch=1)
+    live = streaming.stream_silent_jobs(spark, tables, out, end=None, rows_per_step=1)
     stalls = [(2, feb(1)), (2, feb(1, second=300.000001))]
     assert rows(live, "job_id", "last_seen") == stalls
     ended = streaming.stream_silent_jobs(spark, tables, out, end=feb(1, second=7500))
@@ -171,9 +203,17 @@ def test_findings_are_raised_and_cleared_by_the_newest_report(interrupted, sampl
     assert_matches_sql(result, sql.VERSION_DRIFT_SQL, tables)
 
 
-def test_a_day_takes_orders_until_its_lateness_is_over(spark, tables, caplog):
+def test_orders_in_any_order_add_up_to_the_batch_report(interrupted, sample_tables, tables):
+    orders = source_rows(sample_tables, "orders")
+    totals = interrupted(streaming.stream_order_table_totals, orders=[orders[part::3] for part in range(3)])
+    assert_matches_sql(totals, f"SELECT {', '.join(totals.columns)} FROM ({ORDER_TABLE_DAILY_REPORT_SQL})", tables)
+
+
+def test_a_windowed_day_takes_orders_until_its_lateness_is_over(spark, tables, out, caplog):
     for orders in ([(1, 1.0, feb(1)), (2, 2.0, feb(3))], [(3, 4.0, feb(1)), (4, 8.0, feb(9))], [], [(5, 16.0, feb(1))]):
         deliver(tables, orders=orders)
-    totals = streaming.stream_order_table_totals(spark, tables, files_per_batch=1)
-    assert rows(totals) == [(feb(1).date(), 2, 5), (feb(3).date(), 1, 2), (feb(9).date(), 1, 8)]
+    days = windowed_daily_totals(stream_table(spark, tables, "orders", 1), "o_orderdate", "o_totalprice", "2 days")
+    totals = {}
+    run_stream(days, out, lambda batch, _: totals.update({row[0]: row for row in rows(batch)}), output_mode="update")
+    assert sorted(totals.values()) == [(feb(1).date(), 2, 5), (feb(3).date(), 1, 2), (feb(9).date(), 1, 8)]
     assert "1 rows arrived behind the watermark" in caplog.text
