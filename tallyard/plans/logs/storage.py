@@ -3,24 +3,28 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyard import period
 from tallyard.functions.text import join_lines
-from tallyard.functions.times import day_of, instant
+from tallyard.functions.times import day_of, instant, minute_of
 from tallyard.operators.days import within_days
 from tallyard.operators.logs import parse_log_paths
 from tallyard.operators.masking import redact_secrets
-from tallyard.operators.recency import keep_latest
-from tallyard.operators.skew import bounds, ordered_scan
+from tallyard.operators.recency import newest
+from tallyard.operators.skew import bounds, lookup
 from tallyard.plans.logs.records import BLOCK_OF_LINE, LINE_KEY, distinct_lines, line_blocks
 from tallyard.sources.files import copy_dataset, read_like, write_days, write_table
 from tallyard.sources.folders import Folder, output_folder, stage
+from tallyard.sources.snapshots import Snapshots
 from tallyard.sources.tables import read_table, table_path
 from tallyard.sources.zips import digest_members, pack_archives
 
 _LOG_KEY = ["env_id", "job_id"]
+# Each export notes under this name the day that it covers, which may have no zips, or that it covers all.
+_COVERS = "_covers"
+_JOBS_PER_RUN_BITS = 14
 _ATTEMPT_KEY = ["workflow_name", "task_name", "run_ts", "attempt"]
 _FILED_SCHEMA = (
     "workflow_name STRING, task_name STRING, run_ts TIMESTAMP_NTZ, attempt INT, env_id BIGINT, "
@@ -44,9 +48,9 @@ def file_logs(logs: DataFrame, output_dir: str, run_day: date | None = None) ->
     """
     if run_day is not None:
         logs = logs.where(F.col("log_path").contains(f"/{run_day.isoformat()}T"))
-    placed = parse_log_paths(logs.distinct(), "log_path").where("run_ts IS NOT NULL")
+    placed = parse_log_paths(logs, "log_path").where("run_ts IS NOT NULL")
     filed = placed.drop("log_path").withColumn("run_day", day_of("run_ts"))
-    write_days(filed, f"{output_dir}/lines", "run_day", run_day, sort_by=[*_ATTEMPT_KEY, *LINE_KEY])
+    write_days(filed, f"{output_dir}/lines", "run_day", run_day, sort_by=[*_ATTEMPT_KEY, *LINE_KEY], distinct=True)
 
 
 def filed_lines(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -65,6 +69,19 @@ def read_attempt_log(
     return lines.orderBy(*LINE_KEY)
 
 
+def _malformed(logs: DataFrame) -> DataFrame:
+    return parse_log_paths(logs, "log_path").where("run_ts IS NULL").select(*logs.columns).distinct()
+
+
+def _extend_quarantine(logs: DataFrame, path: str, run_day: date) -> None:
+    """Add the malformed lines shipped since the newest one in the quarantine, or since `run_day` if that is earlier."""
+    known = read_like(logs, path)
+    _, newest_known = bounds(known, "shipped_at")
+    is_recent = F.col("shipped_at") >= F.least(instant(newest_known or run_day), instant(run_day))
+    fresh = _malformed(logs.where(is_recent)).join(known.where(is_recent), LINE_KEY, "left_anti")
+    fresh.write.mode("append").parquet(path)
+
+
 def task_log_filing(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, run_day: date = period.LAST_SETTLED_DAY
 ) -> DataFrame:
@@ -76,9 +93,10 @@ def task_log_filing(
     """
     out = output_folder(spark, output_dir)
     logs = read_table(spark, tables_dir, "task_logs")
-    malformed = parse_log_paths(logs, "log_path").where("run_ts IS NULL").select(*logs.columns)
-    write_table(malformed.distinct(), f"{out}/quarantine")
-    if not Folder(spark, f"{out}/lines").is_complete():
+    if Folder(spark, f"{out}/lines").is_complete():
+        _extend_quarantine(logs, f"{out}/quarantine", run_day)
+    else:
+        write_table(_malformed(logs), f"{out}/quarantine")
         file_logs(logs, out)
     file_logs(logs, out, run_day)
     return (
@@ -101,6 +119,41 @@ def log_password_redaction(spark: SparkSession, tables_dir: str, output_dir: str
     return write_table(result, f"{output_folder(spark, output_dir)}/redacted")
 
 
+def _in_newest_files(placed: DataFrame, offset: str, limits: Sequence[int], n_files: int) -> DataFrame:
+    """For each of the limits, the rows whose `offset` falls in one of their environment's last `n_files` files."""
+    newest_first = Window.partitionBy("env_id", "limit_bytes").orderBy(F.desc("file_no"))
+    return (
+        placed.withColumn("limit_bytes", F.explode(F.lit(sorted(set(limits))).cast("array<bigint>")))
+        .withColumn("file_no", F.expr(f"({offset}) DIV limit_bytes"))
+        .withColumn("age", F.dense_rank().over(newest_first))
+        .where(F.col("age") <= n_files)
+        .drop("age")
+    )
+
+
+def rotated_lines(logs: DataFrame, limits: Sequence[int], keep_files: int) -> DataFrame:
+    """The lines of each environment's newest files, with their `limit_bytes`, `file_no`, `size` and `end` offset.
+
+    Sizes are first summed per minute, of which the calendar bounds the number. That shows where the kept
+    files can begin at the earliest. Only the lines from there on, a few files' worth, are shuffled and ordered.
+    """
+    order = ["shipped_at", *LINE_KEY]
+    lines = logs.selectExpr("env_id", *order, "line_text", "coalesce(octet_length(line_text), 0) + 1L AS size")
+    minutes = (
+        lines.drop("line_text")
+        .distinct()
+        .groupBy("env_id", minute_of(F.col("shipped_at")).alias("minute"))
+        .agg(F.sum("size").alias("size"))
+        .withColumn("end", F.sum("size").over(Window.partitionBy("env_id").orderBy("minute")))
+    )
+    # Where a minute ends a line begins, but for the very last. So the ends name one file more than surely exist.
+    tails = _in_newest_files(minutes, "end", limits, keep_files + 1).groupBy("env_id")
+    tails = tails.agg(F.min("minute").alias("since"), F.expr("min(end - size) AS skipped"))
+    recent = lookup(lines, tails, "env_id", "inner").where("shipped_at >= since").repartition("env_id").distinct()
+    end = F.col("skipped") + F.sum("size").over(Window.partitionBy("env_id").orderBy(*order))
+    return _in_newest_files(recent.select(*lines.columns, end.alias("end")), "end - size", limits, keep_files)
+
+
 def log_rotation(
     spark: SparkSession,
     tables_dir: str,
@@ -116,23 +169,10 @@ def log_rotation(
     """
     if not limits or min(limits) < 1:
         raise ValueError("Give at least one limit, and only positive ones.")
-    logs = read_table(spark, tables_dir, "task_logs")
-    order = ["shipped_at", *LINE_KEY]
-    file_key = ["limit_bytes", "env_id", "file_no"]
-
-    # The cuts need only sizes, so the texts stay out of it until the kept lines are known.
-    sizes = logs.selectExpr("env_id", *order, "coalesce(octet_length(line_text), 0) + 1L AS size").distinct()
-    placed = (
-        stage(ordered_scan(sizes, ["env_id"], order, running={"end": "size"}))
-        .withColumn("limit_bytes", F.explode(F.lit(sorted(set(limits))).cast("array<bigint>")))
-        .withColumn("file_no", F.expr("(end - size) DIV limit_bytes"))
-    )
-    newest_files = keep_latest(placed.select(*file_key).distinct(), ["limit_bytes", "env_id"], ["file_no"], keep_files)
-    survivors = placed.join(newest_files, file_key, "left_semi")
-    kept = survivors.join(logs.select(*LINE_KEY, "line_text").dropDuplicates(LINE_KEY), LINE_KEY)
+    kept = rotated_lines(read_table(spark, tables_dir, "task_logs"), limits, keep_files)
     return (
         write_table(kept, f"{output_folder(spark, output_dir)}/kept")
-        .groupBy(*file_key)
+        .groupBy("limit_bytes", "env_id", "file_no")
         .agg(
             F.count("*").alias("n_lines"),
             F.sum("size").alias("n_bytes"),
@@ -155,30 +195,45 @@ def _closed_blocks(logs: DataFrame, day: date | None) -> DataFrame:
     return closed if day is None else within_days(closed, "closed_at", day, day)
 
 
+def current_zips(spark: SparkSession, output_dir: str, day: date) -> str:
+    """The folder with the zips of a day as `log_archive_export` last wrote them, if that gave any."""
+    exports = Snapshots(spark, f"{output_dir}/zips")
+    for version in reversed(exports.versions()):
+        export = Folder(spark, exports.folder(version))
+        if export.find(f"{_COVERS}/{{all,{day}}}"):
+            return f"{exports.folder(version)}/{day}"
+    raise FileNotFoundError(f"{day} has not been exported to {output_dir}.")
+
+
 def log_archive_export(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, day: date | None = None
 ) -> DataFrame:
-    """Rebuild log files from their lines and pack them into `zips/DAY/ENV_ID.zip` for cold storage.
+    """Rebuild log files from their lines and pack them into one zip per day and environment for cold storage.
 
-    A log belongs to the day on which its last line was shipped. `catalog`, divided by day, lists every
-    current member with its offset and what reading it back gave. Given a `day`, the job replaces only that.
+    A log belongs to the day on which its last line was shipped. Each export writes a new numbered folder
+    `zips/VERSION/DAY/ENV_ID.zip`, and `current_zips` finds a day's newest. `catalog`, divided by day, lists
+    the members of those zips with what reading them back gave. Given a `day`, the job replaces only that.
+    A log that went on after its day was exported is returned once, for its latest day.
     """
     out = output_folder(spark, output_dir)
-    logs = read_table(spark, tables_dir, "task_logs")
-    pieces = _closed_blocks(logs, day).select(
+    pieces = _closed_blocks(read_table(spark, tables_dir, "task_logs"), day).select(
         F.expr("concat(CAST(closed_at AS DATE), '/', env_id, '.zip') AS archive"),
         F.expr("concat(job_id, '.log') AS name"),
         "job_id",
         "block",
         join_lines(F.col("lines.line_text")).alias("text"),
     )
-    members = pack_archives(pieces, f"{out}/zips", "archive", "name", "text", order_by=["job_id", "block"])
-    catalog = digest_members(members, f"{out}/zips").selectExpr(
-        "CAST(regexp_extract(archive, '/(.*)[.]zip') AS BIGINT) AS env_id",
-        "CAST(substring_index(member_name, '.', 1) AS BIGINT) AS job_id",
-        "CAST(substring_index(archive, '/', 1) AS DATE) AS archive_day",
-        "*",
-    )
-    write_days(catalog, f"{out}/catalog", "archive_day", day)
-    stored = read_like(catalog, f"{out}/catalog")
-    return stored.select(*_LOG_KEY, "archive_day", "member_no", "n_bytes", "content_sha256")
+    with Snapshots(spark, f"{out}/zips").draft() as folder:
+        run = F.shiftright("job_id", _JOBS_PER_RUN_BITS)
+        members = pack_archives(pieces, folder, "archive", "name", "text", ["job_id", "block"], run)
+        catalog = digest_members(members, folder).selectExpr(
+            "CAST(regexp_extract(archive, '/(.*)[.]zip') AS BIGINT) AS env_id",
+            "CAST(substring_index(member_name, '.', 1) AS BIGINT) AS job_id",
+            "CAST(substring_index(archive, '/', 1) AS DATE) AS archive_day",
+            f"'{folder.rpartition('/')[2]}' AS version",
+            "*",
+        )
+        write_days(catalog, f"{out}/catalog", "archive_day", day)
+        Folder(spark, f"{folder}/{_COVERS}/{day or 'all'}").mark_complete()
+    listed = [*_LOG_KEY, "archive_day", "member_no", "n_bytes", "content_sha256"]
+    return newest(read_like(catalog, f"{out}/catalog").select(*listed), _LOG_KEY, ["archive_day"])

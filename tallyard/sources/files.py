@@ -41,39 +41,44 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _arranged(df: DataFrame, by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
+def _arranged(df: DataFrame, by: Sequence[str], sort_by: Sequence[str], distinct: bool = False) -> DataFrame:
     """Lay rows out so that a small partition gets one file and a large one is shared among many tasks.
 
-    With `sort_by`, each file covers a range of its own, and a reader can skip all the others.
+    With `sort_by`, each file covers a range of its own, and a reader can skip all the others. Copies of a
+    row share a range, so `distinct` drops them without another shuffle.
     """
     spread = df.repartitionByRange(*by, *sort_by) if sort_by else df.hint("rebalance", *by)
-    return spread.sortWithinPartitions(*by, *sort_by)
+    return (spread.distinct() if distinct else spread).sortWithinPartitions(*by, *sort_by)
 
 
-def _write_partitions(df: DataFrame, path: str, by: Sequence[str], sort_by: Sequence[str], overwrite: str) -> None:
-    writer = _arranged(df, by, sort_by).write.option("partitionOverwriteMode", overwrite)
+def _write_partitions(arranged: DataFrame, path: str, by: Sequence[str], overwrite: str) -> None:
+    writer = arranged.write.option("partitionOverwriteMode", overwrite)
     # Opening a file costs the same however few its rows, so even a tiny table is written by all cores.
-    with default_settings(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+    with default_settings(arranged.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
         writer.parquet(path, "overwrite", list(by))
 
 
 def write_runs(df: DataFrame, path: str, by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
     """Write a table divided by the columns `by`, replacing only the partitions that `df` has rows for."""
-    _write_partitions(df, path, by, sort_by, "dynamic")
+    _write_partitions(_arranged(df, by, sort_by), path, by, "dynamic")
 
 
-def write_days(df: DataFrame, path: str, day_col: str, day: date | None = None, sort_by: Sequence[str] = ()) -> None:
+def write_days(
+    df: DataFrame, path: str, day_col: str, day: date | None = None, sort_by: Sequence[str] = (), distinct: bool = False
+) -> None:
     """Replace a table divided by day: all of it, or only `day`, which may thereby become empty.
 
     A table written whole is marked complete, which tells a later run that it need not start over.
     """
     if day is None:
-        _write_partitions(df, path, [day_col], sort_by, "static")
+        _write_partitions(_arranged(df, [day_col], sort_by, distinct), path, [day_col], "static")
         Folder(df.sparkSession, path).mark_complete()
         return
     rows = df.where(df[day_col] == day).drop(day_col)
     if sort_by:
-        rows = _arranged(rows, [], sort_by)
+        rows = _arranged(rows, [], sort_by, distinct)
+    elif distinct:
+        rows = rows.distinct()
     rows.write.mode("overwrite").parquet(f"{path}/{day_col}={day.isoformat()}")
 
 

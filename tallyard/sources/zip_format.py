@@ -9,11 +9,13 @@ import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO, NamedTuple
 
+import numpy as np
+
 _LOCAL_HEADER = "<4s5H3L2H"
 _DIRECTORY_ENTRY = "<4s6H3L5H2L"
-_WIDE_END = "<4sQ2H2L4Q"
-_WIDE_END_LOCATOR = "<4sLQL"
-_END = "<4s4H2LH"
+_WIDE_SIZES = "<2H2Qq"
+# The ZIP64 end record, its locator and the classic end record.
+_ENDING = "<4sQ2H2L4Q 4sLQL 4s4H2LH"
 
 # What every member declares: sizes after the data and UTF-8 names, deflate, and 1980-01-01 00:00.
 _FLAGS_METHOD_TIME_DATE = (0x0808, 8, 0, 0x21)
@@ -33,12 +35,23 @@ class Piece(NamedTuple):
     crc: int
 
 
+class Block(NamedTuple):
+    """A stretch of an archive, and the directory entries of the members that end in it.
+
+    Each entry ends with its member's offset, which counts from the block's start until that is known.
+    """
+
+    body: bytes
+    entries: bytes
+    entry_ends: list[int]
+
+
 class Member(NamedTuple):
-    """Where a member lies in its archive, and what it expands to."""
+    """Where a member lies in its archive, and its checksum."""
 
+    member_name: str
     offset: int
     packed_bytes: int
-    n_bytes: int
     crc: int
 
 
@@ -51,74 +64,77 @@ def compress(content: bytes) -> Piece:
 def _extend_crc(crc: int, piece: Piece) -> int:
     """The checksum after appending `piece`. A CRC is linear, so zeros can stand in for the content."""
     zeros = bytes(piece.n_bytes if crc else 0)
-    return zlib.crc32(zeros, crc) ^ zlib.crc32(zeros) ^ piece.crc
-
-
-class ZipAssembler:
-    """Writes members in one forward pass. Equal input gives equal bytes."""
+    return zlib.crc32(zeros, crc ^ _MAX_32) ^ _MAX_32 ^ piece.crc
 
-    def __init__(self, stream: BinaryIO):
-        self._stream = stream
-        self._n_members = 0
-        # The directory comes last, so it waits in memory, compressed to a few bytes per member.
-        self._directory_packer = zlib.compressobj(1)
-        self._directory = bytearray()
 
-    def add(self, name: str, pieces: Iterable[Piece]) -> Member:
-        """Append a member made of `pieces`."""
-        encoded, offset = name.encode(), self._stream.tell()
-        header = struct.pack(_LOCAL_HEADER, b"PK\3\4", _VERSION, *_FLAGS_METHOD_TIME_DATE, 0, 0, 0, len(encoded), 0)
-        self._stream.write(header + encoded)
-        packed_bytes, n_bytes, crc = len(_LAST_DEFLATE_BLOCK), 0, 0
+def lay_out(members: Iterable[tuple[str, Iterable[Piece]]], block_bytes: int = 4 << 20) -> Iterator[Block]:
+    """Neighbouring members of an archive as finished blocks, which fit at any place in it."""
+    body, entries, entry_ends = bytearray(), bytearray(), []
+    for name, pieces in members:
+        name, offset, packed_bytes, n_bytes, crc = name.encode(), len(body), len(_LAST_DEFLATE_BLOCK), 0, 0
+        body += struct.pack(_LOCAL_HEADER, b"PK\3\4", _VERSION, *_FLAGS_METHOD_TIME_DATE, 0, 0, 0, len(name), 0) + name
         for piece in pieces:
-            self._stream.write(piece.packed)
-            packed_bytes += len(piece.packed)
-            n_bytes += piece.n_bytes
+            body += piece.packed
+            packed_bytes, n_bytes = packed_bytes + len(piece.packed), n_bytes + piece.n_bytes
             crc = _extend_crc(crc, piece)
+            if len(body) >= block_bytes:
+                yield Block(bytes(body), bytes(entries), entry_ends)
+                offset, body, entries, entry_ends = offset - len(body), bytearray(), bytearray(), []
         trailer = "<4sL2Q" if max(packed_bytes, n_bytes) >= _MAX_32 else "<4s3L"
-        self._stream.write(_LAST_DEFLATE_BLOCK + struct.pack(trailer, b"PK\7\x08", crc, packed_bytes, n_bytes))
-        member = Member(offset, packed_bytes, n_bytes, crc)
-        self._list(encoded, member)
-        return member
-
-    def _list(self, name: bytes, member: Member) -> None:
-        offset, packed_bytes, n_bytes, crc = member
-        version, extra = _VERSION, b""
-        if max(offset, packed_bytes, n_bytes) >= _MAX_32:
-            version, extra = _WIDE_VERSION, struct.pack("<2H3Q", 1, 24, n_bytes, packed_bytes, offset)
-            offset = packed_bytes = n_bytes = _MAX_32
-        description = (_MADE_ON_UNIX | version, version, *_FLAGS_METHOD_TIME_DATE, crc, packed_bytes, n_bytes)
-        placement = (len(name), len(extra), 0, 0, 0, _ORDINARY_FILE, offset)
-        entry = struct.pack(_DIRECTORY_ENTRY, b"PK\1\2", *description, *placement)
-        self._directory += self._directory_packer.compress(entry + name + extra)
-        self._n_members += 1
-
-    def finish(self) -> None:
-        """Write the directory, which makes the file a zip."""
-        start, count = self._stream.tell(), self._n_members
-        self._directory += self._directory_packer.flush()
-        unpacker = zlib.decompressobj()
-        for at in range(0, len(self._directory), _READ_BYTES):
-            self._stream.write(unpacker.decompress(self._directory[at : at + _READ_BYTES]))
-        end = self._stream.tell()
-        size = end - start
-        if count >= _MAX_16 or end >= _MAX_32:
-            heading = (b"PK\6\6", struct.calcsize(_WIDE_END) - 12, _WIDE_VERSION, _WIDE_VERSION)
-            self._stream.write(struct.pack(_WIDE_END, *heading, 0, 0, count, count, size, start))
-            self._stream.write(struct.pack(_WIDE_END_LOCATOR, b"PK\6\7", 0, end, 1))
-            count, size, start = _MAX_16, _MAX_32, _MAX_32
-        self._stream.write(struct.pack(_END, b"PK\5\6", 0, 0, count, count, size, start, 0))
-
-
-def expand(archive: BinaryIO, name: str, member: Member) -> Iterator[bytes]:
+        body += _LAST_DEFLATE_BLOCK + struct.pack(trailer, b"PK\7\x08", crc, packed_bytes, n_bytes)
+        description = (_MADE_ON_UNIX | _WIDE_VERSION, _WIDE_VERSION, *_FLAGS_METHOD_TIME_DATE, crc, _MAX_32, _MAX_32)
+        placement = (len(name), struct.calcsize(_WIDE_SIZES), 0, 0, 0, _ORDINARY_FILE, _MAX_32)
+        entries += struct.pack(_DIRECTORY_ENTRY, b"PK\1\2", *description, *placement) + name
+        entries += struct.pack(_WIDE_SIZES, 1, struct.calcsize(_WIDE_SIZES) - 4, n_bytes, packed_bytes, offset)
+        entry_ends.append(len(entries))
+    yield Block(bytes(body), bytes(entries), entry_ends)
+
+
+def placed_entries(entries: bytes, entry_ends: list[int], block_start: int) -> bytes:
+    """A block's directory entries, once it is known where in the archive the block starts."""
+    data = np.frombuffer(entries, np.uint8).copy()
+    fields = np.array(entry_ends, np.intp)[:, None] + np.arange(-8, 0)
+    data[fields] = (data[fields].view("<i8") + block_start).view(np.uint8)
+    return data.tobytes()
+
+
+def ending(n_members: int, start: int, end: int) -> bytes:
+    """What follows a directory that reaches from `start` to `end`, and makes the file a zip."""
+    wide = (b"PK\6\6", 44, _WIDE_VERSION, _WIDE_VERSION, 0, 0, n_members, n_members, end - start, start)
+    return struct.pack(_ENDING, *wide, b"PK\6\7", 0, end, 1, b"PK\5\6", 0, 0, _MAX_16, _MAX_16, _MAX_32, _MAX_32, 0)
+
+
+def _read(archive: BinaryIO, layout: str) -> tuple:
+    return struct.unpack(layout, archive.read(struct.calcsize(layout)))
+
+
+def read_directory(archive: BinaryIO) -> Iterator[Member]:
+    """The members that a zip written by this module lists, one at a time."""
+    end = archive.seek(-struct.calcsize(_ENDING), 2)
+    fields = _read(archive, _ENDING)
+    n_members, start = fields[7], fields[9]
+    if struct.pack(_ENDING, *fields) != ending(n_members, min(start, end), end):
+        raise ValueError("The archive's directory is damaged.")
+    archive.seek(start)
+    for _ in range(n_members):
+        entry = _read(archive, _DIRECTORY_ENTRY)
+        signature, crc, name_length = entry[0], entry[7], entry[10]
+        if signature != b"PK\1\2":
+            raise ValueError("The archive's directory is damaged.")
+        name = archive.read(name_length).decode()
+        *_, packed_bytes, offset = _read(archive, _WIDE_SIZES)
+        yield Member(name, offset, packed_bytes, crc)
+
+
+def expand(archive: BinaryIO, member: Member) -> Iterator[bytes]:
     """A member's content in stretches, read straight from its offset and checked against its checksum."""
     archive.seek(member.offset)
-    *_, name_length, extra_length = struct.unpack(_LOCAL_HEADER, archive.read(struct.calcsize(_LOCAL_HEADER)))
+    *_, name_length, extra_length = _read(archive, _LOCAL_HEADER)
     stored_name = archive.read(name_length + extra_length)[:name_length]
     inflater, crc = zlib.decompressobj(_RAW_DEFLATE), 0
     for done in range(0, member.packed_bytes, _READ_BYTES):
         content = inflater.decompress(archive.read(min(_READ_BYTES, member.packed_bytes - done)))
         crc = zlib.crc32(content, crc)
         yield content
-    if stored_name != name.encode() or crc != member.crc:
-        raise ValueError(f"The archive member {name} is not what its catalog says.")
+    if stored_name != member.member_name.encode() or crc != member.crc:
+        raise ValueError(f"The archive member {member.member_name} is not what its catalog says.")

@@ -1,62 +1,98 @@
 """Writing tables as zip files, and reading their members back."""
 
 import hashlib
+import io
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyard.operators.rows import Record, extend_schema, map_rows
 from tallyard.operators.skew import shuffle_partitions
 from tallyard.sources.folders import Folder, stage
 from tallyard.sources.objects import ObjectFolder
-from tallyard.sources.zip_format import Member, Piece, ZipAssembler, compress, expand
+from tallyard.sources.zip_format import Member, Piece, compress, ending, expand, lay_out, placed_entries, read_directory
 
-CATALOG_SCHEMA = (
-    "archive STRING, member_no BIGINT, member_name STRING, "
-    "offset BIGINT, packed_bytes BIGINT, n_bytes BIGINT, crc BIGINT"
-)
+CATALOG_SCHEMA = "archive STRING, member_no BIGINT, member_name STRING, offset BIGINT, packed_bytes BIGINT, crc BIGINT"
+_BLOCKS = "archive STRING, is_directory BOOLEAN, run BIGINT, block INT, data BINARY, entry_ends ARRAY<INT>"
+
+
+def _copy_blocks(target: ObjectFolder, archive: str, blocks: Iterator[Record]) -> None:
+    """Write an archive from all its bodies and then all its directory entries."""
+    with target.create(archive) as stream:
+        starts, n_members = {}, 0
+        for block in blocks:
+            place = block["run"], block["block"]
+            if block["is_directory"]:
+                stream.write(placed_entries(block["data"], block["entry_ends"], starts[place]))
+                n_members += len(block["entry_ends"])
+            else:
+                starts[place] = stream.tell()
+                stream.write(block["data"])
+                directory_start = stream.tell()
+        stream.write(ending(n_members, directory_start, stream.tell()))
 
 
 def pack_archives(
-    df: DataFrame, folder: str, by: str, name_col: str, content_col: str, order_by: Sequence[str] = ()
+    df: DataFrame,
+    folder: str,
+    by: str,
+    name_col: str,
+    content_col: str,
+    order_by: Sequence[str] = (),
+    run: Column | None = None,
 ) -> DataFrame:
-    """Write one zip into `folder` for each relative file name in the column `by`; return their catalog.
+    """Write one zip into `folder` for each relative file name in the column `by`; return what their directories list.
 
     Members follow `order_by`, or else their names. Neighbouring rows with one name are consecutive
     pieces of one member, so no member has to fit in a row. Equal rows give byte-identical files.
 
-    Pieces are compressed wherever they lie, before the shuffle. The task that owns an archive only
-    copies compressed bytes to its file, as a stream. Each file replaces its namesake in one step.
+    Pieces are compressed wherever they lie. A `run`, a number that rises with the order and divides no
+    member, lets many tasks lay out one archive's members as finished blocks. The task that owns the
+    archive only copies those blocks to its file, which replaces its namesake in one step.
     """
-    uri = Folder(df.sparkSession, folder).uri()
+    uri, n_tasks = Folder(df.sparkSession, folder).uri(), shuffle_partitions(df)
 
     def compress_pieces(rows: Iterator[Record]) -> Iterator[Record]:
         for row in rows:
-            piece = compress(row.pop(content_col))
+            piece = compress(row.pop("content"))
             yield row | piece._asdict()
 
-    def assemble(rows: Iterator[Record]) -> Iterator[Record]:
-        target, piece_of = ObjectFolder(uri), itemgetter(*Piece._fields)
-        for archive, archive_rows in groupby(rows, itemgetter(by)):
-            with target.create(archive) as stream:
-                assembler = ZipAssembler(stream)
-                for number, (name, pieces) in enumerate(groupby(archive_rows, itemgetter(name_col)), start=1):
-                    member = assembler.add(name, (Piece(*piece_of(row)) for row in pieces))
-                    yield {"archive": archive, "member_no": number, "member_name": name, **member._asdict()}
-                assembler.finish()
-
-    order = [by, *(order_by or [name_col])]
-    pieces = df.select(*dict.fromkeys([*order, name_col]), df[content_col].cast("binary").alias(content_col))
-    schema = extend_schema(pieces.drop(content_col), "packed BINARY, n_bytes BIGINT, crc BIGINT")
-    compressed = map_rows(pieces, compress_pieces, schema)
-    in_order = compressed.repartition(shuffle_partitions(df), by).sortWithinPartitions(*order)
-    return stage(map_rows(in_order, assemble, CATALOG_SCHEMA))
+    def lay_out_runs(rows: Iterator[Record]) -> Iterator[Record]:
+        piece_of = itemgetter(*Piece._fields)
+        for (archive, run_no), own in groupby(rows, itemgetter("archive", "run")):
+            named = groupby(own, itemgetter("name"))
+            members = ((name, (Piece(*piece_of(row)) for row in pieces)) for name, pieces in named)
+            for number, block in enumerate(lay_out(members)):
+                place = {"archive": archive, "run": run_no, "block": number}
+                yield place | {"is_directory": False, "data": block.body}
+                yield place | {"is_directory": True, "data": block.entries, "entry_ends": block.entry_ends}
+
+    def write_and_list(rows: Iterator[Record]) -> Iterator[Record]:
+        target = ObjectFolder(uri)
+        for archive, blocks in groupby(rows, itemgetter("archive")):
+            _copy_blocks(target, archive, blocks)
+            with io.BufferedReader(target.open(archive), 1 << 20) as stream:
+                for number, member in enumerate(read_directory(stream), start=1):
+                    yield {"archive": archive, "member_no": number, **member._asdict()}
+
+    order = {f"order_{number}": name for number, name in enumerate(order_by or [name_col])}
+    pieces = df.select(
+        *[df[source].alias(name) for name, source in {"archive": by, "name": name_col, **order}.items()],
+        (F.lit(0) if run is None else run).cast("bigint").alias("run"),
+        df[content_col].cast("binary").alias("content"),
+    )
+    schema = extend_schema(pieces.drop("content"), "packed BINARY, n_bytes BIGINT, crc BIGINT")
+    runs = map_rows(pieces, compress_pieces, schema).repartition(n_tasks, "archive", "run")
+    blocks = map_rows(runs.sortWithinPartitions("archive", "run", *order), lay_out_runs, _BLOCKS)
+    in_order = blocks.repartition(n_tasks, "archive").sortWithinPartitions("archive", "is_directory", "run", "block")
+    return stage(map_rows(in_order, write_and_list, CATALOG_SCHEMA))
 
 
 def digest_members(catalog: DataFrame, folder: str) -> DataFrame:
-    """Read every catalogued member back from its zip, measuring `n_bytes` and adding `content_sha256`.
+    """Read every catalogued member back from its zip, adding its `n_bytes` and `content_sha256`.
 
     Members are found by offset, so many tasks share a large archive. A damaged one fails the job.
     """
@@ -68,7 +104,7 @@ def digest_members(catalog: DataFrame, folder: str) -> DataFrame:
             with source.open(archive) as stream:
                 for row in archive_rows:
                     sha256, n_bytes = hashlib.sha256(), 0
-                    for content in expand(stream, row["member_name"], Member(*member_of(row))):
+                    for content in expand(stream, Member(*member_of(row))):
                         sha256.update(content)
                         n_bytes += len(content)
                     yield row | {"n_bytes": n_bytes, "content_sha256": sha256.hexdigest()}
@@ -76,4 +112,4 @@ def digest_members(catalog: DataFrame, folder: str) -> DataFrame:
     # A catalog row stands for far more work than its size suggests, so its tasks must not be merged.
     n_tasks = shuffle_partitions(catalog)
     in_file_order = catalog.repartitionByRange(n_tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
-    return map_rows(in_file_order, digest, extend_schema(catalog, "content_sha256 STRING"))
+    return map_rows(in_file_order, digest, extend_schema(catalog, "n_bytes BIGINT, content_sha256 STRING"))

@@ -1,9 +1,15 @@
 """Properties of the physical plans that results alone would not show."""
 
+import re
+from datetime import date
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tallyard.operators.days import on_days
 from tallyard.operators.recency import keep_latest
 from tallyard.plans import environments, logs, orders, runs
+from tallyard.plans.logs.storage import file_logs, rotated_lines
 from tallyard.plans.orders.reports import payload_reports
 from tallyard.sources.tables import read_table
 from tests.support import plan_of
@@ -23,7 +29,7 @@ def test_report_lines_need_no_shuffle(spark, sample_tables):
 )
 def test_text_is_parsed_once_and_inside_the_jvm(spark, sample_tables, job):
     result = job(spark, sample_tables)
-    assert result._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("UTF-16BE") == 1
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
 
 
@@ -33,6 +39,26 @@ def test_both_kinds_of_log_entry_come_from_one_shuffle(spark, sample_tables):
     assert plan_of(entries).partition("Initial Plan")[0].count("FileScan") == 1
 
 
+def test_filing_shuffles_the_lines_once(spark, sample_tables, out, monkeypatch):
+    plans = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, *_: plans.append(plan_of(writer._df)))
+    for run_day in (None, date(2025, 2, 1)):
+        file_logs(read_table(spark, sample_tables, "task_logs"), out, run_day)
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+
+
+def test_rotation_shuffles_text_once(spark, sample_tables, capsys):
+    rotated_lines(read_table(spark, sample_tables, "task_logs"), [10_000], 3).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("line_text" in columns for columns in shuffled) == 1
+
+
+def test_chosen_days_reach_the_scan_as_ranges(spark, sample_tables):
+    days = [date(2025, 2, day) for day in (1, 2, 5)]
+    plan = plan_of(on_days(read_table(spark, sample_tables, "order_payloads"), "event_ts", days))
+    assert re.findall(r"\(event_ts,2025-02-0(.)T", plan) == ["1", "3", "5", "6"]
+
+
 def test_day_filters_reach_the_scan(spark, sample_tables):
     plan = plan_of(orders.payload_lookback(spark, sample_tables))
     assert "GreaterThanOrEqual(event_ts,2025-02-27T00:00), LessThan(event_ts,2025-03-01T00:00)" in plan

@@ -1,3 +1,4 @@
+import io
 import random
 import shutil
 import subprocess
@@ -6,8 +7,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
-from tallyard.sources.zip_format import ZipAssembler, compress
+from tallyard.sources.zip_format import compress, ending, lay_out, placed_entries, read_directory
 from tallyard.sources.zips import digest_members, pack_archives
 from tests.support import frame, rows, sha256
 
@@ -16,8 +18,9 @@ NOISE = random.Random(1).randbytes(200_000)
 DATA = [("a.zip", "é", 1, b"first "), ("a.zip", "é", 2, NOISE), ("a.zip", "empty", 3, b""), ("x/b.zip", "b", 1, b"b")]
 
 
-def pack(spark, data, folder, partitions=1):
-    return pack_archives(frame(spark, PIECES, data).repartition(partitions), folder, "zip", "name", "content", ["n"])
+def pack(spark, data, folder, partitions=1, run=None):
+    pieces = frame(spark, PIECES, data).repartition(partitions)
+    return pack_archives(pieces, folder, "zip", "name", "content", ["n"], run)
 
 
 def test_pieces_become_members_that_the_standard_library_reads(spark, out):
@@ -40,7 +43,7 @@ def test_the_unzip_tool_accepts_them(spark, out):
 
 def test_equal_rows_give_equal_bytes(spark, out):
     pack(spark, DATA, f"{out}/1")
-    pack(spark, DATA[::-1], f"{out}/2", partitions=3)
+    pack(spark, DATA[::-1], f"{out}/2", partitions=3, run=F.expr("n DIV 3"))
     assert Path(out, "1/a.zip").read_bytes() == Path(out, "2/a.zip").read_bytes()
 
 
@@ -52,16 +55,27 @@ def test_reading_back_notices_damage(spark, out):
         digest_members(catalog, out).collect()
 
 
+def test_a_damaged_directory_is_noticed(spark, out):
+    pack(spark, DATA, out)
+    sound = Path(out, "a.zip").read_bytes()
+    assert [member.member_name for member in read_directory(io.BytesIO(sound))] == ["é", "empty"]
+    for damaged in (sound[:-1], sound.replace(b"PK\1\2", b"PK\0\0")):
+        with pytest.raises(ValueError, match="directory is damaged"):
+            list(read_directory(io.BytesIO(damaged)))
+
+
 def test_archives_may_pass_the_limits_of_16_and_32_bits(tmp_path):
+    piece, entries = compress(b"x"), []
     with open(tmp_path / "wide.zip", "wb") as stream:
-        assembler = ZipAssembler(stream)
-        piece = compress(b"x")
-        for number in range(70_000):
-            assembler.add(str(number), [piece])
         # A hole in the file stands in for four gigabytes of members.
-        stream.seek(1 << 32)
-        assembler.add("far", [piece, piece])
-        assembler.finish()
+        for start, members in ((0, [(str(n), [piece]) for n in range(70_000)]), (1 << 32, [("far", [piece, piece])])):
+            stream.seek(start)
+            for block in lay_out(members, block_bytes=1 if start else 10_000):
+                entries.append(placed_entries(block.entries, block.entry_ends, stream.tell()))
+                stream.write(block.body)
+        directory_start = stream.tell()
+        stream.writelines(entries)
+        stream.write(ending(70_001, directory_start, stream.tell()))
     with zipfile.ZipFile(tmp_path / "wide.zip") as archive:
         assert (len(archive.namelist()), archive.read("69999"), archive.read("far")) == (70_001, b"x", b"xx")
     (tmp_path / "wide.zip").unlink()
