@@ -68,28 +68,29 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> argparse.ArgumentParser:
+    """The parser for all `jobs`."""
     parser = argparse.ArgumentParser(prog="tallyard", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter
         )
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
-            _add_parameter(command, parameter)
+            if Callable not in map(get_origin, get_args(parameter.annotation)):
+                _add_parameter(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
     """Run the job named in `argv`, then save its result or show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     name, destination = arguments.pop("job"), arguments.pop("save")
     try:
-        result = JOBS[name](build_session(f"tallyard {name}"), **arguments)
+        result = jobs[name](build_session(f"tallyard {name}"), **arguments)
     except (FileNotFoundError, ValueError) as refusal:
         raise SystemExit(f"tallyard {name}: {refusal}") from refusal
     if destination:

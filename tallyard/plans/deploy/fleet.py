@@ -1,6 +1,8 @@
 """Bringing every environment's files up to date, as each one does when it starts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.text import sha256
@@ -8,17 +10,29 @@ from tallyard.operators.archives import unpack_archives
 from tallyard.operators.recency import newest
 from tallyard.operators.reconcile import overlay
 from tallyard.plans.deploy.files import FILE_KEY, WORKFLOW_FOLDER, on_side, remote_requirements
-from tallyard.plans.deploy.plugins import INSTALLED_PATH, UPLOAD_ORDER, member_files, unpacking_problems
+from tallyard.plans.deploy.plugins import (
+    INSTALLED_PATH,
+    UPLOAD_ORDER,
+    content_summary,
+    member_files,
+    unpacking_problems,
+)
 from tallyard.plans.deploy.workflows import sync_changes
 from tallyard.sources.files import write_table
 from tallyard.sources.folders import output_folder, stage
+from tallyard.sources.objects import list_files, read_files
 from tallyard.sources.snapshots import Snapshots
 from tallyard.sources.tables import read_table
 
 
-def _current_plugins(archives: DataFrame, quarantine: str) -> DataFrame:
-    """The files in each environment's newest upload. If that is unreadable, no older one stands in."""
-    unpacked = stage(unpack_archives(newest(archives, ["env_id"], UPLOAD_ORDER), "archive_bytes"))
+def _newest_uploads(archives: DataFrame) -> DataFrame:
+    """Each environment's newest upload. It is chosen from the ids and times alone, so no zip is sorted."""
+    chosen = newest(archives.select("env_id", *UPLOAD_ORDER), ["env_id"], UPLOAD_ORDER)
+    return archives.join(chosen, "archive_id", "left_semi")
+
+
+def _plugin_files(archives: DataFrame, quarantine: str) -> DataFrame:
+    unpacked = stage(unpack_archives(archives, "archive_bytes"))
     write_table(unpacking_problems(unpacked), quarantine)
     return member_files(unpacked).selectExpr(
         "env_id",
@@ -30,6 +44,18 @@ def _current_plugins(archives: DataFrame, quarantine: str) -> DataFrame:
     )
 
 
+def _deployment(listing: DataFrame, plugin_files: DataFrame | None, workflows: bool, requirements: bool) -> DataFrame:
+    """Every file that is local before or afterwards, with its `action` and the `origin` of its content."""
+    listing = listing.withColumn("origin", F.col("side"))
+    local = on_side(listing, "local")
+    is_mirrored = F.col("file_path").startswith(WORKFLOW_FOLDER) & workflows
+    incoming = remote_requirements(listing).where(F.lit(requirements))
+    if plugin_files is not None:
+        incoming = incoming.unionByName(plugin_files)
+    mirrored = sync_changes(on_side(listing, "remote").where(is_mirrored), local.where(is_mirrored))
+    return overlay(local.where(~is_mirrored), incoming, FILE_KEY).unionByName(mirrored)
+
+
 def environment_deploy(
     spark: SparkSession,
     tables_dir: str,
@@ -42,20 +68,55 @@ def environment_deploy(
     """Unpack the newest plugins, mirror the workflow folder and fetch the requirements file, fleet-wide.
 
     Each of the three can be switched off. The resulting files become a new `files` snapshot, each with
-    the `origin` of its content: 'local', 'remote' or 'archive'.
+    the `origin` of its content: 'local', 'remote' or 'archive'. If the newest upload is unreadable, no
+    older one stands in.
     """
     out = output_folder(spark, output_dir)
-    listing = read_table(spark, tables_dir, "stored_files").withColumn("origin", F.col("side"))
-    local = on_side(listing, "local")
-    is_mirrored = F.col("file_path").startswith(WORKFLOW_FOLDER) & workflows
-
-    incoming = remote_requirements(listing).where(F.lit(requirements))
+    plugin_files = None
     if plugins:
-        archives = read_table(spark, tables_dir, "plugin_archives")
-        incoming = incoming.unionByName(_current_plugins(archives, f"{out}/quarantine"))
-    overlaid = overlay(local.where(~is_mirrored), incoming, FILE_KEY)
-    mirrored = sync_changes(on_side(listing, "remote").where(is_mirrored), local.where(is_mirrored))
-
-    deployed = overlaid.unionByName(mirrored).where("action != 'delete'").drop("action")
-    stored = Snapshots(spark, f"{out}/files").write(deployed)
+        archives = _newest_uploads(read_table(spark, tables_dir, "plugin_archives"))
+        plugin_files = _plugin_files(archives, f"{out}/quarantine")
+    deployed = _deployment(read_table(spark, tables_dir, "stored_files"), plugin_files, workflows, requirements)
+    stored = Snapshots(spark, f"{out}/files").write(deployed.where("action != 'delete'").drop("action"))
     return stored.select(*FILE_KEY, "origin", sha256("file_bytes").alias("content_sha256"))
+
+
+def _files_by_environment(spark: SparkSession, folder: str, after_id: str) -> DataFrame:
+    """The files whose name is an `env_id` and then the pattern `after_id`, whose group is their `file_path`."""
+    pattern = rf"(?s)\A(-?[0-9]++){after_id}\z"
+    files = read_files(list_files(spark, folder).where(F.col("name").rlike(pattern)), folder)
+    env_id, file_path = (F.regexp_extract("name", pattern, group) for group in (1, 2))
+    return files.withColumns({"env_id": env_id.cast("long"), "file_path": file_path}).drop("name")
+
+
+def deploy_folders(
+    spark: SparkSession,
+    remote_dir: str,
+    local_dir: str,
+    zips_dir: str,
+    output_dir: str | None = None,
+    *,
+    unescape: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """Deploy from real files: the folders `remote_dir/ENV_ID` and `local_dir/ENV_ID`, and `zips_dir/ENV_ID.zip`.
+
+    Makes the changes of `environment_deploy`, going by the files' own times and lengths, and only reads
+    the three sources. The resulting files become a new `files` snapshot. Returns `changes`: the action
+    for each file, and its content's length and digest afterwards. If paths are escaped on disk,
+    `unescape` restores them.
+    """
+    out = output_folder(spark, output_dir)
+    remote, local = (
+        _files_by_environment(spark, folder, "/(.+)").withColumn("side", F.lit(side))
+        for side, folder in (("remote", remote_dir), ("local", local_dir))
+    )
+    listing = remote.unionByName(local)
+    listing = stage(listing.withColumn("file_path", unescape(F.col("file_path"))) if unescape else listing)
+    archives = _files_by_environment(spark, zips_dir, r"(\.zip)").selectExpr(
+        "CAST(NULL AS BIGINT) AS archive_id", "env_id", "modified_at AS uploaded_at", "file_bytes AS archive_bytes"
+    )
+    plugin_files = _plugin_files(archives, f"{out}/quarantine")
+    deployed = stage(_deployment(listing, plugin_files, workflows=True, requirements=True))
+    changes = write_table(deployed.select(*FILE_KEY, "action", *content_summary("file_bytes")), f"{out}/changes")
+    Snapshots(spark, f"{out}/files").write(deployed.where("action != 'delete'").drop("action"))
+    return changes

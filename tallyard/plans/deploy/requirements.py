@@ -45,12 +45,14 @@ def requirements_check(spark: SparkSession, tables_dir: str, output_dir: str | N
     """Fetch each environment's requirements file and warn if it names no constraints.
 
     Without constraints, an install may move packages that the image depends on. The fetched files
-    replace the local ones in a new `files` snapshot. Writes `findings` and one line each in `warnings`.
+    replace the local ones in a new `files` snapshot, to which all other rows of the listing are copied as
+    they are. Writes `findings` and one line each in `warnings`.
     """
     out = output_folder(spark, output_dir)
     files = read_table(spark, tables_dir, "stored_files")
-    fetched = overlay(on_side(files, "local"), remote_requirements(files), FILE_KEY)
-    Snapshots(spark, f"{out}/files").write(fetched.drop("action"))
+    local, is_requirements = on_side(files, "local"), F.col("file_path") == REQUIREMENTS_PATH
+    fetched = overlay(local.where(is_requirements), remote_requirements(files), FILE_KEY).drop("action")
+    Snapshots(spark, f"{out}/files").write(fetched.unionByName(local.where(~is_requirements)))
 
     findings = write_table(constraint_findings(read_table(spark, tables_dir, "environments"), files), f"{out}/findings")
     warning = F.format_string("Environment %d: the %s requirements file names no constraints.", "env_id", "origin")

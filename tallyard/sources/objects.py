@@ -1,6 +1,7 @@
-"""Files with chosen names and exact bytes, written by the executors.
+"""Files with chosen names and exact bytes, listed, read and written by the executors.
 
-Spark's own writers choose file names and formats. These go through Arrow's file systems instead,
+Spark's own writers choose file names and formats, and its readers skip files that are empty or whose name
+starts with a dot or an underscore, such as `__init__.py`. These go through Arrow's file systems instead,
 which reach local and mounted folders, HDFS and object stores.
 """
 
@@ -10,13 +11,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.operators.rows import Record, map_rows
+from tallyard.operators.rows import Record, extend_schema, map_rows
 from tallyard.operators.skew import shuffle_partitions
 from tallyard.sources.folders import Folder
 
+_LISTING = "name STRING, is_folder BOOLEAN, modified_at TIMESTAMP_NTZ, size_bytes BIGINT"
+
 
 class ObjectFolder:
     """A folder as a task sees it, given the address from `Folder.uri`."""
@@ -29,6 +32,10 @@ class ObjectFolder:
             raise ValueError(f"The file name {name!r} leaves its folder.")
         return posixpath.join(self._root, name)
 
+    def children(self, name: str) -> list[FileInfo]:
+        """What lies directly inside a subfolder, or inside this folder for ''."""
+        return self._files.get_file_info(FileSelector(self._locate(name)))
+
     def open(self, name: str) -> pa.NativeFile:
         """A file for reading at any position."""
         return self._files.open_input_file(self._locate(name))
@@ -49,6 +56,45 @@ class ObjectFolder:
         self._files.move(draft, path)
 
 
+def _entries(source: ObjectFolder, folder: str, recursive: bool) -> Iterator[Record]:
+    for child in source.children(folder):
+        name = posixpath.join(folder, child.base_name)
+        if child.is_file:
+            yield {"name": name, "modified_at": child.mtime_ns // 1000, "size_bytes": child.size}
+        elif child.type == FileType.Directory:
+            yield from _entries(source, name, recursive) if recursive else [{"name": name, "is_folder": True}]
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative `name`, `modified_at` and `size_bytes` of every file at any depth in `folder`.
+
+    One task lists the folder itself, and its subfolders are shared among all tasks.
+    """
+    uri = Folder(spark, folder).uri()
+
+    def descend(rows: Iterator[Record]) -> Iterator[Record]:
+        source = ObjectFolder(uri)
+        for row in rows:
+            yield from _entries(source, row["name"], recursive=True) if row["is_folder"] else [row]
+
+    top = map_rows(spark.range(1, numPartitions=1), lambda _: _entries(ObjectFolder(uri), "", False), _LISTING)
+    return map_rows(top.repartition(shuffle_partitions(top), "name"), descend, _LISTING).drop("is_folder")
+
+
+def read_files(listing: DataFrame, folder: str) -> DataFrame:
+    """Add `file_bytes` to rows of `list_files`. The files are dealt out anew, so one full subfolder slows no task."""
+    uri = Folder(listing.sparkSession, folder).uri()
+
+    def read(rows: Iterator[Record]) -> Iterator[Record]:
+        source = ObjectFolder(uri)
+        for row in rows:
+            with source.open(row["name"]) as stream:
+                yield row | {"file_bytes": stream.read()}
+
+    dealt = listing.repartition(shuffle_partitions(listing), "name")
+    return map_rows(dealt, read, extend_schema(listing, "file_bytes BINARY"))
+
+
 def write_files(df: DataFrame, folder: str, name_col: str, content_col: str) -> None:
     """Write each row's bytes or text as a file of its own, at its relative name inside `folder`."""
     uri = Folder(df.sparkSession, folder).uri()
