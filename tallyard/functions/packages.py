@@ -21,6 +21,11 @@ def reported_version(report: Column) -> Column:
     return F.nullif(F.array_join(versions, "\n"), F.lit(""))
 
 
+def installed_version(report: Column) -> Column:
+    """The word on a report's first line that starts with `Version:`; null if there is none."""
+    return F.nullif(F.regexp_extract(report, r"(?md)^Version:[ \t]*+(\S*+)", 1), F.lit(""))
+
+
 def required_names(report: Column) -> Column:
     """The canonical names on a report's first `Requires:` line."""
     listed = F.split(F.regexp_extract(report, r"(?md)^Requires:(.*)", 1), ",")

@@ -9,7 +9,7 @@ from tallyard.plans.environments.connections import (
 from tallyard.plans.environments.packages import package_dependency_closure, package_version_history, version_audit
 from tallyard.plans.environments.readiness import environment_readiness, requirements_install_plan
 from tallyard.plans.environments.settings import database_endpoints, effective_settings, masked_settings, settings_drift
-from tallyard.plans.environments.startup import masked_startup_variables, startup_script_check
+from tallyard.plans.environments.startup import masked_startup_variables, startup_script_check, startup_time_report
 
 __all__ = [
     "connection_endpoints",
@@ -26,5 +26,6 @@ __all__ = [
     "rotate_password_store",
     "settings_drift",
     "startup_script_check",
+    "startup_time_report",
     "version_audit",
 ]

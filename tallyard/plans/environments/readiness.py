@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.packages import canonical_name
+from tallyard.functions.packages import canonical_name, installed_version
 from tallyard.operators.recency import newest
 from tallyard.operators.skew import lookup
 from tallyard.plans.deploy.requirements import constraint_findings, requirement_pin_conflicts
-from tallyard.plans.environments.packages import PACKAGE_KEY, REPORT_ORDER, required_version_findings, with_version
+from tallyard.plans.environments.packages import PACKAGE_KEY, REPORT_ORDER, required_version_findings
 from tallyard.plans.environments.startup import startup_outcomes
 from tallyard.sources.tables import read_table
 
@@ -18,27 +18,29 @@ def requirements_install_plan(spark: SparkSession, tables_dir: str) -> DataFrame
     The `action` is 'refuse' if the image pins another version, 'keep' if the newest report already shows
     the requested one, 'replace' if it shows another, and otherwise 'install'.
     """
-    reports = with_version(read_table(spark, tables_dir, "package_reports"))
-    respelled = reports.withColumn("package_name", canonical_name(F.col("package_name")))
+    reports = read_table(spark, tables_dir, "package_reports").select(
+        "env_id",
+        canonical_name(F.col("package_name")).alias("package_name"),
+        *REPORT_ORDER,
+        installed_version(F.col("report_text")).alias("installed"),
+    )
     action = """CASE
         WHEN status = 'conflict' THEN 'refuse'
         WHEN installed = requested THEN 'keep'
         WHEN installed IS NOT NULL THEN 'replace'
         ELSE 'install'
     END AS action"""
-    return (
-        lookup(requirement_pin_conflicts(spark, tables_dir), newest(respelled, PACKAGE_KEY, REPORT_ORDER), PACKAGE_KEY)
-        .withColumn("installed", F.regexp_extract("actual", r"\S+", 0))
-        .selectExpr("env_id", "line_no", "package_name", "requested", "installed", action)
-    )
+    present = newest(reports, PACKAGE_KEY, REPORT_ORDER)
+    wanted = lookup(requirement_pin_conflicts(spark, tables_dir), present, PACKAGE_KEY)
+    return wanted.selectExpr("env_id", "line_no", "package_name", "requested", "installed", action)
 
 
 def environment_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give every environment one verdict from all start-up checks, to gate a rollout on.
 
     It is 'broken' if its startup script timed out, its interpreter is wrong, a required package is not
-    at its pinned version or a requirement contradicts a pin. It is 'warning' if its requirements merely
-    name no constraints, and otherwise 'ready'.
+    at its pinned version or a requirement contradicts a pin. Failing that, it is 'unverified' if its image
+    has no pins to check against, 'warning' if its requirements name no constraints, and otherwise 'ready'.
     """
     environments, pins, reports, files = (
         read_table(spark, tables_dir, name)
@@ -46,8 +48,10 @@ def environment_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     packages = required_version_findings(environments, pins, reports).groupBy("env_id")
     requirements = requirement_pin_conflicts(spark, tables_dir).groupBy("env_id")
+    pinned = environments.join(pins, "image_tag", "left_semi").selectExpr("env_id", "true AS has_pins")
     verdict = """CASE
         WHEN startup = 'timed_out' OR NOT python_ok OR n_wrong_packages + n_pin_conflicts > 0 THEN 'broken'
+        WHEN NOT has_pins THEN 'unverified'
         WHEN constraints = 'warning' THEN 'warning'
         ELSE 'ready'
     END"""
@@ -57,6 +61,7 @@ def environment_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(constraint_findings(environments, files).selectExpr("env_id", "status AS constraints"), "env_id")
         .join(packages.agg(F.expr("count_if(status != 'ok') AS n_wrong_packages")), "env_id", "left")
         .join(requirements.agg(F.expr("count_if(status = 'conflict') AS n_pin_conflicts")), "env_id", "left")
-        .fillna(0, ["n_wrong_packages", "n_pin_conflicts"])
+        .join(pinned, "env_id", "left")
+        .fillna({"n_wrong_packages": 0, "n_pin_conflicts": 0, "has_pins": False})
         .withColumn("verdict", F.expr(verdict))
     )

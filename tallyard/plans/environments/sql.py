@@ -153,10 +153,12 @@ WITH fields AS (
 SELECT connection_id, field_name, if(is_masked, '***', text) AS field_value, is_masked FROM fields
 """
 
-REQUIREMENTS_INSTALL_PLAN_SQL = rf"""{REPORTED_VERSIONS}, present AS (
+REQUIREMENTS_INSTALL_PLAN_SQL = rf"""
+WITH present AS (
     SELECT env_id, regexp_replace(lower(trim(package_name, e' \t\r')), '[-_.]+', '-', 'g') AS package_name,
-           first(regexp_extract(actual, '\S+') ORDER BY reported_at DESC, report_id DESC) AS installed
-    FROM versions GROUP BY ALL
+           first(nullif(regexp_extract(report_text, '(?m)^Version:[ \t]*(\S*)', 1), '')
+                 ORDER BY reported_at DESC, report_id DESC) AS installed
+    FROM package_reports GROUP BY ALL
 )
 SELECT env_id, line_no, package_name, requested, installed,
        CASE WHEN requested != pinned THEN 'refuse'
@@ -172,11 +174,27 @@ WITH checks AS (
            (SELECT count(*) FROM ({VERSION_AUDIT_SQL}) a WHERE a.env_id = s.env_id AND a.status != 'ok')
                AS n_wrong_packages,
            (SELECT count(*) FROM ({REQUIREMENT_PIN_CONFLICTS_SQL}) c WHERE c.env_id = s.env_id AND requested != pinned)
-               AS n_pin_conflicts
+               AS n_pin_conflicts,
+           env_id IN (SELECT env_id FROM environments JOIN version_pins USING (image_tag)) AS has_pins
     FROM ({STARTUP_SCRIPT_CHECK_SQL}) s JOIN ({REQUIREMENTS_CHECK_SQL}) USING (env_id)
 )
 SELECT *, CASE WHEN startup = 'timed_out' OR NOT python_ok OR n_wrong_packages > 0 OR n_pin_conflicts > 0 THEN 'broken'
+               WHEN NOT has_pins THEN 'unverified'
                WHEN constraints = 'warning' THEN 'warning'
                ELSE 'ready' END AS verdict
 FROM checks
 """
+
+STARTUP_TIME_REPORT_SQL = """
+WITH timed AS (
+    SELECT *, CASE WHEN startup_exit != 124 AND startup_seconds >= 0 AND startup_seconds < 1e9
+                   THEN startup_seconds::VARCHAR::DECIMAL(18, 3) END AS run_seconds
+    FROM environments
+)
+SELECT env_id, image_tag, run_seconds, (300 - run_seconds)::DECIMAL(18, 3) AS spare_seconds,
+       median(run_seconds::DOUBLE) OVER (PARTITION BY image_tag) AS image_median_seconds,
+       CASE WHEN startup_exit IS NULL THEN 'No startup script found, skipping execution.'
+            WHEN startup_exit = 124 THEN 'Startup script timed out after 300 seconds.'
+            ELSE concat('Finished running startup script.', ' Execution time: ' || run_seconds || 's.') END AS report
+FROM timed
+"""

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.binding import let
 from tallyard.functions.json_text import last_value_wins
-from tallyard.functions.secrets import hide_uri_password
+from tallyard.functions.secrets import MASK, hide_uri_password, is_sensitive
 from tallyard.operators.masking import mask_fields
+from tallyard.operators.skew import lookup
 from tallyard.operators.text import drop_lines
 from tallyard.sources.files import write_report, write_table
 from tallyard.sources.folders import output_folder
@@ -18,10 +19,14 @@ from tallyard.sources.tables import read_table
 PYTHON_VERSION = "3.10"
 # The exit code of a command that `timeout` had to stop.
 TIMEOUT_EXIT = 124
+TIME_LIMIT_S = 300
 # A line of a shell's variable dump that declares a read-only variable, which could not be loaded again.
 READ_ONLY_DECLARATION = r"^declare -[aAilnrtux]*r "
 
 _WRITABLE_ASSIGNMENT = r'(?md)^declare -(?:-|[A-Za-z]++(?<!r)) ([A-Za-z0-9_]++)="((?:[^"\\\n]++|\\.)*+)"$'
+# Any assignment in a dump: its flags, its name and its value, which is quoted in either way or is an array.
+_QUOTED = r""""(?:[^"\\]++|\\.)*+"|\$'(?:[^'\\]++|\\.)*+'"""
+_ANY_ASSIGNMENT = rf"""(?smd)^declare -(\S++) (\w++)=({_QUOTED}|\((?:{_QUOTED}|[^")])*+\))\r?$"""
 
 
 def _declared_variables() -> Column:
@@ -77,17 +82,70 @@ def startup_script_check(
     return stored
 
 
+def startup_time_report(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, limit_s: int = TIME_LIMIT_S
+) -> DataFrame:
+    """Report how long each startup script ran, how much of its limit it left and what is usual for its image.
+
+    Only a script that ended by itself, with a believable time, has `run_seconds`. Writes a line for every
+    environment to `report`; a timeout is reported there and never fails the job.
+    """
+    out = output_folder(spark, output_dir)
+    exit_code, seconds = F.col("startup_exit"), F.col("startup_seconds")
+    is_timed = (exit_code != TIMEOUT_EXIT) & (seconds >= 0) & (seconds < 1e9)
+    # As a struct, a null tag is a key like any other.
+    timed = read_table(spark, tables_dir, "environments").withColumns(
+        {"run_seconds": F.when(is_timed, seconds).cast("decimal(18,3)"), "image": F.struct("image_tag")}
+    )
+    # Tasks pass on a count for each distinct millisecond, not a row for each environment.
+    median = F.median((F.col("run_seconds") * 1000).cast("long")) / 1000
+    timing = F.concat(F.lit("Execution time: "), F.col("run_seconds").cast("string"), F.lit("s."))
+    report = (
+        F.when(exit_code.isNull(), "No startup script found, skipping execution.")
+        .when(exit_code == TIMEOUT_EXIT, f"Startup script timed out after {limit_s} seconds.")
+        .otherwise(F.concat_ws(" ", F.lit("Finished running startup script."), timing))
+    )
+    times = lookup(timed, timed.groupBy("image").agg(median.alias("image_median_seconds")), "image").select(
+        "env_id",
+        "image_tag",
+        "run_seconds",
+        (limit_s - F.col("run_seconds")).cast("decimal(18,3)").alias("spare_seconds"),
+        "image_median_seconds",
+        report.alias("report"),
+    )
+    stored = write_table(times, f"{out}/times")
+    write_report(stored, "report", f"{out}/report")
+    return stored
+
+
+def _shareable_variables(keywords: Sequence[str]) -> Column:
+    """All assigned, writable variables in `startup_dump` as a map, without the secrets inside their values."""
+
+    def variable(assignment: Column) -> Column:
+        flags, name, written = (F.regexp_extract(assignment, _ANY_ASSIGNMENT, group) for group in (1, 2, 3))
+        array_keys = F.when(written.startswith("("), F.regexp_replace(written, f"(?s)=(?:{_QUOTED})", ""))
+        value = (
+            F.when(written.startswith('"'), F.regexp_replace(written, r'(?s)\\(.)|"', "$1"))
+            .when(is_sensitive(array_keys, keywords), MASK)
+            .otherwise(written)
+        )
+        return F.when(~flags.endswith("r"), F.struct(name.alias("identity"), hide_uri_password(value).alias("value")))
+
+    assignments = F.regexp_extract_all("startup_dump", F.lit(_ANY_ASSIGNMENT), 0)
+    return F.map_from_entries(let(F.array_compact(F.transform(assignments, variable)), last_value_wins))
+
+
 def masked_startup_variables(spark: SparkSession, tables_dir: str, *, keywords: Sequence[str] = ()) -> DataFrame:
     """Show the variables that each startup script left as one JSON object that is safe to share.
 
     Scripts often export tokens and connection strings, so a raw dump cannot go into a support request.
+    Values may span lines. An array is shown as written, or hidden whole if one of its keys is sensitive.
     `keywords` mark further names as sensitive.
     """
-    variables = F.map_from_entries(let(_declared_variables(), last_value_wins))
     return (
         read_table(spark, tables_dir, "environments")
         .where("startup_dump IS NOT NULL")
-        .withColumn("variables", F.transform_values(variables, lambda _, value: hide_uri_password(value)))
+        .withColumn("variables", _shareable_variables(keywords))
         .transform(mask_fields, "variables", keywords)
         .selectExpr("env_id", "size(variables) AS n_variables", "to_json(variables) AS variables_json")
     )
