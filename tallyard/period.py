@@ -11,3 +11,4 @@ FEED_END = datetime(2025, 3, 1, 0, 20)
 LAST_CLOSED_DAY = date(2025, 2, 28)
 LAST_SETTLED_DAY = date(2025, 2, 27)
 LAST_WEEK_START = date(2025, 2, 22)
+RETAINED_FROM = datetime(2025, 1, 30)

@@ -16,8 +16,9 @@ from tallyard.plans.runs.liveness import (
     zombie_task_update,
 )
 from tallyard.plans.runs.models import predict_attempts, task_duration_model, task_failure_model
+from tallyard.plans.runs.purge import run_history_purge
 from tallyard.plans.runs.results import encoded_outputs, named_outputs, rendered_fields_retention, sql_table_transfer
-from tallyard.plans.runs.schedule import missing_runs, run_deadline_misses
+from tallyard.plans.runs.schedule import missing_runs, run_deadline_misses, task_deadline_misses
 
 __all__ = [
     "approx_task_durations",
@@ -32,10 +33,12 @@ __all__ = [
     "rendered_fields_retention",
     "run_critical_path",
     "run_deadline_misses",
+    "run_history_purge",
     "scheduler_health",
     "scheduler_uptime",
     "sql_table_transfer",
     "stale_task_jobs",
+    "task_deadline_misses",
     "task_duration_model",
     "task_failure_model",
     "task_graph_check",

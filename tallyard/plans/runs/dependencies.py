@@ -1,8 +1,11 @@
 """What the dependencies between tasks mean for workflows and their runs."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.operators.rows import Record
 from tallyard.operators.skew import lookup
 from tallyard.operators.steps import apply_rows
 from tallyard.plans.runs.attempts import RUN_KEY, TASK_KEY, busy_micros, final_attempts
@@ -24,13 +27,21 @@ def _definitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "workflows").select("workflow_id", "tasks")
 
 
+def _walk_each_graph_once(graphs: DataFrame, walk: Callable[[Record], Iterable[Record]], schema: str) -> DataFrame:
+    """Replace `tasks` by the rows that `walk` makes of them. A fleet repeats few graphs, so Python sees few rows."""
+    graphs = graphs.withColumn("graph", F.unhex(F.sha2(F.to_json(F.sort_array("tasks")), 256)))
+    walked = apply_rows(graphs.select("graph", "tasks").dropDuplicates(["graph"]), walk, f"graph BINARY, {schema}")
+    return graphs.drop("tasks").join(walked, "graph").drop("graph")
+
+
 def task_graph_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every workflow for cycles, and give each task its stage and the number of tasks that wait for it.
 
     A task on or behind a cycle can never start and has no stage.
     """
-    schema = "workflow_id BIGINT, task_name STRING, on_cycle BOOLEAN, stage INT, n_downstream BIGINT"
-    return apply_rows(_definitions(spark, tables_dir), check_definition, schema)
+    edges = F.expr("transform(tasks, task -> struct(task.task_name, task.upstream))")
+    schema = "task_name STRING, on_cycle BOOLEAN, stage INT, n_downstream BIGINT"
+    return _walk_each_graph_once(_definitions(spark, tables_dir).withColumn("tasks", edges), check_definition, schema)
 
 
 def blocked_task_root_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,11 +65,8 @@ def blocked_task_root_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where("array_contains(tasks.is_failed, false)")
         .select(*RUN_KEY, "tasks")
     )
-    schema = (
-        "workflow_id BIGINT, run_ts TIMESTAMP_NTZ, task_name STRING, "
-        "n_causes BIGINT, nearest_cause STRING, distance INT"
-    )
-    return apply_rows(runs, trace_blocked, schema)
+    schema = "task_name STRING, n_causes BIGINT, nearest_cause STRING, distance INT"
+    return _walk_each_graph_once(stage(runs), trace_blocked, schema)
 
 
 def run_critical_path(spark: SparkSession, tables_dir: str) -> DataFrame:

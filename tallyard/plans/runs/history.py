@@ -89,13 +89,16 @@ def workflow_concurrency_limits(
     """Find how many 'tasks' and how many 'runs' each workflow ever had active at once, against their limits.
 
     A run is active from its first start to its last end. A workflow over its limits, typically while it
-    catches up, takes the slots of its whole environment.
+    catches up, takes the slots of its whole environment. `max_tasks` and `max_runs` hold for the workflows
+    that set no limit of their own.
     """
     attempts = read_table(spark, tables_dir, "task_runs")
     tasks = attempts.selectExpr("workflow_id", "'tasks' AS counted", "started_at", "ended_at")
     runs = summarize_runs(attempts).selectExpr("workflow_id", "'runs'", "first_start", "last_end")
-    limit = F.when(F.col("counted") == "tasks", max_tasks).otherwise(max_runs)
-    return peak_overlap(tasks.union(runs), ["workflow_id", "counted"], "started_at", "ended_at", limit)
+    limit = f"IF(counted = 'tasks', coalesce(max_active_tasks, {max_tasks:d}), coalesce(max_active_runs, {max_runs:d}))"
+    limits = read_table(spark, tables_dir, "workflow_limits")
+    spans = tasks.union(runs).join(limits, "workflow_id", "left").withColumn("max_active", F.expr(limit))
+    return peak_overlap(spans, ["workflow_id", "counted", "max_active"], "started_at", "ended_at", F.col("max_active"))
 
 
 def approx_task_durations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,12 +49,16 @@ def orphaned_attempts(
 ) -> DataFrame:
     """List the queued and running attempts whose environment's schedulers have all gone silent.
 
-    Nothing will start these attempts or record their end until a new scheduler adopts them.
+    Nothing will start these attempts or record their end until a new scheduler adopts them. Where no
+    scheduler was ever seen, `scheduler_last_seen` is null.
     """
-    silent = stale_keys(_beats(spark, tables_dir, "scheduler"), "env_id", "beat_at", as_of, threshold_s)
+    seen = last_seen(_beats(spark, tables_dir, "scheduler"), "env_id", "beat_at", as_of)
     active = read_table(spark, tables_dir, "task_runs").where("run_state IN ('queued', 'running')")
-    return lookup(active, silent, "env_id", "inner").selectExpr(
-        "job_id", "env_id", "workflow_id", "task_name", "run_state", "last_seen AS scheduler_last_seen"
+    is_silent = F.isnull("last_seen") | (seconds_between(F.col("last_seen"), instant(as_of)) > threshold_s)
+    return (
+        lookup(active, seen, "env_id")
+        .where(is_silent)
+        .selectExpr("job_id", "env_id", "workflow_id", "task_name", "run_state", "last_seen AS scheduler_last_seen")
     )
 
 

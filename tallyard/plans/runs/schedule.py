@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallyard import period
 from tallyard.functions.times import day_of, instant, is_midnight, last_closed_day, seconds_between
 from tallyard.operators.days import missing_days
+from tallyard.operators.recency import newest
+from tallyard.operators.skew import lookup
+from tallyard.plans.runs.attempts import RUN_KEY, TASK_KEY, final_attempts
 from tallyard.plans.runs.history import summarize_runs
 from tallyard.sources.tables import read_table
 
@@ -29,16 +32,45 @@ def missing_runs(spark: SparkSession, tables_dir: str, *, as_of: datetime = peri
 def run_deadline_misses(
     spark: SparkSession, tables_dir: str, *, as_of: datetime = period.AS_OF, allowed_minutes: int = 60
 ) -> DataFrame:
-    """List the scheduled runs that were not over within `allowed_minutes` of the end of their day.
+    """List the scheduled runs that were not over by their deadline, including the due ones that never began.
 
-    `seconds_late` runs from the deadline to a run's last end, or to `as_of` while it is unfinished.
+    A deadline counts from the end of the run's day: the workflow's own `deadline_seconds`, or else
+    `allowed_minutes`. `seconds_late` runs from there to a run's last end, or to `as_of` while the run is
+    'unfinished' or 'not_started'.
     """
-    scheduled = read_table(spark, tables_dir, "task_runs").where(is_midnight("run_ts"))
-    over_at = F.when(F.col("run_status") == "unfinished", instant(as_of)).otherwise(F.col("last_end"))
+    begun = summarize_runs(read_table(spark, tables_dir, "task_runs").where(is_midnight("run_ts")))
+    due = missing_runs(spark, tables_dir, as_of=as_of).where("is_due")
+    absent = due.selectExpr("workflow_id", "CAST(run_date AS TIMESTAMP_NTZ) AS run_ts", "'not_started' AS run_status")
+    allowed = f"coalesce(deadline_seconds, {allowed_minutes * 60:d})"
+    over_at = F.when(F.col("run_status").isin("unfinished", "not_started"), instant(as_of)).otherwise(F.col("last_end"))
     return (
-        summarize_runs(scheduled)
-        .withColumn("deadline", F.expr(f"run_ts + INTERVAL 1 DAY + INTERVAL {allowed_minutes:d} MINUTES"))
+        begun.unionByName(absent, allowMissingColumns=True)
+        .join(read_table(spark, tables_dir, "workflow_limits"), "workflow_id", "left")
+        .withColumn("deadline", F.expr(f"run_ts + INTERVAL 1 DAY + INTERVAL 1 SECOND * {allowed}"))
         .withColumn("seconds_late", seconds_between(F.col("deadline"), over_at))
         .where((F.col("seconds_late") > 0) & (F.col("deadline") < instant(as_of)))
         .select("workflow_id", "run_ts", "run_status", "deadline", "seconds_late")
     )
+
+
+def task_deadline_misses(spark: SparkSession, tables_dir: str, *, as_of: datetime = period.AS_OF) -> DataFrame:
+    """List the tasks of scheduled runs that had not succeeded or been skipped by the deadline set for them.
+
+    A task's own allowance, the last if it is listed twice, takes the place of its workflow's. Tasks with
+    neither have no deadline. `seconds_late` runs to the task's end, or to `as_of` while it is not done.
+    """
+    limits = read_table(spark, tables_dir, "workflow_limits")
+    listed = limits.selectExpr("workflow_id", "posexplode(task_deadlines) AS (pos, entry)")
+    allowances = newest(listed.select("workflow_id", "pos", "entry.*"), TASK_KEY, ["pos"])
+    scheduled = read_table(spark, tables_dir, "task_runs").where(is_midnight("run_ts"))
+    tasks = final_attempts(scheduled, run_state=F.col("run_state"), ended_at=F.col("ended_at"))
+    deadline = "run_ts + INTERVAL 1 DAY + INTERVAL 1 SECOND * coalesce(allowance_seconds, deadline_seconds)"
+    done_at = F.when(F.col("run_state").isin("success", "skipped"), F.col("ended_at")).otherwise(instant(as_of))
+    return (
+        lookup(tasks, allowances, TASK_KEY)
+        .join(limits.select("workflow_id", "deadline_seconds"), "workflow_id")
+        .withColumn("deadline", F.expr(deadline))
+        .withColumn("seconds_late", seconds_between(F.col("deadline"), done_at))
+        .where((F.col("seconds_late") > 0) & (F.col("deadline") < instant(as_of)))
+        .select(*RUN_KEY, "task_name", "run_state", "deadline", "seconds_late")
+    )

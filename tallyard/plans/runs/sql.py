@@ -182,20 +182,58 @@ GROUP BY ALL
 
 ORPHANED_ATTEMPTS_SQL = f"""
 SELECT job_id, env_id, workflow_id, task_name, run_state, scheduler_last_seen
-FROM task_runs JOIN (
+FROM task_runs LEFT JOIN (
     SELECT env_id, max(beat_at) AS scheduler_last_seen FROM heartbeats
     WHERE job_kind = 'scheduler' AND beat_at <= {_AS_OF} GROUP BY env_id
 ) USING (env_id)
-WHERE run_state IN ('queued', 'running') AND scheduler_last_seen < {_AS_OF} - INTERVAL 30 SECOND
+WHERE run_state IN ('queued', 'running') AND (scheduler_last_seen >= {_AS_OF} - INTERVAL 30 SECOND) IS NOT TRUE
 """
 
 RUN_DEADLINE_MISSES_SQL = f"""
-SELECT workflow_id, run_ts, run_status, run_ts + INTERVAL 25 HOUR AS deadline,
-       date_diff('microsecond', deadline, if(run_status = 'unfinished', {_AS_OF}, last_end)) / 1e6 AS seconds_late
-FROM ({WORKFLOW_RUN_SUMMARY_SQL})
+SELECT workflow_id, run_ts, run_status,
+       run_ts + INTERVAL 1 DAY + to_seconds(coalesce(deadline_seconds, 3600)) AS deadline,
+       date_diff('microsecond', deadline, if(run_status IN ('success', 'failed'), last_end, {_AS_OF})) / 1e6
+           AS seconds_late
+FROM (
+    SELECT workflow_id, run_ts, run_status, last_end FROM ({WORKFLOW_RUN_SUMMARY_SQL})
+    UNION ALL SELECT workflow_id, run_date::TIMESTAMP, 'not_started', NULL FROM ({MISSING_RUNS_SQL}) WHERE is_due
+) LEFT JOIN workflow_limits USING (workflow_id)
 WHERE run_ts = run_ts::DATE AND seconds_late > 0 AND deadline < {_AS_OF}
 """
 
+TASK_DEADLINE_MISSES_SQL = f"""
+WITH finals AS (
+    FROM task_runs WHERE run_ts = run_ts::DATE
+    QUALIFY job_id = max(job_id) OVER (PARTITION BY workflow_id, run_ts, task_name)
+)
+SELECT workflow_id, run_ts, task_name, run_state,
+       run_ts + INTERVAL 1 DAY + to_seconds(coalesce(
+           [own.allowance_seconds FOR own IN task_deadlines IF own.task_name = finals.task_name][-1], deadline_seconds
+       )) AS deadline,
+       date_diff('microsecond', deadline, if(run_state IN ('success', 'skipped'), ended_at, {_AS_OF})) / 1e6
+           AS seconds_late
+FROM finals JOIN workflow_limits USING (workflow_id)
+WHERE seconds_late > 0 AND deadline < {_AS_OF}
+"""
+
+RUN_HISTORY_PURGE_SQL = """
+WITH jobs AS (
+    SELECT job_id, env_id,
+           max(greatest(run_ts, started_at, ended_at)) OVER (PARTITION BY workflow_id, run_ts) < DATE '2025-01-30'
+           AND run_ts < max(run_ts) OVER (PARTITION BY workflow_id) AS expired
+    FROM task_runs
+), judged AS (
+    SELECT 'task_runs' AS table_name, env_id, job_id, expired FROM jobs
+    UNION ALL SELECT 'task_logs', l.env_id, job_id, coalesce(expired, shipped_at < DATE '2025-01-30')
+              FROM task_logs l LEFT JOIN jobs USING (job_id)
+    UNION ALL SELECT 'heartbeats', h.env_id, job_id, coalesce(expired, received_at < DATE '2025-01-30')
+              FROM heartbeats h LEFT JOIN jobs USING (job_id)
+)
+SELECT table_name, env_id, count(*) FILTER (NOT expired) AS n_kept, count(*) FILTER (expired) AS n_archived,
+       count(DISTINCT job_id) FILTER (expired) AS n_jobs_archived
+FROM judged GROUP BY ALL
+"""
+
 WORKFLOW_CONCURRENCY_LIMITS_SQL = """
 WITH spans AS (
     FROM (
@@ -208,11 +246,13 @@ WITH spans AS (
                   AS micros
     FROM (SELECT DISTINCT workflow_id, counted, unnest([started_at, ended_at]) AS moment FROM spans)
 ), loads AS (
-    SELECT workflow_id, counted, moment, micros, count(*) AS n
-    FROM moments JOIN spans USING (workflow_id, counted) WHERE started_at <= moment AND moment < ended_at
+    SELECT workflow_id, counted, moment, micros, count(*) AS n,
+           coalesce(if(counted = 'tasks', max_active_tasks, max_active_runs), 16) AS max_active
+    FROM moments JOIN spans USING (workflow_id, counted) LEFT JOIN workflow_limits USING (workflow_id)
+    WHERE started_at <= moment AND moment < ended_at
     GROUP BY ALL
 )
-SELECT workflow_id, counted, max(n) AS peak, first(moment ORDER BY n DESC, moment) AS peak_at,
-       sum(micros) / 1e6 AS busy_seconds, coalesce(sum(micros) FILTER (n > 16), 0) / 1e6 AS seconds_over_limit
-FROM loads GROUP BY workflow_id, counted
+SELECT workflow_id, counted, max_active, max(n) AS peak, first(moment ORDER BY n DESC, moment) AS peak_at,
+       sum(micros) / 1e6 AS busy_seconds, coalesce(sum(micros) FILTER (n > max_active), 0) / 1e6 AS seconds_over_limit
+FROM loads GROUP BY workflow_id, counted, max_active
 """

@@ -63,8 +63,7 @@ def check_definition(workflow: Record) -> Iterator[Record]:
     bits = {name: 1 << place for place, name in enumerate(upstream)}
     stage_of = stages(upstream)
     for name, below in _reach(_reverse(upstream), bits).items():
-        yield {
-            "workflow_id": workflow["workflow_id"],
+        yield workflow | {
             "task_name": name,
             "on_cycle": bool(below & bits[name]),
             "stage": stage_of.get(name),

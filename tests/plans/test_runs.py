@@ -10,6 +10,8 @@ import pytest
 
 from tallyard.plans import runs
 from tallyard.plans.runs import sql
+from tallyard.plans.runs.purge import archived_history
+from tallyard.sources.folders import Folder
 from tallyard.sources.tables import SCHEMAS, read_table
 from tests.support import (
     assert_matches_sql,
@@ -18,6 +20,7 @@ from tests.support import (
     attempt,
     deliver,
     feb,
+    log_line,
     frame,
     rows,
     source_rows,
@@ -93,6 +96,26 @@ def test_zombies_are_failed_once(spark, tables, out):
     assert stored(spark, f"{out}/retries", "failed_job_id", "attempt") == [(1, 2), (2, 2)]
 
 
+def test_a_purge_moves_whole_runs_once_and_all_tables_or_none(spark, tables, out, monkeypatch):
+    ended_late = [attempt(2, run_ts=feb(2)), attempt(3, run_ts=feb(2), ended_at=feb(5))]
+    history = [attempt(1), *ended_late, attempt(4, run_ts=feb(3))]
+    lines = [log_line(1, 1, "recent", feb(9))] * 2 + [log_line(2, 1, "old"), log_line(8, 1, "stray", feb(5))]
+    deliver(tables, task_runs=history, task_logs=lines, heartbeats=[(9, 1, "scheduler", None, None, feb(4))])
+    stock = [("heartbeats", 1, 0, 1, 1), ("task_logs", 1, 2, 2, 1), ("task_runs", 1, 3, 1, 1)]
+    assert rows(runs.run_history_purge(spark, tables, out, cutoff=feb(5))) == stock
+
+    def die_before_the_commit(folder, mark_complete=Folder.mark_complete):
+        if "/kept/" in folder.uri():
+            raise RuntimeError("power cut")
+        mark_complete(folder)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(Folder, "mark_complete", die_before_the_commit)
+        runs.run_history_purge(spark, tables, out, cutoff=feb(20))
+    assert rows(archived_history(spark, out, "task_runs"), "job_id") == [(1,)]
+    assert rows(runs.run_history_purge(spark, tables, out, cutoff=feb(5))) == stock
+
+
 def test_a_gap_of_exactly_the_threshold_is_no_outage(spark, tables):
     beats = [feb(1, second=second) for second in (0, 0, 29, 59, 89.000001)]
     deliver(tables, heartbeats=[(job, 1, "scheduler", None, at, at) for job, at in enumerate(beats)])
