@@ -14,6 +14,8 @@ _FILE = r"[^{}:]++"
 _NUMBER = r"[0-9]{1,9}"
 _LEVEL = r"[A-Z]++"
 _HEADER = rf"\A\[{_TIME}\] \{{(?:{_FILE}:{_NUMBER}|\{{{_FILE}:{_NUMBER}\}})\}} {_LEVEL} - "
+_SIMPLE_HEADER = rf"\A({_TIME}) ({_LEVEL} - )"
+_COLOUR_CODE = r"\x1b\[[0-9;]*+m"
 
 # The same five values as the fields of a JSON record: their names, kinds and rules.
 _JSON_FIELDS = (
@@ -59,23 +61,18 @@ def _as_text_record(line_col: str) -> Column:
     )
 
 
-def parse_logs(df: DataFrame, line_col: str) -> DataFrame:
-    """Add each line's `layout` and its `logged_at`, `filename`, `lineno`, `log_level` and `message`.
-
-    The layout is 'text' or 'json' for a record. Any other line, including one dated on a day that does
-    not exist, is 'raw' and has nulls for the five values.
-    """
+def _with_fields(df: DataFrame, record: Column, layout: Column, otherwise: str) -> DataFrame:
+    """Add the five values of a `record` in the text layout, and its `layout`, or `otherwise` if it has no real time."""
     time = "try_cast(replace(substr(_record, 2, 23), ',', '.') AS TIMESTAMP_NTZ)"
-    layout = f"CASE WHEN logged_at IS NULL THEN 'raw' WHEN startswith(`{line_col}`, '[') THEN 'text' ELSE 'json' END"
     # Once a record has matched the header, cutting at its separators is safe and much faster than patterns.
     return (
-        with_once(df, "_record", _as_text_record(line_col))
+        with_once(df, "_record", record)
         .withColumn("logged_at", F.expr(time))
+        .withColumn("layout", F.when(F.isnull("logged_at"), otherwise).otherwise(layout))
         .withColumn("_head", F.expr("CASE WHEN logged_at IS NOT NULL THEN substring_index(_record, '} ', 1) END"))
         .withColumn("_tail", F.expr("substr(_record, length(_head) + 3)"))
         .selectExpr(
             "*",
-            f"{layout} AS layout",
             "substring_index(substring_index(_head, '{', -1), ':', 1) AS filename",
             "INT(substring_index(substring_index(_head, ':', -1), '}', 1)) AS lineno",
             "substring_index(_tail, ' ', 1) AS log_level",
@@ -85,6 +82,32 @@ def parse_logs(df: DataFrame, line_col: str) -> DataFrame:
     )
 
 
+def parse_logs(df: DataFrame, line_col: str) -> DataFrame:
+    """Add each line's `layout` and its `logged_at`, `filename`, `lineno`, `log_level` and `message`.
+
+    The layout is 'text' or 'json' for a record. Any other line, including one dated on a day that does
+    not exist, is 'raw' and has nulls for the five values.
+    """
+    layout = F.when(F.col(line_col).startswith("["), "text").otherwise("json")
+    return _with_fields(df, _as_text_record(line_col), layout, "raw")
+
+
+def parse_console_lines(df: DataFrame, line_col: str) -> DataFrame:
+    """Add `plain_text` without colour codes, `is_coloured`, and the columns of `parse_logs` for that plain text.
+
+    The layout is 'full' for the text layout, 'simple' for `TIME LEVEL - MESSAGE`, which names no file or
+    line, and otherwise 'other'.
+    """
+    plain = F.col("plain_text")
+    as_full = F.regexp_replace(plain, _SIMPLE_HEADER, "[$1] {-:0} $2")
+    record = F.when(plain.rlike(_HEADER), plain).when(plain.rlike(_SIMPLE_HEADER), as_full)
+    layout = F.when(plain.startswith("["), "full").otherwise("simple")
+    stripped = with_once(df, "plain_text", F.regexp_replace(line_col, _COLOUR_CODE, ""))
+    source = {name: F.when(F.col("layout") == "full", F.col(name)) for name in ("filename", "lineno")}
+    is_coloured = ~plain.eqNullSafe(F.col(line_col))
+    return _with_fields(stripped, record, layout, "other").withColumns({**source, "is_coloured": is_coloured})
+
+
 def parse_log_paths(df: DataFrame, path_col: str) -> DataFrame:
     """Add the `workflow_name`, `task_name`, `run_ts` and `attempt` in each path; all null if it is malformed."""
     path = F.col(path_col)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.operators.skew import lookup, ordered_scan
-from tallyard.plans.logs.templates import assign_templates
+from tallyard.plans.logs.templates import learn_templates, saved_templates, shaped_lines
 from tallyard.plans.runs.attempts import WORK_KIND
 from tallyard.sources.files import write_table
 from tallyard.sources.folders import output_folder, stage
@@ -21,17 +21,16 @@ _FEATURE = ["work_kind", "template_id"]
 def learn_profiles(counts: DataFrame) -> DataFrame:
     """Per kind and template: the smoothed chances that a log holds it, and that it comes once more."""
     sizes = counts.groupBy("work_kind").agg(F.count_distinct("job_id").alias("n_logs"))
-    seen = counts.groupBy(*_FEATURE, "template").agg(F.count("*").alias("n_holding"), F.sum("n").alias("n_lines"))
+    seen = counts.groupBy(*_FEATURE).agg(F.count("*").alias("n_holding"), F.sum("n").alias("n_lines"))
     return lookup(seen, sizes, "work_kind").selectExpr(
         *_FEATURE,
-        "template",
         "(n_holding + 0.5D) / (n_logs + 1) AS p_present",
         "(n_lines - n_holding + 0.5D) / (n_lines + 1) AS p_repeat",
     )
 
 
 def score_logs(counts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per attempt: its `surprise` in nats, and the template in its log that added most to it.
+    """Per attempt: its `surprise` in nats, and the id of the template in its log that added most to it.
 
     Every attempt starts from the surprise of an empty log and is corrected for the templates that it
     has, so absent templates cost no rows.
@@ -39,32 +38,50 @@ def score_logs(counts: DataFrame, profiles: DataFrame) -> DataFrame:
     empty_log = profiles.groupBy("work_kind").agg(F.expr("-sum(ln(1 - p_present)) AS if_empty"))
     cost = "-ln(p_present) - (n - 1) * ln(p_repeat) - ln(1 - p_repeat)"
     attempts = (
-        counts.join(profiles.drop("template"), _FEATURE)
+        counts.join(profiles, _FEATURE)
         .withColumn("cost", F.expr(cost))
         .groupBy("job_id", "work_kind")
         .agg(
             F.sum("n").alias("n_lines"),
             F.expr("sum(cost + ln(1 - p_present)) AS correction"),
-            F.expr("max(struct(cost, template)).template AS oddest_template"),
+            F.expr("max(struct(cost, template_id)).template_id AS template_id"),
         )
     )
     return lookup(attempts, empty_log, "work_kind").selectExpr(
-        "job_id", "work_kind", "n_lines", "round(if_empty + correction, 6) AS surprise", "oddest_template"
+        "job_id", "work_kind", "n_lines", "round(if_empty + correction, 6) AS surprise", "template_id"
     )
 
 
-def log_anomaly_scores(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def log_anomaly_scores(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, *, templates_dir: str | None = None
+) -> DataFrame:
     """Score every attempt that has a log by how unusual the log is for its kind of work.
 
     `anomaly_rank` is 1 for the oddest attempt of each kind. Stores `scores` and the learned `profiles`.
+    Templates are mined first unless `templates_dir` names the output of a `log_template_mining`. A line
+    unlike any that it saw counts as a template of its own, without a text.
     """
     out = output_folder(spark, output_dir)
-    attempts = read_table(spark, tables_dir, "task_runs").selectExpr("job_id", WORK_KIND)
-    lines = assign_templates(read_table(spark, tables_dir, "task_logs"))
-    per_log = lines.groupBy("job_id", "template_id", "template").agg(F.count("*").alias("n"))
-    counts = stage(per_log.join(attempts, "job_id"))
-    profiles = write_table(learn_profiles(counts), f"{out}/profiles")
+    lines = shaped_lines(read_table(spark, tables_dir, "task_logs"))
+    if templates_dir:
+        templates = saved_templates(spark, templates_dir)
+    else:
+        lines = stage(lines)
+        templates = stage(learn_templates(lines))
+    counts = stage(
+        lines.groupBy("job_id", "shape")
+        .count()
+        .join(templates.select("shape", "template_id"), "shape", "left")
+        .groupBy("job_id", F.coalesce("template_id", "shape").alias("template_id"))
+        .agg(F.sum("count").alias("n"))
+        .join(read_table(spark, tables_dir, "task_runs").selectExpr("job_id", WORK_KIND), "job_id")
+    )
+    texts = templates.select("template_id", "template").distinct()
+    profiles = write_table(learn_profiles(counts).join(texts, "template_id", "left"), f"{out}/profiles")
 
-    scores = score_logs(counts, profiles).selectExpr("*", "-surprise AS ordinariness", "1 AS one")
-    ranked = ordered_scan(scores, ["work_kind"], ["ordinariness", "job_id"], running={"anomaly_rank": "one"})
-    return write_table(ranked.drop("ordinariness", "one"), f"{out}/scores")
+    scores = stage(score_logs(counts, profiles.drop("template"))).selectExpr("*", "-surprise AS usualness", "1 AS one")
+    ranked = ordered_scan(scores, ["work_kind"], ["usualness", "job_id"], running={"anomaly_rank": "one"})
+    named = lookup(ranked, texts, "template_id").selectExpr(
+        "job_id", "work_kind", "n_lines", "surprise", "template AS oddest_template", "anomaly_rank"
+    )
+    return write_table(named, f"{out}/scores")

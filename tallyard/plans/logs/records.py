@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyard.operators.logs import parse_logs
+from tallyard.operators.logs import parse_console_lines, parse_logs
 from tallyard.sources.tables import read_table
 
 LINE_KEY = ["job_id", "line_no"]
@@ -39,6 +39,13 @@ def parsed_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select(*LINE_KEY, "layout", "logged_at", "filename", "lineno", "log_level", "message", "line_text")
 
 
+def console_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove colour codes from console output, and parse the lines in the full and the simple layout."""
+    parsed = parse_console_lines(distinct_lines(read_table(spark, tables_dir, "task_logs")), "line_text")
+    fields = ["logged_at", "filename", "lineno", "log_level", "message"]
+    return parsed.select(*LINE_KEY, "is_coloured", "layout", *fields, "plain_text")
+
+
 def _entries_in_blocks(logs: DataFrame) -> DataFrame:
     """The entries within each block. One `at_edge` may be only a piece of an entry that spans blocks."""
     parsed = parse_logs(logs, "line_text").withColumn("text", F.expr("coalesce(message, line_text, '')"))
@@ -83,5 +90,5 @@ def multiline_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     Lines before a log's first record form an entry of their own. Entries are built inside each block,
     and only the one or two at a block's edges are shuffled again to meet the others of their log.
     """
-    entries = _entries_in_blocks(read_table(spark, tables_dir, "task_logs", all_cores=True))
+    entries = _entries_in_blocks(read_table(spark, tables_dir, "task_logs"))
     return entries.where("NOT at_edge").drop("at_edge").unionByName(_join_across_blocks(entries.where("at_edge")))

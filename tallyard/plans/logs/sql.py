@@ -109,3 +109,57 @@ SELECT env_id, job_id, archive_day, row_number() OVER (PARTITION BY env_id, arch
        strlen(text) AS n_bytes, sha256(text) AS content_sha256
 FROM files
 """
+
+CONSOLE_LOG_LINES_SQL = r"""
+WITH cut AS (
+    SELECT *, regexp_replace(line_text, '\x1b\[[0-9;]*m', '', 'g') AS plain_text,
+           regexp_extract(plain_text, '(?s)^\[(.{23})\] (\{\{?)([^{}:]+):([0-9]{1,9})(\}\}?) ([A-Z]+) - (.*)$',
+                          ['time', 'opening', 'file', 'number', 'closing', 'level', 'message']) AS f,
+           regexp_extract(plain_text, '(?s)^(.{23}) ([A-Z]+) - (.*)$', ['time', 'level', 'message']) AS s
+    FROM (SELECT DISTINCT * FROM task_logs)
+), fields AS (
+    SELECT *, f.time != '' AND len(f.opening) = len(f.closing) AS is_full,
+           if(is_full, [f.time, f.file, f.number, f.level, f.message], [s.time, NULL, NULL, s.level, s.message])
+               AS parts
+    FROM cut
+), timed AS (
+    SELECT *, CASE WHEN regexp_full_match(parts[1], '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}')
+                   THEN try_strptime(parts[1], '%Y-%m-%d %H:%M:%S,%g') END AS logged_at,
+           if(logged_at IS NULL, NULL, parts) AS record
+    FROM fields
+)
+SELECT job_id, line_no, plain_text IS DISTINCT FROM line_text AS is_coloured,
+       CASE WHEN record IS NULL THEN 'other' WHEN is_full THEN 'full' ELSE 'simple' END AS layout, logged_at,
+       record[2] AS filename, record[3]::INT AS lineno, record[4] AS log_level, record[5] AS message, plain_text
+FROM timed
+"""
+
+LOG_DELIVERY_AUDIT_SQL = """
+WITH steps AS (
+    SELECT *, greatest(lag(line_no) OVER (PARTITION BY job_id ORDER BY line_no), 0) + 1 AS expected
+    FROM (SELECT DISTINCT job_id, line_no, shipped_at FROM task_logs)
+), logs AS (
+    SELECT job_id, count(*) AS n, sum(greatest(line_no::BIGINT - expected, 0))::BIGINT AS lost,
+           count(*) FILTER (line_no > expected) AS gaps, min(expected) FILTER (line_no > expected) AS first_missing,
+           max(shipped_at) AS shipped_at
+    FROM steps GROUP BY job_id
+)
+SELECT job_id, coalesce(n, 0) AS n_lines, coalesce(lost, 0) AS n_missing, coalesce(gaps, 0) AS n_gaps, first_missing,
+       date_diff('microsecond', ended_at, shipped_at) / 1e6 AS delay_seconds,
+       CASE WHEN n IS NULL THEN 'no_log' WHEN run_ts IS NULL THEN 'no_attempt' WHEN gaps > 0 THEN 'gaps' ELSE 'ok' END
+           AS status
+FROM logs FULL JOIN task_runs USING (job_id) WHERE n > 0 OR started_at IS NOT NULL
+"""
+
+LOG_SEARCH_EXPORT_SQL = """
+WITH known AS (
+    SELECT job_id, run_state,
+           concat_ws('-', workflow_name, task_name, strftime(run_ts, '%Y-%m-%dT%H:%M:%S+00:00'), attempt) AS log_id
+    FROM task_runs JOIN workflows USING (workflow_id)
+)
+SELECT DISTINCT job_id, line_no::BIGINT AS log_offset, log_id, coalesce(line_text, '') AS message, false AS is_end
+FROM known JOIN task_logs USING (job_id)
+UNION ALL
+SELECT job_id, coalesce(max(line_no), 0)::BIGINT + 1, log_id, 'end_of_log', true
+FROM known LEFT JOIN task_logs USING (job_id) WHERE run_state IN ('success', 'failed') GROUP BY job_id, log_id
+"""

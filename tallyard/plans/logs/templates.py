@@ -33,8 +33,8 @@ _SLOTS_JOINED = "filter(words, (word, pos) -> pos = 0 OR coalesce(word, get(word
 _TEMPLATE = f"array_join({_SLOTS_JOINED}, ' ', '{SLOT}')"
 
 
-def _initial_shapes(texts: DataFrame) -> DataFrame:
-    shapes = texts.groupBy("shape").agg(F.sum("n_lines").alias("n_lines"), F.split(F.min("text"), " ").alias("sample"))
+def _initial_shapes(lines: DataFrame) -> DataFrame:
+    shapes = lines.groupBy("shape").agg(F.count("*").alias("n_lines"), F.split(F.min("text"), " ").alias("sample"))
     return shapes.withColumn("words", F.expr("transform(sample, word -> IF(word RLIKE '[0-9]', NULL, word))"))
 
 
@@ -57,36 +57,43 @@ def _contexts(shapes: DataFrame) -> DataFrame:
 
 
 def _open_varying_words(shapes: DataFrame, min_variants: int) -> DataFrame:
-    """Open a slot wherever shapes agree in all other words, until there is no such place left."""
+    """Open a slot wherever shapes agree in all other words, until there is no such place left.
+
+    A pass stores only the shapes that it changed, and the next looks only at the contexts that those are in now.
+    """
+    shapes, touched = stage(shapes), None
     while True:
-        shapes = stage(shapes)
-        varying = stage(
-            _contexts(shapes.select("words").distinct())
-            .groupBy("context")
-            .agg(F.count("word").alias("n_variants"), F.bool_or(F.isnull("word")).alias("has_slot"))
+        contexts = _contexts(shapes).select("shape", "context", "pos", "word")
+        if touched is not None:
+            contexts = contexts.join(_contexts(touched), "context", "left_semi")
+        varying = (
+            contexts.groupBy("context")
+            .agg(F.count_distinct("word").alias("n_variants"), F.bool_or(F.isnull("word")).alias("has_slot"))
             .where(f"n_variants >= IF(has_slot, 1, {min_variants:d})")
         )
-        if varying.isEmpty():
+        places = lookup(contexts.where("word IS NOT NULL"), varying, "context", "left_semi")
+        opened = places.groupBy("shape").agg(F.collect_list("pos").alias("opened"))
+        words = F.expr("transform(words, (word, pos) -> IF(array_contains(opened, pos), NULL, word))")
+        touched = stage(shapes.join(opened, "shape").withColumn("words", words).drop("opened"))
+        if touched.isEmpty():
             return shapes
-        places = _contexts(shapes).join(varying, "context")
-        opened = places.groupBy("shape").agg(F.collect_list("pos").alias("evidence"))
-        shapes = _revise(shapes, opened, "shape", "IF(array_contains(evidence, pos), NULL, word)")
+        shapes = shapes.join(touched, "shape", "left_anti").unionByName(touched)
 
 
-def _steady_slots(shapes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per common pattern, a map from the slots that only ever hold one value to that value."""
-    slots = shapes.where("NOT is_rare").selectExpr(
-        "shape", "pattern", "array_compact(transform(words, (word, pos) -> IF(word IS NULL, pos, NULL))) AS slots"
+def _steady_slots(shapes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per common pattern, the places that only ever hold one word: those whose least and greatest hash agree."""
+    extremes = (
+        lines.selectExpr("shape", "posexplode(split(text, ' ')) AS (pos, word)")
+        .groupBy("shape", "pos")
+        .agg(F.expr("min(xxhash64(word)) AS low"), F.expr("max(xxhash64(word)) AS high"))
     )
     return (
-        texts.join(slots, "shape")
-        .selectExpr("pattern", "slots", "split(text, ' ') AS filled")
-        .selectExpr("pattern", "filled", "explode(slots) AS pos")
+        extremes.join(shapes.where("NOT is_rare").select("shape", "pattern"), "shape")
         .groupBy("pattern", "pos")
-        .agg(F.expr("min(filled[pos]) AS low"), F.expr("max(filled[pos]) AS high"))
-        .where("low = high")
+        .agg(F.expr("min(low) = max(high) AS is_steady"))
+        .where("is_steady")
         .groupBy("pattern")
-        .agg(F.expr("map_from_entries(collect_list(struct(pos, low))) AS evidence"))
+        .agg(F.collect_list("pos").alias("evidence"))
     )
 
 
@@ -116,37 +123,36 @@ def _loosen_rare_patterns(shapes: DataFrame, min_variants: int, min_lines: int)
     return lookup(loosened, outlines, "outline").withColumn("words", F.expr("IF(has_company, words, strict_words)"))
 
 
-def _learn(texts: DataFrame, min_variants: int, min_lines: int) -> DataFrame:
-    """Each shape's final `words`, its `template` and the template's id."""
-    merged = _open_varying_words(_initial_shapes(texts), min_variants)
+def shaped_lines(logs: DataFrame) -> DataFrame:
+    """Each line once, with its message as tidy `text` and the hash of its `shape`."""
+    parsed = parse_logs(distinct_lines(logs), "line_text")
+    text = F.trim(F.regexp_replace(F.coalesce("message", "line_text", F.lit("")), _UNTIDY_SPACE, " "))
+    shape = F.xxhash64(F.regexp_replace("text", _WORD_WITH_DIGIT, "0"))
+    return parsed.select(*LINE_KEY, text.alias("text")).withColumn("shape", shape)
+
+
+def learn_templates(lines: DataFrame, min_variants: int = MIN_VARIANTS, min_lines: int = MIN_LINES) -> DataFrame:
+    """For each shape of `shaped_lines`, its final `words`, its `template` and the `template_id`.
+
+    A word becomes a slot once it has `min_variants` spellings in one context, so that success and
+    failure stay apart while table names do not. A pattern of fewer than `min_lines` lines is rare.
+    """
+    merged = _open_varying_words(_initial_shapes(lines), min_variants)
     merged = merged.withColumn("pattern", F.xxhash64(F.array_join("words", " ", "\t")))
     sizes = merged.groupBy("pattern").agg((F.sum("n_lines") < min_lines).alias("is_rare"))
     shapes = stage(lookup(merged, sizes, "pattern"))
+    steadied = "IF(array_contains(evidence, pos), sample[pos], word)"
     return (
         _loosen_rare_patterns(shapes, min_variants, min_lines)
-        .transform(_revise, _steady_slots(shapes, texts), "pattern", "coalesce(word, evidence[pos])")
+        .transform(_revise, _steady_slots(shapes, lines), "pattern", steadied)
         .selectExpr("shape", "words", f"{_TEMPLATE} AS template")
         .withColumn("template_id", F.xxhash64("template"))
     )
 
 
-def assign_templates(logs: DataFrame, min_variants: int = MIN_VARIANTS, min_lines: int = MIN_LINES) -> DataFrame:
-    """Learn templates from `logs` and give every line its `template_id`, `template` and `slot_values`.
-
-    A word becomes a slot once it has `min_variants` spellings in one context, so that success and
-    failure stay apart while table names do not. A pattern of fewer than `min_lines` lines is rare.
-    """
-    parsed = parse_logs(distinct_lines(logs), "line_text")
-    text = F.trim(F.regexp_replace(F.coalesce("message", "line_text", F.lit("")), _UNTIDY_SPACE, " "))
-    shape = F.xxhash64(F.regexp_replace("text", _WORD_WITH_DIGIT, "0"))
-    lines = stage(parsed.select(*LINE_KEY, text.alias("text")).withColumn("shape", shape))
-    texts = stage(lines.groupBy("shape", "text").agg(F.count("*").alias("n_lines")))
-    templates = stage(_learn(texts, min_variants, min_lines))
-
-    # With a tab in place of every fixed word, each stretch between tabs is the value of one slot.
-    only_values = r"array_join(zip_with(split(text, ' '), words, (value, word) -> IF(word IS NULL, value, '\t')), ' ')"
-    values = F.regexp_extract_all(F.expr(only_values), F.lit(r"\S++(?: \S++)*+"), 0)
-    return lines.join(templates, "shape").select(*LINE_KEY, "template_id", "template", values.alias("slot_values"))
+def saved_templates(spark: SparkSession, output_dir: str) -> DataFrame:
+    """What `learn_templates` gave in an earlier `log_template_mining`."""
+    return spark.read.parquet(f"{output_dir}/shapes")
 
 
 def log_template_mining(
@@ -159,10 +165,16 @@ def log_template_mining(
 ) -> DataFrame:
     """Learn message templates from the raw logs and assign every line to one.
 
-    Returns `lines`, with each line's template and the values in its slots. `templates` counts them.
+    Returns `lines`, with each line's template and the values in its slots. `templates` counts them, and
+    `shapes` holds what was learned for other jobs to use.
     """
     out = output_folder(spark, output_dir)
-    assigned = assign_templates(read_table(spark, tables_dir, "task_logs"), min_variants, min_lines)
+    shaped = stage(shaped_lines(read_table(spark, tables_dir, "task_logs")))
+    templates = write_table(learn_templates(shaped, min_variants, min_lines), f"{out}/shapes")
+    # With a tab in place of every fixed word, each stretch between tabs is the value of one slot.
+    only_values = r"array_join(zip_with(split(text, ' '), words, (value, word) -> IF(word IS NULL, value, '\t')), ' ')"
+    values = F.regexp_extract_all(F.expr(only_values), F.lit(r"\S++(?: \S++)*+"), 0).alias("slot_values")
+    assigned = shaped.join(templates, "shape").select(*LINE_KEY, "template_id", "template", values)
     lines = write_table(assigned, f"{out}/lines")
     write_table(lines.groupBy("template_id", "template").agg(F.count("*").alias("n_lines")), f"{out}/templates")
     return lines

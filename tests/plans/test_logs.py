@@ -1,5 +1,6 @@
 """The log jobs on small logs that are made up for these tests."""
 
+import json
 import random
 import zipfile
 from collections import Counter
@@ -8,6 +9,7 @@ from pathlib import Path
 
 from tallyard.plans import logs
 from tallyard.plans.logs import sql
+from tallyard.plans.logs.storage import current_zips
 from tests.support import (
     assert_matches_sql,
     attempt,
@@ -19,6 +21,7 @@ from tests.support import (
     rows,
     sql_rows,
     stored,
+    text_lines,
 )
 
 TABLE_NAMES = ["orders", "refunds", "stock", "routes", "meters"]
@@ -70,12 +73,12 @@ def test_refiling_replaces_only_its_run_day(spark, tables, out):
     deliver(tables, task_logs=[line(1, 1, day=1), line(2, 1, day=2), log_line(3, 1, "lost", path="odd.log")] * 2)
     logs.task_log_filing(spark, tables, out, run_day=date(2025, 2, 2))
     untouched = data_files(f"{out}/lines/run_day=2025-02-01")
-    deliver(tables, task_logs=[line(1, 2, day=1), line(4, 1, day=2)])
+    deliver(tables, task_logs=[line(1, 2, day=1), line(4, 1, day=2), log_line(5, 1, "new", feb(3), path="")])
     result = logs.task_log_filing(spark, tables, out, run_day=date(2025, 2, 2))
 
     assert rows(result, "run_ts", "n_lines", "n_jobs") == [(feb(1), 1, 1), (feb(2), 2, 2)]
     assert data_files(f"{out}/lines/run_day=2025-02-01") == untouched
-    assert stored(spark, f"{out}/quarantine", "log_path", "line_text") == [("odd.log", "lost")]
+    assert stored(spark, f"{out}/quarantine", "log_path", "line_text") == [("", "new"), ("odd.log", "lost")]
     found = logs.read_attempt_log(spark, out, workflow_name="w", task_name="t", run_ts=feb(2), attempt=1)
     assert rows(found, "job_id") == [(2,), (4,)]
 
@@ -83,16 +86,74 @@ def test_refiling_replaces_only_its_run_day(spark, tables, out):
 def test_exporting_a_day_again_replaces_only_that_day(spark, tables, out):
     deliver(tables, task_logs=[log_line(1, 1, "a"), log_line(10, 2, "c"), log_line(10, 1, None, feb(2))])
     logs.log_archive_export(spark, tables, out)
-    first_day = Path(out, "zips/2025-02-01/1.zip").stat().st_mtime_ns
+    first_day = Path(current_zips(spark, out, date(2025, 2, 1)), "1.zip").stat().st_mtime_ns
     deliver(tables, task_logs=[log_line(1, 2, "not yet exported"), log_line(9, 1, "b", feb(2))])
     result = logs.log_archive_export(spark, tables, out, day=date(2025, 2, 2))
 
     assert rows(result, "job_id", "member_no", "n_bytes") == [(1, 1, 2), (9, 1, 2), (10, 2, 3)]
-    assert Path(out, "zips/2025-02-01/1.zip").stat().st_mtime_ns == first_day
-    with zipfile.ZipFile(f"{out}/zips/2025-02-02/1.zip") as archive:
+    assert Path(current_zips(spark, out, date(2025, 2, 1)), "1.zip").stat().st_mtime_ns == first_day
+    with zipfile.ZipFile(f"{current_zips(spark, out, date(2025, 2, 2))}/1.zip") as archive:
         assert [(name, archive.read(name)) for name in archive.namelist()] == [("9.log", b"b\n"), ("10.log", b"\nc\n")]
 
 
+def test_a_log_that_crosses_midnight_is_listed_once_and_leaves_no_stale_zip(spark, tables, out):
+    deliver(tables, task_logs=[log_line(1, 1, "a")])
+    logs.log_archive_export(spark, tables, out)
+    deliver(tables, task_logs=[log_line(1, 2, "b", feb(2))])
+    for day in (2, 1):
+        result = logs.log_archive_export(spark, tables, out, day=date(2025, 2, day))
+        assert rows(result, "job_id", "archive_day", "n_bytes") == [(1, date(2025, 2, 2), 4)]
+    zips = [list(Path(current_zips(spark, out, date(2025, 2, day))).glob("*.zip")) for day in (1, 2)]
+    assert list(map(len, zips)) == [0, 1]
+
+
+def test_console_lines_lose_their_colours_once_and_are_read_in_both_layouts(spark, tables):
+    coloured = "[\x1b[34m2025-02-01 00:00:00,000\x1b[0m] {a.py:4} \x1b[1;31mERROR - x\r"
+    cases = {
+        coloured: (True, "full", "a.py", 4, "ERROR", "x\r"),
+        "2025-02-01 00:00:00,000 INFO - {a:1} $1 - ": (False, "simple", None, None, "INFO", "{a:1} $1 - "),
+        "2025-02-30 00:00:00,000 INFO - never": (False, "other", None, None, None, None),
+        None: (False, "other", None, None, None, None),
+        "\x1b[\x1b[mm": (True, "other", None, None, None, None),
+    }
+    deliver(tables, task_logs=[log_line(1, n, text) for n, text in enumerate(cases)] * 2)
+    found = rows(logs.console_log_lines(spark, tables).drop("job_id", "logged_at"))
+    assert [row[1:-1] for row in found] == list(cases.values())
+    assert [row[-1] for row in found[3:]] == [None, "\x1b[m"]
+
+
+def test_the_audit_finds_holes_within_and_between_blocks(spark, tables):
+    numbers = {1: [1, 2], 2: [0, 3, 4, 6, 1023, 1024, 3000], 9: [1]}
+    deliver(
+        tables,
+        task_runs=[*[attempt(job, started_at=feb(1), ended_at=feb(1, second=2)) for job in (1, 2, 3)], attempt(4)],
+        task_logs=[log_line(job, n, None, feb(1, second=0.5)) for job, own in numbers.items() for n in own] * 2,
+    )
+    assert rows(logs.log_delivery_audit(spark, tables)) == [
+        (1, 2, 0, 0, None, -1.5, "ok"),
+        (2, 7, 2994, 4, 1, -1.5, "gaps"),
+        (3, 0, 0, 0, None, None, "no_log"),
+        (9, 1, 0, 0, None, None, "no_attempt"),
+    ]
+
+
+def test_the_search_export_closes_finished_logs_and_replaces_itself(spark, tables, out):
+    deliver(
+        tables,
+        workflows=[{"workflow_id": 1, "workflow_name": "É w"}],
+        task_runs=[attempt(1, run_ts=feb(1, second=1.9)), attempt(2, run_state="running"), attempt(3, workflow_id=7)],
+        task_logs=[log_line(1, 5, '"\0'), log_line(2, 1, "end_of_log"), log_line(3, 1, "lost")] * 2,
+    )
+    logs.log_search_export(spark, tables, out)
+    assert rows(logs.log_search_export(spark, tables, out)) == [
+        (1, 5, "É w-load-2025-02-01T00:00:01+00:00-1", '"\0', False),
+        (1, 6, "É w-load-2025-02-01T00:00:01+00:00-1", "end_of_log", True),
+        (2, 1, "É w-load-2025-02-01T00:00:00+00:00-1", "end_of_log", False),
+    ]
+    assert [json.loads(line)["offset"] for line in text_lines(f"{out}/documents")] == [5, 6, 1]
+    assert stored(spark, f"{out}/quarantine", "line_text") == [("lost",)]
+
+
 def assert_frequent(result, counts):
     total = counts.total()
     assert {message for message, _, _ in result} >= {message for message, n in counts.items() if n >= 0.005 * total}
@@ -132,7 +193,7 @@ def test_the_templates_that_wrote_the_lines_are_recovered(spark, tables, out):
     assert dict(stored(spark, f"{out}/templates", "template", "n_lines")) == Counter(row[0] for row in written)
 
 
-def test_planted_anomalies_rank_first_within_their_kind(spark, tables):
+def test_planted_anomalies_rank_first_within_their_kind(spark, tables, out):
     usual = {"load": ["begins", "wrote 5 rows", "ends well"], "ping": ["begins", "no answer"]}
     jobs = [(kind, usual[kind]) for kind in usual for _ in range(40)]
     planted = [usual["load"] + ["no answer"], usual["load"][:2], usual["load"] + ["wrote 7 rows"] * 30]
@@ -147,3 +208,7 @@ def test_planted_anomalies_rank_first_within_their_kind(spark, tables):
     assert [rank for rank, _, _ in ranked] == list(range(1, 44))
     assert {job for _, job, _ in ranked[:3]} == {80, 81, 82}
     assert (80, "no answer") in [row[1:] for row in ranked]
+
+    logs.log_template_mining(spark, tables, out)
+    reusing = logs.log_anomaly_scores(spark, tables, templates_dir=out).where("work_kind = 'load'")
+    assert rows(reusing) == rows(scores)
