@@ -69,6 +69,13 @@ def workflows(pick):
         yield (workflow_id, 1, "w", start, pick(None, True, False), pick(None, True, False), pick(*OWNERS), tasks)
 
 
+def workflow_limits(pick):
+    allowances = [None, 0, -1, 540, 2**31 - 1]
+    for workflow_id in range(2, 15):
+        listed = pick(None, *[[(name, pick(*allowances)) for name in pick.some([*TASKS, None], 6)]] * 4)
+        yield (workflow_id, pick(*allowances), pick(None, 0, 2), pick(None, 0, 1), listed)
+
+
 def task_runs(pick):
     for job_id in range(600):
         task = (pick.randint(1, 13), pick(*ENVIRONMENTS), pick(*TASKS), pick(*MIDNIGHTS[-8:-3]), pick(1, 2))
@@ -101,7 +108,8 @@ def environments(pick):
     lines = ['declare -x A="1"', 'declare -- A=""', 'declare -r A="2"', 'declare -rx B="\\"\\\\"', "declare -ir C", ""]
     for env_id in ENVIRONMENTS[1:]:
         image, python = pick(None, "one", "one", "two", "unknown"), pick(None, "3.10", "3.10.1", "3.100", "3.1")
-        yield (env_id, "e", image, python, pick(None, 0, 1, 124), None, pick.text([*lines, 'declare -x D="a"\r']))
+        seconds = pick(None, math.nan, -1.0, 1e9, 0.0, 0.0005, 2.0, 7.2495, 300.5, 1234567.0)
+        yield (env_id, "e", image, python, pick(None, 0, 1, 124), seconds, pick.text([*lines, 'declare -x D="a"\r']))
 
 
 def env_settings(pick):
@@ -137,7 +145,7 @@ def package_reports(pick):
 def deliver_odd_tables(tables_dir, seed):
     pick = Dice(seed)
     unique = (orders, workflows, task_runs, environments, env_settings, saved_connections, package_reports)
-    tables = {make.__name__: list(make(pick)) for make in unique}
+    tables = {make.__name__: list(make(pick)) for make in (*unique, workflow_limits)}
     for make in (order_payloads, task_logs, heartbeats, stored_files):
         tables[make.__name__] = [row for row in make(pick) for _ in range(pick(1, 1, 1, 2))]
     pins = [(tag, name, pick("1", "2"), name != "d") for tag in ("one", "two") for name in ("a", "a-b", "d")]
