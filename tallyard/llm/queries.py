@@ -19,6 +19,19 @@ from tallyard.llm.top_k import quantize, top_k_inner_products
 from tallyard.llm.training import bounded_sample
 from tallyard.sources.folders import output_folder
 
+__all__ = [
+    "balanced_shards",
+    "benchmark_leaks",
+    "language_predictions",
+    "near_duplicate_groups",
+    "nearest_vectors",
+    "piece_encoding",
+    "quality_scores",
+    "repeated_line_removal",
+    "repeated_span_removal",
+    "token_counts",
+]
+
 
 def _n_bytes() -> Column:
     return F.octet_length(text_of("text")).cast("long").alias("n_bytes")
