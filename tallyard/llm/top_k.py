@@ -45,18 +45,20 @@ def _survivors(
     """Those of the `alive` candidates that could not be ruled out of the best `k`, and their scores."""
     left = np.argsort(-np.abs(query))
     scores, masses_left, to_beat = np.zeros(len(alive), np.int64), masses[alive] * (1 + _ROUNDING), -math.inf
-    slack = _ROUNDING * math.sqrt(_mass(query) * masses.max())
+    largest = math.sqrt(_mass(query) * masses_left.max(initial=0))
+    # Python's own integers take over where a partial sum might not fit in 64 bits.
+    weights = query if largest < 2**63 else query.astype(object)
     while len(left):
         dimensions, left = np.split(left, [_DIMENSIONS_PER_BLOCK])
         block = components[dimensions].take(alive, axis=1)
-        scores, masses_left = scores + query[dimensions] @ block, masses_left - _mass(block)
+        scores, masses_left = scores + weights[dimensions] @ block, masses_left - _mass(block)
         if len(left) and len(alive) > k:
             leaders = np.argpartition(scores, -k)[-k:]
-            finished = scores[leaders] + query[left] @ components[np.ix_(left, alive[leaders])]
-            to_beat = max(to_beat, finished.min() - slack)
+            finished = scores[leaders] + weights[left] @ components[np.ix_(left, alive[leaders])]
+            to_beat = max(to_beat, finished.min() - _ROUNDING * largest)
             hopeful = scores + np.sqrt(_mass(query[left]) * masses_left) >= to_beat
             alive, scores, masses_left = alive[hopeful], scores[hopeful], masses_left[hopeful]
-    return alive, scores
+    return alive, scores.astype(np.int64)
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, exclude_same_id: bool) -> pa.Table:
@@ -67,8 +69,6 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, exclude_same_i
         n_dimensions = max(side.value_lengths().to_numpy().max() for side in sides)
         asked, components = (_vertical(side, n_dimensions) for side in sides)
         ids, masses = candidates["id"].to_numpy(), _mass(components)
-        if math.sqrt(_mass(asked).max() * masses.max()) * (1 + _ROUNDING) >= 2**63:
-            raise OverflowError("These vectors are so long that a score might not fit in 64 bits.")
         for query_id, query in zip(queries["id"].to_pylist(), asked.T):
             alive = np.flatnonzero(ids != query_id) if exclude_same_id else np.arange(len(ids))
             alive, scores = _survivors(query, components, masses, alive, k)
@@ -102,7 +102,7 @@ def top_k_inner_products(
 
     Vectors hold integers, so scores are exact; ties go to the smaller id. Rows with a null id, vector or
     component take no part, shorter vectors end in zeros, and of rows that share an id the greatest vector
-    counts. Other columns are ignored. Vectors whose scores might overflow 64 bits are an error.
+    counts. Other columns are ignored. A leading score that does not fit in 64 bits is an error.
 
     Both sides are cut into blocks of about `block_rows` by id, and a task meets one block of each at a time.
     """

@@ -45,10 +45,11 @@ def test_an_empty_side_gives_no_rows(spark):
     assert rows(top_k_inner_products(some, none, 3)) == rows(top_k_inner_products(none, some, 3)) == []
 
 
-def test_a_score_that_may_overflow_is_an_error(spark):
-    table = vectors(spark, [(1, [2**32]), (2, [2**32])])
-    with pytest.raises(PythonException, match="64 bits"):
-        top_k_inner_products(table, table, 1).collect()
+def test_huge_vectors_are_scored_exactly_unless_the_score_itself_overflows(spark):
+    table = vectors(spark, [(1, [2**40, 2**40, 3]), (2, [2**40, -(2**40), 5]), (3, [0, 0, 1])])
+    assert rows(top_k_inner_products(table, table, 1)) == [(1, 1, 2, 15), (2, 1, 1, 15), (3, 1, 2, 5)]
+    with pytest.raises(PythonException, match="OverflowError"):
+        top_k_inner_products(table, table, 1, exclude_same_id=False).collect()
 
 
 def test_quantizing_rounds_down_and_sets_broken_vectors_aside(spark):
