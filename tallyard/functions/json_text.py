@@ -35,9 +35,11 @@ def is_strict_json(text: Column, non_finite: bool = False) -> Column:
     outline = F.translate(F.regexp_replace(F.regexp_replace(text, _STRING, "s"), bare, "0"), " \t\r\n", "")
 
     def take(expected: Column, token: Column) -> Column:
-        return F.concat(_looked_up(_GRAMMAR, F.concat(expected.substr(1, 1), token)), F.substr(expected, F.lit(2)))
+        following = _looked_up(_GRAMMAR, F.concat(expected.substr(1, 1).cast("string"), token))
+        return F.concat(following.cast("binary"), F.substr(expected, F.lit(2)))
 
-    return only_tokens & F.aggregate(F.split(outline, ""), F.lit("V"), take).eqNullSafe("")
+    # What is still expected is kept as bytes, which Spark cuts much faster than text.
+    return only_tokens & F.aggregate(F.split(outline, ""), F.lit(b"V"), take).eqNullSafe(F.lit(b""))
 
 
 def opens_object(text: Column) -> Column:
