@@ -17,7 +17,8 @@ _RECOMMENDED_SETTINGS = {
 }
 
 
-def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those `settings` that the session's owner has not set, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
@@ -27,7 +28,7 @@ def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]
 def build_session(name: str = "tallyard", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The recommended settings yield to `settings` and to the cluster's own."""
     spark = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    _set_if_unset(spark, _RECOMMENDED_SETTINGS)
+    set_if_unset(spark, _RECOMMENDED_SETTINGS)
     return spark
 
 
@@ -39,7 +40,7 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those `settings` that the session's owner has not set."""
-    unset = _set_if_unset(spark, settings)
+    unset = set_if_unset(spark, settings)
     try:
         yield
     finally:
