@@ -103,8 +103,8 @@ def train_language_filters(
     numbered = sample.select(number.alias("language"), "text").repartition("text")
     counts = numbered.mapInArrow(_count_ngrams, "language long, ngram long, n long")
     sizes = numbered.groupBy("language").agg(F.sum(F.length("text")).alias("n_chars"))
-    rates = counts.join(F.broadcast(sizes), "language").groupBy("language", "ngram")
-    rates = rates.agg((F.sum("n") / F.max("n_chars")).alias("rate"))
+    totals = counts.groupBy("language", "ngram").agg(F.sum("n").alias("n"))
+    rates = totals.join(F.broadcast(sizes), "language").withColumn("rate", F.col("n") / F.col("n_chars"))
     typical = rates.withColumn("top", F.max("rate").over(Window.partitionBy("ngram")))
     typical = typical.where(F.col("rate") >= _MIN_RELATIVE_RATE * F.col("top"))
 
