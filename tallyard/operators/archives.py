@@ -36,6 +36,15 @@ def _open_if_sound(content: bytes | None, max_bytes: float) -> zipfile.ZipFile |
     return archive
 
 
+def _read_member(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bytes:
+    """A member's content. Its real length counts, since no checksum covers the length that the archive states."""
+    with archive.open(entry) as member:
+        content = member.read(_MAX_MEMBER_BYTES + 1)
+    if len(content) > _MAX_MEMBER_BYTES:
+        raise ValueError(f"The archive member {entry.orig_filename} has too many bytes for one row.")
+    return content
+
+
 def _entries(content: bytes | None, max_bytes: float) -> Iterator[Record]:
     archive = _open_if_sound(content, max_bytes)
     if archive is None:
@@ -47,10 +56,8 @@ def _entries(content: bytes | None, max_bytes: float) -> Iterator[Record]:
     for name, entry in files.items():
         if name.startswith("/") or ".." in name.split("/"):
             yield {"status": "unsafe_name", "member_name": name}
-        elif entry.file_size > _MAX_MEMBER_BYTES:
-            raise ValueError(f"The archive member {name} has {entry.file_size} bytes, too many for one row.")
         else:
-            yield {"status": "file", "member_name": name, "content": archive.read(entry)}
+            yield {"status": "file", "member_name": name, "content": _read_member(archive, entry)}
 
 
 def unpack_archives(df: DataFrame, content_col: str, max_bytes: float = math.inf) -> DataFrame:
