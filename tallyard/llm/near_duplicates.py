@@ -43,22 +43,25 @@ def _representatives(sketches: DataFrame) -> DataFrame:
     return lookup(documents, least, _SET_KEY).select(*DOC_KEY, "n_rows", "n_shingles", same_as.alias("same_as"))
 
 
-def _circles(sketches: DataFrame) -> DataFrame:
-    """For each document that shares a band with another, the `hubs` of its buckets."""
-    entries = sketches.select(*DOC_KEY, F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").count().where(F.col("count") > 1)
-    company = lookup(entries, shared, "band", "inner").groupBy(*DOC_KEY)
-    company = settle(company.agg(F.collect_set("band").alias("bands"), F.sum("count").alias("company")))
-    entries = company.select(*DOC_KEY, "company", F.explode("bands").alias("band"))
-    hubs = entries.groupBy("band").agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("hub"))
-    return lookup(entries, hubs, "band").groupBy(*DOC_KEY).agg(F.collect_set("hub").alias("hubs"))
-
-
 def _block_counts(members: DataFrame, block_docs: int, name: str) -> DataFrame:
     places = F.sum(F.col("n_shingles") + _SHINGLES_PER_PLACE) / _SHINGLES_PER_PLACE
     return members.groupBy("hub").agg(F.ceil(places / block_docs).alias(name))
 
 
+def _circles(sketches: DataFrame, block_docs: int) -> DataFrame:
+    """For each document that shares a band with another, the `circles` of its buckets, as `hub` and `n_blocks`."""
+    member = [*DOC_KEY, "n_shingles"]
+    entries = sketches.select(*member, F.explode("bands").alias("band"))
+    shared = entries.groupBy("band").count().where(F.col("count") > 1)
+    company = lookup(entries, shared, "band", "inner").groupBy(*member)
+    company = settle(company.agg(F.collect_set("band").alias("bands"), F.sum("count").alias("company")))
+    entries = company.select(*member, "company", F.explode("bands").alias("band"))
+    hubs = entries.groupBy("band").agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("hub"))
+    members = lookup(entries, hubs, "band", "inner").select(*member, "hub").distinct()
+    sized = lookup(members, _block_counts(members, block_docs, "n_blocks"), "hub", "inner")
+    return sized.groupBy(*DOC_KEY).agg(F.collect_list(F.struct("hub", "n_blocks")).alias("circles"))
+
+
 def _own_block(count: str) -> Column:
     return F.pmod(F.xxhash64(*DOC_KEY), F.col(count))
 
@@ -77,7 +80,8 @@ def _compare(tiles: DataFrame, keys: list[str], hasher: MinHasher) -> DataFrame:
         with_hub = np.isin(roots, roots[ids == tile["hub"].to_numpy()])
         return pa.table({**{name: tile[name] for name in ["hub", *DOC_KEY]}, "root": ids[roots], "with_hub": with_hub})
 
-    grouped = tiles.select("hub", *keys, *DOC_KEY, "signature", "text").groupBy("hub", *keys)
+    # Rows that a join has dealt out by hub would satisfy the grouping, and leave a whole circle to one task.
+    grouped = tiles.select("hub", *keys, *DOC_KEY, "signature", "text").repartition("hub", *keys).groupBy("hub", *keys)
     return grouped.applyInArrow(compare, "hub long, doc_id long, text_hash int, root long, with_hub boolean")
 
 
@@ -88,8 +92,7 @@ def _links(candidates: DataFrame, hasher: MinHasher, block_docs: int) -> DataFra
     each other, so a circle of close copies costs time in proportion to its size. Only the others, its
     strays, then meet every block.
     """
-    members = candidates.withColumn("hub", F.explode("hubs"))
-    members = lookup(members, _block_counts(members, block_docs, "n_blocks"), "hub", "inner")
+    members = candidates.select("*", F.inline("circles")).drop("circles")
     blocks = F.when(F.col("doc_id") == F.col("hub"), _all_blocks("n_blocks")).otherwise(F.array(_own_block("n_blocks")))
     first = settle(_compare(members.withColumn("block", F.explode(blocks)), ["block"], hasher))
 
@@ -119,7 +122,7 @@ def _verdicts(
     sketches = settle(add_columns(texts, partial(_sketch, hasher=hasher), _SKETCH, F.col("text")).drop("text"))
     documents = settle(_representatives(sketches))
     distinct = documents.where((F.col("doc_id") == F.col("same_as")) & (F.col("n_shingles") > 0))
-    circles = _circles(sketches.join(distinct, DOC_KEY, "left_semi"))
+    circles = _circles(sketches.join(distinct, DOC_KEY, "left_semi"), block_docs)
     signed = sketches.drop("bands", *_SET_KEY).join(circles, DOC_KEY).dropDuplicates(DOC_KEY)
     candidates = settle(texts.join(signed, DOC_KEY).dropDuplicates(DOC_KEY))
     roots = connected_components(_links(candidates, hasher, block_docs).union(documents.select("doc_id", "same_as")))

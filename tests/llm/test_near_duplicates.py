@@ -3,8 +3,11 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark import TaskContext
 
+from tallyard.llm import near_duplicates
 from tallyard.llm.components import connected_components
+from tallyard.llm.minhash import MinHasher
 from tallyard.llm.near_duplicates import group_near_duplicates, without_near_duplicates
 from tests.llm.support import documents, prose, words
 from tests.support import frame, rows
@@ -61,6 +64,19 @@ def test_words_short_texts_and_a_similarity_right_at_the_threshold(spark):
     assert [doc_id for doc_id, *_, kept in found if not kept] == [3, 15]
 
 
+def test_one_large_family_is_compared_by_many_tasks(spark, many_tasks, configure, monkeypatch, tmp_path):
+    class Traced(MinHasher):
+        def link(self, signatures, texts):
+            (tmp_path / str(TaskContext.get().partitionId())).touch()
+            return super().link(signatures, texts)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(near_duplicates, "MinHasher", Traced)
+    texts = [f"{prose(1, 200)} ending{number}" for number in range(200)]
+    assert grouped(spark, texts, block_docs=5) == brute_force(texts, 0.8, 5)
+    assert len(list(tmp_path.iterdir())) > 6
+
+
 def test_one_row_of_each_group_remains(spark):
     text, other = prose(1, 200), prose(2, 200)
     docs = documents(spark, [(3, text), (3, text), (4, text + " more"), (5, other), (6, None), (6, None), (None, text)])
