@@ -34,21 +34,31 @@ def text_of(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
+def _doc_key(id_col: str, text_col: str) -> list[Column]:
+    return [column(id_col).cast("long").alias("doc_id"), F.hash(text_of(text_col)).alias("text_hash")]
+
+
+def _unused_name(df: DataFrame, name: str) -> str:
+    while name in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
     """`DOC_KEY` and `text` of every row."""
-    text = text_of(text_col)
-    doc_id = column(id_col).cast("long")
-    return docs.select(doc_id.alias("doc_id"), F.hash(text).alias("text_hash"), text.alias("text"), *more)
+    return docs.select(*_doc_key(id_col, text_col), text_of(text_col).alias("text"), *more)
 
 
 def attach(docs: DataFrame, facts: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, str]:
-    """Give each row its one row of `facts`, by `DOC_KEY`, as a struct or null. Also return that column's name."""
-    name = "facts"
-    while name in map(str.lower, docs.columns):
-        name += "_"
-    found = F.col(name)
-    same = column(id_col).cast("long").eqNullSafe(found["doc_id"]) & (F.hash(text_of(text_col)) == found["text_hash"])
-    return docs.join(facts.select(F.struct("*").alias(name)), same, "left"), name
+    """Give each row its one row of `facts`, by `DOC_KEY`, as a struct or null. Also return that column's name.
+
+    The key is computed before the join, so a text is shuffled only if a later step reads it.
+    """
+    name, key_name = _unused_name(docs, "facts"), _unused_name(docs, "key")
+    found, key = F.col(name), F.col(key_name)
+    keyed = docs.withColumn(key_name, F.struct(*_doc_key(id_col, text_col)))
+    same = key["doc_id"].eqNullSafe(found["doc_id"]) & (key["text_hash"] == found["text_hash"])
+    return keyed.join(facts.select(F.struct("*").alias(name)), same, "left").drop(key_name), name
 
 
 def add_columns(df: DataFrame, compute: Callable[..., Sequence], schema: str, *inputs: Column) -> DataFrame:
