@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from tallyard.session import is_local
 
 COMPLETE_MARKER = "_COMPLETE"
 
+_staged_in_block: ContextVar[list["_Scratch"]] = ContextVar("staged_in_block")
+
 
 class Folder:
     """A path, with the few questions about it that Spark's readers and writers do not answer."""
@@ -45,12 +48,40 @@ class Folder:
         """Whether `mark_complete` was reached."""
         return self._files.exists(self._new_path(self._path, COMPLETE_MARKER))
 
-    def new_scratch(self) -> str:
-        """Make a subfolder under a new random name, which is removed when the application ends."""
-        scratch = self._new_path(self._path, f"tallyard-stage-{uuid.uuid4().hex}")
-        self._files.mkdirs(scratch)
-        self._files.deleteOnExit(scratch)
-        return scratch.toString()
+
+class _Scratch(Folder):
+    """A new subfolder under a random name, which is removed when the application ends if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/tallyard-stage-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+        self.path = self._path.toString()
+
+    def remove(self) -> None:
+        if self._files.delete(self._path, True):
+            self._files.cancelDeleteOnExit(self._path)
+
+
+class StagedSteps:
+    """A block that follows what this thread stages, so that a job of many steps need not keep them all.
+
+    Tables that are still there at its end pass to the enclosing block, if there is one.
+    """
+
+    def __enter__(self) -> "StagedSteps":
+        self._made: list[_Scratch] = []
+        self._token = _staged_in_block.set(self._made)
+        return self
+
+    def __exit__(self, *error) -> None:
+        _staged_in_block.reset(self._token)
+        _staged_in_block.get([]).extend(self._made)
+
+    def keep_newest(self) -> None:
+        """Remove all tables staged in this block but the last. Nothing may read the others afterwards."""
+        while len(self._made) > 1:
+            self._made.pop(0).remove()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -74,12 +105,14 @@ def stage(df: DataFrame) -> DataFrame:
     """Write `df` to the shared folder and continue from the files.
 
     This cuts the lineage in a way that outlives any executor, fixes values that would differ if
-    computed again, and tells the optimizer the true size.
+    computed again, and tells the optimizer the true size. The files stay until the application
+    ends, unless `StagedSteps` removes them earlier.
     """
     spark = df.sparkSession
-    path = Folder(spark, shared_folder(spark)).new_scratch()
-    df.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    scratch = _Scratch(spark, shared_folder(spark))
+    df.write.mode("append").parquet(scratch.path)
+    _staged_in_block.get([]).append(scratch)
+    return spark.read.schema(df.schema).parquet(scratch.path)
 
 
 @contextmanager

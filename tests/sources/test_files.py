@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyard.plans.orders import scan_landing_folders
 from tallyard.sources.files import copy_dataset, write_days, write_runs
-from tallyard.sources.folders import Folder, shared_folder, stage
+from tallyard.sources.folders import Folder, StagedSteps, shared_folder, stage
 from tallyard.sources.objects import write_files
 from tallyard.sources.snapshots import Snapshots
 from tests.support import frame, rows, stored
@@ -92,6 +93,42 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in stage(spark.range(1)).inputFiles())
 
 
+def is_stored(table):
+    return all(Path(path.removeprefix("file://")).exists() for path in table.inputFiles())
+
+
+def test_a_block_removes_only_the_earlier_steps_that_it_staged(spark):
+    before = stage(spark.range(1))
+    with StagedSteps() as outer:
+        first = stage(before)
+        with StagedSteps() as inner:
+            second = stage(first)
+            third = stage(second)
+            inner.keep_newest()
+        assert list(map(is_stored, [before, first, second, third])) == [True, True, False, True]
+        last = stage(third)
+        outer.keep_newest()
+    assert list(map(is_stored, [before, first, third])) == [True, False, False]
+    assert rows(last) == [(0,)]
+
+
+def test_a_block_leaves_alone_what_other_threads_stage(spark):
+    with StagedSteps() as steps, ThreadPoolExecutor(1) as pool:
+        foreign = pool.submit(stage, spark.range(1)).result()
+        stage(spark.range(1))
+        steps.keep_newest()
+    assert rows(foreign) == [(0,)]
+
+
+def test_a_failed_step_does_not_replace_the_last_good_one(spark):
+    with StagedSteps() as steps:
+        good = stage(spark.range(1))
+        with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+            stage(good.selectExpr("1 DIV id AS id"))
+        steps.keep_newest()
+    assert rows(good) == [(0,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:/x"})) == "hdfs:/x"
