@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyard.llm.frames import settle
 from tallyard.operators.skew import lookup
+from tallyard.sources.folders import StagedSteps
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -29,11 +30,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For `links` with two id columns, every `node` that is not the least of its component, with that least as `root`.
 
     Links from a node to itself or to null are ignored. No node's neighbours are ever gathered: each step is
-    a minimum and a join that Spark can split. Rounds are stored, and end when no edge moves.
+    a minimum and a join that Spark can split. Each round is stored in place of the last, until no edge moves.
     """
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = settle(edges.where(F.col("high") != F.col("low")).distinct())
-    while True:
-        edges = settle(_small_star(_large_star(edges)))
-        if not edges.agg(F.max("moved")).first()[0]:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    with StagedSteps() as rounds:
+        edges = settle(edges.where(F.col("high") != F.col("low")).distinct())
+        while True:
+            edges = settle(_small_star(_large_star(edges)))
+            rounds.keep_newest()
+            if not edges.agg(F.max("moved")).first()[0]:
+                return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))

@@ -18,6 +18,7 @@ from tallyard.llm.components import connected_components
 from tallyard.llm.frames import DOC_KEY, add_columns, attach, keyed_texts, other_columns, settle
 from tallyard.llm.minhash import MinHasher
 from tallyard.operators.skew import lookup
+from tallyard.sources.folders import StagedSteps
 
 _SET_KEY = ["set_high", "set_low"]
 _SKETCH = "n_shingles long, set_high long, set_low long, signature binary, bands array<long>"
@@ -119,14 +120,18 @@ def _verdicts(
 ) -> DataFrame:
     """Each document once, with `n_rows`, `n_shingles` and the least id of its component as `root`, if another's."""
     hasher = MinHasher.plan(shingle_words, threshold, n_hashes, miss_chance)
-    sketches = settle(add_columns(texts, partial(_sketch, hasher=hasher), _SKETCH, F.col("text")).drop("text"))
-    documents = settle(_representatives(sketches))
-    distinct = documents.where((F.col("doc_id") == F.col("same_as")) & (F.col("n_shingles") > 0))
-    circles = _circles(sketches.join(distinct, DOC_KEY, "left_semi"), block_docs)
-    signed = sketches.drop("bands", *_SET_KEY).join(circles, DOC_KEY).dropDuplicates(DOC_KEY)
-    candidates = settle(texts.join(signed, DOC_KEY).dropDuplicates(DOC_KEY))
-    roots = connected_components(_links(candidates, hasher, block_docs).union(documents.select("doc_id", "same_as")))
-    return settle(documents.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left"))
+    with StagedSteps() as steps:
+        sketches = settle(add_columns(texts, partial(_sketch, hasher=hasher), _SKETCH, F.col("text")).drop("text"))
+        documents = settle(_representatives(sketches))
+        distinct = documents.where((F.col("doc_id") == F.col("same_as")) & (F.col("n_shingles") > 0))
+        circles = _circles(sketches.join(distinct, DOC_KEY, "left_semi"), block_docs)
+        signed = sketches.drop("bands", *_SET_KEY).join(circles, DOC_KEY).dropDuplicates(DOC_KEY)
+        candidates = settle(texts.join(signed, DOC_KEY).dropDuplicates(DOC_KEY))
+        links = _links(candidates, hasher, block_docs).union(documents.select("doc_id", "same_as"))
+        roots = connected_components(links).withColumnRenamed("node", "doc_id")
+        verdicts = settle(documents.join(roots, "doc_id", "left"))
+        steps.keep_newest()
+    return verdicts
 
 
 def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:

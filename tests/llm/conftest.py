@@ -1,0 +1,9 @@
+import pytest
+
+
+@pytest.fixture
+def shared(tmp_path, monkeypatch):
+    """A new folder that takes the stored steps of one test."""
+    folder = tmp_path / "shared"
+    monkeypatch.setattr("tallyard.sources.folders.shared_folder", lambda spark: str(folder))
+    return folder

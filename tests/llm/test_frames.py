@@ -1,9 +1,12 @@
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyard.llm.frames import attach, keyed_texts, settle
-from tests.llm.support import documents
+from tallyard.llm.near_duplicates import group_near_duplicates
+from tallyard.llm.repeated_spans import remove_repeated_spans
+from tests.llm.support import documents, prose
 from tests.support import rows
 
 
@@ -17,3 +20,10 @@ def test_attaching_facts_shuffles_no_text_that_is_not_read(spark, configure, cap
     shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
     assert shuffled and not any("text#" in columns for columns in shuffled)
     assert rows(lengths) == [(None, 12), (1, 3), (1, 5)]
+
+
+@pytest.mark.parametrize("operator", [group_near_duplicates, remove_repeated_spans])
+def test_an_operator_of_many_steps_leaves_only_its_verdicts_stored(spark, shared, operator):
+    result = operator(documents(spark, [prose(1, 80), prose(1, 81), prose(2, 80)]))
+    assert len(list(shared.iterdir())) == 1
+    assert len(result.collect()) == 3
