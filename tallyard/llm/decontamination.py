@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm import arrays
-from tallyard.llm.edit_distance import WalkHash, least_edit_distance, symbols_of
+from tallyard.llm.edit_distance import WalkHash, least_edit_distance, may_be_within, symbols_of
 from tallyard.llm.frames import DOC_KEY, add_columns, attach, column, keyed_texts, settle, text_of
 from tallyard.llm.training import bit_table
 from tallyard.llm.workers import Memo, once_per_worker
@@ -149,15 +149,20 @@ def _items(benchmark: DataFrame, max_edit_ratio: float, min_item_chars: int, til
 
 
 def _distance(text: str, suspect: dict) -> int:
-    """The least edit distance between an item and the text around the places where it may start."""
-    margin, stretches = suspect["max_edits"] + suspect["width"], []
+    """The least edit distance between an item and the text around the places where it may start.
+
+    Beyond the item's allowed edits, the result is only known to be too large.
+    """
+    pattern, max_edits = suspect["pattern"], suspect["max_edits"]
+    margin, stretches = max_edits + suspect["width"], []
     for place in suspect["places"]:
-        start, end = max(place["earliest"] - margin, 0), place["latest"] + len(suspect["pattern"]) + margin
+        start, end = max(place["earliest"] - margin, 0), place["latest"] + len(pattern) + margin
         if stretches and start <= stretches[-1][1]:
             stretches[-1][1] = max(stretches[-1][1], end)
         else:
             stretches.append([start, end])
-    return min(least_edit_distance(suspect["pattern"], text[start:end]) for start, end in stretches)
+    hopeful = [part for start, end in stretches if may_be_within(pattern, part := text[start:end], max_edits)]
+    return min((least_edit_distance(pattern, part) for part in hopeful), default=max_edits + 1)
 
 
 def _verify(texts: pa.Array, suspects: pa.ListArray) -> list:

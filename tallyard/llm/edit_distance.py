@@ -46,6 +46,15 @@ class WalkHash:
         return state >> _STEP_BITS
 
 
+def may_be_within(pattern: str, text: str, max_edits: int) -> bool:
+    """False only if no part of `text` is within `max_edits` of `pattern`. Far cheaper than the distance itself.
+
+    The pattern is cut into about twice as many pieces as edits are allowed, and an edit spoils at most one.
+    """
+    size = max(len(pattern) // (2 * max_edits + 1), 1)
+    return sum(pattern[start : start + size] not in text for start in range(0, len(pattern), size)) <= max_edits
+
+
 def least_edit_distance(pattern: str, text: str) -> int:
     """The fewest insertions, deletions and substitutions that turn `pattern` into some part of `text`.
 

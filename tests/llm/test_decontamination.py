@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyard.llm.decontamination import find_benchmark_leaks
-from tallyard.llm.edit_distance import least_edit_distance
+from tallyard.llm.edit_distance import least_edit_distance, may_be_within
 from tests.llm.support import documents, prose
 from tests.support import frame, rows
 
@@ -40,6 +40,19 @@ def test_edit_distance_equals_the_full_table(pattern, text):
     assert least_edit_distance(pattern, text) == table_distance(pattern, text)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.integers(0, 1000), st.integers(0, 20))
+def test_the_quick_bound_never_rules_out_a_copy_that_is_close_enough(seed, n_edits):
+    pattern = prose(seed, 20)
+    text = misspelt(pattern, n_edits, random.Random(seed))
+    assert may_be_within(pattern, text, least_edit_distance(pattern, text))
+
+
+def test_the_quick_bound_rules_out_a_text_that_shares_only_a_phrase():
+    pattern = prose(1, 40)
+    assert not may_be_within(pattern, pattern[:50] + prose(2, 40), len(pattern) // 10)
+
+
 def test_heavily_edited_copies_are_found_with_their_exact_distance(spark):
     draw, items = random.Random(0), [prose(seed, 8 + seed) for seed in range(40)]
     planted = [number % 40 for number in range(160)]
