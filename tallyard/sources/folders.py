@@ -83,6 +83,11 @@ class StagedSteps:
         while len(self._made) > 1:
             self._made.pop(0).remove()
 
+    def remove_all(self) -> None:
+        """Remove all tables staged in this block. Nothing may read them afterwards."""
+        while self._made:
+            self._made.pop().remove()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.times import instant, minute_of
 from tallyard.sources.files import write_table
-from tallyard.sources.folders import Folder, stage
+from tallyard.sources.folders import Folder, StagedSteps, stage
 from tallyard.streaming.runner import Store, run_stream
 
 ROWS_PER_STEP = 50_000_000
@@ -45,9 +45,7 @@ def run_in_time_order(
     """
     spark, feed = arrivals.sparkSession, f"{output_dir}/feed"
 
-    def pass_on(batch: DataFrame, batch_id: int) -> None:
-        # Each file is in time order, so a step reads only its own part of each.
-        rows = stage(batch.distinct().sortWithinPartitions(time))
+    def pass_on(rows: DataFrame, batch_id: int) -> None:
         for number, (first, last) in enumerate(_steps(rows, time, rows_per_step)):
             step = f"{feed}/{batch_id}-{number}"
             if not Folder(spark, step).is_complete():
@@ -56,4 +54,10 @@ def run_in_time_order(
             if not Folder(spark, feed).find(f"{batch_id}-{number + 1}"):
                 run_stream(process(spark.readStream.schema(arrivals.schema).parquet(f"{feed}/*")), output_dir, store)
 
-    run_stream(arrivals.where(F.col(time).isNotNull()), f"{output_dir}/intake", pass_on, interval)
+    def sort_and_pass_on(batch: DataFrame, batch_id: int) -> None:
+        with StagedSteps() as staged:
+            # Each file is in time order, so a step reads only its own part of each.
+            pass_on(stage(batch.distinct().sortWithinPartitions(time)), batch_id)
+            staged.remove_all()
+
+    run_stream(arrivals.where(F.col(time).isNotNull()), f"{output_dir}/intake", sort_and_pass_on, interval)

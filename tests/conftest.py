@@ -41,6 +41,14 @@ def out(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def shared(tmp_path, monkeypatch):
+    """A new folder that takes the staged steps of one test."""
+    folder = tmp_path / "shared"
+    monkeypatch.setattr("tallyard.sources.folders.shared_folder", lambda spark: str(folder))
+    return folder
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of a test."""
