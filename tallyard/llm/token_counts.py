@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.llm import arrays
-from tallyard.llm.frames import add_columns, other_columns, text_of
+from tallyard.llm.frames import add_columns, other_columns, settle, text_of
 from tallyard.llm.tokenizer_files import read_tokenizer
 from tallyard.llm.workers import Memo, once_per_worker
 from tallyard.operators.skew import lookup
@@ -55,6 +55,15 @@ def _read_cache(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_CACHE_SCHEMA).parquet(folder)
 
 
+def _misses(contents: DataFrame, cache: DataFrame) -> DataFrame:
+    """Each `digest` that the cache lacks, once, with its `content`.
+
+    The missing digests are stored first, so that Spark knows their size and can pick out a few during the scan.
+    """
+    missing = settle(contents.select("digest").distinct().join(cache, "digest", "left_anti"))
+    return contents.dropDuplicates(["digest"]).join(missing, "digest", "left_semi")
+
+
 def count_tokens(
     docs: DataFrame,
     tokenizer_file: str,
@@ -69,7 +78,8 @@ def count_tokens(
     has a folder for each digest of a tokenizer file and library version, and in it a count for each SHA-256
     of a text. Ids play no part. A text that two runs append at once is harmless.
 
-    The texts of misses are shuffled once, after each task has dropped its own repeats.
+    Only digests meet the cache. If the missing ones are few enough for Spark to broadcast, no other text is
+    shuffled; otherwise texts are shuffled once, after each task has dropped its own repeats.
     """
     spark = docs.sparkSession
     definition = read_tokenizer(spark, tokenizer_file)
@@ -81,8 +91,7 @@ def count_tokens(
     def count(texts) -> list:
         return [[counter().count(text) for text in arrays.strings(texts)]]
 
-    distinct = docs.select(digest, content.alias("content")).dropDuplicates(["digest"])
-    misses = distinct.join(_read_cache(spark, folder), "digest", "left_anti")
+    misses = _misses(docs.select(digest, content.alias("content")), _read_cache(spark, folder))
     add_columns(misses, count, "n_tokens long", F.col("content")).drop("content").write.mode("append").parquet(folder)
 
     counts = _read_cache(spark, folder).dropDuplicates(["digest"])

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyard.llm.token_counts import TokenCounter, count_tokens
+from tallyard.llm.frames import settle
+from tallyard.llm.token_counts import TokenCounter, _misses, count_tokens
 from tallyard.llm.workers import Memo
 from tests.llm.support import AWKWARD_TEXTS, byte_tokenizer, documents
 from tests.support import rows
@@ -55,6 +56,16 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, out):
     assert pq.read_table(folder).num_rows == 5
 
 
+def test_a_few_misses_of_a_large_cache_are_picked_out_before_any_text_is_shuffled(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    contents = settle(spark.range(5000).selectExpr("unhex(sha2(string(id), 256)) AS digest", "string(id) AS content"))
+    misses = _misses(contents, settle(contents.where("content != '7'").select("digest")))
+    misses.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange hashpartitioning" not in plan[plan.index("BroadcastHashJoin") :]
+    assert rows(misses, "content") == [("7",)]
+
+
 def test_each_tokenizer_has_its_own_counts(spark, out):
     for path in (byte_tokenizer(), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")):
         encoded = Tokenizer.from_file(path).encode_batch(AWKWARD_TEXTS, add_special_tokens=False)
