@@ -1,6 +1,7 @@
 """Encoding texts to the ids of a SentencePiece model and back."""
 
 import re
+import weakref
 from array import array
 from collections.abc import Callable, Collection, Iterator
 from functools import partial
@@ -83,7 +84,7 @@ class PieceCodec:
         scores = {piece: library.get_score(number) for piece, number in self._ids.items()}
         self._segmenter = Segmenter(scores, merges=model_type == _BPE)
         self._words = _word_pattern(self._ids, self._symbols)
-        self._word_ids = Memo(self._encode_word)
+        self._word_ids = Memo(partial(PieceCodec._encode_word, weakref.proxy(self)))
 
         surfaces = [piece.replace(_SPACE_MARK, " ").encode() for piece in pieces]
         for number in [*ids_of(_UNKNOWN).values(), *ids_of(_CONTROL).values()]:

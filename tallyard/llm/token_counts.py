@@ -38,11 +38,11 @@ class TokenCounter:
     """Counts as the `tokenizers` library does. Where words are encoded apart, each is put to the library once."""
 
     def __init__(self, definition: bytes):
-        self._tokenizer = tokenizers.Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = tokenizers.Tokenizer.from_buffer(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._by_word = _encodes_word_by_word(json.loads(definition))
-        self._counts = Memo(lambda text: len(self._tokenizer.encode(text, add_special_tokens=False)))
+        self._counts = Memo(lambda text: len(tokenizer.encode(text, add_special_tokens=False)))
 
     def count(self, text: str) -> int:
         """The number of tokens in a text, with none added."""

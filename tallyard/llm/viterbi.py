@@ -1,6 +1,7 @@
 """Cutting text into the pieces of a vocabulary with a Viterbi search that never holds more than a short window."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 
 from tallyard.llm.workers import Memo
@@ -30,6 +31,14 @@ def _path_to(steps: Sequence[Step], boundary: int) -> list[str]:
     return pieces[::-1]
 
 
+def _merges_into(scores: Mapping[str, float], pair: tuple[str, str]) -> bool:
+    parts = list("".join(pair))
+    while merges := [(scores[a + b], -at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
+        at = -max(merges)[1]
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts == [piece for piece in pair if piece]
+
+
 class Segmenter:
     """Finds the best path through a text, given each piece's score in a unigram or, with `merges`, a BPE model.
 
@@ -39,25 +48,17 @@ class Segmenter:
     """
 
     def __init__(self, scores: Mapping[str, float], merges: bool):
-        self._scores = scores
+        self._scores, self._merges = scores, merges
         self._longest = max(map(len, scores))
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         # For each way that a piece can begin, the whole pieces that this beginning ends with, longest first.
         beginnings = {piece[: end + 1] for piece in scores for end in range(len(piece))}
         self._candidates = {beginning: self._pieces_ending(beginning) for beginning in beginnings}
-        self._stay_apart = Memo(self._merges_into)
-        self._best_step: Callable[[Sequence[str], list[Step]], Step] = self._allowed_step if merges else self._top_step
+        self._stay_apart = Memo(partial(_merges_into, scores))
 
     def _pieces_ending(self, text: str) -> tuple[str, ...]:
         return *[text[start:] for start in range(len(text) - 1) if text[start:] in self._scores], text[-1]
 
-    def _merges_into(self, pair: tuple[str, str]) -> bool:
-        parts, scores = list("".join(pair)), self._scores
-        while merges := [(scores[a + b], -at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
-            at = -max(merges)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [piece for piece in pair if piece]
-
     def _allowed_step(self, candidates: Sequence[str], steps: list[Step]) -> Step:
         for piece in candidates[:-1]:
             if self._stay_apart[steps[-len(piece)][0], piece]:
@@ -74,7 +75,7 @@ class Segmenter:
         Only paths to the last boundaries, as many as the longest piece has characters, can still be extended.
         What lies before their meeting point is committed and forgotten.
         """
-        candidates, best_step = self._candidates, self._best_step
+        candidates, best_step = self._candidates, self._allowed_step if self._merges else self._top_step
         steps, window, look_at = [("", 0.0)], "", 2 * self._longest
         for character in text:
             window += character

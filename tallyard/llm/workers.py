@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 def once_per_worker(spark: SparkSession, build: Callable[[], Any]) -> Callable[[], Any]:
     """A function for tasks to call, which gives the result of `build` and runs it only once in each worker.
 
-    What `build` refers to is broadcast, so its size must be bounded.
+    What `build` refers to is broadcast, so its size must be bounded. A worker lets go of the result when it
+    starts a task that has no use for it. A result that refers to itself would hold its memory through that task.
     """
     shipped = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
 
