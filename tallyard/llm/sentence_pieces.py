@@ -16,7 +16,7 @@ from tallyard.llm import arrays
 from tallyard.llm.frames import add_columns, column, text_of
 from tallyard.llm.tokenizer_files import read_tokenizer
 from tallyard.llm.viterbi import Segmenter
-from tallyard.llm.workers import Memo, once_per_worker
+from tallyard.llm.workers import MEMO_ENTRIES, Memo, once_per_worker
 
 # The sign for a space, and the field numbers and constants of the SentencePiece model format.
 _SPACE_MARK = "▁"
@@ -68,7 +68,7 @@ def _word_pattern(pieces: Collection[str], symbols: Collection[str]) -> re.Patte
 class PieceCodec:
     """One model's encoder and decoder. The library only supplies the vocabulary and the normal form of a text."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, memo_entries: int = MEMO_ENTRIES):
         self._library = library = SentencePieceProcessor(model_proto=model)
         model_type = dict(_fields(dict(_fields(model)).get(_MODEL_TRAINER, b""))).get(_TRAINER_MODEL_TYPE, _UNIGRAM)
         if model_type not in (_UNIGRAM, _BPE):
@@ -82,9 +82,9 @@ class PieceCodec:
         self._ids, self._symbols = ids_of(_NORMAL), ids_of(_USER_DEFINED)
         self._byte_ids = {int(piece[1:-1], 16): number for piece, number in ids_of(_BYTE).items()}
         scores = {piece: library.get_score(number) for piece, number in self._ids.items()}
-        self._segmenter = Segmenter(scores, merges=model_type == _BPE)
+        self._segmenter = Segmenter(scores, merges=model_type == _BPE, memo_entries=memo_entries)
         self._words = _word_pattern(self._ids, self._symbols)
-        self._word_ids = Memo(partial(PieceCodec._encode_word, weakref.proxy(self)))
+        self._word_ids = Memo(partial(PieceCodec._encode_word, weakref.proxy(self)), memo_entries)
 
         surfaces = [piece.replace(_SPACE_MARK, " ").encode() for piece in pieces]
         for number in [*ids_of(_UNKNOWN).values(), *ids_of(_CONTROL).values()]:
@@ -129,17 +129,23 @@ class PieceCodec:
         return [str(data[start:end], "utf-8", "replace") for start, end in zip(starts.tolist(), ends.tolist())]
 
 
-def _codec(docs: DataFrame, model_path: str) -> Callable[[], PieceCodec]:
-    return once_per_worker(docs.sparkSession, partial(PieceCodec, read_tokenizer(docs.sparkSession, model_path)))
+def _codec(docs: DataFrame, model_path: str, memo_entries: int = MEMO_ENTRIES) -> Callable[[], PieceCodec]:
+    model = read_tokenizer(docs.sparkSession, model_path)
+    return once_per_worker(docs.sparkSession, partial(PieceCodec, model, memo_entries))
 
 
-def encode_pieces(docs: DataFrame, model_path: str, *, text_col: str = "text") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str, *, memo_entries: int = MEMO_ENTRIES, text_col: str = "text"
+) -> DataFrame:
     """Add `token_ids`, and `lossless`: whether decoding them gives back exactly the text.
 
     A text is not lossless if the model normalises it, lacks one of its characters, or if it holds U+2581,
     which SentencePiece cannot tell from a space. A null text has no ids. Nothing is shuffled.
+
+    Each worker remembers up to `memo_entries` words, and as many pairs of pieces. Fewer save memory and
+    cost time; the ids are the same.
     """
-    codec = _codec(docs, model_path)
+    codec = _codec(docs, model_path, memo_entries)
 
     def encode(texts: pa.Array) -> list:
         texts = arrays.strings(texts)

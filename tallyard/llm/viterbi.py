@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 
-from tallyard.llm.workers import Memo
+from tallyard.llm.workers import MEMO_ENTRIES, Memo
 
 # The best path to a boundary between characters: its last piece, which is also its backpointer, and its score.
 Step = tuple[str, float]
@@ -47,14 +47,14 @@ class Segmenter:
     Tokenization", 2023). So there a step is either allowed or not, and one path reaches each boundary.
     """
 
-    def __init__(self, scores: Mapping[str, float], merges: bool):
+    def __init__(self, scores: Mapping[str, float], merges: bool, memo_entries: int = MEMO_ENTRIES):
         self._scores, self._merges = scores, merges
         self._longest = max(map(len, scores))
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         # For each way that a piece can begin, the whole pieces that this beginning ends with, longest first.
         beginnings = {piece[: end + 1] for piece in scores for end in range(len(piece))}
         self._candidates = {beginning: self._pieces_ending(beginning) for beginning in beginnings}
-        self._stay_apart = Memo(partial(_merges_into, scores))
+        self._stay_apart = Memo(partial(_merges_into, scores), memo_entries)
 
     def _pieces_ending(self, text: str) -> tuple[str, ...]:
         return *[text[start:] for start in range(len(text) - 1) if text[start:] in self._scores], text[-1]

@@ -6,6 +6,9 @@ from typing import Any
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Just under what a dict of 2**20 slots holds.
+MEMO_ENTRIES = 690_000
+
 
 def once_per_worker(spark: SparkSession, build: Callable[[], Any]) -> Callable[[], Any]:
     """A function for tasks to call, which gives the result of `build` and runs it only once in each worker.
@@ -27,7 +30,9 @@ def once_per_worker(spark: SparkSession, build: Callable[[], Any]) -> Callable[[
 class Memo(dict):
     """The results of `compute` for short keys. When full it drops its newest quarter: frequent keys came early."""
 
-    def __init__(self, compute: Callable[[Any], Any], capacity: int = 690_000, longest_key: int = 64):
+    def __init__(self, compute: Callable[[Any], Any], capacity: int = MEMO_ENTRIES, longest_key: int = 64):
+        if capacity < 1:
+            raise ValueError("A memo must have room for one entry at least.")
         super().__init__()
         self._compute, self._capacity, self._longest_key = compute, capacity, longest_key
 

@@ -3,11 +3,12 @@ import weakref
 from pathlib import Path
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from tallyard.llm.sentence_pieces import PieceCodec
 from tallyard.llm.token_counts import TokenCounter
 from tallyard.llm.workers import Memo
-from tests.llm.support import byte_tokenizer, piece_model, prose
+from tests.llm.support import AWKWARD_TEXTS, byte_tokenizer, piece_model, prose
 
 
 @pytest.fixture
@@ -40,3 +41,15 @@ def test_a_full_memo_keeps_its_first_keys_and_stays_right():
     keys = [f"k{number}" for number in range(30)] + ["too long"]
     assert [memo[key] for key in keys] == [key.upper() for key in keys]
     assert len(memo) <= 8 and "k0" in memo and "too long" not in memo
+
+
+def test_a_memo_needs_room():
+    with pytest.raises(ValueError, match="room"):
+        Memo(str.upper, capacity=0)
+
+
+@pytest.mark.parametrize("memo_entries", [1, 10])
+def test_the_size_of_the_memos_changes_no_id(memo_entries):
+    text = " ".join([prose(1, 100), *AWKWARD_TEXTS] * 2)
+    codec = PieceCodec(Path(piece_model()).read_bytes(), memo_entries)
+    assert codec.encode(text).tolist() == SentencePieceProcessor(model_file=piece_model()).encode(text)
