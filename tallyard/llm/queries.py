@@ -68,7 +68,7 @@ def repeated_span_removal(spark: SparkSession, tables_dir: str, min_bytes: int =
 
 def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give each document's text without the lines that occur earlier, and the offsets of what was removed."""
-    return remove_repeated_lines(read_corpus_table(spark, tables_dir, "documents")).select(
+    return remove_repeated_lines(read_corpus_table(spark, tables_dir, "documents"), min_words=1).select(
         "doc_id",
         F.col("kept_text").alias("text"),
         (F.length(text_of("text")) - F.length("kept_text")).cast("long").alias("n_removed"),

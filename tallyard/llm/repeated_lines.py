@@ -16,6 +16,8 @@ from tallyard.llm import arrays
 from tallyard.llm.frames import DOC_KEY, add_columns, attach, column, keyed_texts, settle, text_of
 
 Span = tuple[int, int]
+# A start, an end, and whether they enclose a whole line or paragraph rather than a sentence.
+Unit = tuple[int, int, bool]
 
 _UNIT_ENDS = {"line": re.compile(r"\n(?:\s*\n)?"), "paragraph": re.compile(r"\n\s*\n")}
 _SENTENCE_END = re.compile(r"[.!?]\s+(?=\S)")
@@ -27,48 +29,63 @@ def _normal_form(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
-def _units(text: str, unit_end: re.Pattern, sentences: bool) -> list[Span]:
-    """Each line or paragraph with its line feeds, followed by its sentences if it has several."""
+def _units(text: str, unit_end: re.Pattern, sentences: bool) -> list[Unit]:
+    """Each line or paragraph with its line feeds, followed by its sentences."""
     units = []
     for start, end in pairwise([0, *[found.end() for found in unit_end.finditer(text)], len(text)]):
         if length := len(text[start:end].rstrip()):
-            units.append((start, end))
-            if sentences and (cuts := [found.end() for found in _SENTENCE_END.finditer(text, start, end)]):
-                units += pairwise([start, *cuts, start + length])
+            units.append((start, end, True))
+            if sentences:
+                cuts = [found.end() for found in _SENTENCE_END.finditer(text, start, end)]
+                units += [(low, high, False) for low, high in pairwise([start, *cuts, start + length if cuts else end])]
     return units
 
 
-def _digests(texts: pa.Array, units_of: Callable[[str], list[Span]]) -> list:
+def _digests(texts: pa.Array, units_of: Callable[[str], list[Unit]]) -> list:
     digests, counts = bytearray(), []
     for text in arrays.strings(texts):
         units = units_of(text)
         counts.append(len(units))
-        digests += b"".join([xxhash.xxh3_128_digest(_normal_form(text[start:end]).encode()) for start, end in units])
+        for start, end, is_whole in units:
+            # The seed keeps a short line from passing for a copy of a sentence that it equals by chance.
+            digests += xxhash.xxh3_128_digest(_normal_form(text[start:end]).encode(), is_whole)
     halves = np.frombuffer(digests, np.int64)
     return [arrays.to_lists(arrays.offsets_of(counts), {"high": halves[::2], "low": halves[1::2]})]
 
 
-def _removed_spans(text: str, repeated: list[Span], min_chars: int) -> list[Span]:
-    """The runs of touching repeated units that hold at least one long unit."""
+def _runs(spans: list[Span]) -> list[Span]:
+    """The spans in order, with those that touch or overlap made one."""
     runs = []
-    for start, end in repeated:
-        is_long = len(_normal_form(text[start:end])) >= min_chars
+    for start, end in sorted(spans):
         if runs and start <= runs[-1][1]:
-            runs[-1] = (runs[-1][0], max(runs[-1][1], end), runs[-1][2] or is_long)
+            runs[-1] = (runs[-1][0], max(runs[-1][1], end))
         else:
-            runs.append((start, end, is_long))
-    return [(start, end) for start, end, has_long in runs if has_long]
+            runs.append((start, end))
+    return runs
+
+
+def _removed_spans(text: str, repeated: list[Unit], min_chars: int, min_words: int) -> list[Span]:
+    """The repeated lines or paragraphs of `min_words`, and the runs of touching repeats with `min_chars` in all."""
+    runs = _runs([(start, end) for start, end, _ in repeated])
+    long_runs = [(start, end) for start, end in runs if len(_normal_form(text[start:end])) >= min_chars]
+    whole = [(start, end) for start, end, is_whole in repeated if is_whole]
+    return _runs(long_runs + [(start, end) for start, end in whole if len(text[start:end].split()) >= min_words])
 
 
 def _without_repeats(
-    texts: pa.Array, firsts: pa.ListArray, has_id: pa.Array, units_of: Callable[[str], list[Span]], min_chars: int
+    texts: pa.Array,
+    firsts: pa.ListArray,
+    has_id: pa.Array,
+    units_of: Callable[[str], list[Unit]],
+    min_chars: int,
+    min_words: int,
 ) -> list:
     numbers, offsets = arrays.from_lists(firsts)
     numbers, kept_texts, removed = numbers.to_numpy().tolist(), [], []
     for text, (low, high), took_part in zip(arrays.strings(texts), pairwise(offsets), has_id.to_pylist()):
         own = set(numbers[low:high])
         repeated = [unit for number, unit in enumerate(units_of(text)) if took_part and number not in own]
-        removed.append(_removed_spans(text, repeated, min_chars))
+        removed.append(_removed_spans(text, repeated, min_chars, min_words))
         edges = [0, *[edge for span in removed[-1] for edge in span], len(text)]
         kept_texts.append("".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
     return [kept_texts, removed]
@@ -79,6 +96,7 @@ def remove_repeated_lines(
     unit: str = "line",
     *,
     min_chars: int = 40,
+    min_words: int = 2,
     sentences: bool = True,
     rank_by: Sequence[Column] = (),
     id_col: str = "doc_id",
@@ -88,8 +106,9 @@ def remove_repeated_lines(
 
     Adds `kept_text` and `removed_spans`, half-open character offsets in the original text. Documents rank
     by `rank_by` (ascending, nulls first), then id, then a hash of the text. With `sentences`, the sentences
-    of a unit are hashed as well, which finds a passage that was pasted into the middle of a line. Short
-    units repeat by chance, so those under `min_chars` go only as part of a run of repeats with a longer one.
+    of a unit are hashed as well, which finds a passage that was pasted into the middle of a line.
+    A repeated unit of `min_words` goes however short it is, so with 1 no repeat stays. Units of fewer words
+    and sentences repeat by chance, and go where a run of touching repeats has `min_chars` in all.
     Null texts give empty results, and rows without an id keep all their text.
 
     Only digests are grouped, and each task first reduces its own, so a very common line costs a row per task.
@@ -110,6 +129,6 @@ def remove_repeated_lines(
         .agg(F.collect_list("number").alias("firsts"))
     )
     judged, facts = attach(docs, settle(firsts), id_col, text_col)
-    cut = partial(_without_repeats, units_of=units_of, min_chars=min_chars)
+    cut = partial(_without_repeats, units_of=units_of, min_chars=min_chars, min_words=min_words)
     inputs = text_of(text_col), F.col(facts)["firsts"], column(id_col).isNotNull()
     return add_columns(judged, cut, _RESULTS, *inputs).drop(facts)

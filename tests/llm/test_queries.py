@@ -1,5 +1,6 @@
 """Every query on the sample tables, against SQL, brute force, the tokenizer libraries or held-out labels."""
 
+import re
 import zlib
 
 import pytest
@@ -38,6 +39,15 @@ def test_repeated_line_removal_leaves_no_long_line_twice_and_loses_no_word(spark
     assert set(" ".join(kept).casefold().split()) == {word for doc in docs for word in doc["text"].casefold().split()}
 
 
+def test_repeated_line_removal_removes_every_later_copy_of_a_line(spark, sample_tables, docs):
+    removed, seen = dict(rows(queries.repeated_line_removal(spark, sample_tables), "doc_id", "removed_spans")), set()
+    for doc in docs:
+        for line in re.finditer(r"\S(?:.*\S)?", doc["text"]):
+            if line[0] in seen:
+                assert any(span["start"] <= line.start() < line.end() <= span["end"] for span in removed[doc["doc_id"]])
+            seen.add(line[0])
+
+
 def test_piece_encoding(spark, sample_tables, docs):
     encoded = SentencePieceProcessor(model_file=piece_model()).encode([doc["text"] for doc in docs])
     expected = [(doc["doc_id"], ids, len(ids), True) for doc, ids in zip(docs, encoded)]

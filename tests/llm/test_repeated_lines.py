@@ -37,6 +37,22 @@ def test_short_lines_go_only_together_with_a_long_one(spark):
     assert kept(spark, texts)[1:] == ["Yes.\nSomething new", "New\n"]
 
 
+def test_a_lone_short_line_goes_from_its_second_occurrence(spark):
+    texts = ["One\nAll rights reserved.\nTwo", "Three\nall rights  reserved.\nFour"]
+    assert kept(spark, texts) == [texts[0], "Three\nFour"]
+
+
+def test_a_run_of_short_repeats_counts_by_its_total_length(spark):
+    menu, passage = "Home\nProducts\nServices\nCareers\nContact\nImprint\n", "We came early. We saw it all. We left late."
+    texts = [f"{menu}One. {passage} Two.", f"{menu}Three. {passage} Four.", "Five. We came early. Six."]
+    assert kept(spark, texts) == [texts[0], "Three. Four.", texts[2]]
+
+
+def test_the_earliest_short_line_stays_though_it_equals_an_earlier_sentence(spark):
+    texts = ["Is it so? Yes.", "Yes.\nOne", "Yes.\nTwo"]
+    assert kept(spark, texts, min_words=1) == [*texts[:2], "Two"]
+
+
 def test_a_passage_in_the_middle_of_a_line_is_found_by_its_sentences(spark):
     passage = " ".join(f"{prose(seed, 12)}." for seed in range(5))
     texts = [f"One start. {passage} One end.", f"Another start. {passage} Another end."]
