@@ -24,6 +24,9 @@ _SLOT_BITS = 20
 _N_PROBES = 2
 # An n-gram belongs to a language that uses it at least this often, relative to the language that uses it most.
 _MIN_RELATIVE_RATE = 0.1
+# A text passes for a language from this share of the score that nine in ten of its held-out texts reach.
+_SCORE_MARGIN, _LOW_QUANTILE = 0.6, 0.1
+_N_FOLDS = 5
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
@@ -127,3 +130,25 @@ def identify_languages(docs: DataFrame, model: LanguageFilters, *, text_col: str
     filters = once_per_worker(docs.sparkSession, lambda: model)
     results = "lang_pred string, lang_score double"
     return add_columns(docs, lambda texts: filters().predict(arrays.strings(texts)), results, text_of(text_col))
+
+
+def rejection_thresholds(
+    labelled: DataFrame,
+    *,
+    max_rows: int = 20_000,
+    max_bytes: int = 32 << 20,
+    text_col: str = "text",
+    label_col: str = "lang",
+) -> dict[str, float]:
+    """For each label, the `lang_score` under which a text is taken to be in some unlearned language.
+
+    A fifth of the training sample is scored by filters learned from the rest. Each language has its own threshold,
+    as scores depend on the script and the number of examples. One with no rightly named held-out text has none.
+    """
+    examples = labelled.select(column(label_col).cast("string").alias("label"), text_of(text_col).alias("text"))
+    examples = examples.where(F.col("label").isNotNull() & (F.col("text") != ""))
+    sample = settle(bounded_sample(examples, max_rows, max_bytes, by="label"))
+    held_out = F.crc32("text") % _N_FOLDS == 0
+    model = train_language_filters(sample.where(~held_out), max_rows=max_rows, max_bytes=max_bytes, label_col="label")
+    right = identify_languages(sample.where(held_out), model).where(F.col("lang_pred") == F.col("label"))
+    return dict(right.groupBy("label").agg(F.percentile("lang_score", _LOW_QUANTILE) * _SCORE_MARGIN).collect())
