@@ -4,10 +4,10 @@ Every item-sized window of every document is compared with every item through lo
 its random-walk embedding. Two walks drift apart over a long string, so the walk starts afresh on each
 *tile*, a fixed stretch of the document, and a window is a candidate if any of its tiles collides with the
 item's. Overlapping windows share their tiles, and items are hashed at every shift so that they line up.
+An item too short for tiles is a *phrase*, which is hashed whole and looked for between word boundaries.
 """
 
 import math
-import warnings
 import zlib
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -31,6 +31,8 @@ _LETTERS_AND_DIGITS = "LMN"
 _N_SAMPLES = 12
 _TRIALS_PER_ITEM = 8
 _MAX_REPETITIONS = 128
+# The tile width of a phrase.
+_NO_TILES = 0
 # The Bloom filter of the items' hashes sets four bits of one word for each, and is at most 64 MB.
 _FILTER_SHIFTS, _FILTER_WORD_SHIFT, _MAX_FILTER_WORDS = (0, 6, 12, 18), 24, 1 << 23
 _TILES = "tiles array<struct<hash: long, at: long>>"
@@ -70,24 +72,62 @@ def _trials(pattern: str, width: int, n_edits: int, hashes: Hashes) -> np.ndarra
     return needed
 
 
-def _repetitions(items: DataFrame, hashes: Hashes, target_recall: float) -> dict[int, int]:
-    """For each tile width, the fewest repetitions that find `target_recall` of the most heavily edited copies."""
+def _repetitions(items: DataFrame, hashes: Hashes, target_recall: float) -> dict[int, int | None]:
+    """For each tile width, the fewest repetitions that find `target_recall` of the most heavily edited copies.
+
+    A width that `_MAX_REPETITIONS` do not bring there gets None.
+    """
 
     def run_trials(*columns: pa.Array) -> list:
         return [[_trials(*item, hashes) for item in zip(*[values.to_pylist() for values in columns])]]
 
     tried = add_columns(items, run_trials, "needed array<int>", F.col("pattern"), F.col("width"), F.col("max_edits"))
-    quantiles = tried.select("width", F.explode("needed").alias("n")).groupBy("width")
-    needed = dict(quantiles.agg(F.ceil(F.percentile("n", target_recall))).collect())
-    if max(needed.values(), default=0) > _MAX_REPETITIONS:
-        warnings.warn(f"{_MAX_REPETITIONS} repetitions miss the target recall; use narrower tiles.", stacklevel=3)
-    return {width: min(n, _MAX_REPETITIONS) for width, n in needed.items()}
+    by_width = tried.select("width", F.explode("needed").alias("n")).groupBy("width")
+    recall = F.avg((F.col("n") <= _MAX_REPETITIONS).cast("int"))
+    fewest = F.least(F.ceil(F.percentile("n", target_recall)), F.lit(_MAX_REPETITIONS))
+    return dict(by_width.agg(F.when(recall >= target_recall, fewest)).collect())
+
+
+def _calibrated(
+    items: DataFrame, hashes: Hashes, target_recall: float, tile_widths: Sequence[int]
+) -> tuple[DataFrame, dict[int, int]]:
+    """The items, with their tiles narrowed until they reach `target_recall`, and each width's repetitions."""
+    while True:
+        repetitions = _repetitions(items.where(F.col("width") != _NO_TILES), hashes, target_recall)
+        missed = [width for width, n in repetitions.items() if n is None]
+        if not missed:
+            return items, repetitions
+        if 1 in missed:
+            raise ValueError("No tile is narrow enough to reach target_recall with so many edits.")
+        narrower = {wide: max((width for width in tile_widths if width < wide), default=wide // 2) for wide in missed}
+        items = items.replace(narrower, subset="width")
+
+
+def _hash_phrases(points: np.ndarray, offsets: np.ndarray, lengths: Sequence[int], passes: Callable) -> list:
+    """The hash and first start in each text of all runs of whole words that have one of `lengths` and pass."""
+    starts = np.flatnonzero((points[:-1] == arrays.SPACE) & (points[1:] != arrays.SPACE)) + 1
+    state, found = np.zeros(len(starts), np.uint64), []
+    for length in range(1, max(lengths) + 1):
+        starts = starts[: np.searchsorted(starts, len(points) - length)]
+        state = arrays.mix(state[: len(starts)] + points[starts + length - 1])
+        if length in lengths:
+            ends_word = points[starts + length] == arrays.SPACE
+            values = (state[ends_word] >> 16).view(np.int64)
+            hits = np.stack((values, starts[ends_word]))[:, passes(values)]
+            owners = np.searchsorted(offsets, hits[1])
+            found.append(hits[:, np.unique(np.stack((hits[0], owners)), axis=1, return_index=True)[1]])
+    return found
 
 
 def _hash_tiles(
-    texts: pa.Array, hashes: Hashes, repetitions: Mapping[int, int], every_shift: bool, passes: Callable
+    texts: pa.Array,
+    hashes: Hashes,
+    repetitions: Mapping[int, int],
+    phrase_lengths: Sequence[int],
+    every_shift: bool,
+    passes: Callable,
 ) -> list:
-    """For each text, the hash and place of its tiles under every repetition, as far as a hash `passes`."""
+    """For each text, the hash and place of its phrases and of its tiles under every repetition, if it `passes`."""
     points, offsets = arrays.folded(arrays.strings(texts), _LETTERS_AND_DIGITS)
     symbols, firsts, lengths = symbols_of(points), offsets[:-1] + 1, np.diff(offsets) - 2
     found = [np.zeros((2, 0), np.int64)]
@@ -100,6 +140,8 @@ def _hash_tiles(
             values = hashes()[width, repetition](windows)
             wanted = passes(values)
             found.append(np.stack((values[wanted], starts[wanted])))
+    if phrase_lengths:
+        found += _hash_phrases(points, offsets, phrase_lengths, passes)
     found = np.hstack(found)
     values, starts = found[:, found[1].argsort()]
     tile_offsets = np.searchsorted(starts, offsets)
@@ -112,8 +154,8 @@ def _index(items: DataFrame, hashes: Hashes, repetitions: Mapping[int, int]) ->
     def hash_items(patterns: pa.Array, widths: pa.Array) -> list:
         lists = []
         for at, width in enumerate(widths.to_pylist()):
-            own = {width: repetitions[width]}
-            lists += _hash_tiles(patterns[at : at + 1], hashes, own, every_shift=True, passes=lambda _: slice(None))
+            own = ({}, [len(patterns[at].as_py())]) if width == _NO_TILES else ({width: repetitions[width]}, [])
+            lists += _hash_tiles(patterns[at : at + 1], hashes, *own, every_shift=True, passes=lambda _: slice(None))
         return [pa.concat_arrays(lists)]
 
     hashed = add_columns(items, hash_items, _TILES, F.col("pattern"), F.col("width")).select("item", F.inline("tiles"))
@@ -142,9 +184,11 @@ def _items(benchmark: DataFrame, max_edit_ratio: float, min_item_chars: int, til
     """The distinct normal forms, each with its allowed edits and the widest tile that any copy of it must hold."""
     normal = add_columns(benchmark, lambda texts: [_normal_forms(texts)], "pattern string", F.col("text"))
     length = F.length("pattern")
-    max_edits = F.floor(length * max_edit_ratio)
+    is_phrase = length < min_item_chars
+    max_edits = F.when(is_phrase, 0).otherwise(F.floor(length * max_edit_ratio))
     width = F.array_max(F.filter(F.lit(list(tile_widths)), lambda width: 2 * width - 1 <= length - max_edits))
-    distinct = normal.where(length >= min_item_chars).groupBy("pattern").agg(F.min("item_id").alias("item_id"))
+    width = F.when(is_phrase, _NO_TILES).otherwise(width)
+    distinct = normal.where(length > 0).groupBy("pattern").agg(F.min("item_id").alias("item_id"))
     return distinct.withColumns({"item": F.xxhash64("pattern"), "max_edits": max_edits, "width": width})
 
 
@@ -154,6 +198,8 @@ def _distance(text: str, suspect: dict) -> int:
     Beyond the item's allowed edits, the result is only known to be too large.
     """
     pattern, max_edits = suspect["pattern"], suspect["max_edits"]
+    if suspect["width"] == _NO_TILES:
+        return int(f" {pattern} " not in f" {text} ")
     margin, stretches = max_edits + suspect["width"], []
     for place in suspect["places"]:
         start, end = max(place["earliest"] - margin, 0), place["latest"] + len(pattern) + margin
@@ -189,9 +235,10 @@ def find_benchmark_leaks(
     `benchmark` has `item_id` and `text`. Texts are compared in lower case, with one space for each run of
     anything but letters and digits. An item is held if at most `max_edit_ratio` of its length in edits makes
     it part of the text. Unedited copies are always found. Hashing is repeated until it finds `target_recall`
-    of trial copies of the items that have all the allowed edits.
+    of trial copies of the items that have all the allowed edits, on narrower tiles where repeating is not enough.
 
-    Items that are null or shorter than `min_item_chars` prove nothing and are ignored; equal items count as
+    An item shorter than `min_item_chars` is held only unedited and as whole words, so an item that is a common
+    word marks every text with that word. Items without a letter or digit match nothing; equal items count as
     one, under their least id. A null text is clean. Rows without an id are searched like any other. Only a
     filter of bounded size is broadcast, so the benchmark may be of any size.
     """
@@ -200,10 +247,13 @@ def find_benchmark_leaks(
     hashes = once_per_worker(docs.sparkSession, lambda: Memo(lambda key: WalkHash(*key, _N_SAMPLES)))
     benchmark = benchmark.select(column("item_id").cast("long").alias("item_id"), text_of("text").alias("text"))
     items = settle(_items(benchmark, max_edit_ratio, min_item_chars, tile_widths))
-    repetitions = _repetitions(items, hashes, target_recall)
+    items, repetitions = _calibrated(items, hashes, target_recall, tile_widths)
+    phrases = items.where(F.col("width") == _NO_TILES)
+    lengths = [row[0] for row in phrases.select(F.length("pattern")).distinct().collect()]
     index = settle(_index(items, hashes, repetitions))
 
-    probe = partial(_hash_tiles, hashes=hashes, repetitions=repetitions, every_shift=False, passes=_prefilter(index))
+    hash_tiles = partial(_hash_tiles, hashes=hashes, repetitions=repetitions, phrase_lengths=lengths)
+    probe = partial(hash_tiles, every_shift=False, passes=_prefilter(index))
     tiles = add_columns(keyed_texts(docs, id_col, text_col), probe, _TILES, F.col("text"))
     place = F.expr("struct(at - last_at AS earliest, at - first_at AS latest)")
     collisions = tiles.select(*DOC_KEY, F.inline("tiles")).join(index, "hash").groupBy(*DOC_KEY, "item")

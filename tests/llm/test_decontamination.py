@@ -78,10 +78,22 @@ def test_part_of_an_item_is_no_leak(spark):
     assert leaks(spark, [item[: len(item) // 2] + prose(2, 60)], [(1, item)]) == [[]]
 
 
+def test_a_short_item_is_found_unedited_and_as_whole_words(spark):
+    texts = ["Quiz: WHO wrote  it? 42, 42", "who wrote it", "who wrote items 142", "who wrote", "it", "who wrate it"]
+    assert leaks(spark, texts, [(1, "Who wrote it?"), (2, "42"), (3, "?!")]) == [[(1, 0), (2, 0)], [(1, 0)], *[[]] * 4]
+
+
+def test_tiles_are_narrowed_where_repetitions_miss_the_target_recall(spark):
+    draw, items = random.Random(0), [prose(seed, 20)[:23] + "x" for seed in range(100)]
+    texts = [misspelt(item, 6, draw) for item in items]
+    found = leaks(spark, texts, list(enumerate(items)), max_edit_ratio=0.25)
+    assert sum(number in dict(own) for number, own in enumerate(found)) >= 97
+
+
 def test_odd_items(spark):
     one, other = prose(1, 20), "これはテストのために作られた十分に長い日本語の文章です"
     items = [(1, None), (2, ""), (3, "the"), (5, one), (4, one.title()), (None, other), (6, "a" * 300)]
-    assert leaks(spark, [f"the {one} {other}", "a" * 50_000], items) == [[(None, 0), (4, 0)], [(6, 0)]]
+    assert leaks(spark, [f"the {one} {other}", "a" * 50_000], items) == [[(None, 0), (3, 0), (4, 0)], [(6, 0)]]
 
 
 def test_an_empty_benchmark_finds_nothing(spark):
