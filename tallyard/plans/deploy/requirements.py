@@ -11,7 +11,7 @@ from tallyard.functions.packages import canonical_name
 from tallyard.functions.text import utf8_text
 from tallyard.operators.reconcile import overlay, resolve_layers
 from tallyard.operators.rows import Record, map_rows
-from tallyard.operators.skew import lookup
+from tallyard.operators.skew import lookup, shuffle_partitions
 from tallyard.operators.text import check_markers
 from tallyard.plans.deploy.files import FILE_KEY, PLUGIN_FOLDER, REQUIREMENTS_PATH, on_side, remote_requirements
 from tallyard.sources.files import write_report, write_table
@@ -101,9 +101,11 @@ def requirements_bundle(
         .where(F.isnotnull("file_bytes") & F.col("name").rlike(r"\A[^./][^/]*\z"))
         .distinct()
         .transform(lookup, bundles.select("env_id", "archive"), "env_id", "inner")
+        .repartitionByRange(shuffle_partitions(files), "archive", "name")
     )
     with Snapshots(spark, f"{output_folder(spark, output_dir)}/bundles").draft() as folder:
-        packed = pack_archives(members, folder, "archive", "name", "file_bytes")
+        # Each range of names is a run, so many tasks lay out a large bundle whatever its members are called.
+        packed = pack_archives(members, folder, "archive", "name", "file_bytes", run=F.spark_partition_id())
         write_files(bundles, folder, "text_file", "packaged_text")
         contents = _inspect_bundles(packed.where("member_no = 1").select("archive"), folder)
         catalog = bundles.join(contents, "archive", "left").selectExpr(
