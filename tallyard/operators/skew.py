@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyard.sources.folders import stage
 
+_TASK_BYTES = 64 << 20
+# About what a value takes in a sort or a hash table, apart from its text.
+_FIELD_BYTES = 16
+
 
 def shuffle_partitions(df: DataFrame) -> int:
     """How many tasks the session gives a shuffle before any are merged."""
@@ -16,6 +20,17 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_to_hold(df: DataFrame) -> int:
+    """Among how many tasks to share `df`, which is read once, so that each holds about `_TASK_BYTES` of it.
+
+    Spark sizes tasks by compressed bytes, and makes no more than the session's shuffle partitions. For text
+    that compresses well, that leaves each task many times as much to sort. No core is left without a task.
+    """
+    texts = [F.zeroifnull(F.octet_length(df[name])) for name, kind in df.dtypes if kind in ("string", "binary")]
+    n_bytes = df.agg(F.sum(sum(texts, F.lit(_FIELD_BYTES * len(df.columns)).cast("long")))).first()[0] or 0
+    return max(n_bytes // _TASK_BYTES + 1, df.sparkSession.sparkContext.defaultParallelism)
+
+
 def bounds(df: DataFrame, col: str) -> tuple[Any, Any]:
     """The least and greatest value of a column. As literals in a filter, they let another table's scan skip files."""
     return tuple(df.agg(F.min(col), F.max(col)).first())

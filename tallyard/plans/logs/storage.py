@@ -13,7 +13,7 @@ from tallyard.operators.days import within_days
 from tallyard.operators.logs import parse_log_paths
 from tallyard.operators.masking import redact_secrets
 from tallyard.operators.recency import newest
-from tallyard.operators.skew import bounds, lookup
+from tallyard.operators.skew import bounds, tasks_to_hold
 from tallyard.plans.logs.records import BLOCK_OF_LINE, LINE_KEY, distinct_lines, line_blocks
 from tallyard.sources.files import copy_dataset, read_like, write_days, write_table
 from tallyard.sources.folders import Folder, output_folder, stage
@@ -136,11 +136,15 @@ def rotated_lines(logs: DataFrame, limits: Sequence[int], keep_files: int) -> Da
 
     Sizes are first summed per minute, of which the calendar bounds the number. That shows where the kept
     files can begin at the earliest. Only the lines from there on, a few files' worth, are shuffled and ordered.
+    The number of tasks grows with the logs, so that the share of each does not.
     """
     order = ["shipped_at", *LINE_KEY]
     lines = logs.selectExpr("env_id", *order, "line_text", "coalesce(octet_length(line_text), 0) + 1L AS size")
+    n_tasks = tasks_to_hold(lines)
     minutes = (
         lines.drop("line_text")
+        .withColumn("block", F.expr(BLOCK_OF_LINE))
+        .repartition(n_tasks, "job_id", "block")
         .distinct()
         .groupBy("env_id", minute_of(F.col("shipped_at")).alias("minute"))
         .agg(F.sum("size").alias("size"))
@@ -149,8 +153,14 @@ def rotated_lines(logs: DataFrame, limits: Sequence[int], keep_files: int) -> Da
     # Where a minute ends a line begins, but for the very last. So the ends name one file more than surely exist.
     tails = _in_newest_files(minutes, "end", limits, keep_files + 1).groupBy("env_id")
     tails = tails.agg(F.min("minute").alias("since"), F.expr("min(end - size) AS skipped"))
-    recent = lookup(lines, tails, "env_id", "inner").where("shipped_at >= since").repartition("env_id").distinct()
-    end = F.col("skipped") + F.sum("size").over(Window.partitionBy("env_id").orderBy(*order))
+    # Only environments that lose lines need the join. Once stored, Spark sees when they are few enough to broadcast.
+    recent = (
+        lines.join(stage(tails.where("skipped > 0")), "env_id", "left")
+        .where("env_id IS NOT NULL AND shipped_at >= coalesce(since, shipped_at)")
+        .repartition(n_tasks, "env_id")
+        .distinct()
+    )
+    end = F.zeroifnull("skipped") + F.sum("size").over(Window.partitionBy("env_id").orderBy(*order))
     return _in_newest_files(recent.select(*lines.columns, end.alias("end")), "end - size", limits, keep_files)
 
 

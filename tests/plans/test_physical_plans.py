@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallyard.operators.days import on_days
 from tallyard.operators.recency import keep_latest
@@ -12,7 +13,7 @@ from tallyard.plans import environments, logs, orders, runs
 from tallyard.plans.logs.storage import file_logs, rotated_lines
 from tallyard.plans.orders.reports import payload_reports
 from tallyard.sources.tables import read_table
-from tests.support import plan_of
+from tests.support import deliver, log_line, plan_of, rows
 
 
 @pytest.fixture(autouse=True)
@@ -53,6 +54,20 @@ def test_rotation_shuffles_text_once(spark, sample_tables, capsys):
     assert sum("line_text" in columns for columns in shuffled) == 1
 
 
+@pytest.fixture
+def many_tasks_of_logs(tables, monkeypatch):
+    """Tables with 6,000 lines made up for the test, which fill some fifty tasks of a much reduced size."""
+    monkeypatch.setattr("tallyard.operators.skew._TASK_BYTES", 25_000, raising=False)
+    deliver(tables, task_logs=[log_line(job, n, "x" * 100, env_id=job) for job in range(2000) for n in range(3)])
+    return tables
+
+
+def test_rotation_takes_more_tasks_for_more_lines(spark, many_tasks_of_logs):
+    kept = rotated_lines(read_table(spark, many_tasks_of_logs, "task_logs"), [10_000], 3)
+    shares = [n for _, n in rows(kept.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == 6000 and max(shares) < 300
+
+
 def test_chosen_days_reach_the_scan_as_ranges(spark, sample_tables):
     days = [date(2025, 2, day) for day in (1, 2, 5)]
     plan = plan_of(on_days(read_table(spark, sample_tables, "order_payloads"), "event_ts", days))
