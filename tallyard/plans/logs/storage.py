@@ -44,13 +44,15 @@ def file_logs(logs: DataFrame, output_dir: str, run_day: date | None = None) ->
     """File the lines of all runs, or of one `run_day`, in `lines`, replacing what was filed for them.
 
     A folder per attempt would mean billions of tiny files. Instead `lines` is divided by run day and
-    sorted by attempt, so that Parquet's statistics lead to one attempt's log.
+    sorted by attempt, so that Parquet's statistics lead to one attempt's log. The number of tasks that sort
+    grows with the lines to be filed, so that the share of each does not.
     """
     if run_day is not None:
         logs = logs.where(F.col("log_path").contains(f"/{run_day.isoformat()}T"))
     placed = parse_log_paths(logs, "log_path").where("run_ts IS NOT NULL")
     filed = placed.drop("log_path").withColumn("run_day", day_of("run_ts"))
-    write_days(filed, f"{output_dir}/lines", "run_day", run_day, sort_by=[*_ATTEMPT_KEY, *LINE_KEY], distinct=True)
+    order, n_tasks = [*_ATTEMPT_KEY, *LINE_KEY], tasks_to_hold(logs)
+    write_days(filed, f"{output_dir}/lines", "run_day", run_day, sort_by=order, distinct=True, n_tasks=n_tasks)
 
 
 def filed_lines(spark: SparkSession, output_dir: str) -> DataFrame:

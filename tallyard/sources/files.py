@@ -41,13 +41,20 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _arranged(df: DataFrame, by: Sequence[str], sort_by: Sequence[str], distinct: bool = False) -> DataFrame:
+def _arranged(
+    df: DataFrame, by: Sequence[str], sort_by: Sequence[str], distinct: bool = False, n_tasks: int | None = None
+) -> DataFrame:
     """Lay rows out so that a small partition gets one file and a large one is shared among many tasks.
 
     With `sort_by`, each file covers a range of its own, and a reader can skip all the others. Copies of a
     row share a range, so `distinct` drops them without another shuffle.
     """
-    spread = df.repartitionByRange(*by, *sort_by) if sort_by else df.hint("rebalance", *by)
+    if not sort_by:
+        spread = df.hint("rebalance", *by)
+    elif n_tasks:
+        spread = df.repartitionByRange(n_tasks, *by, *sort_by)
+    else:
+        spread = df.repartitionByRange(*by, *sort_by)
     return (spread.distinct() if distinct else spread).sortWithinPartitions(*by, *sort_by)
 
 
@@ -64,19 +71,26 @@ def write_runs(df: DataFrame, path: str, by: Sequence[str], sort_by: Sequence[st
 
 
 def write_days(
-    df: DataFrame, path: str, day_col: str, day: date | None = None, sort_by: Sequence[str] = (), distinct: bool = False
+    df: DataFrame,
+    path: str,
+    day_col: str,
+    day: date | None = None,
+    sort_by: Sequence[str] = (),
+    distinct: bool = False,
+    n_tasks: int | None = None,
 ) -> None:
     """Replace a table divided by day: all of it, or only `day`, which may thereby become empty.
 
     A table written whole is marked complete, which tells a later run that it need not start over.
+    `n_tasks` share the sorting by `sort_by`; without it Spark chooses their number.
     """
     if day is None:
-        _write_partitions(_arranged(df, [day_col], sort_by, distinct), path, [day_col], "static")
+        _write_partitions(_arranged(df, [day_col], sort_by, distinct, n_tasks), path, [day_col], "static")
         Folder(df.sparkSession, path).mark_complete()
         return
     rows = df.where(df[day_col] == day).drop(day_col)
     if sort_by:
-        rows = _arranged(rows, [], sort_by, distinct)
+        rows = _arranged(rows, [], sort_by, distinct, n_tasks)
     elif distinct:
         rows = rows.distinct()
     rows.write.mode("overwrite").parquet(f"{path}/{day_col}={day.isoformat()}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyard.operators.days import on_days
 from tallyard.operators.recency import keep_latest
 from tallyard.plans import environments, logs, orders, runs
-from tallyard.plans.logs.storage import file_logs, rotated_lines
+from tallyard.plans.logs.storage import file_logs, filed_lines, rotated_lines
 from tallyard.plans.orders.reports import payload_reports
 from tallyard.sources.tables import read_table
 from tests.support import deliver, log_line, plan_of, rows
@@ -68,6 +68,13 @@ def test_rotation_takes_more_tasks_for_more_lines(spark, many_tasks_of_logs):
     assert sum(shares) == 6000 and max(shares) < 300
 
 
+@pytest.mark.parametrize("run_day", [None, date(2025, 2, 1)])
+def test_filing_takes_more_tasks_for_more_lines(spark, many_tasks_of_logs, out, run_day):
+    file_logs(read_table(spark, many_tasks_of_logs, "task_logs"), out, run_day)
+    shares = [n for _, n in rows(filed_lines(spark, out).groupBy("_metadata.file_path").count())]
+    assert sum(shares) == 6000 and max(shares) < 300
+
+
 def test_chosen_days_reach_the_scan_as_ranges(spark, sample_tables):
     days = [date(2025, 2, day) for day in (1, 2, 5)]
     plan = plan_of(on_days(read_table(spark, sample_tables, "order_payloads"), "event_ts", days))
