@@ -69,11 +69,9 @@ def log_anomaly_scores(
         lines = stage(lines)
         templates = stage(learn_templates(lines))
     counts = stage(
-        lines.groupBy("job_id", "shape")
-        .count()
-        .join(templates.select("shape", "template_id"), "shape", "left")
+        lines.join(templates.select("shape", "template_id"), "shape", "left")
         .groupBy("job_id", F.coalesce("template_id", "shape").alias("template_id"))
-        .agg(F.sum("count").alias("n"))
+        .agg(F.count("*").alias("n"))
         .join(read_table(spark, tables_dir, "task_runs").selectExpr("job_id", WORK_KIND), "job_id")
     )
     texts = templates.select("template_id", "template").distinct()

@@ -9,15 +9,16 @@ far fewer shapes. Those words start out as slots, and the data then corrects the
    provided that this unites the pattern with a common one or with several others.
 
 Neighbouring slots are joined, so lists of any length share one template. All learning is counting
-and joining, so it does not depend on the order of the lines. A shape has the `sample` words of one of
+and joining, so it does not depend on the order of the lines. A shape has the `sample` text of one of
 its lines and its current `words`, where null is a slot. Shapes with equal `words` share a `pattern`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.binding import with_once
 from tallyard.operators.logs import parse_logs
-from tallyard.operators.skew import lookup
+from tallyard.operators.skew import lookup, tasks_to_hold
 from tallyard.plans.logs.records import LINE_KEY, distinct_lines
 from tallyard.sources.files import write_table
 from tallyard.sources.folders import output_folder, stage
@@ -34,8 +35,9 @@ _TEMPLATE = f"array_join({_SLOTS_JOINED}, ' ', '{SLOT}')"
 
 
 def _initial_shapes(lines: DataFrame) -> DataFrame:
-    shapes = lines.groupBy("shape").agg(F.count("*").alias("n_lines"), F.split(F.min("text"), " ").alias("sample"))
-    return shapes.withColumn("words", F.expr("transform(sample, word -> IF(word RLIKE '[0-9]', NULL, word))"))
+    samples = stage(lines.groupBy("shape").agg(F.count("*").alias("n_lines"), F.min("text").alias("sample")))
+    words = F.expr("transform(split(sample, ' '), word -> IF(word RLIKE '[0-9]', NULL, word))")
+    return samples.repartition(tasks_to_hold(samples), "shape").withColumn("words", words)
 
 
 def _revise(shapes: DataFrame, evidence: DataFrame, on: str, new_word: str) -> DataFrame:
@@ -56,16 +58,30 @@ def _contexts(shapes: DataFrame) -> DataFrame:
     )
 
 
+def _halves(shapes: DataFrame) -> DataFrame:
+    """A hash of the `half` of the words on each `side`. Shapes that differ in one word agree in one of the two."""
+    pieces = ("slice(words, 1, INT(size(words) / 2))", "slice(words, INT(size(words) / 2) + 1, size(words))")
+    hashes = [F.xxhash64(F.size("words"), F.array_join(F.expr(piece), " ", "\t")) for piece in pieces]
+    return shapes.select("shape", F.lit(True).alias("is_new"), F.posexplode(F.array(*hashes)).alias("side", "half"))
+
+
+def _sharing_a_half(shapes: DataFrame, halves: DataFrame, min_shapes: int) -> DataFrame:
+    """The shapes with a half that `min_shapes` or more have, one of them newly. No others can share a new context."""
+    shared = halves.groupBy("side", "half").agg(((F.count("*") >= min_shapes) & F.bool_or("is_new")).alias("wanted"))
+    return shapes.join(lookup(halves, shared.where("wanted"), ["side", "half"], "left_semi"), "shape", "left_semi")
+
+
 def _open_varying_words(shapes: DataFrame, min_variants: int) -> DataFrame:
     """Open a slot wherever shapes agree in all other words, until there is no such place left.
 
-    A pass stores only the shapes that it changed, and the next looks only at the contexts that those are in now.
+    A pass stores only the shapes that it changed, and the next looks only at the shapes that are now near those.
+    A shape that is near no other is never taken apart into words, however long it is.
     """
-    shapes, touched = stage(shapes), None
+    shapes = stage(shapes)
+    halves = stage(_halves(shapes))
     while True:
-        contexts = _contexts(shapes).select("shape", "context", "pos", "word")
-        if touched is not None:
-            contexts = contexts.join(_contexts(touched), "context", "left_semi")
+        near = stage(_sharing_a_half(shapes, halves, min(min_variants, 2)))
+        contexts = _contexts(near).select("shape", "context", "pos", "word")
         varying = (
             contexts.groupBy("context")
             .agg(F.count_distinct("word").alias("n_variants"), F.bool_or(F.isnull("word")).alias("has_slot"))
@@ -74,23 +90,25 @@ def _open_varying_words(shapes: DataFrame, min_variants: int) -> DataFrame:
         places = lookup(contexts.where("word IS NOT NULL"), varying, "context", "left_semi")
         opened = places.groupBy("shape").agg(F.collect_list("pos").alias("opened"))
         words = F.expr("transform(words, (word, pos) -> IF(array_contains(opened, pos), NULL, word))")
-        touched = stage(shapes.join(opened, "shape").withColumn("words", words).drop("opened"))
+        touched = stage(near.join(opened, "shape").withColumn("words", words).drop("opened"))
         if touched.isEmpty():
             return shapes
         shapes = shapes.join(touched, "shape", "left_anti").unionByName(touched)
+        unchanged = halves.join(touched, "shape", "left_anti").withColumn("is_new", F.lit(False))
+        halves = unchanged.unionByName(_halves(touched))
 
 
 def _steady_slots(shapes: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per common pattern, the places that only ever hold one word: those whose least and greatest hash agree."""
-    extremes = (
-        lines.selectExpr("shape", "posexplode(split(text, ' ')) AS (pos, word)")
-        .groupBy("shape", "pos")
-        .agg(F.expr("min(xxhash64(word)) AS low"), F.expr("max(xxhash64(word)) AS high"))
-    )
+    """Per common pattern, the slots that only ever hold one word: those whose least and greatest hash agree."""
+    slots = "array_compact(transform(words, (word, pos) -> IF(word IS NULL, pos, NULL))) AS slots"
+    common = stage(shapes.where("NOT is_rare").selectExpr("shape", "pattern", slots)).where("size(slots) > 0")
     return (
-        extremes.join(shapes.where("NOT is_rare").select("shape", "pattern"), "shape")
+        lines.join(common, "shape")
+        .selectExpr("pattern", "slots", "split(text, ' ') AS line_words")
+        .selectExpr("pattern", "line_words", "explode(slots) AS pos")
+        .selectExpr("pattern", "pos", "xxhash64(get(line_words, pos)) AS word_hash")
         .groupBy("pattern", "pos")
-        .agg(F.expr("min(low) = max(high) AS is_steady"))
+        .agg(F.expr("min(word_hash) = max(word_hash) AS is_steady"))
         .where("is_steady")
         .groupBy("pattern")
         .agg(F.collect_list("pos").alias("evidence"))
@@ -99,10 +117,12 @@ def _steady_slots(shapes: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _trusted_words(shapes: DataFrame, min_lines: int) -> DataFrame:
     """Per rare shape, those of its words that are common and mostly fixed in all the logs."""
+    uses = "map(true, array_compact(words), false, filter(split(sample, ' '), (word, pos) -> words[pos] IS NULL))"
     vocabulary = (
-        shapes.selectExpr("n_lines", "inline(array_distinct(arrays_zip(sample, words))) AS (word, as_fixed)")
+        shapes.selectExpr("n_lines", f"explode({uses}) AS (is_fixed, used)")
+        .selectExpr("n_lines", "is_fixed", "explode(array_distinct(used)) AS word")
         .groupBy("word")
-        .agg(F.sum("n_lines").alias("n_uses"), F.expr("sum(IF(as_fixed IS NULL, 0, n_lines)) AS n_fixed"))
+        .agg(F.sum("n_lines").alias("n_uses"), F.expr("sum(IF(is_fixed, n_lines, 0)) AS n_fixed"))
         .where(f"n_fixed >= {min_lines:d} AND 2 * n_fixed > n_uses")
     )
     used = shapes.where("is_rare").selectExpr("shape", "explode(array_distinct(words)) AS word")
@@ -144,6 +164,7 @@ def learn_templates(lines: DataFrame, min_variants: int = MIN_VARIANTS, min_line
     steadied = "IF(array_contains(evidence, pos), sample[pos], word)"
     return (
         _loosen_rare_patterns(shapes, min_variants, min_lines)
+        .transform(with_once, "sample", F.when(~F.col("is_rare"), F.split("sample", " ")))
         .transform(_revise, _steady_slots(shapes, lines), "pattern", steadied)
         .selectExpr("shape", "words", f"{_TEMPLATE} AS template")
         .withColumn("template_id", F.xxhash64("template"))

@@ -8,7 +8,7 @@ from datetime import date
 from pathlib import Path
 
 from tallyard.plans import logs
-from tallyard.plans.logs import sql
+from tallyard.plans.logs import sql, templates
 from tallyard.plans.logs.storage import current_zips
 from tests.support import (
     assert_matches_sql,
@@ -193,6 +193,20 @@ def test_the_templates_that_wrote_the_lines_are_recovered(spark, tables, out):
     assert dict(stored(spark, f"{out}/templates", "template", "n_lines")) == Counter(row[0] for row in written)
 
 
+def test_long_lines_are_taken_apart_only_if_they_are_near_others(spark, tables, monkeypatch):
+    rng = random.Random(7)
+    apart = [" ".join(rng.choices(TABLE_NAMES, k=301)) for _ in range(20)]
+    frames = [rng.choices(TABLE_NAMES, k=300) for _ in range(4)]
+    alike = [" ".join([*words[:at], "<*>", *words[at:]]) for words, at in zip(frames, (0, 149, 150, 300))]
+    texts = apart + [template.replace("<*>", name) for template in alike for name in TABLE_NAMES]
+    deliver(tables, task_logs=[log_line(1, n, text) for n, text in enumerate(texts)])
+    contexts, n_taken_apart = templates._contexts, []
+    monkeypatch.setattr(templates, "_contexts", lambda shapes: n_taken_apart.append(shapes.count()) or contexts(shapes))
+    found = rows(logs.log_template_mining(spark, tables), "line_no", "template")
+    assert [template for _, template in found] == apart + [template for template in alike for _ in TABLE_NAMES]
+    assert max(n_taken_apart) == len(texts) - len(apart)
+
+
 def test_planted_anomalies_rank_first_within_their_kind(spark, tables, out):
     usual = {"load": ["begins", "wrote 5 rows", "ends well"], "ping": ["begins", "no answer"]}
     jobs = [(kind, usual[kind]) for kind in usual for _ in range(40)]
