@@ -16,6 +16,7 @@ from tallyard.llm import arrays
 from tallyard.llm.frames import add_columns, column, settle, text_of
 from tallyard.llm.training import bit_table, bounded_sample
 from tallyard.llm.workers import once_per_worker
+from tallyard.operators.skew import ordered_scan
 
 UNDETERMINED = "und"
 
@@ -24,6 +25,9 @@ _SLOT_BITS = 20
 _N_PROBES = 2
 # An n-gram belongs to a language that uses it at least this often, relative to the language that uses it most.
 _MIN_RELATIVE_RATE = 0.1
+# It must also come this often per character, or the stray n-grams of a large corpus would set every bit.
+_MIN_RATE = 1e-7
+_TRIAL_ROWS, _TRIAL_BYTES = 20_000, 32 << 20
 # A text passes for a language from this share of the score that nine in ten of its held-out texts reach.
 _SCORE_MARGIN, _LOW_QUANTILE = 0.6, 0.1
 _N_FOLDS = 5
@@ -76,38 +80,48 @@ class LanguageFilters:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of each language's n-grams and, under a null n-gram, of its characters."""
     for batch in batches:
         numbers = batch["language"].to_numpy()
         for number in np.unique(numbers):
             texts = batch["text"].filter(numbers == number)
-            for rows in arrays.slices_by_size(arrays.from_binary(texts)[1], 1 << 20):
+            for rows in arrays.slices_by_size(arrays.from_binary(texts)[1], 1 << 19):
                 for hashes, owners in _ngrams(some := arrays.strings(texts[rows])):
                     ngrams, counts = np.unique(hashes[owners < len(some)].view(np.int64), return_counts=True)
                     yield pa.record_batch({"language": np.full(len(ngrams), number), "ngram": ngrams, "n": counts})
+                n_chars = sum(map(len, some))
+                yield pa.record_batch({"language": [number], "ngram": pa.nulls(1, pa.int64()), "n": [n_chars]})
+
+
+def _examples(labelled: DataFrame, text_col: str, label_col: str) -> DataFrame:
+    examples = labelled.select(column(label_col).cast("string").alias("label"), text_of(text_col).alias("text"))
+    return examples.where(F.col("label").isNotNull() & (F.col("text") != ""))
 
 
 def train_language_filters(
     labelled: DataFrame,
     *,
-    max_rows: int = 20_000,
-    max_bytes: int = 32 << 20,
+    max_rows: int | None = None,
+    max_bytes: int | None = None,
     text_col: str = "text",
     label_col: str = "lang",
 ) -> LanguageFilters:
-    """Learn a filter for each label from at most `max_rows` rows and `max_bytes` of text, shared equally by the labels.
+    """Learn a filter for each label from the n-gram counts of all its texts.
 
-    Rows with a null label or no text teach nothing, and repeated rows count once.
+    Rows with a null label or no text teach nothing, and repeated rows count once. For a quick trial, `max_rows`
+    or `max_bytes` asks for a sample that the labels share equally; the bound not given is 20,000 rows or 32 MB.
     """
-    examples = labelled.select(column(label_col).cast("string").alias("label"), text_of(text_col).alias("text"))
-    examples = examples.where(F.col("label").isNotNull() & (F.col("text") != ""))
-    sample = settle(bounded_sample(examples, max_rows, max_bytes, by="label"))
-    languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
+    examples = _examples(labelled, text_col, label_col)
+    if max_rows or max_bytes:
+        examples = settle(bounded_sample(examples, max_rows or _TRIAL_ROWS, max_bytes or _TRIAL_BYTES, by="label"))
+    languages = tuple(sorted(row.label for row in examples.select("label").distinct().collect()))
     number = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("label")) - 1
-    numbered = sample.select(number.alias("language"), "text").repartition("text")
+    numbered = examples.distinct().select(number.alias("language"), "text")
     counts = numbered.mapInArrow(_count_ngrams, "language long, ngram long, n long")
-    sizes = numbered.groupBy("language").agg(F.sum(F.length("text")).alias("n_chars"))
-    totals = counts.groupBy("language", "ngram").agg(F.sum("n").alias("n"))
-    rates = totals.join(F.broadcast(sizes), "language").withColumn("rate", F.col("n") / F.col("n_chars"))
+    totals = settle(counts.groupBy("language", "ngram").agg(F.sum("n").alias("n")))
+    sizes = totals.where("ngram IS NULL").selectExpr("language", "n AS n_chars")
+    rates = totals.where("ngram IS NOT NULL").join(F.broadcast(sizes), "language")
+    rates = rates.withColumn("rate", F.col("n") / F.col("n_chars")).where(F.col("rate") >= _MIN_RATE)
     typical = rates.withColumn("top", F.max("rate").over(Window.partitionBy("ngram")))
     typical = typical.where(F.col("rate") >= _MIN_RELATIVE_RATE * F.col("top"))
 
@@ -132,23 +146,25 @@ def identify_languages(docs: DataFrame, model: LanguageFilters, *, text_col: str
     return add_columns(docs, lambda texts: filters().predict(arrays.strings(texts)), results, text_of(text_col))
 
 
-def rejection_thresholds(
-    labelled: DataFrame,
-    *,
-    max_rows: int = 20_000,
-    max_bytes: int = 32 << 20,
-    text_col: str = "text",
-    label_col: str = "lang",
-) -> dict[str, float]:
+def _score_quantiles(scored: DataFrame, share: float) -> dict[str, float]:
+    """Each label's exact, interpolated quantile of `lang_score`, without gathering its scores in one task."""
+    tallies = settle(scored.groupBy("label", F.col("lang_score").alias("score")).agg(F.count("*").alias("n")))
+    places = tallies.groupBy("label").agg(((F.sum("n") - 1) * share).alias("place"))
+    ranked = ordered_scan(tallies, ["label"], ["score"], running={"through": "n"}, following={"higher": "score"})
+    found = ranked.join(F.broadcast(places), "label").where("through - n <= place AND place < through")
+    quantile = "score + greatest(place - (through - 1), 0) * zeroifnull(higher - score)"
+    return dict(found.selectExpr("label", quantile).collect())
+
+
+def rejection_thresholds(labelled: DataFrame, *, text_col: str = "text", label_col: str = "lang") -> dict[str, float]:
     """For each label, the `lang_score` under which a text is taken to be in some unlearned language.
 
-    A fifth of the training sample is scored by filters learned from the rest. Each language has its own threshold,
-    as scores depend on the script and the number of examples. One with no rightly named held-out text has none.
+    Every distinct labelled text takes part: a fifth is scored by filters learned from all the rest. Each language has
+    its own threshold, as scores depend on the script and the number of examples. One with no rightly named held-out
+    text has none.
     """
-    examples = labelled.select(column(label_col).cast("string").alias("label"), text_of(text_col).alias("text"))
-    examples = examples.where(F.col("label").isNotNull() & (F.col("text") != ""))
-    sample = settle(bounded_sample(examples, max_rows, max_bytes, by="label"))
+    examples = _examples(labelled, text_col, label_col)
     held_out = F.crc32("text") % _N_FOLDS == 0
-    model = train_language_filters(sample.where(~held_out), max_rows=max_rows, max_bytes=max_bytes, label_col="label")
-    right = identify_languages(sample.where(held_out), model).where(F.col("lang_pred") == F.col("label"))
-    return dict(right.groupBy("label").agg(F.percentile("lang_score", _LOW_QUANTILE) * _SCORE_MARGIN).collect())
+    model = train_language_filters(examples.where(~held_out), label_col="label")
+    right = identify_languages(examples.where(held_out).distinct(), model).where(F.col("lang_pred") == F.col("label"))
+    return {label: score * _SCORE_MARGIN for label, score in _score_quantiles(right, _LOW_QUANTILE).items()}

@@ -1,8 +1,10 @@
 import string
+import zlib
 
 import numpy as np
+import pytest
 
-from tallyard.llm.language_id import LanguageFilters, identify_languages, train_language_filters
+from tallyard.llm.language_id import LanguageFilters, identify_languages, rejection_thresholds, train_language_filters
 from tests.llm.support import documents, prose
 from tests.support import frame, rows
 
@@ -43,3 +45,29 @@ def test_texts_without_letters_and_ties(spark):
 
 def test_nothing_learned_determines_nothing(spark):
     assert train(spark, [(None, "words")]).predict(["words"])[0] == ["und"]
+
+
+def many_short_texts():
+    """Texts made up for the test, from so many letters that nearly each has n-grams of its own."""
+    letters = "".join(map(chr, range(0x4E00, 0x4E40)))
+    return [prose(seed, 3, letters) for seed in range(30_000)]
+
+
+def test_every_labelled_text_is_learned(spark):
+    texts = many_short_texts()
+    _, scores = train(spark, [("a", text) for text in texts]).predict(texts)
+    assert scores.min() == 1
+
+
+def test_thresholds_come_from_all_distinct_texts(spark, many_tasks):
+    texts = many_short_texts()
+    held_out = {text for text in texts if zlib.crc32(text.encode()) % 5 == 0}
+    _, scores = train(spark, [("a", text) for text in texts if text not in held_out]).predict(list(held_out))
+    labelled = frame(spark, "lang string, text string", [("a", text) for text in texts + texts[:20] * 100])
+    assert rejection_thresholds(labelled) == {"a": pytest.approx(0.6 * np.quantile(scores, 0.1), rel=1e-12)}
+
+
+def test_stray_ngrams_of_a_large_corpus_stay_out_of_the_filter(spark):
+    usual = prose(0, 20_000, "abcdef")
+    model = train(spark, [("a", f"{usual} {number}") for number in range(100)] + [("a", "uvwxyz")])
+    assert model.predict([usual, "uvwxyz"])[1].tolist() == [1, 0]
