log_archive_export: write small zips where they are laid out

Symptom: The export shuffled 463 MB for 49 MB of logs.
Evidence: Log content moved three times: 121 MB to gather lines, 123 MB to lay out members and 131 MB to bring finished blocks to the task that owns the zip, even for a zip of a few logs.
Fix: Size the archives from the pass that finds long logs. One of at most 16,384 blocks, as many as one layout task could already get, is laid out and written in one task; larger ones are shared among tasks as before. The zips keep their bytes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1281 -> 903 s, shuffle 4.64 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.98 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 5178 -> 5144 s, shuffle 27.95 -> 18.68 GB, spill 6.30 -> 6.47 GB, read 5.59 -> 5.81 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1080 -> 1232 s, shuffle 5.82 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.38 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 201 -> 117 MB.

@@ -24,7 +24,10 @@ from tallyard.sources.zips import digest_members, pack_archives
 _LOG_KEY = ["env_id", "job_id"]
 # Each export notes under this name the day that it covers, which may have no zips, or that it covers all.
 _COVERS = "_covers"
+_ARCHIVE_OF_LOG = "concat(CAST(closed_at AS DATE), '/', env_id, '.zip') AS archive"
 _JOBS_PER_RUN_BITS = 14
+# An archive with no more blocks than one run has jobs is a single task's work anyway.
+_SMALL_ARCHIVE_BLOCKS = 1 << _JOBS_PER_RUN_BITS
 _ATTEMPT_KEY = ["workflow_name", "task_name", "run_ts", "attempt"]
 _FILED_SCHEMA = (
     "workflow_name STRING, task_name STRING, run_ts TIMESTAMP_NTZ, attempt INT, env_id BIGINT, "
@@ -194,17 +197,23 @@ def log_rotation(
     )
 
 
-def _closed_blocks(logs: DataFrame, day: date | None) -> DataFrame:
-    """The blocks of the logs that were closed on `day`, or of all, with their log's last shipping as `closed_at`."""
+def _closed_blocks(logs: DataFrame, day: date | None) -> tuple[DataFrame, DataFrame]:
+    """The blocks of the logs that were closed on `day`, or of all, and the archives that they make large.
+
+    Each block has its log's last shipping as `closed_at`.
+    """
     if day is not None:
         # A log's first lines may be days old, but the ids of one day's jobs lie close together.
         logs = logs.where(F.col("job_id").between(*bounds(within_days(logs, "shipped_at", day, day), "job_id")))
+    n_blocks = F.expr(f"max({BLOCK_OF_LINE}) - min({BLOCK_OF_LINE}) + 1 AS n_blocks")
+    spans = stage(logs.groupBy(*_LOG_KEY).agg(F.max("shipped_at").alias("closed_at"), n_blocks))
+    sizes = spans.groupBy(F.expr(_ARCHIVE_OF_LOG)).agg(F.sum("n_blocks").alias("n_blocks"))
+    large = sizes.where(F.col("n_blocks") > _SMALL_ARCHIVE_BLOCKS)
     # Most logs are a single block, which knows when it closed. Only the few long ones need a join.
-    is_long = F.expr(f"min({BLOCK_OF_LINE}) < max({BLOCK_OF_LINE}) AS is_long")
-    long_logs = stage(logs.groupBy(*_LOG_KEY).agg(F.max("shipped_at").alias("closed_at"), is_long).where("is_long"))
+    long_logs = stage(spans.where("n_blocks > 1").drop("n_blocks"))
     blocks = line_blocks(logs, _LOG_KEY, ["line_text", "shipped_at"]).join(long_logs, _LOG_KEY, "left")
     closed = blocks.withColumn("closed_at", F.coalesce("closed_at", F.array_max("lines.shipped_at")))
-    return closed if day is None else within_days(closed, "closed_at", day, day)
+    return (closed if day is None else within_days(closed, "closed_at", day, day)), large
 
 
 def current_zips(spark: SparkSession, output_dir: str, day: date) -> str:
@@ -228,8 +237,9 @@ def log_archive_export(
     A log that went on after its day was exported is returned once, for its latest day.
     """
     out = output_folder(spark, output_dir)
-    pieces = _closed_blocks(read_table(spark, tables_dir, "task_logs"), day).select(
-        F.expr("concat(CAST(closed_at AS DATE), '/', env_id, '.zip') AS archive"),
+    blocks, large = _closed_blocks(read_table(spark, tables_dir, "task_logs"), day)
+    pieces = blocks.select(
+        F.expr(_ARCHIVE_OF_LOG),
         F.expr("concat(job_id, '.log') AS name"),
         "job_id",
         "block",
@@ -237,7 +247,7 @@ def log_archive_export(
     )
     with Snapshots(spark, f"{out}/zips").draft() as folder:
         run = F.shiftright("job_id", _JOBS_PER_RUN_BITS)
-        members = pack_archives(pieces, folder, "archive", "name", "text", ["job_id", "block"], run)
+        members = pack_archives(pieces, folder, "archive", "name", "text", ["job_id", "block"], run, large)
         catalog = digest_members(members, folder).selectExpr(
             "CAST(regexp_extract(archive, '/(.*)[.]zip') AS BIGINT) AS env_id",
             "CAST(substring_index(member_name, '.', 1) AS BIGINT) AS job_id",

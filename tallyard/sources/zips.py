@@ -13,10 +13,35 @@ from tallyard.operators.rows import Record, extend_schema, map_rows
 from tallyard.operators.skew import shuffle_partitions
 from tallyard.sources.folders import Folder, stage
 from tallyard.sources.objects import ObjectFolder
-from tallyard.sources.zip_format import Member, Piece, compress, ending, expand, lay_out, placed_entries, read_directory
+from tallyard.sources.zip_format import (
+    Block,
+    Member,
+    Piece,
+    compress,
+    ending,
+    expand,
+    lay_out,
+    placed_entries,
+    read_directory,
+)
 
 CATALOG_SCHEMA = "archive STRING, member_no BIGINT, member_name STRING, offset BIGINT, packed_bytes BIGINT, crc BIGINT"
-_BLOCKS = "archive STRING, is_directory BOOLEAN, run BIGINT, block INT, data BINARY, entry_ends ARRAY<INT>"
+_BLOCKS = (
+    "archive STRING, is_large BOOLEAN, is_directory BOOLEAN, run BIGINT, block INT, data BINARY, entry_ends ARRAY<INT>"
+)
+
+
+def _write_small(target: ObjectFolder, archive: str, blocks: Iterator[Block]) -> None:
+    """Write an archive while it is being laid out. Only its directory waits in memory."""
+    with target.create(archive) as stream:
+        directory, n_members = [], 0
+        for block in blocks:
+            directory.append(placed_entries(block.entries, block.entry_ends, stream.tell()))
+            n_members += len(block.entry_ends)
+            stream.write(block.body)
+        directory_start = stream.tell()
+        stream.writelines(directory)
+        stream.write(ending(n_members, directory_start, stream.tell()))
 
 
 def _copy_blocks(target: ObjectFolder, archive: str, blocks: Iterator[Record]) -> None:
@@ -35,6 +60,16 @@ def _copy_blocks(target: ObjectFolder, archive: str, blocks: Iterator[Record]) -
         stream.write(ending(n_members, directory_start, stream.tell()))
 
 
+def _mark_large(pieces: DataFrame, large: DataFrame | None, by: str) -> DataFrame:
+    """Add whether each piece's archive `is_large`, and make every other archive a single run."""
+    if large is None:
+        return pieces.withColumn("is_large", F.lit(True))
+    # Once they are stored, Spark sees when the names are few enough to broadcast.
+    names = stage(large.select(large[by].alias("archive"), F.lit(True).alias("is_large")).distinct())
+    marked = pieces.join(names, "archive", "left").fillna({"is_large": False})
+    return marked.withColumn("run", F.expr("IF(is_large, run, 0)"))
+
+
 def pack_archives(
     df: DataFrame,
     folder: str,
@@ -43,6 +78,7 @@ def pack_archives(
     content_col: str,
     order_by: Sequence[str] = (),
     run: Column | None = None,
+    large: DataFrame | None = None,
 ) -> DataFrame:
     """Write one zip into `folder` for each relative file name in the column `by`; return what their directories list.
 
@@ -52,6 +88,9 @@ def pack_archives(
     Pieces are compressed wherever they lie. A `run`, a number that rises with the order and divides no
     member, lets many tasks lay out one archive's members as finished blocks. The task that owns the
     archive only copies those blocks to its file, which replaces its namesake in one step.
+
+    `large` may name, in its column `by`, the archives that are worth sharing among tasks; by default all
+    are. Any other is laid out and written by one task, which saves a shuffle of its content.
     """
     uri, n_tasks = Folder(df.sparkSession, folder).uri(), shuffle_partitions(df)
 
@@ -61,19 +100,24 @@ def pack_archives(
             yield row | piece._asdict()
 
     def lay_out_runs(rows: Iterator[Record]) -> Iterator[Record]:
-        piece_of = itemgetter(*Piece._fields)
-        for (archive, run_no), own in groupby(rows, itemgetter("archive", "run")):
+        target, piece_of = ObjectFolder(uri), itemgetter(*Piece._fields)
+        for (archive, is_large, run_no), own in groupby(rows, itemgetter("archive", "is_large", "run")):
             named = groupby(own, itemgetter("name"))
             members = ((name, (Piece(*piece_of(row)) for row in pieces)) for name, pieces in named)
+            if not is_large:
+                _write_small(target, archive, lay_out(members))
+                yield {"archive": archive, "is_large": False}
+                continue
             for number, block in enumerate(lay_out(members)):
-                place = {"archive": archive, "run": run_no, "block": number}
+                place = {"archive": archive, "is_large": True, "run": run_no, "block": number}
                 yield place | {"is_directory": False, "data": block.body}
                 yield place | {"is_directory": True, "data": block.entries, "entry_ends": block.entry_ends}
 
     def write_and_list(rows: Iterator[Record]) -> Iterator[Record]:
         target = ObjectFolder(uri)
-        for archive, blocks in groupby(rows, itemgetter("archive")):
-            _copy_blocks(target, archive, blocks)
+        for (archive, is_large), blocks in groupby(rows, itemgetter("archive", "is_large")):
+            if is_large:
+                _copy_blocks(target, archive, blocks)
             with io.BufferedReader(target.open(archive), 1 << 20) as stream:
                 for number, member in enumerate(read_directory(stream), start=1):
                     yield {"archive": archive, "member_no": number, **member._asdict()}
@@ -85,7 +129,7 @@ def pack_archives(
         df[content_col].cast("binary").alias("content"),
     )
     schema = extend_schema(pieces.drop("content"), "packed BINARY, n_bytes BIGINT, crc BIGINT")
-    runs = map_rows(pieces, compress_pieces, schema).repartition(n_tasks, "archive", "run")
+    runs = _mark_large(map_rows(pieces, compress_pieces, schema), large, by).repartition(n_tasks, "archive", "run")
     blocks = map_rows(runs.sortWithinPartitions("archive", "run", *order), lay_out_runs, _BLOCKS)
     in_order = blocks.repartition(n_tasks, "archive").sortWithinPartitions("archive", "is_directory", "run", "block")
     return stage(map_rows(in_order, write_and_list, CATALOG_SCHEMA))

@@ -7,6 +7,8 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from tallyard.plans import logs
 from tallyard.plans.logs import sql, templates
 from tallyard.plans.logs.storage import current_zips
@@ -19,6 +21,7 @@ from tests.support import (
     log_line,
     record,
     rows,
+    sha256,
     sql_rows,
     stored,
     text_lines,
@@ -107,6 +110,25 @@ def test_a_log_that_crosses_midnight_is_listed_once_and_leaves_no_stale_zip(spar
     assert list(map(len, zips)) == [0, 1]
 
 
+@pytest.mark.parametrize("small_blocks", [0, 100])
+def test_archives_of_any_size_keep_null_empty_and_conflicting_lines(spark, tables, monkeypatch, small_blocks):
+    monkeypatch.setattr("tallyard.plans.logs.storage._SMALL_ARCHIVE_BLOCKS", small_blocks, raising=False)
+    lines = [
+        *[log_line(-1, n, text) for n, text in enumerate([None, ""])],
+        *[log_line(1 << 40, 1, text) for text in "ba"],
+        log_line(7, 1, "late", feb(2)),
+        log_line(7, 5000, "early"),
+        log_line(7, 1, "elsewhere", env_id=2),
+    ]
+    deliver(tables, task_logs=lines * 2)
+    assert rows(logs.log_archive_export(spark, tables)) == [
+        (1, -1, date(2025, 2, 1), 1, 2, sha256(b"\n\n")),
+        (1, 7, date(2025, 2, 2), 1, 11, sha256(b"late\nearly\n")),
+        (1, 1 << 40, date(2025, 2, 1), 2, 4, sha256(b"a\nb\n")),
+        (2, 7, date(2025, 2, 1), 1, 10, sha256(b"elsewhere\n")),
+    ]
+
+
 def test_console_lines_lose_their_colours_once_and_are_read_in_both_layouts(spark, tables):
     coloured = "[\x1b[34m2025-02-01 00:00:00,000\x1b[0m] {a.py:4} \x1b[1;31mERROR - x\r"
     cases = {

@@ -12,6 +12,7 @@ from tallyard.operators.recency import keep_latest
 from tallyard.plans import environments, logs, orders, runs
 from tallyard.plans.logs.storage import file_logs, filed_lines, rotated_lines
 from tallyard.plans.orders.reports import payload_reports
+from tallyard.sources import zips
 from tallyard.sources.tables import read_table
 from tests.support import deliver, log_line, plan_of, rows
 
@@ -54,6 +55,20 @@ def test_rotation_shuffles_text_once(spark, sample_tables, capsys):
     assert sum("line_text" in columns for columns in shuffled) == 1
 
 
+def test_only_large_archives_are_shuffled_after_being_laid_out(spark, tables, monkeypatch):
+    one_block = [log_line(1, n, "text", env_id=1) for n in range(9)]
+    many_jobs = [log_line(job << 20, 1, "text", env_id=2) for job in (1, 2, 3)]
+    long_log = [log_line(2, n << 10, "text", env_id=3) for n in range(3)]
+    deliver(tables, task_logs=one_block + many_jobs + long_log)
+    map_rows, inputs = zips.map_rows, []
+    monkeypatch.setattr(zips, "map_rows", lambda df, *rest: inputs.append(df) or map_rows(df, *rest))
+    monkeypatch.setattr("tallyard.plans.logs.storage._SMALL_ARCHIVE_BLOCKS", 2, raising=False)
+    assert logs.log_archive_export(spark, tables).count() == 5
+    (blocks,) = [df for df in inputs if "data" in df.columns]
+    n_runs = blocks.where("data IS NOT NULL").groupBy("archive").agg(F.count_distinct("run"))
+    assert rows(n_runs) == [("2025-02-01/2.zip", 3), ("2025-02-01/3.zip", 1)]
+
+
 @pytest.fixture
 def many_tasks_of_logs(tables, monkeypatch):
     """Tables with 6,000 lines made up for the test, which fill some fifty tasks of a much reduced size."""

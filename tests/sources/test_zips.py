@@ -18,9 +18,9 @@ NOISE = random.Random(1).randbytes(200_000)
 DATA = [("a.zip", "é", 1, b"first "), ("a.zip", "é", 2, NOISE), ("a.zip", "empty", 3, b""), ("x/b.zip", "b", 1, b"b")]
 
 
-def pack(spark, data, folder, partitions=1, run=None):
+def pack(spark, data, folder, partitions=1, run=None, large=None):
     pieces = frame(spark, PIECES, data).repartition(partitions)
-    return pack_archives(pieces, folder, "zip", "name", "content", ["n"], run)
+    return pack_archives(pieces, folder, "zip", "name", "content", ["n"], run, large)
 
 
 def test_pieces_become_members_that_the_standard_library_reads(spark, out):
@@ -47,6 +47,15 @@ def test_equal_rows_give_equal_bytes(spark, out):
     assert Path(out, "1/a.zip").read_bytes() == Path(out, "2/a.zip").read_bytes()
 
 
+@pytest.mark.parametrize("large", [[], ["a.zip", "a.zip", "absent.zip", None]])
+def test_an_archive_is_the_same_whether_one_task_or_many_lay_it_out(spark, out, large):
+    data = [*DATA, *[("a.zip", f"member {n // 4}", n, NOISE) for n in range(4, 30)]]
+    run, names = F.expr("n DIV 4"), frame(spark, "zip STRING", [(name,) for name in large])
+    assert rows(pack(spark, data, f"{out}/1", 3, run)) == rows(pack(spark, data, f"{out}/2", 3, run, names))
+    for archive in ("a.zip", "x/b.zip"):
+        assert Path(out, "1", archive).read_bytes() == Path(out, "2", archive).read_bytes()
+
+
 def test_reading_back_notices_damage(spark, out):
     catalog = pack(spark, DATA, out)
     archive = Path(out, "a.zip")
