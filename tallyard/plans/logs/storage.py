log_archive_export: write the catalog without another shuffle

Symptom: The export still shuffled 334 MB for 49 MB of logs, a quarter of it catalog rows.
Evidence: Members are read back in ranges of archive names, which begin with the day, and the rows were then shuffled by day once more (40 MB) just to be written.
Fix: Tell write_days that the rows already lie in ranges of days. Its sort by day takes the place of the sort before reading back, which only restored the order that the catalog is listed in, so a task still holds one sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1281 -> 903 s, shuffle 4.64 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.98 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 5178 -> 5144 s, shuffle 27.95 -> 18.68 GB, spill 6.30 -> 6.47 GB, read 5.59 -> 5.81 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1080 -> 1232 s, shuffle 5.82 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.38 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 201 -> 117 MB.

@@ -255,7 +255,8 @@ def log_archive_export(
             f"'{folder.rpartition('/')[2]}' AS version",
             "*",
         )
-        write_days(catalog, f"{out}/catalog", "archive_day", day)
+        # Members are read back in ranges of their archives' names, which begin with the day.
+        write_days(catalog, f"{out}/catalog", "archive_day", day, in_ranges=True)
         Folder(spark, f"{folder}/{_COVERS}/{day or 'all'}").mark_complete()
     listed = [*_LOG_KEY, "archive_day", "member_no", "n_bytes", "content_sha256"]
     return newest(read_like(catalog, f"{out}/catalog").select(*listed), _LOG_KEY, ["archive_day"])

@@ -42,14 +42,21 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def _arranged(
-    df: DataFrame, by: Sequence[str], sort_by: Sequence[str], distinct: bool = False, n_tasks: int | None = None
+    df: DataFrame,
+    by: Sequence[str],
+    sort_by: Sequence[str],
+    distinct: bool = False,
+    n_tasks: int | None = None,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Lay rows out so that a small partition gets one file and a large one is shared among many tasks.
 
     With `sort_by`, each file covers a range of its own, and a reader can skip all the others. Copies of a
     row share a range, so `distinct` drops them without another shuffle.
     """
-    if not sort_by:
+    if in_ranges:
+        spread = df
+    elif not sort_by:
         spread = df.hint("rebalance", *by)
     elif n_tasks:
         spread = df.repartitionByRange(n_tasks, *by, *sort_by)
@@ -78,14 +85,16 @@ def write_days(
     sort_by: Sequence[str] = (),
     distinct: bool = False,
     n_tasks: int | None = None,
+    in_ranges: bool = False,
 ) -> None:
     """Replace a table divided by day: all of it, or only `day`, which may thereby become empty.
 
     A table written whole is marked complete, which tells a later run that it need not start over.
-    `n_tasks` share the sorting by `sort_by`; without it Spark chooses their number.
+    `n_tasks` share the sorting by `sort_by`; without it Spark chooses their number. A whole table whose
+    tasks already hold it `in_ranges` of days makes few files as it lies, and is not shuffled.
     """
     if day is None:
-        _write_partitions(_arranged(df, [day_col], sort_by, distinct, n_tasks), path, [day_col], "static")
+        _write_partitions(_arranged(df, [day_col], sort_by, distinct, n_tasks, in_ranges), path, [day_col], "static")
         Folder(df.sparkSession, path).mark_complete()
         return
     rows = df.where(df[day_col] == day).drop(day_col)

@@ -139,6 +139,7 @@ def digest_members(catalog: DataFrame, folder: str) -> DataFrame:
     """Read every catalogued member back from its zip, adding its `n_bytes` and `content_sha256`.
 
     Members are found by offset, so many tasks share a large archive. A damaged one fails the job.
+    Each task takes a range of the archives' names, and opens an archive once for members listed together.
     """
     uri = Folder(catalog.sparkSession, folder).uri()
 
@@ -155,5 +156,5 @@ def digest_members(catalog: DataFrame, folder: str) -> DataFrame:
 
     # A catalog row stands for far more work than its size suggests, so its tasks must not be merged.
     n_tasks = shuffle_partitions(catalog)
-    in_file_order = catalog.repartitionByRange(n_tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
-    return map_rows(in_file_order, digest, extend_schema(catalog, "n_bytes BIGINT, content_sha256 STRING"))
+    in_ranges = catalog.repartitionByRange(n_tasks, "archive", "offset")
+    return map_rows(in_ranges, digest, extend_schema(catalog, "n_bytes BIGINT, content_sha256 STRING"))

@@ -14,7 +14,7 @@ from tallyard.plans.logs.storage import file_logs, filed_lines, rotated_lines
 from tallyard.plans.orders.reports import payload_reports
 from tallyard.sources import zips
 from tallyard.sources.tables import read_table
-from tests.support import deliver, log_line, plan_of, rows
+from tests.support import data_files, deliver, feb, log_line, plan_of, rows
 
 
 @pytest.fixture(autouse=True)
@@ -69,6 +69,20 @@ def test_only_large_archives_are_shuffled_after_being_laid_out(spark, tables, mo
     assert rows(n_runs) == [("2025-02-01/2.zip", 3), ("2025-02-01/3.zip", 1)]
 
 
+def test_the_archive_catalog_is_written_by_the_tasks_that_read_members_back(spark, tables, out, monkeypatch):
+    deliver(tables, task_logs=[log_line(job, 1, None, feb(1 + job % 6), env_id=job % 7) for job in range(200)])
+    parquet, plans = DataFrameWriter.parquet, {}
+
+    def note_plan(writer, path, *options):
+        plans[path] = plan_of(writer._df)
+        parquet(writer, path, *options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    assert logs.log_archive_export(spark, tables, out).count() == 200
+    assert [plans[f"{out}/catalog"].count(step) for step in ("Exchange", "Sort")] == [1, 1]
+    assert len(data_files(f"{out}/catalog")) < 6 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @pytest.fixture
 def many_tasks_of_logs(tables, monkeypatch):
     """Tables with 6,000 lines made up for the test, which fill some fifty tasks of a much reduced size."""
