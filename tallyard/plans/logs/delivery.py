@@ -67,6 +67,16 @@ def log_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _closings(known: DataFrame, lines: DataFrame) -> DataFrame:
+    """The closing document of each finished attempt, which follows its last line if it has any."""
+    return (
+        known.where("run_state IN ('success', 'failed')")
+        .join(lines.groupBy("job_id").agg(F.max("line_no").alias("last")), "job_id", "left")
+        .withColumn("offset", F.expr("coalesce(last, 0) + 1L"))
+        .selectExpr("job_id", "offset", "log_id", f"'{END_MARK}' AS message", "true AS is_end")
+    )
+
+
 def log_search_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every log line to `documents` as a JSON object for a search index, with its log's id and its offset.
 
@@ -78,15 +88,13 @@ def log_search_export(spark: SparkSession, tables_dir: str, output_dir: str | No
     names = read_table(spark, tables_dir, "workflows").select("workflow_id", "workflow_name")
     log_id = f"concat_ws('-', workflow_name, task_name, {_RUN_TIME}, attempt) AS log_id"
     known = stage(attempts.join(names, "workflow_id").selectExpr("job_id", "run_state", log_id))
-    closings = (
-        known.where("run_state IN ('success', 'failed')")
-        .join(logs.groupBy("job_id").agg(F.max("line_no").alias("last")), "job_id", "left")
-        .withColumn("offset", F.expr("coalesce(last, 0) + 1L"))
-        .selectExpr("job_id", "offset", "log_id", f"'{END_MARK}' AS message", "true AS is_end")
-    )
-    with cached(logs.join(known, "job_id", "left").dropDuplicates(LINE_KEY)) as lines:
+    # One pass over the logs serves all outputs. Only lines bound for the quarantine carry their origin through it.
+    origin = {name: F.when(F.isnull("log_id"), F.col(name)) for name in logs.drop(*LINE_KEY, "line_text").columns}
+    labelled = logs.join(known.drop("run_state"), "job_id", "left").withColumns(origin)
+    with cached(labelled.dropDuplicates(LINE_KEY)) as lines:
         write_table(lines.where("log_id IS NULL").select(*logs.columns), f"{out}/quarantine")
         documents = lines.selectExpr(*LINE_KEY, "log_id", "coalesce(line_text, '')", "false")
+        closings = _closings(known, lines)
         closings.union(documents.where("log_id IS NOT NULL")).write.mode("overwrite").json(f"{out}/documents")
     reader = spark.read.schema(_DOCUMENT_SCHEMA).options(mode="FAILFAST", maxStringLen=(1 << 31) - 1)
     return reader.json(f"{out}/documents").withColumnRenamed("offset", "log_offset")

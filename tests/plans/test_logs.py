@@ -176,6 +176,26 @@ def test_the_search_export_closes_finished_logs_and_replaces_itself(spark, table
     assert stored(spark, f"{out}/quarantine", "line_text") == [("lost",)]
 
 
+def test_the_search_export_copes_with_null_and_repeated_keys_and_quarantines_whole_rows(spark, tables, out):
+    strays = [log_line(None, 1, "no job"), log_line(9, 1, None, feb(3), env_id=4, path="odd.log")]
+    deliver(
+        tables,
+        workflows=[{"workflow_id": 1, "workflow_name": "w"}],
+        task_runs=[attempt(1), attempt(1), attempt(2, run_state="failed"), attempt(3), attempt(4, run_state=None)],
+        task_logs=[log_line(1, 2**31 - 1, None), log_line(3, None, "no number"), log_line(4, 1, ""), *strays] * 2,
+    )
+    assert rows(logs.log_search_export(spark, tables, out), "job_id", "log_offset", "message") == [
+        (1, 2**31 - 1, ""),
+        (1, 2**31, "end_of_log"),
+        (1, 2**31, "end_of_log"),
+        (2, 1, "end_of_log"),
+        (3, None, "no number"),
+        (3, 1, "end_of_log"),
+        (4, 1, ""),
+    ]
+    assert stored(spark, f"{out}/quarantine") == strays
+
+
 def assert_frequent(result, counts):
     total = counts.total()
     assert {message for message, _, _ in result} >= {message for message, n in counts.items() if n >= 0.005 * total}

@@ -14,7 +14,7 @@ from tallyard.plans.logs.storage import file_logs, filed_lines, rotated_lines
 from tallyard.plans.orders.reports import payload_reports
 from tallyard.sources import zips
 from tallyard.sources.tables import read_table
-from tests.support import data_files, deliver, feb, log_line, plan_of, rows
+from tests.support import attempt, data_files, deliver, feb, log_line, plan_of, rows
 
 
 @pytest.fixture(autouse=True)
@@ -83,6 +83,21 @@ def test_the_archive_catalog_is_written_by_the_tasks_that_read_members_back(spar
     assert len(data_files(f"{out}/catalog")) < 6 + int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_search_documents_and_end_marks_come_from_one_pass_over_the_logs(spark, tables, monkeypatch):
+    workflows = [{"workflow_id": 1, "workflow_name": "w"}]
+    deliver(tables, workflows=workflows, task_runs=[attempt(1)], task_logs=[log_line(1, 1, "text")])
+    json, sources = DataFrameWriter.json, []
+
+    def note_sources(writer, path):
+        leaves = writer._df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sources.extend(leaves.apply(n).simpleString(100) for n in range(leaves.size()))
+        json(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "json", note_sources)
+    assert logs.log_search_export(spark, tables).count() == 2
+    assert {source.split()[0] for source in sources if "line_no" in source} == {"InMemoryRelation"}
+
+
 @pytest.fixture
 def many_tasks_of_logs(tables, monkeypatch):
     """Tables with 6,000 lines made up for the test, which fill some fifty tasks of a much reduced size."""
