log_password_redaction: size slices without shuffling the text

Symptom: Redaction shuffled 481 MB for 51 MB of input.
Evidence: Log text moved four times at about 120 MB each. Two of those only served to size the slices: repeats were dropped a second time to weigh each environment, and all lines were shuffled by environment to meet the sizes.
Fix: Weigh environments straight from the scan, through the new sized_by of redact_secrets, and store the sizes. Lines are joined only to the environments that need several slices, at most one per 32 MB, which Spark broadcasts while they are small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 772 -> 581 s, shuffle 4.96 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.58 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3268 -> 2233 s, shuffle 31.31 -> 15.70 GB, spill 0.00 -> 0.00 GB, read 9.81 -> 9.53 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 785 -> 547 s, shuffle 4.95 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.63 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.secrets import MASK, is_sensitive
 from tallyard.operators.rows import extend_schema
 from tallyard.operators.skew import lookup, shuffle_partitions
+from tallyard.sources.folders import stage
 
 # What a row weighs in memory besides its text.
 _ROW_BYTES = 100
@@ -33,7 +34,13 @@ def _redacted(text: str | None, matcher: ahocorasick.Automaton) -> tuple[str | N
 
 
 def redact_secrets(
-    texts: DataFrame, secrets: DataFrame, col: str, keys: Sequence[str], scope: str, slice_bytes: int = 32 << 20
+    texts: DataFrame,
+    secrets: DataFrame,
+    col: str,
+    keys: Sequence[str],
+    scope: str,
+    slice_bytes: int = 32 << 20,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Mask each `secret` of a text's `scope` wherever it appears in `col`; `n_hidden` counts the places.
 
@@ -42,6 +49,9 @@ def redact_secrets(
 
     A scope's texts are dealt by their `keys` into slices of about `slice_bytes`. Each slice builds one
     automaton of the scope's secrets, which reads a text once however many secrets there are.
+
+    Scopes are sized in a pass of their own. If `texts` is costly to compute, that pass can read `sized_by`
+    instead. It may have more rows, such as repeats, but must have every scope: one that it lacks is not masked.
     """
 
     def redact(rows: pa.Table, known: pa.Table) -> pa.Table:
@@ -55,9 +65,14 @@ def redact_secrets(
         return rows.append_column("n_hidden", pa.array([count for _, count in results], pa.int32()))
 
     weight = F.sum(F.zeroifnull(F.octet_length(col)) + _ROW_BYTES)
-    counts = texts.groupBy(scope).agg(F.ceil(weight / slice_bytes).alias("_n_slices"))
-    own_slice, all_slices = F.pmod(F.xxhash64(*keys), "_n_slices"), F.expr("explode(sequence(0L, _n_slices - 1))")
-    sliced = lookup(texts, counts, scope).select(*texts.columns, own_slice.alias("_slice"))
+    weighed = texts if sized_by is None else sized_by
+    counts = stage(weighed.groupBy(scope).agg(F.ceil(weight / slice_bytes).alias("_n_slices")))
+    # Texts are joined only to the scopes of several slices, of which there is at most one per `slice_bytes`.
+    # Once those are stored, Spark sees that they are few enough to broadcast before it shuffles any text.
+    large = stage(counts.where("_n_slices > 1"))
+    own_slice = F.zeroifnull(F.pmod(F.xxhash64(*keys), "_n_slices"))
+    all_slices = F.expr("explode(sequence(0L, _n_slices - 1))")
+    sliced = lookup(texts, large, scope).select(*texts.columns, own_slice.alias("_slice"))
     secrets = secrets.where("secret != ''").select(scope, "secret").distinct()
     copied = lookup(secrets, counts, scope, "inner").select(scope, "secret", all_slices.alias("_slice"))
     n_tasks = shuffle_partitions(texts)

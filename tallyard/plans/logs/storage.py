@@ -117,9 +117,11 @@ def task_log_filing(
 
 def log_password_redaction(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the logs to `redacted` with each environment's own connection passwords masked."""
-    lines = distinct_lines(read_table(spark, tables_dir, "task_logs"), "env_id")
+    logs = read_table(spark, tables_dir, "task_logs")
+    lines = distinct_lines(logs, "env_id")
     secrets = read_table(spark, tables_dir, "saved_connections").selectExpr("env_id", "conn_password AS secret")
-    redacted = redact_secrets(lines, secrets, "line_text", LINE_KEY, "env_id")
+    # Weighing the lines with their repeats needs no shuffle of their text, and only makes slices smaller.
+    redacted = redact_secrets(lines, secrets, "line_text", LINE_KEY, "env_id", sized_by=logs)
     result = redacted.selectExpr(*LINE_KEY, "line_text AS redacted_text", "n_hidden")
     return write_table(result, f"{output_folder(spark, output_dir)}/redacted")
 

@@ -74,6 +74,14 @@ def test_a_scope_may_have_thousands_of_secrets(spark):
     assert rows(redacted.where("text = '<***'"), "id", "n_hidden") == [(n, 1) for n in range(20_000) if n % 9]
 
 
+def test_sizes_from_a_table_with_repeats_change_no_result(spark):
+    texts = frame(spark, "n INT, scope INT, text STRING", [(n, n % 3, "a b") for n in range(30)])
+    secrets = frame(spark, "scope INT, secret STRING", [(0, "a"), (1, "b")])
+    repeated = texts.union(texts.where("scope = 0").crossJoin(spark.range(9)).drop("id"))
+    redacted = redact_secrets(texts, secrets, "text", ["n"], "scope", slice_bytes=2000, sized_by=repeated)
+    assert rows(redacted, "n", "text") == [(n, ["*** b", "a ***", "a b"][n % 3]) for n in range(30)]
+
+
 def test_only_the_right_key_restores_an_unaltered_value(spark):
     key = Key.generate()
     values = rows(sealed(spark, PASSWORDS, key))

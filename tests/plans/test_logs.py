@@ -86,6 +86,26 @@ def test_refiling_replaces_only_its_run_day(spark, tables, out):
     assert rows(found, "job_id") == [(2,), (4,)]
 
 
+def test_redaction_copes_with_nulls_and_repeats_and_stages_no_text(spark, tables, out, shared):
+    # These passwords are made up for the test.
+    passwords = [(1, "ab"), (1, "ab"), (1, "cd"), (1, ""), (1, None), (None, "ab"), (3, "x")]
+    lines = [log_line(1, n, text) for n, text in [(1, "x ab"), (1, "x cd"), (2, None), (3, "")]]
+    lines += [log_line(2, 1, "ab", env_id=2), log_line(3, 1, "ab", env_id=None), log_line(None, None, "abcd")]
+    connections = [{"env_id": env_id, "conn_password": password} for env_id, password in passwords]
+    deliver(tables, task_logs=lines * 2, saved_connections=connections)
+    assert rows(logs.log_password_redaction(spark, tables, out)) == [
+        (None, None, "******", 2),
+        (1, 1, "x ***", 1),
+        (1, 1, "x ***", 1),
+        (1, 2, None, 0),
+        (1, 3, "", 0),
+        (2, 1, "ab", 0),
+        (3, 1, "ab", 0),
+    ]
+    for staged in shared.glob("*"):
+        assert {kind for _, kind in spark.read.parquet(str(staged)).dtypes} == {"bigint"}
+
+
 def test_exporting_a_day_again_replaces_only_that_day(spark, tables, out):
     deliver(tables, task_logs=[log_line(1, 1, "a"), log_line(10, 2, "c"), log_line(10, 1, None, feb(2))])
     logs.log_archive_export(spark, tables, out)

@@ -55,6 +55,19 @@ def test_rotation_shuffles_text_once(spark, sample_tables, capsys):
     assert sum("line_text" in columns for columns in shuffled) == 1
 
 
+def test_redaction_shuffles_text_only_to_drop_repeats_and_to_slice(spark, sample_tables, monkeypatch, capsys):
+    parquet = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain("formatted")
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    logs.log_password_redaction(spark, sample_tables)
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("line_text" in columns for columns in shuffled) == 2
+
+
 def test_only_large_archives_are_shuffled_after_being_laid_out(spark, tables, monkeypatch):
     one_block = [log_line(1, n, "text", env_id=1) for n in range(9)]
     many_jobs = [log_line(job << 20, 1, "text", env_id=2) for job in (1, 2, 3)]
